@@ -98,13 +98,18 @@ def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
     return F.arrow_udf(encode, "array<bigint>")(seq)
 
 
-def oriented_words(seq: str | Column, length: int) -> Column:
-    """One element per base: twice the canonical code of the word starting there, plus 1 if that code is of its
-    reverse complement; null where no whole word starts."""
+def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
+    """One element for every `stride`-th base, from the first: null if no whole word starts there, else its code.
+
+    The code is twice the word's canonical code, plus 1 if that was taken from its reverse complement.
+    """
 
     def encode(values: pa.Array) -> pa.Array:
         forward, backward, whole, offsets = _scan_words(values, length)
-        codes = np.minimum(forward, backward) << 1 | (backward < forward)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(codes, mask=~whole))
+        counts = -(np.diff(offsets) // -stride)
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        starts = stride * np.arange(bounds[-1]) + np.repeat(offsets[:-1] - stride * bounds[:-1], counts)
+        codes = np.minimum(forward[starts], backward[starts]) << 1 | (backward[starts] < forward[starts])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(codes, mask=~whole[starts]))
 
     return F.arrow_udf(encode, "array<bigint>")(seq)

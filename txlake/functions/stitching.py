@@ -1,0 +1,149 @@
+"""Stitching one read's candidate diagonals into gapped alignments.
+
+A diagonal is a place where the whole read could lie without gaps, named by the position under its first base. An
+alignment follows one diagonal after another: a step to a later one is a deletion or an intron, a step back an
+insertion. Dynamic programming finds where to step, and clips the ends that don't pay.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from math import log10
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The first and last two bases of canonical introns (GT-AG, GC-AG, AT-AC), each on both strands.
+CANONICAL_MOTIFS = ("GTAG", "CTAC", "GCAG", "CTGC", "ATAC", "GTAT")
+
+# Genome bases fetched on each side of a diagonal, for reading those motifs.
+MARGIN = 2
+
+MAX_INSERTION = 10
+MIN_INTRON = 21
+MAX_INTRON = 500_000
+MIN_SCORE_PER_BASE = 0.5
+SCORE_RANGE = 1
+
+# A match scores 1.
+_MISMATCH_COST = 2
+_INDEL_COST = 3
+_KNOWN_INTRON_COST = 2
+_CANONICAL_INTRON_COST = 6
+_OTHER_INTRON_COST = 12
+_OUTSIDE_COST = 1e6
+
+_MOTIF_CODES = np.frombuffer("".join(CANONICAL_MOTIFS).encode(), ">u4")
+_COMPLEMENT = bytes.maketrans(b"ACGT", b"TGCA")
+_PLACEMENT = pa.struct(
+    {"chrom": "string", "pos": "int64", "last_pos": "int64", "reverse": "bool", "cigar": "string", "nm": "int32"}
+)
+
+
+@dataclass
+class _Track:
+    """A diagonal under the read. `score[i]` is that of the best alignment that ends on it before base i."""
+
+    diagonal: int
+    genome: np.ndarray
+    mismatch: np.ndarray
+    gain: np.ndarray
+    came_from: np.ndarray
+    score: np.ndarray
+
+
+def _step_scores(earlier: _Track, diagonal: int, genome: np.ndarray, introns: set[tuple[int, int]]) -> np.ndarray:
+    """For each base, the score with which an alignment arrives there from `earlier` on the given diagonal."""
+    gap, score = diagonal - earlier.diagonal, earlier.score[:-1]
+    if gap < 0:
+        return np.concatenate([np.full(-gap, -np.inf), score])[: len(score)] - _INDEL_COST + gap
+    if gap < MIN_INTRON:
+        return score - _INDEL_COST - gap
+    donor, acceptor = earlier.genome.astype(np.uint32), genome.astype(np.uint32)
+    motifs = donor[2:-2] << 24 | donor[3:-1] << 16 | acceptor[:-4] << 8 | acceptor[1:-3]
+    cost = np.where((motifs[:, None] == _MOTIF_CODES).any(axis=1), _CANONICAL_INTRON_COST, _OTHER_INTRON_COST)
+    for start, length in introns:
+        if length == gap and 0 <= start - earlier.diagonal < len(cost):
+            cost[start - earlier.diagonal] = _KNOWN_INTRON_COST
+    return score - cost - log10(gap) / 10
+
+
+def _tracks(read: np.ndarray, windows: dict[int, np.ndarray], introns: set[tuple[int, int]]) -> list[_Track]:
+    """Diagonals are visited from left to right, and once more if two are close enough for an insertion."""
+    diagonals, tracks = sorted(windows), []
+    may_insert = any(right - left <= MAX_INSERTION for left, right in zip(diagonals, diagonals[1:]))
+    called = read != ord("N")
+    for diagonal in diagonals * (1 + may_insert):
+        genome = windows[diagonal]
+        under = genome[MARGIN:-MARGIN]
+        mismatch = (read != under) & called
+        running = np.concatenate([[0], np.cumsum(called - mismatch * (1 + _MISMATCH_COST) - (under == 0) * _OUTSIDE_COST)])
+        arrival, came_from = np.zeros(len(read)), np.full(len(read), -1)
+        for index, earlier in enumerate(tracks):
+            if earlier.diagonal != diagonal and -MAX_INSERTION <= diagonal - earlier.diagonal <= MAX_INTRON:
+                stepped = _step_scores(earlier, diagonal, genome, introns)
+                came_from[stepped > arrival] = index
+                arrival = np.maximum(arrival, stepped)
+        gain = arrival - running[:-1]
+        score = np.concatenate([[-np.inf], running[1:] + np.maximum.accumulate(gain)])
+        tracks.append(_Track(diagonal, genome, mismatch, gain, came_from, score))
+    return tracks
+
+
+def _trace_back(tracks: list[_Track], track: _Track) -> tuple[set[int], dict]:
+    """The diagonals and the description of the best alignment that ends on `track`."""
+    length = len(track.gain)
+    end = length - int(track.score[::-1].argmax())
+    operations, used, mismatches, last_pos = [(length - end, "S")], set(), 0, track.diagonal + end - 1
+    while True:
+        start = int(track.gain[:end].argmax())
+        operations.append((end - start, "M"))
+        used.add(track.diagonal)
+        mismatches += int(track.mismatch[start:end].sum())
+        if track.came_from[start] < 0:
+            break
+        earlier = tracks[track.came_from[start]]
+        gap = track.diagonal - earlier.diagonal
+        operations.append((abs(gap), "I" if gap < 0 else "D" if gap < MIN_INTRON else "N"))
+        track, end = earlier, start + min(gap, 0)
+    cigar = "".join(f"{n}{kind}" for n, kind in reversed([*operations, (start, "S")]) if n)
+    return used, {"pos": track.diagonal + start, "last_pos": last_pos, "cigar": cigar, "nm": mismatches}
+
+
+def _alignments(seq: bytes, pieces: list[dict]) -> Iterator[tuple[float, dict]]:
+    """The good alignments of a read that share no diagonal with a better one, each with its score."""
+    for (chrom, reverse), found in groupby(pieces, key=lambda piece: (piece["chrom"], piece["reverse"])):
+        windows, introns = {}, set()
+        for piece in found:
+            window = windows.setdefault(piece["diagonal"], np.zeros(len(seq) + 2 * MARGIN, np.uint8))
+            bases = np.frombuffer(piece["bases"].encode("ascii", "replace"), np.uint8)
+            window[piece["offset"] : piece["offset"] + len(bases)] = bases
+            introns.add((piece["intron_start"], piece["intron_length"]))
+        tracks = _tracks(np.frombuffer(seq.translate(_COMPLEMENT)[::-1] if reverse else seq, np.uint8), windows, introns)
+        taken = set()
+        for track in sorted(tracks, key=lambda track: -track.score.max()):
+            if track.diagonal not in taken and track.score.max() >= MIN_SCORE_PER_BASE * len(seq):
+                used, placement = _trace_back(tracks, track)
+                if not used & taken:
+                    taken |= used
+                    yield track.score.max(), {**placement, "chrom": chrom, "reverse": reverse}
+
+
+def best_placements(seq: str | Column, pieces: str | Column) -> Column:
+    """An upper-case read's alignments that score within `SCORE_RANGE` of its best, best first.
+
+    `pieces` is sorted by `chrom` and `reverse`. Each has a `diagonal`, genome `bases` and their `offset` in the
+    diagonal's window, and the `intron_start` and `intron_length` of a known intron that leads there, if any.
+    """
+
+    def stitch(reads: pa.Array, candidates: pa.Array) -> pa.Array:
+        placements = []
+        for read, found in zip(reads.to_pylist(), candidates):
+            scored = sorted(_alignments(read.encode(), found.as_py()), key=lambda alignment: -alignment[0])
+            placements.append([placement for score, placement in scored if score >= scored[0][0] - SCORE_RANGE])
+        return pa.array(placements, pa.list_(_PLACEMENT))
+
+    placement = "struct<chrom: string, pos: bigint, last_pos: bigint, reverse: boolean, cigar: string, nm: int>"
+    return F.arrow_udf(stitch, f"array<{placement}>")(seq, pieces)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions import sam
 from txlake.functions.common import named, share_pct, sql_list
+from txlake.functions.stitching import CANONICAL_MOTIFS
 from txlake.operators.genome import TILE, genome_tiles, tile_of
 from txlake.operators.intervals import PLACE
 from txlake.operators.scaling import lookup
@@ -23,9 +24,6 @@ FLAG_CATEGORIES = {
     "singleton": f"{sam.any_set(sam.MATE_UNMAPPED)} AND {sam.all_clear(sam.UNMAPPED)}",
 }
 
-# The first and last two bases of canonical introns (GT-AG, GC-AG, AT-AC), each on both strands.
-CANONICAL_MOTIFS = ("GTAG", "CTAC", "GCAG", "CTGC", "ATAC", "GTAT")
-
 
 def primary_mapped(alignments: DataFrame) -> DataFrame:
     """All records but the unmapped and the secondary ones."""

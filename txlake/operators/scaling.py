@@ -11,6 +11,7 @@ from txlake.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 SPREAD_BYTES_PER_CORE = 16 << 20
+MAX_TASKS = 1 << 24
 
 
 def source_bytes(df: DataFrame) -> int:
@@ -62,7 +63,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
     """Store `df` with a unique number on each row: a compact join key that stays the same after task retries."""
-    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+    # The task's number goes into the low bits, which keeps ids small enough to build further ids from them.
+    row_in_task = f"monotonically_increasing_id() & {2**33 - 1}"
+    return materialize(df.withColumn(name, F.expr(f"({row_in_task}) * {MAX_TASKS} + spark_partition_id()")))
 
 
 def number_rows(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

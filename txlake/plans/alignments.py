@@ -1,21 +1,51 @@
-"""Jobs on alignment records: filtering, sorting, summaries and duplicates."""
+"""Jobs on alignment records: making them, filtering, sorting, summaries and duplicates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlake.functions import sam
-from txlake.operators import alignments, annotation, duplicates
+from txlake.operators import aligner, alignments, annotation, duplicates
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
 from txlake.plans.annotation import annotated_alignments
-from txlake.sources.scratch import materialize
+from txlake.session import side_by_side
+from txlake.sources.files import write_files
+from txlake.sources.scratch import materialize, output_folder
 from txlake.sources.sorted_alignments import write_sorted
-from txlake.sources.store import open_store
-from txlake.sources.tables import read_table
+from txlake.sources.store import Store, open_store
+from txlake.sources.tables import read_table, read_tables
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alignments")
 
 
+def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Align each sample's reads to its species' genome, across introns. Returns all stored records.
+
+    Writes the records in coordinate order with their index, and one log per sample. Samples that an earlier run
+    finished are skipped, and so are those that are unregistered or whose species has no genome.
+    """
+    reads, libraries, contigs, gtf_rows = read_tables(
+        spark, data_dir, "fastq_reads", "libraries", "genome_contigs", "gtf_rows"
+    )
+    folder = output_folder(spark, out_dir)
+    store = Store(spark, f"{folder}/tables/aligned")
+    finished = store.all_rows("samples", "sample_id string, last_id bigint")
+    first_id = finished.selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
+    samples = libraries.join(finished, "sample_id", "left_anti").join(contigs, F.expr("species = genome"), "left_semi")
+    transcripts = annotation.transcripts(gtf_rows)
+    records = materialize(aligner.align(reads, samples, contigs, transcripts, first_id))
+    junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
+    with store.new_load() as load:
+        side_by_side(
+            spark,
+            lambda: write_sorted(load, records),
+            lambda: write_files(aligner.log_files(alignments.mapping_summary(records), junctions, libraries), folder),
+            lambda: load.write("samples", records.groupBy("sample_id").agg(F.max("aln_id").alias("last_id"))),
+        )
+    return store.all_rows("alignments", records.schema)
+
+
 def primary_mapped_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the alignments without unmapped and secondary records, as counting wants them."""
     (kept,) = open_store(spark, out_dir).add(alignments=alignments.primary_mapped(_records(spark, data_dir)))
