@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.catalog import job
 from txlake.functions import sam
 from txlake.operators import aligner, alignments, annotation, duplicates
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
@@ -19,6 +20,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alignments")
 
 
+@job
 def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align each sample's reads to its species' genome, across introns. Returns all stored records.
 
@@ -46,12 +48,14 @@ def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.all_rows("alignments", records.schema)
 
 
+@job
 def primary_mapped_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the alignments without unmapped and secondary records, as counting wants them."""
     (kept,) = open_store(spark, out_dir).add(alignments=alignments.primary_mapped(_records(spark, data_dir)))
     return kept.select("aln_id", "sample_id", "qname", "flag", "chrom", "pos", "cigar", "tags.nh")
 
 
+@job
 def coordinate_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each sample's records in coordinate order, indexed for `sorted_alignments.read_region`."""
     with open_store(spark, out_dir).new_load() as load:
@@ -59,16 +63,19 @@ def coordinate_sort(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return numbered.select("aln_id", "sample_id", "chrom", "pos", "sort_no")
 
 
+@job
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's records, counted by flag category."""
     return alignments.flag_counts(_records(spark, data_dir))
 
 
+@job
 def mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's mapping rates, splices and mismatch rate, computed from its records."""
     return alignments.mapping_summary(_records(spark, data_dir))
 
 
+@job
 def splice_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's splice junctions with their read support, and whether they are annotated and canonical."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
@@ -76,6 +83,7 @@ def splice_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignments.splice_junctions(records, samples, annotation.transcripts(gtf_rows), contigs)
 
 
+@job
 def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all records with amplification copies flagged, and the duplication metrics, as one load."""
     records = _records(spark, data_dir)
@@ -86,12 +94,14 @@ def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return marked.selectExpr("aln_id", "sample_id", "flag", f"{sam.any_set(sam.DUPLICATE)} AS is_duplicate")
 
 
+@job
 def duplication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's singles and pairs, and the share of its records that are duplicates."""
     records = _records(spark, data_dir)
     return duplicates.duplication_metrics(records, duplicates.duplicate_sets(duplicates.fragments(records)))
 
 
+@job
 def duplicate_tags(spark: SparkSession, data_dir: str, pixel_distance: int = PIXEL_DISTANCE) -> DataFrame:
     """Tell duplicates that arose on the flow cell (`SQ`) from those that arose in the library (`LB`)."""
     fragments = materialize(duplicates.fragments(_records(spark, data_dir)))
@@ -99,6 +109,7 @@ def duplicate_tags(spark: SparkSession, data_dir: str, pixel_distance: int = PIX
     return duplicates.tag_duplicates(fragments, duplicates.duplicate_sets(fragments), optical)
 
 
+@job
 def library_size_estimate(spark: SparkSession, data_dir: str, pixel_distance: int = PIXEL_DISTANCE) -> DataFrame:
     """How many distinct molecules each library holds, and so what deeper sequencing would gain."""
     fragments = materialize(duplicates.fragments(_records(spark, data_dir)))

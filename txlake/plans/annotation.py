@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.operators import annotation, genome
 from txlake.sources.files import write_lines
 from txlake.sources.folders import read_gtf
@@ -16,6 +17,7 @@ def annotated_alignments(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return alignments, annotation.annotated_samples(libraries, gtf_rows), gtf_rows
 
 
+@job
 def gtf_exons(
     spark: SparkSession,
     data_dir: str,
@@ -28,11 +30,13 @@ def gtf_exons(
     return open_store(spark, out_dir).add(exons=annotation.exon_table(gtf_rows))[0]
 
 
+@job
 def gene_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gene's merged exons and their length, by which counts are normalised."""
     return annotation.gene_lengths(annotation.genes(read_table(spark, data_dir, "gtf_rows")))
 
 
+@job
 def transcript_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per transcript, with its exons and coding range, in one table per species."""
     models = annotation.transcript_models(annotation.transcripts(read_table(spark, data_dir, "gtf_rows")))
@@ -42,6 +46,7 @@ def transcript_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     return models
 
 
+@job
 def transcript_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each transcript's spliced sequence. Writes `<species>.transcripts.fa` for quantification."""
     gtf_rows, contigs = read_tables(spark, data_dir, "gtf_rows", "genome_contigs")

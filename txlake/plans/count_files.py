@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.operators import count_files, upserts
 from txlake.sources.files import write_lines
 from txlake.sources.scratch import materialize, output_folder
@@ -13,6 +14,7 @@ def _long_counts(count_lines: DataFrame) -> DataFrame:
     return count_files.long_counts(count_files.checked_lines(count_lines))
 
 
+@job
 def count_files_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All matrices as one long table. Lines that can't be read are stored in `quarantine`, with the reason."""
     checked = count_files.checked_lines(read_table(spark, data_dir, "count_lines"))
@@ -27,16 +29,19 @@ def write_fpkm(count_lines: DataFrame, folder: str) -> DataFrame:
     return values
 
 
+@job
 def fpkm_from_count_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts normalised by gene length and sample depth (FPKM), also written as one CSV per matrix."""
     return write_fpkm(read_table(spark, data_dir, "count_lines"), output_folder(spark, out_dir))
 
 
+@job
 def tpm_from_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts as transcripts per million, which compare across samples."""
     return count_files.tpm(_long_counts(read_table(spark, data_dir, "count_lines")))
 
 
+@job
 def biotype_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sample's counts divide among gene types, which exposes ribosomal and mitochondrial load."""
     return count_files.biotype_shares(_long_counts(read_table(spark, data_dir, "count_lines")))
@@ -52,6 +57,7 @@ def merge_count_files(store: Store, count_lines: DataFrame) -> DataFrame:
     return store.current("counts", ["sample_id"], cohort.schema)
 
 
+@job
 def cohort_count_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the matrices into the cohort table in `out_dir`, where a sample's latest file replaces earlier ones."""
     return merge_count_files(open_store(spark, out_dir), read_table(spark, data_dir, "count_lines"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.operators import delivery
 from txlake.operators.projects import primed_sheets
 from txlake.operators.scaling import spread
@@ -11,16 +12,19 @@ from txlake.sources.scratch import materialize, output_folder
 from txlake.sources.tables import read_table
 
 
+@job
 def missing_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FASTQ files that a sheet names but the store lacks."""
     return delivery.missing_fastq(checked_sheets(spark, data_dir), read_table(spark, data_dir, "stored_files"))
 
 
+@job
 def missing_bam(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alignment files that a sheet names but its project's delivery folder lacks."""
     return delivery.missing_bam(checked_sheets(spark, data_dir), read_table(spark, data_dir, "stored_files"))
 
 
+@job
 def fastq_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy each complete project's waiting FASTQ files to its delivery folder. Files already there stay."""
     stored = read_table(spark, data_dir, "stored_files")
@@ -30,6 +34,7 @@ def fastq_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return moves
 
 
+@job
 def checksum_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The MD5 of every delivered FASTQ, alignment and count file. Writes `md5sum_<folder>.txt` for each folder."""
     manifest = materialize(delivery.checksum_manifest(delivery.checksums(read_table(spark, data_dir, "stored_files"))))
@@ -37,6 +42,7 @@ def checksum_manifest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return manifest
 
 
+@job
 def delivery_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write what each customer receives: the project's results without scratch folders, and its sheet."""
     primed = primed_sheets(checked_sheets(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import aligner_logs, annotation, project_qc, reads, rna_metrics, upserts
 from txlake.plans.alignments import duplication_metrics, mapping_summary
@@ -18,11 +19,13 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligner_logs.parsed_logs(read_table(spark, data_dir, "stored_files"))
 
 
+@job
 def aligner_qc_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QC table of each sample's report: eight measures beside their guidelines."""
     return aligner_logs.qc_table(_logs(spark, data_dir), read_table(spark, data_dir, "libraries"))
 
 
+@job
 def aligner_qc_flags(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """The quality limits that each aligner log breaks. `exact` compares whole values, not four characters."""
     return aligner_logs.qc_flags(_logs(spark, data_dir), exact)
@@ -41,6 +44,7 @@ def merge_logs(store: Store, stored_files: DataFrame) -> DataFrame:
     return archive.select("sample_id", "label", "value", "project_id", "modified_at", "n_logs")
 
 
+@job
 def qc_archive_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the aligner logs into the QC archive in `out_dir`, where a sample's rerun updates its figures."""
     return merge_logs(open_store(spark, out_dir), read_table(spark, data_dir, "stored_files"))
@@ -51,6 +55,7 @@ def write_qc_tables(table: DataFrame, folder: str) -> None:
     write_tsv(table, folder, file_path("delivery/%s/qc/%s_qc.tsv", "project_id", "project_id"), ["sample_id"])
 
 
+@job
 def project_qc_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stage's headline figures for each registered sample. Writes one table per project."""
     libraries, fastq_reads = read_tables(spark, data_dir, "libraries", "fastq_reads")
@@ -68,6 +73,7 @@ def project_qc_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table
 
 
+@job
 def sample_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All per-sample figures of four stages as rows of stage, metric and value, for plots and outlier checks."""
     return project_qc.long_metrics(

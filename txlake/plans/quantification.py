@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import abundance, annotation, genome
 from txlake.operators.scaling import lookup
@@ -17,6 +18,7 @@ def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return hits, annotation.transcripts(gtf_rows)
 
 
+@job
 def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts that each raw fragment fits best, by shared 31-base words."""
     reads, libraries, gtf_rows, contigs = read_tables(
@@ -25,11 +27,13 @@ def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_to_transcripts(reads, libraries, genome.transcript_sequences(annotation.transcripts(gtf_rows), contigs))
 
 
+@job
 def library_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each library's strandness as its transcript hits show it, to catch wrong declarations."""
     return abundance.library_types(*read_tables(spark, data_dir, "transcript_hits", "libraries"))
 
 
+@job
 def transcript_abundance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expected fragments and TPM per transcript. Writes `transcript_results/<sample>.isoforms.results`."""
     values = materialize(abundance.transcript_abundance(*_hits_and_transcripts(spark, data_dir)))
@@ -38,11 +42,13 @@ def transcript_abundance(spark: SparkSession, data_dir: str, out_dir: str | None
     return values
 
 
+@job
 def transcript_abundance_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript abundance by effective length, iterated until each sample's counts settle."""
     return abundance.converged_abundance(*_hits_and_transcripts(spark, data_dir))
 
 
+@job
 def read_start_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where along transcripts each sample's fragments start, learnt jointly with abundance."""
     return abundance.start_distribution(*_hits_and_transcripts(spark, data_dir))
@@ -58,6 +64,7 @@ def quantify_genes(hits: DataFrame, gtf_rows: DataFrame, folder: str) -> DataFra
     return new.unionByName(earlier)
 
 
+@job
 def gene_abundance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The gene expression table that the classifier reads. A restart skips the samples already written."""
     return quantify_genes(*read_tables(spark, data_dir, "transcript_hits", "gtf_rows"), output_folder(spark, out_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.catalog import job
 from txlake.operators import read_positions, reads, sketches, word_matching
 from txlake.operators.scaling import lookup, spread
 from txlake.session import side_by_side
@@ -41,6 +42,7 @@ def ingested_reads(store: Store) -> DataFrame:
     return timed.selectExpr("sample_id", "read_name", "mate", "seq", "qual", "modified_at AS sequenced_at")
 
 
+@job
 def fastq_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fastq_dir: str | None = None
 ) -> DataFrame:
@@ -62,12 +64,14 @@ def write_read_qc(load: Load, fastq_reads: DataFrame) -> dict[str, DataFrame]:
     return {"report": report, "per_base_quality": quality, "base_content": read_positions.base_content(counts)}
 
 
+@job
 def read_qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Basic figures and pass, warn or fail verdicts for every FASTQ file, stored with the tables behind them."""
     with open_store(spark, out_dir).new_load() as load:
         return write_read_qc(load, _reads(spark, data_dir))["report"]
 
 
+@job
 def contaminant_screen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = word_matching.SCREEN_SIZE
 ) -> DataFrame:
@@ -76,66 +80,79 @@ def contaminant_screen(
     return open_store(spark, out_dir).add(screen=screen)[0]
 
 
+@job
 def per_base_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and percentiles of base quality along the read, which show where a run's quality drops."""
     return read_positions.per_base_quality(_reads(spark, data_dir))
 
 
+@job
 def per_tile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base quality per flow-cell tile beside the file's baseline, which shows bubbles and dirt."""
     return read_positions.per_tile_quality(_reads(spark, data_dir))
 
 
+@job
 def base_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base composition and the share of uncalled bases along the read."""
     return read_positions.base_content(read_positions.base_counts(_reads(spark, data_dir)))
 
 
+@job
 def per_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of mean read quality of every file."""
     return reads.per_read_quality(_reads(spark, data_dir))
 
 
+@job
 def gc_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of GC content of every file; a second peak suggests contamination."""
     return reads.gc_histogram(_reads(spark, data_dir))
 
 
+@job
 def read_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of read lengths of every file."""
     return reads.length_histogram(_reads(spark, data_dir))
 
 
+@job
 def sequence_duplication_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often sequences recur in each file, a sign of low library complexity."""
     return reads.duplication_levels(_reads(spark, data_dir))
 
 
+@job
 def overrepresented_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences that make up more than a thousandth of a file, with adapters marked."""
     return reads.overrepresented_sequences(*read_tables(spark, data_dir, "fastq_reads", "libraries"))
 
 
+@job
 def adapter_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of reads that have run into the adapter by each position, a sign of short inserts."""
     return reads.adapter_content(*read_tables(spark, data_dir, "fastq_reads", "libraries"))
 
 
+@job
 def read_subsample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """A repeatable sample of `size` reads from every file."""
     return reads.subsample(_reads(spark, data_dir), size)
 
 
+@job
 def approx_quality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of mean read quality per file."""
     return sketches.quality_quantiles(_reads(spark, data_dir))
 
 
+@job
 def approx_distinct_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sequence diversity per sample, per project and for the whole lab."""
     return sketches.distinct_sequences(*read_tables(spark, data_dir, "fastq_reads", "libraries"))
 
 
+@job
 def approx_frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences that are frequent across all samples, which are artefacts rather than biology."""
     return sketches.frequent_sequences(_reads(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import annotation, rna_metrics
 from txlake.plans.annotation import annotated_alignments
@@ -15,6 +16,7 @@ def _write_per_sample(rows: DataFrame, out_dir: str | None, name: str, order_by:
     return stored
 
 
+@job
 def rna_base_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The share of aligned bases that is coding, untranslated, intronic or intergenic. Writes one file per sample."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
@@ -22,18 +24,21 @@ def rna_base_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _write_per_sample(metrics, out_dir, "rna_metrics", "sample_id")
 
 
+@job
 def read_genomic_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many uniquely placed reads come from exons, introns or neither; many of the last suggest DNA."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
     return rna_metrics.genomic_origin(records, samples, annotation.base_classes(gtf_rows))
 
 
+@job
 def strand_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each sample's reads follow its declared strandness."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
     return rna_metrics.strand_metrics(records, samples, annotation.genes(gtf_rows))
 
 
+@job
 def gene_body_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coverage from 5' to 3' of housekeeping transcripts, which reveals degraded RNA. Writes one file per sample."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
@@ -41,6 +46,7 @@ def gene_body_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _write_per_sample(curves, out_dir, "gene_body_coverage", "percentile")
 
 
+@job
 def inner_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The histogram of the distance between mates, introns left out. Writes one file per sample."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
@@ -48,6 +54,7 @@ def inner_distance(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _write_per_sample(histograms, out_dir, "inner_distance", "bin_start")
 
 
+@job
 def transcript_end_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median 5' and 3' coverage bias over each sample's best-covered transcripts."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)

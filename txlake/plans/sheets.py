@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import projects, sheets, upserts
 from txlake.sources.files import write_lines
@@ -22,6 +23,7 @@ def checked_sheets(spark: SparkSession, data_dir: str, sheet_files: str | None =
     return sheets.with_header(read_sheets(spark, data_dir, sheet_files))
 
 
+@job
 def sheet_sections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet_files: str | None = None
 ) -> DataFrame:
@@ -32,27 +34,32 @@ def sheet_sections(
     return lines
 
 
+@job
 def sheet_header_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine run settings of every sheet, as written."""
     return sheets.header_values(checked_sheets(spark, data_dir))
 
 
+@job
 def sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample rows of every sheet, read by column name."""
     return sheets.sample_rows(read_sheets(spark, data_dir))
 
 
+@job
 def sheet_violations(spark: SparkSession, data_dir: str, legacy_keys: bool = False) -> DataFrame:
     """Every reason for refusing a sheet. `legacy_keys` also accepts the key spellings of older templates."""
     aliases = sheets.LEGACY_KEYS if legacy_keys else None
     return sheets.violations(sheets.with_header(read_sheets(spark, data_dir), aliases))
 
 
+@job
 def sheet_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sheet holds one project, one species and sample names fit for file names."""
     return sheets.consistency(checked_sheets(spark, data_dir))
 
 
+@job
 def sheet_split_by_project(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Renumber the samples of shared flow cells by project. Writes `<sheet_id>/<project>.csv` for each."""
     table = read_sheets(spark, data_dir)
@@ -62,6 +69,7 @@ def sheet_split_by_project(spark: SparkSession, data_dir: str, out_dir: str | No
     return sheets.samples_by_project(table)
 
 
+@job
 def strand_codes(spark: SparkSession, data_dir: str, metrics_by_sample: bool = False) -> DataFrame:
     """Each sample row's strandness in the terms of counting, quantification and RNA metrics."""
     return projects.strand_codes(checked_sheets(spark, data_dir), metrics_by_sample)
@@ -83,6 +91,7 @@ def merge_sheets(store: Store, load: DataFrame) -> DataFrame:
     return upserts.registry_view(entries, store.all_rows("sheets", ledger_schema))
 
 
+@job
 def sample_registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the sheets into the registry of current samples in `out_dir`; invalid ones go to its quarantine."""
     return merge_sheets(open_store(spark, out_dir), read_sheets(spark, data_dir))

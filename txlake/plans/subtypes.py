@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.catalog import job
 from txlake.operators import expression, forest, forest_training, pair_models, pair_search, subtypes
 from txlake.session import side_by_side
 from txlake.sources.store import Load, open_store
@@ -18,6 +19,7 @@ def all_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtypes.classify(*read_tables(spark, data_dir, "gene_results", "pair_rules", "forest_nodes"))
 
 
+@job
 def expression_by_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One expression value per sample and gene symbol. Stores how many rows of each sample had no symbol."""
     gene_results = read_table(spark, data_dir, "gene_results")
@@ -25,33 +27,39 @@ def expression_by_symbol(spark: SparkSession, data_dir: str, out_dir: str | None
     return expression.by_symbol(gene_results)
 
 
+@job
 def pair_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each gene-pair model can be applied to each sample."""
     return pair_models.rule_coverage(*_profiles_and_model(spark, data_dir, "pair_rules"))
 
 
+@job
 def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's score from each of the nine gene-pair models."""
     scored = pair_models.with_pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
     return scored.select("sample_id", "scores.*")
 
 
+@job
 def pair_subtype_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main subtype, subclass and grade according to the gene-pair models."""
     scored = pair_models.with_pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
     return subtypes.with_pair_calls(scored).drop("scores")
 
 
+@job
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's answers to the forest's gene-pair questions."""
     return forest.forest_features(*_profiles_and_model(spark, data_dir, "forest_nodes"))
 
 
+@job
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's class probabilities and predicted subtype for every sample."""
     return subtypes.class_probabilities(subtypes.with_forest_call(*_profiles_and_model(spark, data_dir, "forest_nodes")))
 
 
+@job
 def subtype_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' calls side by side; a subtype is only reported where they agree."""
     return all_calls(spark, data_dir).select(
@@ -60,16 +68,19 @@ def subtype_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score tables of each sample's report, with the highest scores marked."""
     return subtypes.with_score_panels(all_calls(spark, data_dir)).selectExpr("sample_id", "inline_outer(panels)")
 
 
+@job
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models and their consensus, checked against the pathologist's labels."""
     return subtypes.confusion(all_calls(spark, data_dir), read_table(spark, data_dir, "libraries"))
 
 
+@job
 def train_pair_classifiers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rules: int = pair_search.RULES_PER_MODEL
 ) -> DataFrame:
@@ -89,6 +100,7 @@ def _save_forest(spark: SparkSession, load: Load, trained: forest_training.Train
     load.write("forest_nodes", nodes)
 
 
+@job
 def train_subtype_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate a subtype forest. Stores the accuracy per fold, and a final forest with its gene pairs."""
     trained = forest_training.train_forest(*read_tables(spark, data_dir, "gene_results", "libraries"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.common import base_name, named, sql_text
-from txlake.operators.scaling import lookup, number_rows
+from txlake.operators.scaling import lookup, number_rows, with_row_id
 from txlake.sources.filesystem import qualified
 from txlake.sources.scratch import materialize
 
@@ -61,6 +61,21 @@ def read_count_files(spark: SparkSession, folder: str, *names: str) -> DataFrame
     return lines.selectExpr(f"{_relative_to(spark, folder, 'uri')} AS path", "line_no", "line", "written_at")
 
 
+def read_quantifier_files(spark: SparkSession, path: str) -> DataFrame:
+    """An outside quantifier's `<sample>.genes.results` files as a `gene_results` table. Columns are found by name."""
+    lines = read_numbered_lines(spark, path).where("endswith(uri, '.genes.results') AND line != ''")
+    names = lines.where("line_no = 1").select("uri", F.split(F.lower("line"), "\t").alias("names"))
+    rows = lines.where("line_no > 1").join(lookup(names), "uri").withColumn("fields", F.split("line", "\t"))
+    column = "get(fields, CAST(array_position(names, '{}') AS INT) - 1)".format
+    return rows.selectExpr(
+        r"regexp_extract(uri, r'([^/]*?)(?:\.rsem)?\.genes\.results\z') AS sample_id",
+        "line_no - 1 AS row_no",
+        f"{column('gene_id')} AS gene_id",
+        *(f"CAST({column(name)} AS DOUBLE) AS {name}" for name in ("effective_length", "expected_count", "tpm")),
+        "written_at",
+    )
+
+
 def read_gtf(spark: SparkSession, path: str, species: str) -> DataFrame:
     """One species' tab-separated GTF file as a `gtf_rows` table, without comment lines and blank lines."""
     lines = read_numbered_lines(spark, path).where("line != '' AND NOT startswith(line, '#')")
@@ -93,15 +108,14 @@ def read_fasta(spark: SparkSession, path: str, genome: str, lines_per_block: int
     return contigs.selectExpr(f"{sql_text(genome)} AS genome", "contig.chrom", "bases")
 
 
-def read_sam(spark: SparkSession, path: str) -> DataFrame:
-    """SAM text files named `<sample>.sam` or `<sample>_Aligned*.sam` as an `alignments` table."""
+def read_sam(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """SAM text files named `<sample>.sam` or `<sample>_Aligned*.sam` as an `alignments` table; ids from `first_id`."""
 
     def tag(name: str) -> str:
         return rf"try_cast(regexp_extract(get(fields, 11), r'(?:\A|\t){name}:i:([0-9]+)') AS INT)"
 
     records = read_numbered_lines(spark, path).where("line != '' AND NOT startswith(line, '@')")
     alignments = records.withColumn("fields", F.split("line", "\t", 12)).selectExpr(
-        "monotonically_increasing_id() AS aln_id",
         r"regexp_extract(uri, r'([^/]*?)(?:_Aligned[^/]*)?\.sam(?:\.gz)?\z') AS sample_id",
         "fields[0] AS qname",
         "CAST(fields[1] AS INT) AS flag",
@@ -116,4 +130,4 @@ def read_sam(spark: SparkSession, path: str) -> DataFrame:
         f"struct({tag('NH')} AS nh, {tag('HI')} AS hi, coalesce({tag('NM')}, {tag('nM')}) AS nm) AS tags",
         "written_at AS aligned_at",
     )
-    return materialize(alignments)
+    return with_row_id(alignments, "row_id").selectExpr(f"{first_id} + row_id AS aln_id", *alignments.columns)

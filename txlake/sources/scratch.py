@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.sources.filesystem import locate
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -32,4 +39,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and lets readers prune its columns."""
     path = new_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that `materialize` made inside. DataFrames that read them expire."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            system, location = locate(spark, path)
+            system.delete(location, True)

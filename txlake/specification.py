@@ -10,6 +10,11 @@ from importlib.resources import files
 _FOLDERS = (files("txlake.plans") / "sql", files("txlake.streaming") / "sql")
 
 
+def is_specified(name: str) -> bool:
+    """Whether SQL states the result of the job `name`."""
+    return any((folder / f"{name}.sql").is_file() for folder in _FOLDERS)
+
+
 def _text(name: str) -> str:
     for folder in _FOLDERS:
         if (folder / f"{name}.sql").is_file():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.catalog import job
 from txlake.functions.common import named
 from txlake.operators import annotation
 from txlake.operators.counting import leading_genes, unit_evidence
@@ -57,6 +58,7 @@ def start(
     return [start_query(changes, folder, _add_changes, interval)]
 
 
+@job
 def stream_gene_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the records that have arrived, and return the non-zero counts per sample and gene."""
     store = open_store(spark, out_dir)

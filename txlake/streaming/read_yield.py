@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.catalog import job
 from txlake.operators.reads import hourly_yield
 from txlake.sources.store import open_store
 from txlake.sources.tables import stream_table
@@ -14,6 +15,7 @@ def start(reads: DataFrame, folder: str, interval: str | None = None) -> list[St
     return [start_query(hourly_yield(reads), folder, lambda _, load, rows: load.write("yield", rows), interval)]
 
 
+@job
 def stream_read_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the reads that have arrived, each once, and return yield and quality per sample and hour."""
     store, reads = open_store(spark, out_dir), stream_table(spark, data_dir, "fastq_reads")

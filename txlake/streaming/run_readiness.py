@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.catalog import job
 from txlake.functions.common import file_path, named
 from txlake.operators.delivery import expected_fastq, fastq_locations
 from txlake.operators.projects import primed_sheets
@@ -60,6 +61,7 @@ def start(files: DataFrame, expected: DataFrame, folder: str, interval: str | No
     return [start_query(arrivals, folder, partial(_record_arrivals, expected), interval)]
 
 
+@job
 def stream_run_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Note the files that have arrived, mark the projects that can start, and return each project's readiness."""
     store = open_store(spark, out_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.catalog import job
 from txlake.functions.common import named
 from txlake.operators.sheets import rejected_sheets, with_header
 from txlake.sources.store import open_store
@@ -36,6 +37,7 @@ def start(sheets: DataFrame, folder: str, interval: str | None = None) -> list[S
     ]
 
 
+@job
 def stream_sheet_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the sheets that have arrived, quarantine the rejected ones, and return each project's intake state."""
     store, sheets = open_store(spark, out_dir), stream_table(spark, data_dir, "sample_sheets")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.catalog import job
 from txlake.functions.common import named
 from txlake.operators.expression import as_profiles, with_model_symbols
 from txlake.operators.scaling import last_per_key, lookup
@@ -44,6 +45,7 @@ def start(
     return [start_query(changes, folder, partial(_revise_calls, rules, nodes), interval)]
 
 
+@job
 def stream_subtype_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify the samples whose gene results have arrived or grown, and return every sample's current call."""
     store = open_store(spark, out_dir)
