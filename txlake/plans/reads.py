@@ -8,7 +8,8 @@ from txlake.operators import read_positions, reads, sketches, word_matching
 from txlake.operators.scaling import lookup, spread
 from txlake.session import side_by_side
 from txlake.sources.fastq import fastq_files, fastq_records
-from txlake.sources.folders import list_folder
+from txlake.sources.files import list_files
+from txlake.sources.scratch import materialize
 from txlake.sources.store import Load, Store, open_store
 from txlake.sources.tables import read_table, read_tables
 
@@ -47,7 +48,7 @@ def fastq_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fastq_dir: str | None = None
 ) -> DataFrame:
     """Load the stored `.fastq.gz` files, or those below `fastq_dir`, setting broken records and files aside."""
-    files = list_folder(spark, fastq_dir, "*.fastq.gz") if fastq_dir else read_table(spark, data_dir, "stored_files")
+    files = materialize(list_files(spark, fastq_dir)) if fastq_dir else read_table(spark, data_dir, "stored_files")
     return ingest_files(open_store(spark, out_dir), files)
 
 

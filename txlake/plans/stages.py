@@ -124,9 +124,9 @@ def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
 def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The gathered QC table, and checksums of the files as they lie in the delivered folders."""
     gathered = project_qc.gather(work, unique_shares(parsed_logs(run.table("stored_files"))))
-    folders = work.select(file_path("delivery/%s", "project_id").alias("folder")).distinct()
-    files = list_files(folders, run.folder).where(r"NOT path RLIKE r'/md5sum_[a-z]+\.txt\z'")
-    manifest = load.write("checksums", checksum_manifest(checksum_files(files, run.folder)))
+    folders = work.select(file_path("delivery/%s", "project_id").alias("path")).distinct()
+    files = list_files(run.spark, run.folder, folders).where(r"NOT path RLIKE r'/md5sum_[a-z]+\.txt\z'")
+    manifest = load.write("checksums", checksum_manifest(checksum_files(files)))
     side_by_side(
         run.spark,
         partial(write_qc_tables, project_qc.headline_table(gathered), run.folder),

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.bases import flat_bytes
@@ -28,11 +28,12 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 MAX_NAME_BYTES = 240
 READ_BYTES = 8 << 20
 ROWS_PER_GROUP = 250_000
+SHARED_LISTING_DEPTH = 2
 
 FileFiller = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
 
 
-def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path behind a qualified Spark path."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))
 
@@ -68,7 +69,7 @@ def _write_each(rows: DataFrame, folder: str, fill: FileFiller, keep_existing: b
     root_uri = qualified(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_location(root_uri)
+        system, root = _locate(root_uri)
         system.create_dir(f"{root}/_staging")
         for path, runs in groupby(_runs(batches), key=itemgetter(0)):
             target = f"{root}/{_contained(path)}"
@@ -102,8 +103,7 @@ def copy_files(files: DataFrame, folder: str) -> None:
     """Stream the file at each row's `uri` to its `path` below `folder`, unless it is already there."""
 
     def fill(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
-        system, path = open_location(next(parts)["uri"][0].as_py())
-        with system.open_input_stream(path, compression=None) as source:
+        with open_file(next(parts)["uri"][0].as_py()) as source:
             shutil.copyfileobj(source, stream, READ_BYTES)
 
     _write_each(_dealt_out(files.select("path", "uri")), folder, fill, keep_existing=True)
@@ -152,37 +152,56 @@ def write_tsv(
     write_files(contents, folder, preamble="\t".join(header or columns) + "\n")
 
 
-def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The `path` of every file at any depth below each row's `folder`. Both are relative to `root`."""
-    root_uri = qualified(folders.sparkSession, root)
+def _descend(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
+    """Replace each folder among the entries, known by its null `n_bytes`, with what it holds."""
+    schema = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "n_bytes": pa.int64()})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_location(root_uri)
+        system, root = _locate(root_uri)
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                below = fs.FileSelector(f"{base}/{_contained(folder)}", allow_not_found=True, recursive=True)
-                paths = [found.path[len(base) + 1 :] for found in system.get_file_info(below) if found.is_file]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+            yield batch.filter(batch["n_bytes"].is_valid()).cast(schema)
+            for folder in batch["path"].filter(batch["n_bytes"].is_null()).to_pylist():
+                location = f"{root}/{_contained(folder)}" if folder else root
+                rows = [
+                    {"path": entry.path[len(root) + 1 :], "modified_at": entry.mtime, "n_bytes": entry.size}
+                    for entry in system.get_file_info(fs.FileSelector(location, True, recursive))
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return folders.select("folder").mapInArrow(scan, "path string")
+    return entries.mapInArrow(scan, "path string, modified_at timestamp, n_bytes bigint")
 
 
-def checksum_files(files: DataFrame, root: str) -> DataFrame:
-    """`md5` and `n_bytes` of the file at each `path` below `root`, streamed, so files of any size will do."""
-    root_uri = qualified(files.sparkSession, root)
+def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """Every file below `root`, or below each `path` of `folders` in it.
+
+    Each has its `path` from `root`, `modified_at`, `n_bytes` and `uri`. Tasks share the subfolders among them. Unlike
+    Spark's file sources, this also finds empty files.
+    """
+    root_uri = qualified(spark, root)
+    entries = spark.sql("SELECT '' AS path") if folders is None else folders
+    entries = entries.selectExpr("path", "CAST(NULL AS TIMESTAMP) AS modified_at", "CAST(NULL AS BIGINT) AS n_bytes")
+    for _ in range(SHARED_LISTING_DEPTH if folders is None else 0):
+        entries = _dealt_out(_descend(entries, root_uri, recursive=False))
+    files = _descend(entries, root_uri, recursive=True).where("n_bytes IS NOT NULL")
+    return files.withColumn("uri", F.concat(F.lit(f"{root_uri}/"), "path"))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open the file behind a qualified Spark path for reading."""
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+def checksum_files(files: DataFrame) -> DataFrame:
+    """`md5` and `n_bytes` of each of the files that `list_files` found. They are streamed, so any size will do."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_location(root_uri)
         for batch in batches:
             sums, sizes = [], []
-            for path in batch["path"].to_pylist():
-                md5, size = hashlib.md5(), 0
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    while data := stream.read(READ_BYTES):
-                        md5.update(data)
-                        size += len(data)
-                sums.append(md5.hexdigest())
-                sizes.append(size)
+            for uri in batch["uri"].to_pylist():
+                with open_file(uri) as file:
+                    sums.append(hashlib.file_digest(file, "md5").hexdigest())
+                    sizes.append(file.size())
             yield pa.record_batch({"path": batch["path"], "md5": sums, "n_bytes": sizes})
 
-    return _dealt_out(files.select("path")).mapInArrow(digest, "path string, md5 string, n_bytes bigint")
+    return _dealt_out(files.select("path", "uri")).mapInArrow(digest, "path string, md5 string, n_bytes bigint")

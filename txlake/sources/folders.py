@@ -5,35 +5,31 @@ from pyspark.sql import functions as F
 
 from txlake.functions.common import base_name, named, sql_text
 from txlake.operators.scaling import lookup, number_rows, with_row_id
+from txlake.sources.files import list_files
 from txlake.sources.filesystem import qualified
 from txlake.sources.scratch import materialize
 
 
-def _binary_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-
-
 def _relative_to(spark: SparkSession, folder: str, path: str) -> str:
     return f"substr({path}, {len(qualified(spark, folder).rstrip('/')) + 2})"
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The `path` relative to `folder`, `modified_at` and `uri` of the matching files at any depth. None is opened."""
-    return _binary_files(spark, folder, pattern).selectExpr(
-        f"{_relative_to(spark, folder, 'path')} AS path", "modificationTime AS modified_at", "path AS uri"
-    )
+def _binary_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(path)
 
 
-def read_stored_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A folder as a `stored_files` table. Content is only read for the files and queries that need it."""
-    return _binary_files(spark, folder, pattern).selectExpr(
+def read_stored_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The files below a folder whose names end in `suffix`, empty ones too, as a `stored_files` table."""
+    filled = _binary_files(spark, folder, suffix).where("length > 0").selectExpr(
         f"{_relative_to(spark, folder, 'path')} AS path", "modificationTime AS modified_at", "content"
     )
+    empty = list_files(spark, folder).where(f"n_bytes = 0 AND endswith(path, {sql_text(suffix)})")
+    return filled.unionByName(empty.selectExpr("path", "modified_at", "X'' AS content"))
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """One sheet file, or a folder of `.csv` files, as a `sample_sheets` table. A revised file gets a new id."""
-    return _binary_files(spark, path, "*.csv").select(
+    """One sheet file, or a folder's non-empty `.csv` files, as a `sample_sheets` table. A revision gets a new id."""
+    return _binary_files(spark, path, ".csv").select(
         *named(
             sheet_id="xxhash64(path, content)",
             file_name=base_name(),
