@@ -45,8 +45,9 @@ def frequent_sequences(reads: DataFrame, compared_bases: int = 50) -> DataFrame:
     groups = sequences.groupBy("merge_group").agg(
         *named(n_reads="count(*)", sketch=f"approx_top_k_accumulate(sequence, {TRACKED_SEQUENCES})")
     )
-    lab = groups.agg(*named(total_reads="sum(n_reads)", sketch=f"approx_top_k_combine(sketch, {TRACKED_SEQUENCES})"))
-    estimates = lab.where("total_reads > 0").selectExpr(
+    # Grouping by a constant gives no row for no input; merging no sketches at all would fail.
+    merged = named(total_reads="sum(n_reads)", sketch=f"approx_top_k_combine(sketch, {TRACKED_SEQUENCES})")
+    estimates = groups.groupBy(F.lit("lab")).agg(*merged).selectExpr(
         f"inline(approx_top_k_estimate(sketch, {TRACKED_SEQUENCES})) AS (sequence, approx_count)", "total_reads"
     )
     return estimates.where("approx_count > 0.00075D * total_reads")
