@@ -41,7 +41,11 @@ def test_converged_counts_have_settled(request, spark, tables):
 
 @pytest.mark.parametrize("iterations", [3, None])
 def test_a_sample_too_large_for_one_task_gets_the_same_result(table, iterations):
-    fits = {"small": ["A"], "quick": ["A", "B", "C", "D"], "slow": ["A"] * 9 + ["B"] * 5 + ["C"] * 2 + ["AB", "ABC"] * 2}
+    fits = {
+        "small": ["A"],
+        "quick": ["A", "B", "C", "D"],
+        "slow": ["A"] * 9 + ["B"] * 5 + ["C"] * 2 + ["AB", "ABC"] * 2,
+    }
     hits = [
         {"sample_id": sample, "fragment_id": n, "transcript_id": f"{gene}.1", "pos": n % 3, "fragment_length": 40 + n}
         for sample, fragments in fits.items()
@@ -59,7 +63,9 @@ def test_a_sample_too_large_for_one_task_gets_the_same_result(table, iterations)
 def test_a_restart_keeps_written_gene_results_and_adds_the_missing(spark, data, out):
     odd_name = ' S"1/\t'
     gtf_rows = [exon("A", 1, 100), exon("B", 1, 300), exon("C", 1, 70)]
-    first = [{"sample_id": odd_name, "fragment_id": n // 2, "transcript_id": f"{gene}.1"} for n, gene in enumerate("ABB")]
+    first = [
+        {"sample_id": odd_name, "fragment_id": n // 2, "transcript_id": f"{gene}.1"} for n, gene in enumerate("ABB")
+    ]
     before = rows_of(quantification.gene_abundance(spark, data(gtf_rows=gtf_rows, transcript_hits=first), str(out)))
     written = files_below(out)
 

@@ -23,7 +23,10 @@ def genome() -> str:
 
 
 def _reads(sequences: dict[str, str], **columns) -> list[dict]:
-    return [{"read_name": name, "seq": seq, "qual": "#" + "F" * (len(seq) - 1), **columns} for name, seq in sequences.items()]
+    return [
+        {"read_name": name, "seq": seq, "qual": "#" + "F" * (len(seq) - 1), **columns}
+        for name, seq in sequences.items()
+    ]
 
 
 def test_reads_return_to_their_origin(spark, data, genome):
@@ -60,7 +63,9 @@ def test_mates_are_paired_logs_written_and_finished_samples_skipped(spark, data,
     firsts = {"in a repeat": genome[2210:2280], "lost mate": genome[100:160]}
     seconds = {"in a repeat": other_strand(genome[2400:2460]), "lost mate": "N" * 60}
     tables = {"libraries": [{"sample_id": "S1"}, {"sample_id": "S2"}], "genome_contigs": [{"bases": genome}]}
-    records = spliced_read_alignment(spark, data(**tables, fastq_reads=_reads(firsts) + _reads(seconds, mate=2)), str(out))
+    records = spliced_read_alignment(
+        spark, data(**tables, fastq_reads=_reads(firsts) + _reads(seconds, mate=2)), str(out)
+    )
     assert rows_of(records.selectExpr("qname", "flag", "pos", "mate_pos", "tlen", "tags.nh", "instr(qual, '#')")) == [
         ("in a repeat", 99, 2211, 2401, 250, 1, 1),
         ("in a repeat", 147, 2401, 2211, -250, 1, 60),

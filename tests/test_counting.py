@@ -20,12 +20,19 @@ from txlake.sources.store import Store
 def test_the_range_join_finds_each_shared_position_once_at_any_bin_size(spark, bin_bits):
     rng = random.Random(6)
     reads, exons = (
-        [(HUMAN, rng.choice("12"), n, (start := rng.randrange(-20, 1500)), start + rng.randrange(-1, 600)) for n in range(40)]
+        [
+            (HUMAN, rng.choice("12"), n, (start := rng.randrange(-20, 1500)), start + rng.randrange(-1, 600))
+            for n in range(40)
+        ]
         for _ in range(2)
     )
-    shared = Counter({(r[2], e[2]): min(r[4], e[4]) - max(r[3], e[3]) + 1 for r in reads for e in exons if r[1] == e[1]})
+    shared = Counter(
+        {(r[2], e[2]): min(r[4], e[4]) - max(r[3], e[3]) + 1 for r in reads for e in exons if r[1] == e[1]}
+    )
     schema = "species string, chrom string, {} int, start_pos bigint, end_pos bigint".format
-    joined = overlap_join(spark.createDataFrame(reads, schema("r")), spark.createDataFrame(exons, schema("e")), bin_bits=bin_bits)
+    joined = overlap_join(
+        spark.createDataFrame(reads, schema("r")), spark.createDataFrame(exons, schema("e")), bin_bits=bin_bits
+    )
     found = joined.selectExpr("r", "e", f"{SHARED_BASES} AS n").groupBy("r", "e").sum("n")
     assert rows_of(found) == sorted((*key, n) for key, n in (+shared).items())
 
@@ -57,12 +64,16 @@ def test_written_matrices_read_back_as_the_same_counts(spark, odd_dir, out):
     matrices = [name for name in files_below(out / "delivery") if name.endswith(".txt")]
     checked = count_files.checked_lines(read_count_files(spark, str(out / "delivery"), *matrices))
     assert count_files.rejected_lines(checked).isEmpty()
-    read_back = count_files.long_counts(checked).selectExpr("split_part(path, '/', 1)", "sample_name", "gene_id", "length", "n")
+    read_back = count_files.long_counts(checked).selectExpr(
+        "split_part(path, '/', 1)", "sample_name", "gene_id", "length", "n"
+    )
     expected = counts.selectExpr("project_id", "sample_id || '_'", "gene_id", "length", "n")
     assert rows_of(read_back.where("n > 0")) == rows_of(expected.where("n > 0"))
 
     summaries = [(out / "delivery" / f"{name}.summary").read_text().splitlines() for name in matrices]
-    assigned = [int(n) for lines in summaries for line in lines if line.startswith("Assigned") for n in line.split("\t")[1:]]
+    assigned = [
+        int(n) for lines in summaries for line in lines if line.startswith("Assigned") for n in line.split("\t")[1:]
+    ]
     assert sum(assigned) == counts.groupBy().sum("n").first()[0]
 
 

@@ -23,10 +23,14 @@ def _words_by_hand(seq: str, length: int) -> list[int]:
     return [int(min(word, other_strand(word)).translate(as_digits), 4) for word in words if set(word) <= set("ACGT")]
 
 
-@pytest.mark.parametrize("texts", [["", None], [None, "acgtN", "", "FF/0#", "T" * 31, "ACGT" * 9 + "." + "gatc" * 9, ""]])
+@pytest.mark.parametrize(
+    "texts", [["", None], [None, "acgtN", "", "FF/0#", "T" * 31, "ACGT" * 9 + "." + "gatc" * 9, ""]]
+)
 def test_base_expressions_match_plain_python(spark, texts):
     df = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    found = df.select(quality_sum("text", 15), letter_count("text", "GC"), *(canonical_words("text", k) for k in (4, 31)))
+    found = df.select(
+        quality_sum("text", 15), letter_count("text", "GC"), *(canonical_words("text", k) for k in (4, 31))
+    )
     for text, row in zip((text or "" for text in texts), found.collect()):
         score = sum(ord(letter) - 33 for letter in text if ord(letter) - 33 >= 15)
         gc = sum(letter in "GCgc" for letter in text)
@@ -56,7 +60,9 @@ def test_the_screen_tells_unique_repeated_and_shared_hits_apart(spark, data):
         {"genome": "host", "bases": "A" * 240 + "N".join([own, twice, other_strand(twice).lower(), shared])},
         {"genome": "phage", "bases": shared},
     ]
-    lab = data(genome_contigs=contigs, fastq_reads=[_read(seq, other_strand(seq)) for seq in (own, twice, shared, foreign)])
+    lab = data(
+        genome_contigs=contigs, fastq_reads=[_read(seq, other_strand(seq)) for seq in (own, twice, shared, foreign)]
+    )
     assert rows_of(reads.contaminant_screen(spark, lab)) == [
         ("S1", 1, "host", 4, 25, 25, 25, 25, 0, 25),
         ("S1", 1, "phage", 4, 75, 0, 0, 25, 0, 25),
@@ -70,8 +76,12 @@ def deep_reads(lab_dir) -> list[dict]:
     sequences = [random_bases(rng, 24) for _ in range(120_000)]
     sequences += [seq.lower() for copies in range(30, 200, 5) for seq in [random_bases(rng, 60)] * copies]
     rng.shuffle(sequences)
-    rows = [_read(n, seq, random_bases(rng, len(seq), "#,7:AF"), sample_id=f"S{n % 3}") for n, seq in enumerate(sequences)]
-    return rows + [row for row in load_rows(lab_dir, "fastq_reads") if row["seq"] and len(row["seq"]) == len(row["qual"] or "")]
+    rows = [
+        _read(n, seq, random_bases(rng, len(seq), "#,7:AF"), sample_id=f"S{n % 3}") for n, seq in enumerate(sequences)
+    ]
+    return rows + [
+        row for row in load_rows(lab_dir, "fastq_reads") if row["seq"] and len(row["seq"]) == len(row["qual"] or "")
+    ]
 
 
 def test_quality_quantiles_keep_their_rank_error(table, deep_reads):

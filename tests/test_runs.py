@@ -18,7 +18,9 @@ def _fail(*_) -> None:
 
 
 def _fastq_files(project: str, *samples: str) -> list[dict]:
-    return [{"path": f"input/{project}/{s}_R{mate}.fastq.gz", "content": s.encode()} for s in samples for mate in (1, 2)]
+    return [
+        {"path": f"input/{project}/{s}_R{mate}.fastq.gz", "content": s.encode()} for s in samples for mate in (1, 2)
+    ]
 
 
 def test_a_stopped_expression_run_resumes_to_the_same_delivery(spark, data, tmp_path, monkeypatch):
@@ -67,7 +69,9 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
     tables = {
         "sample_sheets": [{"content": sheet(["kept:7.5", "new"], PipelineProfile="uroscan")}],
         "gene_results": expression("kept", a=1, b=2),
-        "transcript_hits": [{"sample_id": sample, "fragment_id": 1, "transcript_id": "A.1"} for sample in ("kept", "new")],
+        "transcript_hits": [
+            {"sample_id": sample, "fragment_id": 1, "transcript_id": "A.1"} for sample in ("kept", "new")
+        ],
         "gtf_rows": [exon("A", 1, 100), exon("B", 201, 300)],
         "pair_rules": [{"classifier": "Grade", "gene_a": "a", "gene_b": "b"}],
     }
@@ -76,7 +80,9 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
     waiting = ("P1", "new", "computed", "Ej tillgänglig", "missing_log", None, None, None, None)
     assert rows_of(tumour_project_run(spark, data(**tables, stored_files=files), str(out))) == [kept, waiting]
     assert list(files_below(out / "gene_results")) == ["new.genes.results"] and not list(out.rglob("run.done"))
-    finished = {path: path.stat().st_mtime_ns for path in [*out.glob("delivery/P1/*/kept.*"), *out.glob("gene_results/*")]}
+    finished = {
+        path: path.stat().st_mtime_ns for path in [*out.glob("delivery/P1/*/kept.*"), *out.glob("gene_results/*")]
+    }
     assert len(finished) == 3
 
     files.append(aligner_log("P1", "new", {}))
@@ -90,7 +96,9 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
 def test_a_tumour_run_matches_its_steps_in_sql(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     lab = open_tables(data_dir)
-    lab.sql("CREATE TABLE kept AS SELECT sample_id, row_no, gene_id, tpm, 'kept' AS expression_source FROM gene_results")
+    lab.sql(
+        "CREATE TABLE kept AS SELECT sample_id, row_no, gene_id, tpm, 'kept' AS expression_source FROM gene_results"
+    )
     lab.sql(f"CREATE TABLE computed AS {specification_sql('gene_abundance')}")
     lab.sql("""
         CREATE OR REPLACE VIEW gene_results AS
@@ -117,15 +125,25 @@ def test_the_run_command_primes_first_and_continues_only_on_resume(data, tmp_pat
     (tmp_path / "sequencer/lane 1").mkdir(parents=True)
     (tmp_path / "sequencer/lane 1/S1_R1.fastq.gz").write_bytes(b"made up")
     lab = data(alignments=pair("a", 10, 50), gtf_rows=[exon("A", 1, 100)])
-    command = ["run", "--data-dir", lab, "--out-dir", str(out), "-s", f"{tmp_path}/new.csv", "-f", f"{tmp_path}/sequencer"]
+    command = [
+        "run",
+        "--data-dir",
+        lab,
+        "--out-dir",
+        str(out),
+        "-s",
+        f"{tmp_path}/new.csv",
+        "-f",
+        f"{tmp_path}/sequencer",
+    ]
 
     main([*command, "--prime-only"])
     main([*command, "--prime-only"])
     assert capsys.readouterr().out == "Sheets: 1 primed\nSheets: 1 exists\n" and not (out / "delivery").exists()
-    main([*command, "--resume"])
+    main([*command, "--resume", "--full-qc"])
     assert "Expression samples: 1 done\nTumour samples: none" in capsys.readouterr().out
     assert (out / "delivery/P1/fastq/P1/S1_R1.fastq.gz").read_bytes() == b"made up"
-    assert (out / "delivery/P1/samplesheets/new.csv").exists() and (out / "delivery/P1/run.done").exists()
+    assert {"samplesheets/new.csv", "qc/inner_distance.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
 
 
 def test_the_fpkm_command_writes_beside_its_inputs(spark, tmp_path):

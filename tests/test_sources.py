@@ -32,7 +32,9 @@ def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path):
     (tmp_path / "a+b c%20.txt").write_text("\n".join(lines) + "\n")
     with _setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         numbered = folders.read_count_files(spark, str(tmp_path))
-    assert rows_of(numbered, "line_no", "line", "path") == [(n, line, "a+b c%20.txt") for n, line in enumerate(lines, 1)]
+    assert rows_of(numbered, "line_no", "line", "path") == [
+        (n, line, "a+b c%20.txt") for n, line in enumerate(lines, 1)
+    ]
 
 
 def test_gtf_files_are_read_without_their_comments(spark, tmp_path):
@@ -51,7 +53,9 @@ def test_transcript_fasta_reads_back_as_the_same_sequences(spark, odd_dir, out):
 
 
 def test_transcript_models_are_stored_by_species(spark, data, out):
-    annotation.transcript_models(spark, data(gtf_rows=[exon("A", 1, 9), exon("B", 1, 9, species="Mus musculus")]), str(out))
+    annotation.transcript_models(
+        spark, data(gtf_rows=[exon("A", 1, 9), exon("B", 1, 9, species="Mus musculus")]), str(out)
+    )
     assert {path.name for path in out.glob("transcripts/*/species=*")} == {f"species={HUMAN}", "species=Mus musculus"}
 
 
@@ -63,13 +67,20 @@ def test_imported_sam_files_keep_unique_ids(spark, tmp_path, out):
     imported = read_table(spark, str(out), "alignments")
     assert imported.select("aln_id").distinct().count() == 4
     assert rows_of(imported, "sample_id", "qname", "mate_chrom", "qual", "tags.*") == [
-        (sample, *values) for sample in ("S1", "S2") for values in (("r", "chr1", "FF", 2, 1, 0), ("u", "*", *[None] * 4))
+        (sample, *values) for sample in ("S1", "S2") for values in (
+            ("r", "chr1", "FF", 2, 1, 0),
+            ("u", "*", *[None] * 4),
+        )
     ]
 
 
 def test_quantifier_files_are_read_by_column_name(spark, tmp_path):
-    (tmp_path / "S.1.genes.results").write_text("gene_id\tTPM\texpected_count\teffective_length\nG_A\t2.50\t7.00\t90.5\n")
-    assert rows_of(folders.read_quantifier_files(spark, str(tmp_path)).drop("written_at")) == [("S.1", 1, "G_A", 90.5, 7, 2.5)]
+    (tmp_path / "S.1.genes.results").write_text(
+        "gene_id\tTPM\texpected_count\teffective_length\nG_A\t2.50\t7.00\t90.5\n"
+    )
+    assert rows_of(
+        folders.read_quantifier_files(spark, str(tmp_path)).drop("written_at")
+    ) == [("S.1", 1, "G_A", 90.5, 7, 2.5)]
 
 
 def test_paths_from_data_cannot_leave_the_output_folder(spark, tmp_path, out):

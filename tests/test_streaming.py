@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, open_tables
 from tests.tables import arrow_table, exon, files_below, load_rows, rows_of, sheet
 from txlake.sources import store
 from txlake.specification import specification_sql
+from txlake.streaming import runner
 from txlake.streaming.gene_counts import stream_gene_counts
 from txlake.streaming.read_yield import stream_read_yield
 from txlake.streaming.run_readiness import stream_run_readiness
@@ -41,7 +42,10 @@ class Arrivals:
         (stream_subtype_calls, "gene_results"),
     ],
 )
-def test_shuffled_batches_with_restarts_give_the_batch_result(spark, odd_dir, tmp_path, out, follow, source):
+def test_shuffled_batches_with_restarts_give_the_batch_result(
+    spark, odd_dir, tmp_path, out, monkeypatch, follow, source
+):
+    monkeypatch.setattr(runner, "LOADS_PER_COMPACTION", 2)
     rows, arrivals = load_rows(odd_dir, source), Arrivals(odd_dir, tmp_path / "live", source)
     random.Random(5).shuffle(rows)
     for batch in range(3):

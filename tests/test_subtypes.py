@@ -7,8 +7,6 @@ import random
 import re
 from itertools import permutations
 
-import pytest
-
 from tests.comparison import assert_same_rows
 from tests.tables import aligner_log, expression, files_below, load_rows, rows_of
 from txlake.operators import pair_search, reports
@@ -30,7 +28,9 @@ def _leaf(node: int, class_name: str) -> dict:
 
 def test_a_subtype_is_reported_only_where_the_models_agree(spark, data):
     lab = data(
-        gene_results=[*expression("agree", A=2, B=1, C=0), *expression("differ", A=1, B=2, C=0), *expression("lacks", A=1, C=0)],
+        gene_results=[
+            *expression("agree", A=2, B=1, C=0), *expression("differ", A=1, B=2, C=0), *expression("lacks", A=1, C=0)
+        ],
         pair_rules=[{"classifier": name, "gene_a": "A", "gene_b": "C"} for name in ("GU", "Uro", "UroB", "Grade")],
         forest_nodes=[
             {"tree": 1, "node": 0, "gene_a": "A", "gene_b": "B", "left_node": 1, "right_node": 2},
@@ -38,7 +38,9 @@ def test_a_subtype_is_reported_only_where_the_models_agree(spark, data):
             _leaf(2, "UroA"),
         ],
     )
-    assert rows_of(subtypes.subtype_consensus(spark, lab), "sample_id", "consensus_main", "report_subtype", "grade") == [
+    assert rows_of(
+        subtypes.subtype_consensus(spark, lab), "sample_id", "consensus_main", "report_subtype", "grade"
+    ) == [
         ("agree", "Urotel-lik", "Ej Bedömbar:", "grad 3"),
         ("differ", "Ej Bedömbar:Basal/Skivepitel-lik|Urotel-lik", "Ej Bedömbar:", "grad 3"),
         ("lacks", None, None, "grad 3"),
@@ -68,7 +70,9 @@ def _tumours(n_samples: int) -> tuple[list[dict], dict[str, dict[str, float]]]:
     ]
     tpm = {
         row["sample_id"]: {
-            gene: rng.randrange(5) + 5 * (gene == row["subtype_label"]) for gene in (*CLASSES, "X", "Y") if rng.random() < 0.97
+            gene: rng.randrange(5) + 5 * (
+                gene == row["subtype_label"]
+            ) for gene in (*CLASSES, "X", "Y") if rng.random() < 0.97
         }
         for row in libraries
     }
@@ -99,7 +103,9 @@ def test_trained_pairs_are_the_best_possible_and_stored_as_rules(spark, data, ou
     expected = [
         (name, *rule)
         for name, (label, *values) in {**sides, "Grade": ("grade3_label", {True}, {False})}.items()
-        for rule in _best_pairs_by_hand(*([tpm[r["sample_id"]] for r in libraries if r[label] in side] for side in values), 25)
+        for rule in _best_pairs_by_hand(
+            *([tpm[r["sample_id"]] for r in libraries if r[label] in side] for side in values), 25
+        )
     ]
     assert rows_of(subtypes.train_pair_classifiers(spark, lab, str(out))) == sorted(expected)
     rules = Store(spark, str(out)).latest("pair_rules")
@@ -110,7 +116,9 @@ def test_trained_pairs_are_the_best_possible_and_stored_as_rules(spark, data, ou
 def test_the_pair_search_does_not_depend_on_blocks_and_shards(spark):
     _, tpm = _tumours(30)
     rows = [(sample, str(len(sample)), gene, float(value)) for sample in tpm for gene, value in tpm[sample].items()]
-    values = spark.createDataFrame(rows + [("S0", "2", "rare", 7.0)], "sample_id string, stratum string, symbol string, tpm double")
+    values = spark.createDataFrame(
+        rows + [("S0", "2", "rare", 7.0)], "sample_id string, stratum string, symbol string, tpm double"
+    )
     contrasts = {"short names": (["2"], ["3"]), "one-sided": (["2"], ["9"])}
     tiled = pair_search.top_scoring_pairs(values, contrasts, 40, symbols_per_block=2, samples_per_shard=4)
     assert_same_rows(tiled.toArrow(), pair_search.top_scoring_pairs(values, contrasts, 40).toArrow())
@@ -126,7 +134,9 @@ def test_the_forest_predicts_held_out_samples_and_is_stored_for_scoring(spark, l
     store = Store(spark, str(out))
     assert sum(row.n_correct for row in store.latest("fold_accuracy").collect()) == n_correct
     nodes = store.latest("forest_nodes")
-    assert set(rows_of(nodes.where("probs IS NULL"), "gene_a", "gene_b")) <= set(rows_of(store.latest("gene_pairs"), "gene_a", "gene_b"))
+    assert set(
+        rows_of(nodes.where("probs IS NULL"), "gene_a", "gene_b")
+    ) <= set(rows_of(store.latest("gene_pairs"), "gene_a", "gene_b"))
     calls = with_forest_call(profiles(read_table(spark, data_dir, "gene_results"), nodes), nodes)
     called = dict(rows_of(calls.where("forest_class IS NOT NULL"), "sample_id", "forest_class"))
     agrees = [called[row.sample_id] == row.subtype_label for row in predictions if row.sample_id in called]
@@ -140,12 +150,18 @@ def test_a_label_never_influences_the_predictions_of_its_own_fold(table):
     held_out = {row.sample_id for row in before}
     relabelled = [{**row, "subtype_label": "GU"} if row["sample_id"] in held_out else row for row in libraries]
     after = train_forest(gene_results, table("libraries", relabelled), settings).predictions.where("fold = 0")
-    assert rows_of(after, "sample_id", "predicted", "probability") == sorted((r.sample_id, r.predicted, r.probability) for r in before)
+    assert rows_of(after, "sample_id", "predicted", "probability") == sorted(
+        (r.sample_id, r.predicted, r.probability) for r in before
+    )
 
 
 def test_a_lone_labelled_sample_gets_no_prediction(spark, data):
-    lab = data(libraries=[{"sample_id": "S1", "subtype_label": "GU"}], gene_results=[{"gene_id": "nameless", "tpm": 1.0}])
-    assert rows_of(subtypes.train_subtype_forest(spark, lab), "sample_id", "predicted", "probability") == [("S1", None, None)]
+    lab = data(
+        libraries=[{"sample_id": "S1", "subtype_label": "GU"}], gene_results=[{"gene_id": "nameless", "tpm": 1.0}]
+    )
+    assert rows_of(
+        subtypes.train_subtype_forest(spark, lab), "sample_id", "predicted", "probability"
+    ) == [("S1", None, None)]
 
 
 def test_limits_are_tested_on_four_characters_unless_exact(spark, data):
@@ -164,8 +180,12 @@ def test_written_pages_flatten_back_to_their_reports(spark, odd_dir, out):
     assert rows_of(flat, "lab_id", "subtype", "concentration", *same) == rows_of(expected)
 
     records = [json.loads(content) for path, content in files_below(out / "delivery").items() if path.endswith(".json")]
-    assert sorted((record["project_id"], record["sample_id"]) for record in records) == rows_of(rows, "project_id", "sample_id")
-    assert all({"report", "consensus", "forest", "pairs"} <= record.keys() and len(record["qc"]) == 8 for record in records)
+    assert sorted(
+        (record["project_id"], record["sample_id"]) for record in records
+    ) == rows_of(rows, "project_id", "sample_id")
+    assert all(
+        {"report", "consensus", "forest", "pairs"} <= record.keys() and len(record["qc"]) == 8 for record in records
+    )
 
 
 def test_the_last_whole_label_wins_and_markup_is_removed(spark, data, out):

@@ -44,7 +44,7 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
     primed = prime_projects(sheets, options.out_dir, options.fastq_dir, only_new=not options.resume)
     _show_statuses("Sheets", setup_status(sheets, primed))
     if not options.prime_only:
-        run = Run(spark, options.data_dir, options.out_dir)
+        run = Run(spark, options.data_dir, options.out_dir, options.full_qc)
         _show_statuses("Expression samples", run_expression_projects(run, primed, options.fastq_dir))
         _show_statuses("Tumour samples", run_tumour_projects(run, primed, options.fastq_dir, options.report_date))
 
@@ -101,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("-f", "--fastq-dir", help="a folder of FASTQ files, in addition to those in the file store")
     run.add_argument("-p", "--prime-only", action="store_true", help="set projects up without running them")
     run.add_argument("-r", "--resume", action="store_true", help="also continue projects that were set up earlier")
+    run.add_argument("--full-qc", action="store_true", help="add the contaminant screen and transcript-level QC")
     run.add_argument("--report-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.set_defaults(handle=_run_projects)
 

@@ -56,7 +56,18 @@ def _ranges(kinds: str) -> str:
             walk -> walk.found)"""
 
 
-BLOCKS = f"IF({_IS_GAPLESS}, array(struct(pos AS start_pos, pos + {_GAPLESS_LENGTH} - 1 AS end_pos)), {_ranges('M=X')})"
+STEP_LENGTHS = f"""
+    IF({_IS_GAPLESS}, array({_GAPLESS_LENGTH}), CAST(regexp_extract_all(cigar, '([0-9]+)[MDN=X]') AS ARRAY<BIGINT>))"""
+
+# Needs STEP_LENGTHS as the column `steps`. One or two blocks are by far the most common, and are found without a walk.
+BLOCKS = f"""
+    CASE WHEN size(steps) = 1 AND contains(cigar, 'M')
+         THEN array(struct(pos AS start_pos, pos + steps[0] - 1 AS end_pos))
+         WHEN size(steps) = 3 AND regexp_replace(cigar, '[^MDN=X]+', '') IN ('MNM', 'MDM')
+         THEN array(struct(pos AS start_pos, pos + steps[0] - 1 AS end_pos),
+                    struct(pos + steps[0] + steps[1] AS start_pos, pos + steps[0] + steps[1] + steps[2] - 1 AS end_pos))
+         WHEN steps IS NOT NULL
+         THEN {_ranges('M=X')} END"""
 INTRONS = _ranges("N")
 INTRON_COUNT = "(octet_length(cigar) - octet_length(replace(cigar, 'N')))"
 ALIGNED_BASES = f"IF({_IS_GAPLESS}, {_GAPLESS_LENGTH}, {_total_length('([0-9]+)[M=X]')})"

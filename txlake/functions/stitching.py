@@ -79,7 +79,9 @@ def _tracks(read: np.ndarray, windows: dict[int, np.ndarray], introns: set[tuple
         genome = windows[diagonal]
         under = genome[MARGIN:-MARGIN]
         mismatch = (read != under) & called
-        running = np.concatenate([[0], np.cumsum(called - mismatch * (1 + _MISMATCH_COST) - (under == 0) * _OUTSIDE_COST)])
+        running = np.concatenate(
+            [[0], np.cumsum(called - mismatch * (1 + _MISMATCH_COST) - (under == 0) * _OUTSIDE_COST)]
+        )
         arrival, came_from = np.zeros(len(read)), np.full(len(read), -1)
         for index, earlier in enumerate(tracks):
             if earlier.diagonal != diagonal and -MAX_INSERTION <= diagonal - earlier.diagonal <= MAX_INTRON:
@@ -121,7 +123,9 @@ def _alignments(seq: bytes, pieces: list[dict]) -> Iterator[tuple[float, dict]]:
             bases = np.frombuffer(piece["bases"].encode("ascii", "replace"), np.uint8)
             window[piece["offset"] : piece["offset"] + len(bases)] = bases
             introns.add((piece["intron_start"], piece["intron_length"]))
-        tracks = _tracks(np.frombuffer(seq.translate(_COMPLEMENT)[::-1] if reverse else seq, np.uint8), windows, introns)
+        tracks = _tracks(
+            np.frombuffer(seq.translate(_COMPLEMENT)[::-1] if reverse else seq, np.uint8), windows, introns
+        )
         taken = set()
         for track in sorted(tracks, key=lambda track: -track.score.max()):
             if track.diagonal not in taken and track.score.max() >= MIN_SCORE_PER_BASE * len(seq):

@@ -8,7 +8,7 @@ from txlake.functions.common import named, share_pct, sql_list
 from txlake.functions.stitching import CANONICAL_MOTIFS
 from txlake.operators.genome import TILE, genome_tiles, tile_of
 from txlake.operators.intervals import PLACE
-from txlake.operators.scaling import lookup
+from txlake.operators.scaling import lookup, spread
 
 FLAG_CATEGORIES = {
     "total": "true",
@@ -40,7 +40,11 @@ def with_blocks(records: DataFrame, condition: str = "true") -> DataFrame:
 
     Any other record keeps one row with a null range, so that it still counts towards its sample or fragment.
     """
-    return records.selectExpr("*", f"inline_outer(IF({condition}, {sam.BLOCKS}, NULL))")
+    return (
+        records.withColumn("steps", F.expr(f"IF({condition}, {sam.STEP_LENGTHS}, NULL)"))
+        .withColumn("blocks", F.expr(sam.BLOCKS))
+        .selectExpr("* EXCEPT (steps, blocks)", "inline_outer(blocks)")
+    )
 
 
 def flag_counts(alignments: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def flag_counts(alignments: DataFrame) -> DataFrame:
 
 def mapping_summary(alignments: DataFrame) -> DataFrame:
     """Per sample: reads mapped to one place and to several, and the splices and mismatches of the former."""
-    reads = alignments.groupBy("sample_id", "qname").agg(
+    reads = spread(alignments, "qname").groupBy("sample_id", "qname").agg(
         *named(
             multi=f"max(IF({sam.IS_MAIN}, {sam.IS_MULTI_MAPPED}, NULL))",
             splices=f"sum(IF({sam.IS_MAIN}, {sam.INTRON_COUNT}, 0))",
@@ -87,7 +91,9 @@ def annotated_introns(transcripts: DataFrame) -> DataFrame:
     return transcripts.selectExpr(*PLACE, f"inline({gaps})").distinct()
 
 
-def splice_junctions(alignments: DataFrame, samples: DataFrame, transcripts: DataFrame, contigs: DataFrame) -> DataFrame:
+def splice_junctions(
+    alignments: DataFrame, samples: DataFrame, transcripts: DataFrame, contigs: DataFrame
+) -> DataFrame:
     """Each sample's introns with their read support, their end bases and whether the annotation knows them."""
     junction = ["sample_id", "chrom", "intron_start", "intron_end"]
     known = annotated_introns(transcripts).withColumn("annotated", F.lit(True))

@@ -48,7 +48,12 @@ def genes(gtf_rows: DataFrame) -> DataFrame:
     """One row per gene: its distinct `exons`, these merged into `segments`, and its first exon's name and type."""
     exons = gtf_rows.where("feature = 'exon'").selectExpr("*", *_attributes("gene_id", "gene_name", "gene_type"))
     gathered = exons.groupBy("gene_id", *PLACE, "strand").agg(
-        *named(gene_name="min_by(gene_name, line_no)", gene_type="min_by(gene_type, line_no)", exons=_DISTINCT_EXONS)
+        *named(
+            gene_no="min(line_no)",
+            gene_name="min_by(gene_name, line_no)",
+            gene_type="min_by(gene_type, line_no)",
+            exons=_DISTINCT_EXONS,
+        )
     )
     merged = gathered.withColumn("segments", F.expr(merged_ranges("exons")))
     return merged.withColumn("length", F.expr(_covered("segments")))
@@ -67,8 +72,8 @@ def gene_lengths(gene_models: DataFrame) -> DataFrame:
 
 
 def gene_segments(gene_models: DataFrame) -> DataFrame:
-    """One row per merged segment, with `gene_id` and `gene_strand`."""
-    return gene_models.selectExpr(*PLACE, "gene_id", "strand AS gene_strand", "inline_outer(segments)")
+    """One row per merged segment, with `gene_id`, `gene_strand` and `gene_no`, which is unique within a species."""
+    return gene_models.selectExpr(*PLACE, "gene_id", "gene_no", "strand AS gene_strand", "inline_outer(segments)")
 
 
 def transcripts(gtf_rows: DataFrame) -> DataFrame:

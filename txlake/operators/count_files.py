@@ -11,6 +11,7 @@ from txlake.operators.counting import BAM_SUFFIX
 from txlake.operators.scaling import lookup
 
 COLUMN = ("path", "column_no")
+_COUNT = "[0-9]{1,12}"
 _CELL = ("path", "line_no", "column_no", "gene_id", "sample_name")
 
 
@@ -35,15 +36,13 @@ def _headers(count_lines: DataFrame) -> DataFrame:
 
 def checked_lines(count_lines: DataFrame) -> DataFrame:
     """The gene lines of all files, split into `fields`, with the `reason` for rejecting a line or null."""
-
-    def is_count(field: str) -> str:
-        return f"(octet_length({field}) BETWEEN 1 AND 12 AND NOT {field} RLIKE '[^0-9]')"
-
-    reason = f"""
+    sample_fields = r"array_join(transform(sample_places, i -> fields[i]), '\t')"
+    reason = rf"""
         CASE WHEN n_fields IS NULL THEN 'no_header'
              WHEN size(fields) != n_fields OR n_fields < 6 THEN 'field_count'
-             WHEN NOT {is_count('fields[5]')} THEN 'length'
-             WHEN exists(sample_places, i -> NOT {is_count('fields[i]')}) THEN 'count' END"""
+             WHEN NOT fields[5] RLIKE r'\A{_COUNT}\z' THEN 'length'
+             WHEN size(sample_places) > 0 AND NOT {sample_fields} RLIKE r'\A{_COUNT}(?:\t{_COUNT})*+\z'
+             THEN 'count' END"""
     return (
         count_lines.where("line_no > 2")
         .withColumn("fields", evaluated_once(F.split("line", "\t")))
@@ -94,9 +93,8 @@ def fpkm_file_lines(values: DataFrame, count_lines: DataFrame) -> DataFrame:
     def quoted(text: str) -> str:
         return f"""IF({text} RLIKE '[,"]', '"' || replace({text}, '"', '""') || '"', {text})"""
 
-    header = _headers(count_lines).selectExpr(
-        "path", "2L AS line_no", f"concat_ws(',', transform(array(id_name) || sample_names, s -> {quoted('s')})) AS line"
-    )
+    names = f"transform(array(id_name) || sample_names, name -> {quoted('name')})"
+    header = _headers(count_lines).selectExpr("path", "2L AS line_no", f"concat_ws(',', {names}) AS line")
     cells = "CAST(sort_array(collect_list(struct(column_no, fpkm))).fpkm AS ARRAY<STRING>)"
     body = values.groupBy("path", "line_no", "gene_id").agg(
         *named(line=f"{quoted('gene_id')} || ',' || array_join({cells}, ',', '')")

@@ -6,7 +6,7 @@ records of one name in a paired library, or one record otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txlake.functions import sam
@@ -15,7 +15,7 @@ from txlake.operators.alignments import primary_mapped, with_blocks
 from txlake.operators.annotation import gene_segments
 from txlake.operators.grids import fill_bins
 from txlake.operators.intervals import SHARED_BASES, overlap_join
-from txlake.operators.scaling import lookup
+from txlake.operators.scaling import deal_out, lookup, spread
 
 STATUSES = ("Assigned", "MultiMapping", "NoFeatures", "Ambiguity")
 
@@ -32,7 +32,8 @@ _STRAND_FITS = f"""
 
 def gene_overlaps(alignments: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
     """One row per primary record and gene whose exons it overlaps on a fitting strand, with the bases shared."""
-    records = primary_mapped(alignments).join(lookup(samples.select("sample_id", "species", "strandness")), "sample_id")
+    settings = lookup(samples.select("sample_id", "species", "strandness"))
+    records = spread(primary_mapped(alignments), "aln_id").join(settings, "sample_id")
     hits = overlap_join(with_blocks(records), gene_segments(genes)).where(_STRAND_FITS)
     return hits.groupBy("aln_id", "gene_id", "sample_id").agg(*named(overlap_bases=f"sum({SHARED_BASES})"))
 
@@ -42,7 +43,8 @@ def unit_evidence(
 ) -> DataFrame:
     """What each primary record says about its unit (`by`, `qname`, `single_id`): one row per `gene_id` hit or null."""
     settings = lookup(samples.select(*by, "species", "strandness", "paired"))
-    blocks = with_blocks(primary_mapped(alignments).join(settings, "sample_id"), f"NOT {sam.IS_MULTI_MAPPED}")
+    records = spread(primary_mapped(alignments), "qname").join(settings, "sample_id")
+    blocks = with_blocks(records, f"NOT {sam.IS_MULTI_MAPPED}")
     return overlap_join(blocks, gene_segments(genes), "left").selectExpr(
         *by,
         "qname",
@@ -54,6 +56,11 @@ def unit_evidence(
     )
 
 
+def by_unit(evidence: DataFrame, by: Sequence[str] = ("sample_id",)) -> GroupedData:
+    """Group evidence by unit. Read names share long prefixes, so a hash leads the key to make sorting cheap."""
+    return evidence.groupBy(F.hash("qname"), "qname", *by, "single_id")
+
+
 def leading_genes(first_mate_genes: str, second_mate_genes: str) -> str:
     """SQL for the genes with the most votes: those that both mates hit or, without any, those that either hits."""
     both = f"array_intersect({first_mate_genes}, {second_mate_genes})"
@@ -67,7 +74,7 @@ def assign_units(
 
     To count a sample under several settings at once, give it a row for each and name their key in `by`.
     """
-    units = unit_evidence(alignments, samples, genes, by).groupBy("qname", *by, "single_id").agg(
+    units = by_unit(unit_evidence(alignments, samples, genes, by), by).agg(
         *named(
             unit_id="min(aln_id)",
             multi="bool_or(multi)",
@@ -104,12 +111,24 @@ def gene_counts(
 ) -> DataFrame:
     """For each of `samples` and each gene of its species, the number of assigned units `n`, zeros included."""
     described = lookup(genes.select("species", "gene_id", "gene_name", "gene_type", "length"))
-    cells = samples.select(*by, "project_id", "species").join(described, "species")
+    cells = deal_out(samples.select(*by, "project_id", "species"), "sample_id").join(described, "species")
     return cells.join(tallies.where("status = 'Assigned'"), [*by, "gene_id"], "left").selectExpr(
         "sample_id", "gene_id", "project_id", "gene_name", "gene_type", "length", "coalesce(n, 0) AS n"
     )
 
 
+def normalised_counts(tallies: DataFrame, genes: DataFrame) -> DataFrame:
+    """Per sample and gene with assigned units: their number `n`, and that as `fpkm` and `tpm`."""
+    counts = tallies.where("status = 'Assigned'").join(lookup(genes.select("gene_id", "length")), "gene_id")
+    return counts.selectExpr(
+        "sample_id",
+        "gene_id",
+        "n",
+        "1e9 * n / sum(n) OVER (PARTITION BY sample_id) / length AS fpkm",
+        "1e6 * (n / length / sum(n / length) OVER (PARTITION BY sample_id)) AS tpm",
+    )
+
+
 def wide_matrix(counts: DataFrame, sample_ids: Sequence[str], value: str = "n") -> DataFrame:
     """One row per gene and one column per listed sample."""
     return counts.groupBy("gene_id").pivot("sample_id", list(sample_ids)).sum(value)

@@ -22,7 +22,9 @@ def by_symbol(gene_results: DataFrame) -> DataFrame:
 
 def dropped_rows(gene_results: DataFrame) -> DataFrame:
     """Per sample, the number of distinct rows that have no symbol."""
-    return gene_results.groupBy("sample_id").agg(*named(n_dropped=f"count(DISTINCT IF({SYMBOL} IS NULL, row_no, NULL))"))
+    return gene_results.groupBy("sample_id").agg(
+        *named(n_dropped=f"count(DISTINCT IF({SYMBOL} IS NULL, row_no, NULL))")
+    )
 
 
 def with_model_symbols(gene_results: DataFrame, gene_pairs: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Training a subtype forest on gene-pair features with Spark ML, judged by cross-validation.
+"""Training a subtype forest on gene-pair features with Spark ML, tested by cross-validation.
 
 Each fold's pairs and trees come from the other folds alone. One pass of the pair search serves all folds.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlake.functions.common import named, share_pct, sql_list
+from txlake.functions.common import evaluated_once, named, share_pct, sql_list
 from txlake.operators.expression import by_symbol, profiles
 from txlake.operators.forest import CLASSES
 from txlake.operators.pair_search import subtype_contrasts, top_scoring_pairs
@@ -47,14 +48,16 @@ class TrainedForest:
     predictions: DataFrame
 
 
-def _symbol_arrays(pairs: GenePairs) -> list[str]:
-    return [f"CAST(array({sql_list(pair[side] for pair in pairs)}) AS ARRAY<STRING>)" for side in (0, 1)]
+def _int_array(numbers: Iterable[int]) -> str:
+    return f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<INT>)"
 
 
 def _choose_pairs(expression: DataFrame, n_pairs: int) -> DataFrame:
     """The feature pairs for each `held_out` fold, and for none."""
     contrasts = {
-        f"{held_out}/{name}": tuple({f"{fold}/{label}" for fold in FOLDS if fold != held_out for label in side} for side in sides)
+        f"{held_out}/{name}": tuple(
+            {f"{fold}/{label}" for fold in FOLDS if fold != held_out for label in side} for side in sides
+        )
         for held_out in (NO_FOLD, *FOLDS)
         for name, sides in subtype_contrasts().items()
     }
@@ -63,11 +66,21 @@ def _choose_pairs(expression: DataFrame, n_pairs: int) -> DataFrame:
     return chosen.selectExpr("CAST(substring_index(contrast, '/', 1) AS INT) AS held_out", "gene_a", "gene_b")
 
 
-def with_features(samples: DataFrame, pairs: GenePairs) -> DataFrame:
-    """Add `features` to profiles: 1 where a pair fires, else 0. A constant follows, so there is always a feature."""
-    genes_a, genes_b = _symbol_arrays(pairs)
-    fires = f"zip_with({genes_a}, {genes_b}, (a, b) -> IF(tpm[a] > tpm[b], 1D, 0D)) || array(0D)"
-    return samples.withColumn("features", array_to_vector(F.expr(fires)))
+def _with_answers(sample_profiles: DataFrame, pairs: GenePairs) -> DataFrame:
+    """Replace each profile's `tpm` by `answers`: 1 for each pair that fires, and 0 if not or if a gene is lacking."""
+    symbols = sorted({symbol for pair in pairs for symbol in pair})
+    places_a, places_b = (_int_array(symbols.index(pair[side]) for pair in pairs) for side in (0, 1))
+    values = F.expr(f"transform(CAST(array({sql_list(symbols)}) AS ARRAY<STRING>), symbol -> tpm[symbol])")
+    answers = F.expr(f"zip_with({places_a}, {places_b}, (a, b) -> IF(values[a] > values[b], 1D, 0D))")
+    return sample_profiles.withColumn(
+        "values", evaluated_once(values)
+    ).withColumn("answers", answers).drop("tpm", "values")
+
+
+def _with_features(samples: DataFrame, answered: GenePairs, pairs: GenePairs) -> DataFrame:
+    """Add `features`, the answers to `pairs`. A constant follows, so that there is always a feature."""
+    picked = f"transform({_int_array(map(answered.index, pairs))}, i -> answers[i]) || array(0D)"
+    return samples.withColumn("features", array_to_vector(F.expr(picked)))
 
 
 def _fit(samples: DataFrame, n_samples: int, settings: ForestSettings) -> RandomForestClassificationModel | None:
@@ -102,17 +115,23 @@ def train_forest(
     """Train one forest per fold and a final one on the labelled samples. Folds follow from the samples' names."""
     fold = F.expr(f"CAST(conv(left(md5(sample_id), 1), 16, 10) AS INT) % {len(FOLDS)}")
     labels = lookup(labelled_samples(libraries).withColumn("fold", fold))
-    chosen = materialize(_choose_pairs(by_symbol(gene_results).join(labels, "sample_id"), settings.pairs_per_contrast))
-    samples = materialize(profiles(gene_results, chosen).join(labels, "sample_id"))
+    expression = by_symbol(gene_results).join(labels, "sample_id")
+    chosen = materialize(_choose_pairs(expression, settings.pairs_per_contrast))
 
-    # Both results are small by construction: a fixed number of pairs per fold, and one count per fold.
-    chosen_rows = chosen.collect()
-    fold_sizes = dict(samples.groupBy("fold").count().collect())
-    splits = (*FOLDS, NO_FOLD)
+    # What is collected here is small by construction: a fixed number of pairs per fold, and one count per fold.
+    chosen_rows, splits = chosen.collect(), (*FOLDS, NO_FOLD)
     pairs = {split: sorted({(a, b) for held_out, a, b in chosen_rows if held_out == split}) for split in splits}
-    featured = {split: with_features(samples, pairs[split]) for split in splits}
+    answered = sorted({(a, b) for _, a, b in chosen_rows})
+    samples = materialize(_with_answers(profiles(gene_results, chosen).join(labels, "sample_id"), answered))
+    fold_sizes = dict(samples.groupBy("fold").count().collect())
+    featured = {split: _with_features(samples, answered, pairs[split]) for split in splits}
     fits = [
-        partial(_fit, featured[split].where(f"fold != {split}"), sum(fold_sizes.values()) - fold_sizes.get(split, 0), settings)
+        partial(
+            _fit,
+            featured[split].where(f"fold != {split}"),
+            sum(fold_sizes.values()) - fold_sizes.get(split, 0),
+            settings,
+        )
         for split in splits
     ]
     *fold_models, final_model = side_by_side(samples.sparkSession, *fits)
@@ -129,7 +148,7 @@ def fold_accuracy(predictions: DataFrame) -> DataFrame:
 
 def as_forest_nodes(saved_nodes: DataFrame, pairs: GenePairs) -> DataFrame:
     """The node table of a saved Spark ML forest in the layout of `forest_nodes`, ready for scoring."""
-    genes_a, genes_b = _symbol_arrays(pairs)
+    genes_a, genes_b = (f"CAST(array({sql_list(pair[side] for pair in pairs)}) AS ARRAY<STRING>)" for side in (0, 1))
     nodes = saved_nodes.selectExpr(
         "treeID",
         "nodeData.*",

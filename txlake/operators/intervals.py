@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlake.functions.common import named
 from txlake.operators.scaling import lookup
 
 PLACE = ("species", "chrom")
@@ -63,14 +62,14 @@ def flatten_layers(ranges: DataFrame, layers: Sequence[str], bin_bits: int = BIN
     The sweep runs per bin, and gaps within a bin get a null layer. So a bin is covered either wholly or not at all.
     """
     borders = cut_at_bins(ranges, bin_bits).selectExpr(
-        *PLACE,
-        "bin",
-        "layer",
+        "*",
         f"""stack(4, start_pos, 1, end_pos + 1, -1,
                      bin << {bin_bits}, 0, (bin + 1) << {bin_bits}, 0) AS (border, change)""",
     )
-    sweep = Window.partitionBy(*PLACE, "bin").orderBy("border")
-    depths = [F.expr(f"sum(IF(layer = '{layer}', change, 0))").over(sweep) for layer in layers]
-    top = F.coalesce(*(F.when(depth > 0, layer) for layer, depth in zip(layers, depths)))
-    swept = borders.select(*PLACE, *named(start_pos="border", end_pos=F.lead("border").over(sweep) - 1, layer=top))
+    sweep = "OVER (PARTITION BY bin, species, chrom ORDER BY border ROWS UNBOUNDED PRECEDING)"
+    top = " ".join(f"WHEN sum(IF(layer = '{layer}', change, 0)) {sweep} > 0 THEN '{layer}'" for layer in layers)
+    next_border = "lead(border) OVER (PARTITION BY bin, species, chrom ORDER BY border)"
+    swept = borders.selectExpr(
+        *PLACE, "border AS start_pos", f"{next_border} - 1 AS end_pos", f"CASE {top} END AS layer"
+    )
     return swept.where("start_pos <= end_pos")

@@ -19,10 +19,11 @@ from txlake.functions.common import named, sql_list
 from txlake.operators.forest import CLASSES
 from txlake.operators.scaling import lookup
 from txlake.operators.subtypes import MAIN_CLASSES, URO_CLASSES
+from txlake.session import side_by_side
 from txlake.sources.scratch import materialize
 
 SYMBOLS_PER_BLOCK = 512
-SAMPLES_PER_SHARD = 1024
+SAMPLES_PER_SHARD = 4096
 RULES_PER_MODEL = 25
 
 # A contrast sets some strata of samples (positives) against others (negatives).
@@ -87,8 +88,11 @@ def top_scoring_pairs(
     positives in which `gene_a` exceeds `gene_b`, minus that of negatives. It is compared in whole numbers, exactly.
     """
     expression = materialize(expression.select("sample_id", "stratum", "symbol", "tpm"))
-    census = expression.rollup("stratum").agg(F.count_distinct("sample_id"), F.count_distinct("symbol")).collect()
-    sizes = {stratum: n_samples for stratum, n_samples, _ in census if stratum is not None}
+    sizes, n_symbols = side_by_side(
+        expression.sparkSession,
+        lambda: dict(expression.groupBy("stratum").agg(F.count_distinct("sample_id")).collect()),
+        expression.select("symbol").distinct().count,
+    )
     strata = sorted(sizes)
     weights, divisors = {}, {}
     for name, (positives, negatives) in contrasts.items():
@@ -96,7 +100,7 @@ def top_scoring_pairs(
         if n_positive and n_negative:
             weights[name] = np.array([n_negative * (s in positives) - n_positive * (s in negatives) for s in strata])
             divisors[name] = n_positive * n_negative
-    n_blocks = ceil(max((n_symbols for _, _, n_symbols in census), default=1) / symbols_per_block)
+    n_blocks = ceil(max(n_symbols, 1) / symbols_per_block)
     n_shards = ceil(max(sum(sizes.values()), 1) / samples_per_shard)
 
     def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,9 @@ def top_scoring_pairs(
         contrast = partials["contrast"][0]
         gene_a, gene_b, margins = _best_of_tile(partials, n_pairs)
         scores = margins / divisors[contrast.as_py()]
-        return pa.table({"contrast": pa.repeat(contrast, len(scores)), "gene_a": gene_a, "gene_b": gene_b, "score": scores})
+        return pa.table(
+            {"contrast": pa.repeat(contrast, len(scores)), "gene_a": gene_a, "gene_b": gene_b, "score": scores}
+        )
 
     tiles = (
         expression.groupBy("sample_id", "stratum", F.expr(f"pmod(hash(symbol), {n_blocks}) AS block"))

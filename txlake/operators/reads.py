@@ -3,13 +3,15 @@
 Reads are reduced to histograms before any window sees them, so no task ever holds a file's reads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.bases import IS_SOUND, bases_of_quality, letter_count, quality_sum
 from txlake.functions.common import named, share_pct
 from txlake.operators.grids import fill_bins
-from txlake.operators.scaling import lookup
+from txlake.operators.scaling import lookup, with_row_id
 
 FILE = ("sample_id", "mate")
 READ = (*FILE, "read_name")
@@ -27,6 +29,17 @@ def rejected_reads(reads: DataFrame) -> DataFrame:
     return reads.where(f"NOT {IS_SOUND}")
 
 
+def numbered_fragments(reads: DataFrame, samples: DataFrame, *fields: str) -> DataFrame:
+    """A stored row per sample and read name: its number `fragment`, its `species`, and each sound mate's `fields`
+    in the structs `first` and `second`."""
+    mates = sound_reads(reads).join(lookup(samples.select("sample_id", "species")), "sample_id")
+    read = f"struct({', '.join(fields)})"
+    gathered = mates.groupBy("sample_id", "read_name", "species").agg(
+        *named(first=f"max(IF(mate = 1, {read}, NULL))", second=f"max(IF(mate = 2, {read}, NULL))")
+    )
+    return with_row_id(gathered, "fragment")
+
+
 def _share_of_file(count: str) -> Column:
     return share_pct(count, f"sum({count}) OVER (PARTITION BY sample_id, mate)")
 
@@ -105,24 +118,26 @@ def adapter_content(reads: DataFrame, libraries: DataFrame) -> DataFrame:
     return positions.withColumn("cumulative_pct", share_pct(reached, "total")).drop("total")
 
 
-def subsample(reads: DataFrame, size: int) -> DataFrame:
+def subsample(reads: DataFrame, size: int, columns: Sequence[str] = ("seq", "qual")) -> DataFrame:
     """Per file, the `size` distinct sound reads whose names have the smallest MD5, numbered by `draw_no`.
 
-    A first pass over names alone finds the digest prefix at which each file has enough reads. Only reads up to it
-    are ranked, so a task sorts little more than `size` reads however deep the file is.
+    A first pass reads names alone. It cuts each digest to a few significant digits, which leaves a bounded number
+    of prefixes however deep a file is. Its `size` smallest prefixes hold at least `size` reads and at most a few
+    times that many, and only those are ranked.
     """
-    digested = sound_reads(reads).selectExpr(*READ, "seq", "qual", "md5(read_name) AS digest")
-    prefix = "left(digest, 4)"
-    prefixes = digested.groupBy(*FILE, F.expr(f"{prefix} AS prefix")).agg(F.count_distinct("read_name").alias("n"))
+    digested = sound_reads(reads).selectExpr(*READ, *columns, "md5(read_name) AS digest")
+    prefix = f"left(digest, 32 - length(trim(LEADING '0' FROM digest)) + {len(f'{size:x}')})"
     cutoffs = (
-        prefixes.withColumn("before", F.expr("sum(n) OVER (PARTITION BY sample_id, mate ORDER BY prefix) - n"))
-        .where(f"before < {size}")
+        digested.selectExpr(*FILE, f"{prefix} AS prefix")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy(*FILE).orderBy("prefix")))
+        .where(f"place <= {size}")
         .groupBy(*FILE)
         .agg(F.max("prefix").alias("cutoff"))
     )
     shortlist = digested.join(lookup(cutoffs), list(FILE)).where(f"{prefix} <= cutoff").drop("cutoff").distinct()
     draw_no = F.row_number().over(Window.partitionBy(*FILE).orderBy("digest", "read_name"))
-    return shortlist.select(*READ, draw_no.alias("draw_no"), "seq", "qual").where(f"draw_no <= {size}")
+    return shortlist.select(*READ, draw_no.alias("draw_no"), *columns).where(f"draw_no <= {size}")
 
 
 def file_figures(reads: DataFrame) -> DataFrame:
@@ -144,12 +159,15 @@ def _verdict(fails: str, warns: str) -> str:
     return f"CASE WHEN n_reads = 0 THEN NULL WHEN {fails} THEN 'fail' WHEN {warns} THEN 'warn' ELSE 'pass' END"
 
 
-def qc_report(figures: DataFrame, base_quality: DataFrame, base_counts: DataFrame) -> DataFrame:
+def overall_gc_pct() -> Column:
+    """An aggregate over rows of `read_positions.base_content`: G and C among the called bases."""
+    return share_pct("sum(n_g + n_c)", "sum(n_a + n_c + n_g + n_t)")
+
+
+def qc_report(figures: DataFrame, base_quality: DataFrame, base_content: DataFrame) -> DataFrame:
     """Per file, its basic figures and a verdict each on base quality, uncalled bases and duplication."""
     quality = base_quality.groupBy(*FILE).agg(*named(p25="min(p25)", median="min(median)"))
-    content = base_counts.groupBy(*FILE).agg(
-        *named(gc_pct=share_pct("sum(n_g + n_c)", "sum(n_a + n_c + n_g + n_t)"), n_pct=F.max(share_pct("n_n", "n")))
-    )
+    content = base_content.groupBy(*FILE).agg(*named(gc_pct=overall_gc_pct(), n_pct="max(n_pct)"))
     files = figures.join(quality, list(FILE), "left").join(content, list(FILE), "left")
     verdicts = named(
         quality_verdict=_verdict("p25 < 5 OR median < 20", "p25 < 10 OR median < 25"),

@@ -10,7 +10,7 @@ from txlake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
-SPREAD_BYTES_PER_CORE = 16 << 20
+SPREAD_BYTES_PER_CORE = 2 << 20
 MAX_TASKS = 1 << 24
 
 
@@ -39,10 +39,19 @@ def lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if unpacked_bytes <= limit else stored
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row. A large one has enough tasks already."""
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are small themselves but are each about to become many."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal an input that is too small for Spark to split out to all cores, by `keys` if given.
+
+    A larger input has enough tasks already and is returned as it is, as is a stream.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if source_bytes(df) < cores * SPREAD_BYTES_PER_CORE else df
+    is_small = not df.isStreaming and source_bytes(df) < cores * SPREAD_BYTES_PER_CORE
+    return deal_out(df, *keys) if is_small else df
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:

@@ -4,7 +4,7 @@ A sheet is one row, so reading and checking it needs no shuffle, and all of this
 that look at the run settings take sheets that have passed through `with_header`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ HEADER_KEYS = (
     "SharedFlowCell",
 )
 
-# Other spellings of those keys that older sheet templates use.
+# The keys that give the adapters of mates 1 and 2.
+ADAPTER_KEYS = ("Adapter", "AdapterRead2")
+
+# Other spellings of header keys that older sheet templates use.
 LEGACY_KEYS = {"ProjectId": "ProjectID", "Paired": "PairedEnd"}
 
 # The columns of the [Data] section that are read, and their names in the result.
@@ -105,13 +108,15 @@ def sheet_lines(sheets: DataFrame) -> DataFrame:
     )
 
 
-def with_header(sheets: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `header`, a struct with the text of each of `HEADER_KEYS`, and `violations`, the rules that are broken.
+def with_header(
+    sheets: DataFrame, aliases: Mapping[str, str] | None = None, keys: Sequence[str] = HEADER_KEYS
+) -> DataFrame:
+    """Add `header`, a struct with the text of each of `keys`, and `violations`, the rules that are broken.
 
     A missing key reads as empty. A repeated key reads as all its values, one per line, which no rule on choices
     accepts. `aliases` maps further spellings to their keys; see `LEGACY_KEYS`.
     """
-    spellings = {**{key: key for key in HEADER_KEYS}, **(aliases or {})}
+    spellings = {**{key: key for key in keys}, **(aliases or {})}
     key_of = f"map_from_arrays(array({sql_list(spellings)}), array({sql_list(spellings.values())}))"
     entries = f"""
         transform(
@@ -119,7 +124,7 @@ def with_header(sheets: DataFrame, aliases: Mapping[str, str] | None = None) ->
             line -> struct({key_of}[substring_index(line, ',', 1)] AS key, split_part(line, ',', 2) AS value))"""
     values = ", ".join(
         rf"trim(TRAILING '\n' FROM array_join(filter(entries, e -> e.key = '{key}').value, '\n')) AS {key}"
-        for key in HEADER_KEYS
+        for key in keys
     )
     section_checks = [
         f"""IF(transform(filter(lines, line -> contains(line, '{marker}')), line -> substring_index(line, ',', 1))

@@ -7,6 +7,7 @@ from txlake.catalog import job
 from txlake.functions import sam
 from txlake.operators import aligner, alignments, annotation, duplicates
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
+from txlake.operators.scaling import number_rows
 from txlake.plans.annotation import annotated_alignments
 from txlake.session import side_by_side
 from txlake.sources.files import write_files
@@ -59,8 +60,8 @@ def primary_mapped_filter(spark: SparkSession, data_dir: str, out_dir: str | Non
 def coordinate_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each sample's records in coordinate order, indexed for `sorted_alignments.read_region`."""
     with open_store(spark, out_dir).new_load() as load:
-        numbered, _ = write_sorted(load, _records(spark, data_dir))
-    return numbered.select("aln_id", "sample_id", "chrom", "pos", "sort_no")
+        stored = write_sorted(load, _records(spark, data_dir))
+    return number_rows(stored, ["sample_id"], "sort_no").select("aln_id", "sample_id", "chrom", "pos", "sort_no")
 
 
 @job

@@ -10,7 +10,7 @@ from txlake.operators.word_matching import map_to_transcripts
 from txlake.sources.files import write_tsv
 from txlake.sources.gene_results import read_gene_results, write_gene_results
 from txlake.sources.scratch import materialize, output_folder
-from txlake.sources.tables import read_tables
+from txlake.sources.tables import read_table, read_tables
 
 
 def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,13 +18,25 @@ def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return hits, annotation.transcripts(gtf_rows)
 
 
+def _mapped_fragments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    reads, libraries, contigs = read_tables(spark, data_dir, "fastq_reads", "libraries", "genome_contigs")
+    transcripts = annotation.transcripts(read_table(spark, data_dir, "gtf_rows"))
+    return map_to_transcripts(reads, libraries, genome.transcript_sequences(transcripts, contigs)), transcripts
+
+
 @job
 def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts that each raw fragment fits best, by shared 31-base words."""
-    reads, libraries, gtf_rows, contigs = read_tables(
-        spark, data_dir, "fastq_reads", "libraries", "gtf_rows", "genome_contigs"
-    )
-    return map_to_transcripts(reads, libraries, genome.transcript_sequences(annotation.transcripts(gtf_rows), contigs))
+    mapped, _ = _mapped_fragments(spark, data_dir)
+    return mapped.drop("fragment")
+
+
+@job
+def abundance_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcript abundance straight from raw reads: each fragment is shared among the transcripts it fits best."""
+    mapped, transcripts = _mapped_fragments(spark, data_dir)
+    hits = mapped.selectExpr("*", "fragment AS fragment_id", "CAST(NULL AS INT) AS fragment_length")
+    return abundance.transcript_abundance(hits, transcripts)
 
 
 @job

@@ -57,12 +57,12 @@ def write_read_qc(load: Load, fastq_reads: DataFrame) -> dict[str, DataFrame]:
     quality, counts, figures, _ = side_by_side(
         fastq_reads.sparkSession,
         lambda: load.write("per_base_quality", read_positions.per_base_quality(fastq_reads)),
-        lambda: load.write("base_counts", read_positions.base_counts(fastq_reads)),
+        lambda: load.write("base_content", read_positions.base_content(fastq_reads)),
         lambda: load.write("file_figures", reads.file_figures(fastq_reads)),
         lambda: load.write("quarantine", reads.rejected_reads(fastq_reads)),
     )
     report = load.write("report", reads.qc_report(figures, quality, counts))
-    return {"report": report, "per_base_quality": quality, "base_content": read_positions.base_content(counts)}
+    return {"report": report, "per_base_quality": quality, "base_content": counts}
 
 
 @job
@@ -96,7 +96,7 @@ def per_tile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def base_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base composition and the share of uncalled bases along the read."""
-    return read_positions.base_content(read_positions.base_counts(_reads(spark, data_dir)))
+    return read_positions.base_content(_reads(spark, data_dir)).drop(*read_positions.LETTER_COUNTS)
 
 
 @job

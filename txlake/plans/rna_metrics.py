@@ -1,4 +1,4 @@
-"""Jobs that judge RNA quality and library preparation from alignments."""
+"""Jobs that assess RNA quality and library preparation from alignments."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -16,7 +16,8 @@ from txlake.functions.common import file_path, named
 from txlake.operators import annotation, duplicates, project_qc, reads, reports, rna_metrics, subtypes
 from txlake.operators.aligner_logs import parsed_logs, unique_shares
 from txlake.operators.delivery import checksum_manifest, manifest_lines
-from txlake.operators.scaling import lookup
+from txlake.operators.scaling import first_per_key, lookup
+from txlake.operators.word_matching import contaminant_screen
 from txlake.plans.counting import write_counts
 from txlake.plans.quality import write_qc_tables
 from txlake.plans.reads import write_read_qc
@@ -30,19 +31,24 @@ from txlake.sources.tables import read_table
 SAMPLE_KEYS = ["project_id", "sample_id"]
 RECORDS_PER_FILE = 5_000_000
 
+Stage = Callable[["Run", Load, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads its tables and where it writes."""
+    """Where a run reads its tables and where it writes. `full_qc` adds the screen and the transcript-level QC."""
 
     spark: SparkSession
     data_dir: str
     folder: str
+    full_qc: bool = False
 
     def table(self, name: str, of_samples: DataFrame | None = None) -> DataFrame:
         """An input table, or its rows that belong to the given samples."""
         rows = read_table(self.spark, self.data_dir, name)
-        return rows if of_samples is None else rows.join(lookup(of_samples.select("sample_id")), "sample_id", "left_semi")
+        return rows if of_samples is None else rows.join(
+            lookup(of_samples.select("sample_id")), "sample_id", "left_semi"
+        )
 
     def write_per_project(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
         """Write the samples' rows to the file `name` of each project that they belong to."""
@@ -50,7 +56,7 @@ class Run:
             rows = rows.join(lookup(work.select(SAMPLE_KEYS)), "sample_id")
         write_tsv(rows, self.folder, file_path(f"delivery/%s/{name}", "project_id"), ["sample_id", *order_by])
 
-    def stage(self, name: str, action: Callable[["Run", Load, DataFrame], DataFrame], work: DataFrame) -> DataFrame:
+    def stage(self, name: str, action: Stage, work: DataFrame) -> DataFrame:
         """Apply `action` to the part of `work` that no earlier run finished. Returns the figures of all runs."""
         store = Store(self.spark, f"{self.folder}/tables/{name}")
         if store.loads():
@@ -65,8 +71,7 @@ class Run:
 
 def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Raw-read QC, as `read_qc/*.tsv`."""
-    fastq_reads = run.table("fastq_reads", work)
-    tables = write_read_qc(load, fastq_reads)
+    tables = write_read_qc(load, run.table("fastq_reads", work))
     side_by_side(
         run.spark,
         partial(run.write_per_project, tables["report"], work, "read_qc/report.tsv", "mate"),
@@ -75,8 +80,16 @@ def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
             for name in ("per_base_quality", "base_content")
         ),
     )
-    all_rows = tables["report"].groupBy("sample_id").agg(*named(n_read_rows="sum(n_reads + n_rejected)"))
-    return project_qc.gather(all_rows, reads.sample_figures(fastq_reads))
+    counts = named(n_reads="nullif(sum(n_reads), 0)", n_read_rows="sum(n_reads + n_rejected)")
+    content = tables["base_content"].groupBy("sample_id").agg(*named(gc_pct=reads.overall_gc_pct()))
+    return project_qc.gather(tables["report"].groupBy("sample_id").agg(*counts), content)
+
+
+def contaminant_screening(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """The contaminant screen, as `read_qc/screen.tsv`."""
+    screen = contaminant_screen(run.table("fastq_reads", work), run.table("genome_contigs"))
+    run.write_per_project(screen, work, "read_qc/screen.tsv", "mate", "genome")
+    return work.select(SAMPLE_KEYS)
 
 
 def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
@@ -87,13 +100,17 @@ def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     n_parts = f"ceil((n_unmapped + n_not_main + n_singles + 2 * n_pairs) / {RECORDS_PER_FILE}) AS n_parts"
     owners = lookup(work.join(metrics, "sample_id").selectExpr(*SAMPLE_KEYS, n_parts))
     path = file_path("delivery/%s/star/%s/part-%s.parquet", *SAMPLE_KEYS, "CAST(pmod(hash(aln_id), n_parts) AS STRING)")
-    parts = duplicates.mark_duplicates(records, sets).join(owners, "sample_id").select(*records.columns, path.alias("path"))
+    parts = duplicates.mark_duplicates(records, sets).join(owners, "sample_id").select(
+        *records.columns, path.alias("path")
+    )
     side_by_side(
         run.spark,
         partial(write_parquet_files, parts, run.folder, [F.expr(key) for key in COORDINATE_ORDER]),
         partial(run.write_per_project, metrics, work, "qc/duplication_metrics.tsv"),
     )
-    return metrics.selectExpr("sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct")
+    return metrics.selectExpr(
+        "sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct"
+    )
 
 
 def _with_sheet_settings(work: DataFrame) -> DataFrame:
@@ -121,6 +138,15 @@ def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
     return metrics.select(*SAMPLE_KEYS, "mrna_pct")
 
 
+def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """Gene-body coverage and inner distance, as `qc/gene_body_coverage.tsv` and `qc/inner_distance.tsv`."""
+    samples = first_per_key(_with_sheet_settings(work), ["sample_id"], ["project_id"])
+    inputs = run.table("alignments"), samples, annotation.transcripts(run.table("gtf_rows"))
+    run.write_per_project(rna_metrics.gene_body_coverage(*inputs), work, "qc/gene_body_coverage.tsv", "percentile")
+    run.write_per_project(rna_metrics.inner_distance(*inputs), work, "qc/inner_distance.tsv", "bin_start")
+    return work.select(SAMPLE_KEYS)
+
+
 def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The gathered QC table, and checksums of the files as they lie in the delivered folders."""
     gathered = project_qc.gather(work, unique_shares(parsed_logs(run.table("stored_files"))))
@@ -140,6 +166,8 @@ def reporting(run: Run, load: Load, work: DataFrame, gene_results: DataFrame, re
     expression = gene_results.join(lookup(work.select("sample_id")), "sample_id", "left_semi")
     calls = subtypes.classify(expression, run.table("pair_rules"), run.table("forest_nodes"))
     facts = work.selectExpr("*", "CAST(NULL AS STRING) AS dv200", "CAST(NULL AS DATE) AS arrived_on")
-    records = load.write("records", reports.report_records(facts, calls, parsed_logs(run.table("stored_files")), report_date))
+    records = load.write(
+        "records", reports.report_records(facts, calls, parsed_logs(run.table("stored_files")), report_date)
+    )
     write_files(reports.report_files(records), run.folder)
     return records.select(*SAMPLE_KEYS, "report.main_subtype", "report.subclass", "report.grade", "report.n_qc_failed")

@@ -36,14 +36,14 @@ def pair_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's score from each of the nine gene-pair models."""
-    scored = pair_models.with_pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
+    scored = pair_models.pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
     return scored.select("sample_id", "scores.*")
 
 
 @job
 def pair_subtype_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main subtype, subclass and grade according to the gene-pair models."""
-    scored = pair_models.with_pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
+    scored = pair_models.pair_scores(*_profiles_and_model(spark, data_dir, "pair_rules"))
     return subtypes.with_pair_calls(scored).drop("scores")
 
 
@@ -56,7 +56,9 @@ def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's class probabilities and predicted subtype for every sample."""
-    return subtypes.class_probabilities(subtypes.with_forest_call(*_profiles_and_model(spark, data_dir, "forest_nodes")))
+    return subtypes.class_probabilities(
+        subtypes.with_forest_call(*_profiles_and_model(spark, data_dir, "forest_nodes"))
+    )
 
 
 @job
@@ -87,7 +89,9 @@ def train_pair_classifiers(
     """Learn the nine gene-pair models from the labelled samples, and store them as a `pair_rules` table."""
     gene_results, libraries = read_tables(spark, data_dir, "gene_results", "libraries")
     with open_store(spark, out_dir).new_load() as load:
-        ranked = load.write("ranked", pair_search.train_pair_models(expression.by_symbol(gene_results), libraries, n_rules))
+        ranked = load.write(
+            "ranked", pair_search.train_pair_models(expression.by_symbol(gene_results), libraries, n_rules)
+        )
         load.write("pair_rules", pair_search.as_pair_rules(ranked))
     return ranked
 
@@ -109,7 +113,9 @@ def train_subtype_forest(spark: SparkSession, data_dir: str, out_dir: str | None
         predictions, _, _ = side_by_side(
             spark,
             lambda: load.write("predictions", trained.predictions),
-            lambda: load.write("gene_pairs", spark.createDataFrame(features, "feature int, gene_a string, gene_b string")),
+            lambda: load.write(
+                "gene_pairs", spark.createDataFrame(features, "feature int, gene_a string, gene_b string")
+            ),
             lambda: _save_forest(spark, load, trained),
         )
         load.write("fold_accuracy", forest_training.fold_accuracy(predictions))

@@ -50,8 +50,10 @@ class Store:
         return [(int(number), state) for number, state in names if number.isdigit()]
 
     def loads(self) -> list[int]:
-        """The numbers of the complete loads, oldest first."""
-        return sorted(number for number, state in self._markers() if state.endswith(".complete"))
+        """The numbers of the complete loads that count, oldest first. A compaction stands for all before it."""
+        markers = self._markers()
+        first = max((number for number, state in markers if state == "compaction.complete"), default=0)
+        return sorted(number for number, state in markers if state.endswith(".complete") and number >= first)
 
     def has_load(self, label: str) -> bool:
         """Whether a load with this label was completed."""
@@ -90,16 +92,33 @@ class Store:
         """A table that each load replaces wholly."""
         return self._read(table, schema, self.loads()[-1:]).drop("load")
 
-    def current(self, table: str, keys: Sequence[str], schema: Schema | None = None) -> DataFrame:
-        """A table whose loads are upserts: all rows of a key come from the last load that wrote this key."""
+    def current(
+        self, table: str, keys: Sequence[str], schema: Schema | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """A table whose loads are upserts: all rows of a key come from the last load that wrote this key.
+
+        `only` holds the wanted values of some of the keys; other rows are dropped before any shuffle.
+        """
         loads = self.loads()
         rows = self._read(table, schema, loads)
         columns = [name for name in rows.columns if name != "load"]
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         if len(loads) > 1:
-            newest = rows.groupBy(*keys).agg(F.max("load").alias("load"))
-            rows = rows.join(newest, [*keys, "load"], "left_semi")
+            newest = rows.groupBy(F.struct(*keys).alias("newest_key")).agg(F.max("load").alias("newest_load"))
+            rows = rows.join(newest, F.expr(f"struct({', '.join(keys)}) = newest_key AND load = newest_load"), "semi")
         return rows.select(columns)
 
+    def compact(self, **keys_by_table: Sequence[str] | None) -> None:
+        """Fold all loads into one, so that reading stays fast. Earlier loads' folders are then no longer read.
+
+        Name every table that is still wanted: with its keys if its loads are upserts, or None if they add rows.
+        """
+        tables = {
+            name: self.current(name, keys) if keys else self.all_rows(name) for name, keys in keys_by_table.items()
+        }
+        self.add("compaction", **tables)
+
 
 def open_store(spark: SparkSession, out_dir: str | None) -> Store:
     """The store in a job's output folder."""

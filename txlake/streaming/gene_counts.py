@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txlake.catalog import job
 from txlake.functions.common import named
 from txlake.operators import annotation
-from txlake.operators.counting import leading_genes, unit_evidence
+from txlake.operators.counting import by_unit, leading_genes, unit_evidence
+from txlake.operators.scaling import lookup
+from txlake.sources.scratch import materialize
 from txlake.sources.store import Load, Store, open_store
 from txlake.sources.tables import read_tables, stream_table
 from txlake.streaming.runner import await_all, start_query
@@ -33,21 +35,24 @@ def _assigned_gene(evidence: str) -> str:
 def count_changes(alignments: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
     """For each unit that a batch touches, `n` of -1 for the gene it had and +1 for the gene it has now."""
     units = (
-        unit_evidence(alignments, samples, genes)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("qname", "sample_id", "single_id")
+        by_unit(unit_evidence(alignments, samples, genes).withColumn("batch_time", F.current_timestamp()))
         .agg(*named(seen="collect_set(struct(multi, second_mate, gene_id, batch_time))"))
         .withColumn("this_batch", F.current_timestamp())
     )
     states = "stack(2, filter(seen, e -> e.batch_time != this_batch), -1L, seen, 1L) AS (evidence, n)"
-    return units.selectExpr("sample_id", states).selectExpr("sample_id", f"{_assigned_gene('evidence')} AS gene_id", "n")
+    return units.selectExpr("sample_id", states).selectExpr(
+        "sample_id", f"{_assigned_gene('evidence')} AS gene_id", "n"
+    )
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_KEYS).agg(*named(n="sum(n)"))
 
 
 def _add_changes(store: Store, load: Load, changes: DataFrame) -> None:
-    stored = store.current("counts", _KEYS, _COUNTS).withColumn("change", F.lit(0))
-    totals = stored.unionByName(changes.withColumn("change", F.col("n"))).groupBy(_KEYS)
-    changed = totals.agg(*named(n="sum(n)", change="sum(IF(gene_id IS NULL, 0, change))")).where("change != 0")
-    load.write("counts", changed.drop("change"))
+    changed = materialize(_totals(changes)).where("gene_id IS NOT NULL AND n != 0")
+    stored = store.current("counts", _KEYS, _COUNTS, only=lookup(changed.select(_KEYS)))
+    load.write("counts", _totals(stored.unionByName(changed)))
 
 
 def start(
@@ -55,7 +60,7 @@ def start(
 ) -> list[StreamingQuery]:
     """Keep the table `counts` current. A count that was undone stays in it as 0."""
     changes = count_changes(alignments, annotation.annotated_samples(libraries, gtf_rows), annotation.genes(gtf_rows))
-    return [start_query(changes, folder, _add_changes, interval)]
+    return [start_query(changes, folder, {"counts": _KEYS}, _add_changes, interval)]
 
 
 @job

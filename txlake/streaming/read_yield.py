@@ -9,10 +9,12 @@ from txlake.sources.store import open_store
 from txlake.sources.tables import stream_table
 from txlake.streaming.runner import await_all, start_query
 
+_KEYS = ["sample_id", "hour_start"]
+
 
 def start(reads: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the table `yield` current. Each read's name stays in Spark's state, so that a redelivery is known."""
-    return [start_query(hourly_yield(reads), folder, lambda _, load, rows: load.write("yield", rows), interval)]
+    return [start_query(hourly_yield(reads), folder, {"yield": _KEYS}, interval=interval)]
 
 
 @job
@@ -20,4 +22,4 @@ def stream_read_yield(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Count the reads that have arrived, each once, and return yield and quality per sample and hour."""
     store, reads = open_store(spark, out_dir), stream_table(spark, data_dir, "fastq_reads")
     await_all(start(reads, store.folder))
-    return store.current("yield", ["sample_id", "hour_start"], hourly_yield(reads).schema)
+    return store.current("yield", _KEYS, hourly_yield(reads).schema)

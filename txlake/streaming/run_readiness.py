@@ -58,7 +58,7 @@ def _record_arrivals(expected: DataFrame, store: Store, load: Load, changed: Dat
 def start(files: DataFrame, expected: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the table `arrivals` current, and write start markers as projects in `expected_files` become ready."""
     arrivals = _earliest(fastq_locations(files), "modified_at")
-    return [start_query(arrivals, folder, partial(_record_arrivals, expected), interval)]
+    return [start_query(arrivals, folder, {"arrivals": _FILE_KEYS}, partial(_record_arrivals, expected), interval)]
 
 
 @job

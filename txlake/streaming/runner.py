@@ -1,13 +1,16 @@
 """Applying a stream's changes to a store exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txlake.sources.scratch import scratch_scope
 from txlake.sources.store import Load, Store
 
-BatchHandler = Callable[[Store, Load, DataFrame], object]
+BatchHandler = Callable[[Store, Load, DataFrame], None]
+
+LOADS_PER_COMPACTION = 64
 
 # State without a watermark keeps growing, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -18,11 +21,19 @@ _STATE_SETTINGS = {
 }
 
 
-def start_query(changes: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None) -> StreamingQuery:
-    """Pass each batch of changed rows to `handle`, which must read it once, as one load of the store in `folder`.
+def start_query(
+    changes: DataFrame,
+    folder: str,
+    tables: Mapping[str, Sequence[str] | None],
+    handle: BatchHandler | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Apply each batch of changed rows as one load of the store in `folder`.
 
-    A load carries its batch's number, so a batch that Spark repeats after a stop isn't applied twice. The query
-    checks for new rows at each `interval`; without one, it ends when it has caught up.
+    `tables` names the store's tables with their keys, for compaction. `handle` writes them, reading the batch once;
+    without it, the batch is written to the only table as it is. A load carries its batch's number, so a batch that
+    Spark repeats after a stop isn't applied twice. The query looks for new rows at each `interval`; without one, it
+    ends when it has caught up.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -31,8 +42,13 @@ def start_query(changes: DataFrame, folder: str, handle: BatchHandler, interval:
             # Spark only advances its own state for a batch that is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.new_load(label) as load:
-            handle(store, load, batch)
+        if len(store.loads()) >= LOADS_PER_COMPACTION:
+            store.compact(**tables)
+        with scratch_scope(store.spark), store.new_load(label) as load:
+            if handle:
+                handle(store, load, batch)
+            else:
+                load.write(*tables, batch)
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

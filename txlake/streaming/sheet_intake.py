@@ -30,10 +30,9 @@ def intake_state(sheets: DataFrame) -> DataFrame:
 def start(sheets: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the table `intake` current, and add rejected sheets to `sheets` of the store `quarantine` below it."""
     checked = with_header(sheets)
-    quarantine = f"{folder}/quarantine"
     return [
-        start_query(intake_state(checked), folder, lambda _, load, rows: load.write("intake", rows), interval),
-        start_query(rejected_sheets(checked), quarantine, lambda _, load, rows: load.write("sheets", rows), interval),
+        start_query(intake_state(checked), folder, {"intake": ["project_id"]}, interval=interval),
+        start_query(rejected_sheets(checked), f"{folder}/quarantine", {"sheets": None}, interval=interval),
     ]
 
 

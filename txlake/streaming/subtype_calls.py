@@ -34,7 +34,9 @@ def _revise_calls(rules: DataFrame, nodes: DataFrame, store: Store, load: Load,
     expression = last_per_key(earlier.unionByName(changed), ["sample_id", "symbol"], ["n_rows"])
     profiles = as_profiles(expression, n_genes="sum(n_rows)", last_written_at="max(written_at)")
     calls = classify_profiles(profiles, rules, nodes)
-    load.write("calls", calls.select("sample_id", "n_genes", "last_written_at", "report_main", "report_subtype", "grade"))
+    load.write(
+        "calls", calls.select("sample_id", "n_genes", "last_written_at", "report_main", "report_subtype", "grade")
+    )
 
 
 def start(
@@ -42,7 +44,8 @@ def start(
 ) -> list[StreamingQuery]:
     """Keep the table `calls` current. A batch reclassifies only the samples that it has rows for."""
     changes = _symbol_state(gene_results, model_gene_pairs(rules, nodes))
-    return [start_query(changes, folder, partial(_revise_calls, rules, nodes), interval)]
+    tables = {"expression": ["sample_id", "symbol"], "calls": ["sample_id"]}
+    return [start_query(changes, folder, tables, partial(_revise_calls, rules, nodes), interval)]
 
 
 @job
