@@ -1,11 +1,12 @@
 """Sharing fragments among transcripts."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.tables import exon, files_below, load_rows, rows_of
+from tests.tables import exon, files_below, load_rows, other_strand, random_bases, rows_of
 from txlake.operators import annotation
 from txlake.operators.abundance import known_hits
 from txlake.operators.sharing import share_fragments
@@ -75,3 +76,29 @@ def test_a_restart_keeps_written_gene_results_and_adds_the_missing(spark, data,
         after = rows_of(quantification.gene_abundance(spark, lab, str(out)))
         assert after[:3] == before and len(after) == 6 and after[5] == ("_S2", "C", 3, "C_c", 1, 1.0, 1e6)
         assert written.items() < files_below(out).items()
+
+
+def test_fragments_are_placed_on_their_transcript(spark, data):
+    bases = random_bases(random.Random(1), 600)
+    transcript = other_strand(bases[100:250] + bases[400:550])
+    reads = {
+        ("sense", 1): "N" + transcript[21:80].lower(),
+        ("sense", 2): other_strand(transcript[140:200]),
+        ("antisense", 1): other_strand(transcript[250:] + "AAAA"),
+        ("antisense", 2): transcript[100:150],
+        ("one mate fits", 1): "ACGT",
+        ("one mate fits", 2): "TTT" + transcript[:40],
+    }
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[exon("A", 101, 250, strand="-"), exon("A", 401, 550, strand="-")],
+        fastq_reads=[{"read_name": name, "mate": mate, "seq": seq, "qual": seq} for (name, mate), seq in reads.items()],
+    )
+    hits = quantification.transcript_hits_from_reads(spark, lab)
+    assert hits.drop("read_name").dtypes == read_table(spark, lab, "transcript_hits").dtypes
+    assert rows_of(hits, "read_name", "pos", "fragment_length", "antisense") == [
+        ("antisense", 101, 200, True),
+        ("one mate fits", 1, None, True),
+        ("sense", 21, 180, False),
+    ]

@@ -72,7 +72,7 @@ def test_mates_are_paired_logs_written_and_finished_samples_skipped(spark, data,
         ("lost mate", 73, 101, 0, 0, 1, 1),
         ("lost mate", 133, 0, 101, 0, 0, 1),
     ]
-    entries = dict(rows_of(log_entries(parsed_logs(read_stored_files(spark, str(out), ".out"))), "label", "value"))
+    entries = dict(rows_of(log_entries(parsed_logs(read_stored_files(spark, str(out)))), "label", "value"))
     assert (entries["Uniquely mapped reads number"], entries["Uniquely mapped reads %"]) == ("2", "100.00%")
 
     more_reads = _reads({"ignored": genome[:60]}) + _reads({"new": genome[:60]}, sample_id="S2")

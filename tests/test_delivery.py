@@ -9,7 +9,7 @@ import pytest
 
 from tests.tables import day, files_below, load_rows, rows_of, sheet
 from txlake.plans import delivery
-from txlake.plans.reads import fastq_ingest, ingested_reads
+from txlake.plans.reads import fastq_ingest
 from txlake.sources.fastq import fastq_records
 from txlake.sources.store import Store
 
@@ -114,5 +114,5 @@ def test_loading_again_adds_nothing_and_a_repaired_file_leaves_quarantine(spark,
         assert rows_of(fastq_ingest(spark, lab, str(out)), "sample_id", "status") == [("A", "ok"), ("B", "corrupt")]
     repaired = data(stored_files=[{**cut, "content": good["content"], "modified_at": day(1)}])
     assert rows_of(fastq_ingest(spark, repaired, str(out)), "sample_id", "status") == [("A", "ok"), ("B", "ok")]
-    reads = ingested_reads(Store(spark, str(out)))
+    reads = Store(spark, str(out)).current("records", ["path"]).where("shelf = 'reads'")
     assert rows_of(reads, "sample_id", "read_name", "seq") == [("A", "r1", "ACGT"), ("B", "r1", "ACGT")]

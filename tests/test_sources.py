@@ -1,6 +1,8 @@
 """Readers of raw files, the file writer, the store and scratch space."""
 
+import gzip
 import random
+import struct
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -59,19 +61,35 @@ def test_transcript_models_are_stored_by_species(spark, data, out):
     assert {path.name for path in out.glob("transcripts/*/species=*")} == {f"species={HUMAN}", "species=Mus musculus"}
 
 
-def test_imported_sam_files_keep_unique_ids(spark, tmp_path, out):
-    records = ["r\t99\tchr1\t5\t255\t2M\t=\t9\t6\tAC\tFF\tNH:i:2\tHI:i:1\tnM:i:0", "u\t4\t*\t0\t0\t*\t*\t0\t0\tAC\t*"]
-    for name in ("S1_Aligned.out.sam", "S2.sam"):
-        (tmp_path / name).write_text("\n".join(["@HD\tVN:1.6", *records]))
-        main(["import", "alignments", str(tmp_path / name), "--data-dir", str(out)])
+def _bam_file() -> bytes:
+    """The two records of the test below, in the BAM format, as two gzip members."""
+
+    def sized(item: bytes) -> bytes:
+        return struct.pack("<i", len(item)) + item
+
+    header = b"BAM\1" + sized(b"@HD") + struct.pack("<i", 1) + sized(b"chr1\0") + struct.pack("<i", 100)
+    tags = b"RGZNHC\0" + b"XBBs" + struct.pack("<Ihh", 2, 1, 2) + b"XSA+" + b"NHC\2" + b"HIS\1\0" + b"nMi" + bytes(4)
+    mapped = struct.pack("<iiBBHHHiiii2sII", 0, 4, 2, 255, 0, 2, 99, 3, 0, 8, 6, b"r", 1 << 4 | 4, 2 << 4)
+    unmapped = struct.pack("<iiBBHHHiiii2s", -1, -1, 2, 0, 0, 0, 4, 2, -1, -1, 0, b"u")
+    content = header + sized(mapped + b"\x12\x10" + bytes([37, 37, 2]) + tags) + sized(unmapped + b"\x12\xff\xff")
+    return gzip.compress(content[:50]) + gzip.compress(content[50:])
+
+
+def test_imported_sam_and_bam_files_give_the_same_records_with_unique_ids(spark, tmp_path, out):
+    lines = ["@HD", "r 99 chr1 5 255 1S2M = 9 6 ACA FF# NH:i:2 HI:i:1 nM:i:0", "u 4 * 0 0 * * 0 0 AC *"]
+    files = {"S1_Aligned.out.sam": "\n".join(lines).replace(" ", "\t").encode(), "S2.bam": _bam_file()}
+    for name, content in files.items():
+        (tmp_path / name[:2]).mkdir()
+        (tmp_path / name[:2] / name).write_bytes(content)
+        main(["import", "alignments", str(tmp_path / name[:2]), "--data-dir", str(out)])
     imported = read_table(spark, str(out), "alignments")
     assert imported.select("aln_id").distinct().count() == 4
-    assert rows_of(imported, "sample_id", "qname", "mate_chrom", "qual", "tags.*") == [
-        (sample, *values) for sample in ("S1", "S2") for values in (
-            ("r", "chr1", "FF", 2, 1, 0),
-            ("u", "*", *[None] * 4),
-        )
+    records = [
+        ("r", 99, "chr1", 5, 255, "1S2M", "chr1", 9, 6, "FF#", (2, 1, 0)),
+        ("u", 4, "*", 0, 0, "*", "*", 0, 0, None, (None, None, None)),
     ]
+    expected = [(sample, *record) for sample in ("S1", "S2") for record in records]
+    assert rows_of(imported.drop("aln_id", "aligned_at")) == expected
 
 
 def test_quantifier_files_are_read_by_column_name(spark, tmp_path):

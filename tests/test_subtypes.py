@@ -174,7 +174,7 @@ def test_limits_are_tested_on_four_characters_unless_exact(spark, data):
 
 def test_written_pages_flatten_back_to_their_reports(spark, odd_dir, out):
     rows = subtype_report(spark, odd_dir, str(out))
-    flat = reports.flatten_pages(read_stored_files(spark, str(out / "delivery")), keep_rna_quality=True)
+    flat = reports.flatten_pages(read_stored_files(spark, str(out)), keep_rna_quality=True)
     same = ("subclass", "grade", "dv200", "arrival_date", "rna_quality")
     expected = rows.selectExpr("sample_id", "main_subtype", "trim(concentration)", *same)
     assert rows_of(flat, "lab_id", "subtype", "concentration", *same) == rows_of(expected)

@@ -11,27 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import Job, all_jobs
 from txlake.operators.projects import setup_status
+from txlake.operators.sheets import TUMOUR_PROFILE
 from txlake.plans.count_files import write_fpkm
+from txlake.plans.importing import IMPORTED_TABLES, SPECIES_READERS, import_files
 from txlake.plans.projects import prime_projects
 from txlake.plans.runs import run_expression_projects, run_tumour_projects
 from txlake.plans.sheets import checked_sheets
 from txlake.plans.stages import Run
 from txlake.session import build_session
-from txlake.sources import folders
-from txlake.sources.filesystem import exists, qualified
+from txlake.sources.filesystem import qualified
+from txlake.sources.folders import read_count_files
 from txlake.sources.scratch import scratch_scope
-from txlake.sources.tables import read_table
-
-# Table: the reader of its raw files, and whether that needs the name of the species or genome.
-_IMPORTS = {
-    "sample_sheets": (folders.read_sheet_files, False),
-    "stored_files": (folders.read_stored_files, False),
-    "count_lines": (folders.read_count_files, False),
-    "alignments": (folders.read_sam, False),
-    "gene_results": (folders.read_quantifier_files, False),
-    "gtf_rows": (folders.read_gtf, True),
-    "genome_contigs": (folders.read_fasta, True),
-}
 
 
 def _show_statuses(title: str, rows: DataFrame) -> None:
@@ -43,25 +33,25 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
     sheets = checked_sheets(spark, options.data_dir, options.sheets)
     primed = prime_projects(sheets, options.out_dir, options.fastq_dir, only_new=not options.resume)
     _show_statuses("Sheets", setup_status(sheets, primed))
-    if not options.prime_only:
-        run = Run(spark, options.data_dir, options.out_dir, options.full_qc)
+    if options.prime_only:
+        return
+    run = Run(spark, options.data_dir, options.out_dir, options.full_qc)
+    profiles = {profile for (profile,) in primed.select("header.PipelineProfile").distinct().collect()}
+    if profiles - {TUMOUR_PROFILE}:
         _show_statuses("Expression samples", run_expression_projects(run, primed, options.fastq_dir))
+    if TUMOUR_PROFILE in profiles:
         _show_statuses("Tumour samples", run_tumour_projects(run, primed, options.fastq_dir, options.report_date))
 
 
 def _convert_to_fpkm(spark: SparkSession, options: argparse.Namespace) -> None:
     files = [qualified(spark, file) for file in options.files]
     folder = os.path.commonprefix(files).rpartition("/")[0]
-    lines = folders.read_count_files(spark, folder, *(file[len(folder) + 1 :] for file in files))
+    lines = read_count_files(spark, folder, *(file[len(folder) + 1 :] for file in files))
     write_fpkm(lines, options.out_dir or folder)
 
 
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    read, needs_species = _IMPORTS[options.table]
-    target, arguments = f"{options.data_dir}/{options.table}.parquet", [options.species] if needs_species else []
-    if options.table == "alignments" and exists(spark, target):
-        arguments = read_table(spark, options.data_dir, "alignments").selectExpr("coalesce(max(aln_id) + 1, 0)").first()
-    read(spark, options.path, *arguments).write.mode("append").parquet(target)
+    import_files(spark, options.table, options.path, options.data_dir, options.species)
 
 
 def _run_job(function: Job, spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     fpkm.set_defaults(handle=_convert_to_fpkm)
 
     load = commands.add_parser("import", help="Add raw files to one of the lab's tables.")
-    load.add_argument("table", choices=_IMPORTS)
+    load.add_argument("table", choices=IMPORTED_TABLES)
     load.add_argument("path")
     load.add_argument("--data-dir", required=True, help="folder of the lab's tables")
     load.add_argument("--species", help="the species or genome of a GTF or FASTA file")
@@ -126,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if options.command == "import" and _IMPORTS[options.table][1] and not options.species:
+    if options.command == "import" and options.table in SPECIES_READERS and not options.species:
         parser.error(f"importing {options.table} needs --species")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):

@@ -5,10 +5,11 @@ alignment follows one diagonal after another: a step to a later one is a deletio
 insertion. Dynamic programming finds where to step, and clips the ends that don't pay.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from math import log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +71,13 @@ def _step_scores(earlier: _Track, diagonal: int, genome: np.ndarray, introns: se
     return score - cost - log10(gap) / 10
 
 
-def _tracks(read: np.ndarray, windows: dict[int, np.ndarray], introns: set[tuple[int, int]]) -> list[_Track]:
+def _tracks(read: np.ndarray, windows: dict[int, bytearray], introns: set[tuple[int, int]]) -> list[_Track]:
     """Diagonals are visited from left to right, and once more if two are close enough for an insertion."""
     diagonals, tracks = sorted(windows), []
     may_insert = any(right - left <= MAX_INSERTION for left, right in zip(diagonals, diagonals[1:]))
     called = read != ord("N")
     for diagonal in diagonals * (1 + may_insert):
-        genome = windows[diagonal]
+        genome = np.frombuffer(windows[diagonal], np.uint8)
         under = genome[MARGIN:-MARGIN]
         mismatch = (read != under) & called
         running = np.concatenate(
@@ -114,25 +115,34 @@ def _trace_back(tracks: list[_Track], track: _Track) -> tuple[set[int], dict]:
     return used, {"pos": track.diagonal + start, "last_pos": last_pos, "cigar": cigar, "nm": mismatches}
 
 
-def _alignments(seq: bytes, pieces: list[dict]) -> Iterator[tuple[float, dict]]:
+def _on_one_strand(read: bytes, pieces: Iterable[dict]) -> Iterator[tuple[float, dict]]:
     """The good alignments of a read that share no diagonal with a better one, each with its score."""
-    for (chrom, reverse), found in groupby(pieces, key=lambda piece: (piece["chrom"], piece["reverse"])):
-        windows, introns = {}, set()
-        for piece in found:
-            window = windows.setdefault(piece["diagonal"], np.zeros(len(seq) + 2 * MARGIN, np.uint8))
-            bases = np.frombuffer(piece["bases"].encode("ascii", "replace"), np.uint8)
-            window[piece["offset"] : piece["offset"] + len(bases)] = bases
-            introns.add((piece["intron_start"], piece["intron_length"]))
-        tracks = _tracks(
-            np.frombuffer(seq.translate(_COMPLEMENT)[::-1] if reverse else seq, np.uint8), windows, introns
-        )
-        taken = set()
-        for track in sorted(tracks, key=lambda track: -track.score.max()):
-            if track.diagonal not in taken and track.score.max() >= MIN_SCORE_PER_BASE * len(seq):
-                used, placement = _trace_back(tracks, track)
-                if not used & taken:
-                    taken |= used
-                    yield track.score.max(), {**placement, "chrom": chrom, "reverse": reverse}
+    windows, introns = {}, set()
+    for piece in pieces:
+        window = windows.setdefault(piece["diagonal"], bytearray(len(read) + 2 * MARGIN))
+        window[piece["offset"] : piece["offset"] + len(piece["bases"])] = piece["bases"].encode("ascii", "replace")
+        introns.add((piece["intron_start"], piece["intron_length"]))
+    (diagonal, window), *others = windows.items()
+    if not others and window[MARGIN:-MARGIN] == read:
+        yield len(read), {"pos": diagonal, "last_pos": diagonal + len(read) - 1, "cigar": f"{len(read)}M", "nm": 0}
+        return
+    tracks, taken = _tracks(np.frombuffer(read, np.uint8), windows, introns), set()
+    for track in sorted(tracks, key=lambda track: -track.score.max()):
+        if track.diagonal not in taken and track.score.max() >= MIN_SCORE_PER_BASE * len(read):
+            used, placement = _trace_back(tracks, track)
+            if not used & taken:
+                taken |= used
+                yield track.score.max(), placement
+
+
+def _best_alignments(read: bytes, pieces: list[dict]) -> list[dict]:
+    scored = [
+        (score, {**placement, "chrom": chrom, "reverse": reverse})
+        for (chrom, reverse), found in groupby(pieces, key=itemgetter("chrom", "reverse"))
+        for score, placement in _on_one_strand(read.translate(_COMPLEMENT)[::-1] if reverse else read, found)
+    ]
+    scored.sort(key=itemgetter(0), reverse=True)
+    return [placement for score, placement in scored if score >= scored[0][0] - SCORE_RANGE]
 
 
 def best_placements(seq: str | Column, pieces: str | Column) -> Column:
@@ -143,10 +153,7 @@ def best_placements(seq: str | Column, pieces: str | Column) -> Column:
     """
 
     def stitch(reads: pa.Array, candidates: pa.Array) -> pa.Array:
-        placements = []
-        for read, found in zip(reads.to_pylist(), candidates):
-            scored = sorted(_alignments(read.encode(), found.as_py()), key=lambda alignment: -alignment[0])
-            placements.append([placement for score, placement in scored if score >= scored[0][0] - SCORE_RANGE])
+        placements = [_best_alignments(read.as_py().encode(), found.as_py()) for read, found in zip(reads, candidates)]
         return pa.array(placements, pa.list_(_PLACEMENT))
 
     placement = "struct<chrom: string, pos: bigint, last_pos: bigint, reverse: boolean, cigar: string, nm: int>"

@@ -6,11 +6,11 @@ from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import abundance, annotation, genome
 from txlake.operators.scaling import lookup
-from txlake.operators.word_matching import map_to_transcripts
+from txlake.operators.word_matching import as_transcript_hits, map_to_transcripts
 from txlake.sources.files import write_tsv
 from txlake.sources.gene_results import read_gene_results, write_gene_results
 from txlake.sources.scratch import materialize, output_folder
-from txlake.sources.tables import read_table, read_tables
+from txlake.sources.tables import read_tables
 
 
 def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,25 +18,36 @@ def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return hits, annotation.transcripts(gtf_rows)
 
 
-def _mapped_fragments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reads, libraries, contigs = read_tables(spark, data_dir, "fastq_reads", "libraries", "genome_contigs")
-    transcripts = annotation.transcripts(read_table(spark, data_dir, "gtf_rows"))
-    return map_to_transcripts(reads, libraries, genome.transcript_sequences(transcripts, contigs)), transcripts
+def _transcript_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    gtf_rows, contigs = read_tables(spark, data_dir, "gtf_rows", "genome_contigs")
+    return genome.transcript_sequences(annotation.transcripts(gtf_rows), contigs)
+
+
+def _mapped_fragments(spark: SparkSession, data_dir: str, sequences: DataFrame) -> DataFrame:
+    return map_to_transcripts(*read_tables(spark, data_dir, "fastq_reads", "libraries"), sequences)
 
 
 @job
 def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts that each raw fragment fits best, by shared 31-base words."""
-    mapped, _ = _mapped_fragments(spark, data_dir)
-    return mapped.drop("fragment")
+    mapped = _mapped_fragments(spark, data_dir, _transcript_sequences(spark, data_dir))
+    return mapped.select("sample_id", "read_name", "transcript_id", "n_words", "n_shared")
+
+
+@job
+def transcript_hits_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each raw fragment lies on its best transcripts. Saved as `transcript_hits`, it feeds quantification."""
+    sequences = materialize(_transcript_sequences(spark, data_dir))
+    return as_transcript_hits(_mapped_fragments(spark, data_dir, sequences), sequences)
 
 
 @job
 def abundance_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript abundance straight from raw reads: each fragment is shared among the transcripts it fits best."""
-    mapped, transcripts = _mapped_fragments(spark, data_dir)
+    sequences = materialize(_transcript_sequences(spark, data_dir))
+    mapped = _mapped_fragments(spark, data_dir, sequences)
     hits = mapped.selectExpr("*", "fragment AS fragment_id", "CAST(NULL AS INT) AS fragment_length")
-    return abundance.transcript_abundance(hits, transcripts)
+    return abundance.transcript_abundance(hits, sequences)
 
 
 @job

@@ -36,13 +36,6 @@ def ingest_files(store: Store, files: DataFrame) -> DataFrame:
     return store.current("records", ["path"], records.schema).drop("shelf")
 
 
-def ingested_reads(store: Store) -> DataFrame:
-    """The good records of a store that `ingest_files` fills, as a `fastq_reads` table."""
-    records = store.current("records", ["path"]).where("shelf = 'reads' AND sample_id IS NOT NULL")
-    timed = records.join(lookup(store.current("files", ["path"])), "path")
-    return timed.selectExpr("sample_id", "read_name", "mate", "seq", "qual", "modified_at AS sequenced_at")
-
-
 @job
 def fastq_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fastq_dir: str | None = None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.common import base_name, named, sql_text
-from txlake.operators.scaling import lookup, number_rows, with_row_id
+from txlake.operators.scaling import lookup, number_rows
 from txlake.sources.files import list_files
 from txlake.sources.filesystem import qualified
 from txlake.sources.scratch import materialize
@@ -18,12 +18,12 @@ def _binary_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(path)
 
 
-def read_stored_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The files below a folder whose names end in `suffix`, empty ones too, as a `stored_files` table."""
-    filled = _binary_files(spark, folder, suffix).where("length > 0").selectExpr(
+def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below `input/` and `delivery/` of a folder, empty ones too, as a `stored_files` table."""
+    filled = _binary_files(spark, f"{folder}/{{input,delivery}}", "").where("length > 0").selectExpr(
         f"{_relative_to(spark, folder, 'path')} AS path", "modificationTime AS modified_at", "content"
     )
-    empty = list_files(spark, folder).where(f"n_bytes = 0 AND endswith(path, {sql_text(suffix)})")
+    empty = list_files(spark, folder).where("n_bytes = 0 AND path RLIKE '^(input|delivery)/'")
     return filled.unionByName(empty.selectExpr("path", "modified_at", "X'' AS content"))
 
 
@@ -102,28 +102,3 @@ def read_fasta(spark: SparkSession, path: str, genome: str, lines_per_block: int
     bases = "array_join(sort_array(collect_list(struct(line_no, line)) FILTER (WHERE title IS NULL)).line, '')"
     contigs = titled.where("contig IS NOT NULL").groupBy("uri", "contig").agg(*named(bases=bases))
     return contigs.selectExpr(f"{sql_text(genome)} AS genome", "contig.chrom", "bases")
-
-
-def read_sam(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
-    """SAM text files named `<sample>.sam` or `<sample>_Aligned*.sam` as an `alignments` table; ids from `first_id`."""
-
-    def tag(name: str) -> str:
-        return rf"try_cast(regexp_extract(get(fields, 11), r'(?:\A|\t){name}:i:([0-9]+)') AS INT)"
-
-    records = read_numbered_lines(spark, path).where("line != '' AND NOT startswith(line, '@')")
-    alignments = records.withColumn("fields", F.split("line", "\t", 12)).selectExpr(
-        r"regexp_extract(uri, r'([^/]*?)(?:_Aligned[^/]*)?\.sam(?:\.gz)?\z') AS sample_id",
-        "fields[0] AS qname",
-        "CAST(fields[1] AS INT) AS flag",
-        "fields[2] AS chrom",
-        "CAST(fields[3] AS BIGINT) AS pos",
-        "CAST(fields[4] AS INT) AS mapq",
-        "fields[5] AS cigar",
-        "IF(fields[6] = '=', fields[2], fields[6]) AS mate_chrom",
-        "CAST(fields[7] AS BIGINT) AS mate_pos",
-        "CAST(fields[8] AS INT) AS tlen",
-        "nullif(fields[10], '*') AS qual",
-        f"struct({tag('NH')} AS nh, {tag('HI')} AS hi, coalesce({tag('NM')}, {tag('nM')}) AS nm) AS tags",
-        "written_at AS aligned_at",
-    )
-    return with_row_id(alignments, "row_id").selectExpr(f"{first_id} + row_id AS aln_id", *alignments.columns)
