@@ -48,3 +48,18 @@ def table(spark, data):
 @pytest.fixture
 def out(tmp_path):
     return tmp_path / "out"
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings until the test ends."""
+    changed = set()
+
+    def change(values: dict[str, str]) -> None:
+        changed.update(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)

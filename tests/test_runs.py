@@ -86,6 +86,8 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
             {"sample_id": sample, "fragment_id": 1, "transcript_id": "A.1"} for sample in ("kept", "new")
         ],
         "gtf_rows": [exon("A", 1, 100), exon("B", 201, 300)],
+        "fastq_reads": [{"sample_id": sample, "read_name": "r", "seq": "A", "qual": "F"} for sample in ("kept", "new")],
+        "alignments": pair("r", 10, 50, sample_id="kept"),
         "pair_rules": [{"classifier": "Grade", "gene_a": "a", "gene_b": "b"}],
     }
     files = [*_fastq_files("P1", "kept", "new"), aligner_log("P1", "kept", {"Uniquely mapped reads %": "50.00%"})]
@@ -96,13 +98,14 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
     finished = {
         path: path.stat().st_mtime_ns for path in [*out.glob("delivery/P1/*/kept.*"), *out.glob("gene_results/*")]
     }
-    assert len(finished) == 3
+    assert {path.parent.name for path in finished} == {"bladderreport", "read_qc", "qc", "gene_results"}
 
     files.append(aligner_log("P1", "new", {}))
     done = (*waiting[:4], "done", "Ej tillgänglig", "-", "Grad 3", 0)
     assert rows_of(tumour_project_run(spark, data(**tables, stored_files=files), str(out))) == [kept, done]
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
-    assert (out / "delivery/P1/run.done").exists() and len(list(out.glob("delivery/P1/*/new.*"))) == 2
+    expected = {"bladderreport/new.report.html", "bladderreport/new.classifier.json", "read_qc/new.report.tsv"}
+    assert expected | {"star/kept/part-0.parquet", "qc/P1_qc.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "lab_dir"])
@@ -156,7 +159,7 @@ def test_the_run_command_primes_first_and_continues_only_on_resume(data, tmp_pat
     main([*command, "--resume", "--full-qc"])
     assert "Expression samples: 1 done" in capsys.readouterr().out
     assert (out / "delivery/P1/fastq/P1/S1_R1.fastq.gz").read_bytes() == b"made up"
-    assert {"samplesheets/new.csv", "qc/inner_distance.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
+    assert {"samplesheets/new.csv", "qc/S1.inner_distance.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
 
 
 def test_the_fpkm_command_writes_beside_its_inputs(spark, tmp_path):
@@ -201,4 +204,4 @@ def test_raw_files_become_a_delivered_count_matrix(spark, tmp_path, out):
     delivered = files_below(out / "delivery/P1")
     matrix = [line.split("\t") for line in delivered["featurecounts/P1_geneid.featureCounts.txt"].decode().splitlines()]
     assert [(line[0], line[-1]) for line in matrix[2:]] == [("A", "2"), ("B", "1")]
-    assert delivered["qc/P1_qc.tsv"].endswith(b"\t6\n") and {"read_qc/screen.tsv", "run.done"} < delivered.keys()
+    assert delivered["qc/P1_qc.tsv"].endswith(b"\t6\n") and {"read_qc/S1.screen.tsv", "run.done"} < delivered.keys()

@@ -3,7 +3,6 @@
 import gzip
 import random
 import struct
-from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -20,20 +19,11 @@ from txlake.sources.store import Store
 from txlake.sources.tables import read_table
 
 
-@contextmanager
-def _setting(spark, key: str, value: str):
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
-def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, settings, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 2001)]
     (tmp_path / "a+b c%20.txt").write_text("\n".join(lines) + "\n")
-    with _setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        numbered = folders.read_count_files(spark, str(tmp_path))
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    numbered = folders.read_count_files(spark, str(tmp_path))
     assert rows_of(numbered, "line_no", "line", "path") == [
         (n, line, "a+b c%20.txt") for n, line in enumerate(lines, 1)
     ]
@@ -136,14 +126,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark):
+def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, settings):
     def is_broadcast(df) -> bool:
         return "strategy=broadcast" in lookup(df)._jdf.queryExecution().analyzed().toString()
 
     large_source = spark.range(2_000_000)
     compressible = large_source.where("id < 2000").selectExpr("repeat('A', 1000) AS text")
-    with _setting(spark, BROADCAST_LIMIT_SETTING, "1000000"):
-        assert is_broadcast(spark.range(10)) and is_broadcast(large_source.where("id < 10"))
-        assert not is_broadcast(large_source) and not is_broadcast(compressible)
-    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert not is_broadcast(spark.range(10))
+    settings({BROADCAST_LIMIT_SETTING: "1000000"})
+    assert is_broadcast(spark.range(10)) and is_broadcast(large_source.where("id < 10"))
+    assert not is_broadcast(large_source) and not is_broadcast(compressible)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not is_broadcast(spark.range(10))

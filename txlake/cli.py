@@ -35,12 +35,12 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_statuses("Sheets", setup_status(sheets, primed))
     if options.prime_only:
         return
-    run = Run(spark, options.data_dir, options.out_dir, options.full_qc)
+    run = Run(spark, options.data_dir, options.out_dir, options.fastq_dir, options.full_qc)
     profiles = {profile for (profile,) in primed.select("header.PipelineProfile").distinct().collect()}
     if profiles - {TUMOUR_PROFILE}:
-        _show_statuses("Expression samples", run_expression_projects(run, primed, options.fastq_dir))
+        _show_statuses("Expression samples", run_expression_projects(run, primed))
     if TUMOUR_PROFILE in profiles:
-        _show_statuses("Tumour samples", run_tumour_projects(run, primed, options.fastq_dir, options.report_date))
+        _show_statuses("Tumour samples", run_tumour_projects(run, primed, options.report_date))
 
 
 def _convert_to_fpkm(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -64,7 +64,7 @@ def long_counts(checked: DataFrame) -> DataFrame:
         "line_no",
         "i + 1 AS column_no",
         "fields[0] AS gene_id",
-        "CAST(fields[5] AS BIGINT) AS length",
+        "try_cast(get(fields, 5) AS BIGINT) AS length",
         "get(fields, type_place) AS gene_type",
         "sample_names[i] AS sample_name",
         "CAST(fields[place] AS BIGINT) AS n",

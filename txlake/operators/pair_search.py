@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from txlake.functions.common import named, sql_list
 from txlake.operators.forest import CLASSES
@@ -29,8 +30,17 @@ RULES_PER_MODEL = 25
 # A contrast sets some strata of samples (positives) against others (negatives).
 Contrast = tuple[Collection[str], Collection[str]]
 
-_PARTIAL = "block_a int, block_b int, contrast string, genes_a array<string>, genes_b array<string>, margins binary"
-_PAIRS = "contrast string, gene_a string, gene_b string, score double"
+_PARTIAL = pa.schema(
+    {
+        "block_a": pa.int32(),
+        "block_b": pa.int32(),
+        "contrast": pa.string(),
+        "genes_a": pa.list_(pa.string()),
+        "genes_b": pa.list_(pa.string()),
+        "margins": pa.binary(),
+    }
+)
+_PAIRS = pa.schema({"contrast": pa.string(), "gene_a": pa.string(), "gene_b": pa.string(), "score": pa.float64()})
 
 
 def _sorted_symbols(lists: pa.ChunkedArray) -> pa.Array:
@@ -104,19 +114,14 @@ def top_scoring_pairs(
     n_shards = ceil(max(sum(sizes.values()), 1) / samples_per_shard)
 
     def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.list_(pa.string())
-        types = {"block_a": pa.int32(), "block_b": pa.int32(), "contrast": pa.string()}
-        schema = pa.schema({**types, "genes_a": names, "genes_b": names, "margins": pa.binary()})
         for row in _partial_margins(pa.Table.from_batches(batches), (key[0].as_py(), key[1].as_py()), strata, weights):
-            yield pa.RecordBatch.from_pylist([row], schema)
+            yield pa.RecordBatch.from_pylist([row], _PARTIAL)
 
     def pick_best(partials: pa.Table) -> pa.Table:
         contrast = partials["contrast"][0]
         gene_a, gene_b, margins = _best_of_tile(partials, n_pairs)
         scores = margins / divisors[contrast.as_py()]
-        return pa.table(
-            {"contrast": pa.repeat(contrast, len(scores)), "gene_a": gene_a, "gene_b": gene_b, "score": scores}
-        )
+        return pa.table([pa.repeat(contrast, len(scores)), gene_a, gene_b, scores], schema=_PAIRS)
 
     tiles = (
         expression.groupBy("sample_id", "stratum", F.expr(f"pmod(hash(symbol), {n_blocks}) AS block"))
@@ -129,8 +134,8 @@ def top_scoring_pairs(
             f"pmod(hash(sample_id), {n_shards}) AS shard",
         )
     )
-    partials = tiles.groupBy("low", "high", "shard").applyInArrow(count_shard, _PARTIAL)
-    finalists = partials.groupBy("block_a", "block_b", "contrast").applyInArrow(pick_best, _PAIRS)
+    partials = tiles.groupBy("low", "high", "shard").applyInArrow(count_shard, from_arrow_schema(_PARTIAL))
+    finalists = partials.groupBy("block_a", "block_b", "contrast").applyInArrow(pick_best, from_arrow_schema(_PAIRS))
     rule_no = F.row_number().over(Window.partitionBy("contrast").orderBy(F.desc("score"), "gene_a", "gene_b"))
     ranked = finalists.select("contrast", rule_no.alias("rule_no"), "gene_a", "gene_b", "score")
     return ranked.where(f"rule_no <= {n_pairs}")

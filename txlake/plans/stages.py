@@ -36,11 +36,16 @@ Stage = Callable[["Run", Load, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads its tables and where it writes. `full_qc` adds the screen and the transcript-level QC."""
+    """Where a run reads its tables and where it writes.
+
+    `fastq_dir` holds FASTQ files that aren't in the file store. `full_qc` adds the contaminant screen and all RNA
+    metrics to every profile.
+    """
 
     spark: SparkSession
     data_dir: str
     folder: str
+    fastq_dir: str | None = None
     full_qc: bool = False
 
     def table(self, name: str, of_samples: DataFrame | None = None) -> DataFrame:
@@ -50,11 +55,11 @@ class Run:
             lookup(of_samples.select("sample_id")), "sample_id", "left_semi"
         )
 
-    def write_per_project(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
-        """Write the samples' rows to the file `name` of each project that they belong to."""
+    def write_per_sample(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
+        """Write each sample's rows to a file in every project that it belongs to; `%s` in `name` is the sample."""
         if "project_id" not in rows.columns:
             rows = rows.join(lookup(work.select(SAMPLE_KEYS)), "sample_id")
-        write_tsv(rows, self.folder, file_path(f"delivery/%s/{name}", "project_id"), ["sample_id", *order_by])
+        write_tsv(rows, self.folder, file_path(f"delivery/%s/{name}", *SAMPLE_KEYS), order_by or ["sample_id"])
 
     def stage(self, name: str, action: Stage, work: DataFrame) -> DataFrame:
         """Apply `action` to the part of `work` that no earlier run finished. Returns the figures of all runs."""
@@ -70,13 +75,13 @@ class Run:
 
 
 def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Raw-read QC, as `read_qc/*.tsv`."""
+    """Raw-read QC, as `read_qc/<sample>.*.tsv`."""
     tables = write_read_qc(load, run.table("fastq_reads", work))
     side_by_side(
         run.spark,
-        partial(run.write_per_project, tables["report"], work, "read_qc/report.tsv", "mate"),
+        partial(run.write_per_sample, tables["report"], work, "read_qc/%s.report.tsv", "mate"),
         *(
-            partial(run.write_per_project, tables[name], work, f"read_qc/{name}.tsv", "mate", "position")
+            partial(run.write_per_sample, tables[name], work, f"read_qc/%s.{name}.tsv", "mate", "position")
             for name in ("per_base_quality", "base_content")
         ),
     )
@@ -86,9 +91,9 @@ def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 
 def contaminant_screening(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """The contaminant screen, as `read_qc/screen.tsv`."""
+    """The contaminant screen, as `read_qc/<sample>.screen.tsv`."""
     screen = contaminant_screen(run.table("fastq_reads", work), run.table("genome_contigs"))
-    run.write_per_project(screen, work, "read_qc/screen.tsv", "mate", "genome")
+    run.write_per_sample(screen, work, "read_qc/%s.screen.tsv", "mate", "genome")
     return work.select(SAMPLE_KEYS)
 
 
@@ -106,7 +111,7 @@ def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     side_by_side(
         run.spark,
         partial(write_parquet_files, parts, run.folder, [F.expr(key) for key in COORDINATE_ORDER]),
-        partial(run.write_per_project, metrics, work, "qc/duplication_metrics.tsv"),
+        partial(run.write_per_sample, metrics, work, "qc/%s.duplication_metrics.tsv"),
     )
     return metrics.selectExpr(
         "sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct"
@@ -128,22 +133,22 @@ def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 
 def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """RNA metrics, as `qc/rna_metrics.tsv`."""
+    """RNA metrics, as `qc/<sample>.rna_metrics.tsv`."""
     by, gtf_rows = ["sample_id", "species"], run.table("gtf_rows")
     samples = annotation.annotated_samples(_with_sheet_settings(work), gtf_rows).select("project_id", *by)
     classes = annotation.base_classes(gtf_rows)
     metrics = rna_metrics.base_metrics(run.table("alignments"), samples.select(by).distinct(), classes, by)
     metrics = load.write("metrics", samples.join(metrics, by))
-    run.write_per_project(metrics, work, "qc/rna_metrics.tsv")
+    run.write_per_sample(metrics, work, "qc/%s.rna_metrics.tsv")
     return metrics.select(*SAMPLE_KEYS, "mrna_pct")
 
 
 def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Gene-body coverage and inner distance, as `qc/gene_body_coverage.tsv` and `qc/inner_distance.tsv`."""
+    """Gene-body coverage and inner distance, as two files per sample in `qc/`."""
     samples = first_per_key(_with_sheet_settings(work), ["sample_id"], ["project_id"])
     inputs = run.table("alignments"), samples, annotation.transcripts(run.table("gtf_rows"))
-    run.write_per_project(rna_metrics.gene_body_coverage(*inputs), work, "qc/gene_body_coverage.tsv", "percentile")
-    run.write_per_project(rna_metrics.inner_distance(*inputs), work, "qc/inner_distance.tsv", "bin_start")
+    run.write_per_sample(rna_metrics.gene_body_coverage(*inputs), work, "qc/%s.gene_body_coverage.tsv", "percentile")
+    run.write_per_sample(rna_metrics.inner_distance(*inputs), work, "qc/%s.inner_distance.tsv", "bin_start")
     return work.select(SAMPLE_KEYS)
 
 

@@ -106,7 +106,9 @@ class Store:
             rows = rows.join(only, only.columns, "left_semi")
         if len(loads) > 1:
             newest = rows.groupBy(F.struct(*keys).alias("newest_key")).agg(F.max("load").alias("newest_load"))
-            rows = rows.join(newest, F.expr(f"struct({', '.join(keys)}) = newest_key AND load = newest_load"), "semi")
+            rows = rows.join(
+                newest, F.expr(f"struct({', '.join(keys)}) = newest_key AND load = newest_load"), "left_semi"
+            )
         return rows.select(columns)
 
     def compact(self, **keys_by_table: Sequence[str] | None) -> None:
