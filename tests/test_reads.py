@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.tables import load_rows, other_strand, random_bases, rows_of
-from txlake.functions.bases import canonical_words, letter_count, quality_sum
+from txlake.functions.bases import canonical_words, letter_count, quality_sum, word_bundles
 from txlake.operators import sketches
 from txlake.operators.reads import subsample
 from txlake.plans import reads
@@ -35,6 +35,10 @@ def test_base_expressions_match_plain_python(spark, texts):
         score = sum(ord(letter) - 33 for letter in text if ord(letter) - 33 >= 15)
         gc = sum(letter in "GCgc" for letter in text)
         assert tuple(row) == (score, gc, _words_by_hand(text, 4), _words_by_hand(text, 31))
+    for text, (bundles,) in zip(texts, df.select(word_bundles("text")).collect()):
+        assert sorted(
+            word for bundle in bundles for word in bundle.words
+        ) == sorted(set(_words_by_hand(text or "", 31)))
 
 
 def test_the_qc_report_is_stored_with_its_tables_and_its_quarantine(spark, data, out):

@@ -4,7 +4,10 @@ Work that touches every base runs on Arrow batches with numpy. Spark would split
 and interpret a lambda on each, which takes about ten times as long.
 """
 
+from functools import reduce
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ IS_SOUND = "coalesce(octet_length(seq) > 0 AND octet_length(seq) = octet_length(
 # instrument:run:flowcell:lane:tile:x:y
 SPOT_NAME = r"\A[^:]*:[^:]*:[^:]*(:[0-9]{1,9}){4}\z"
 
+_MINIMIZER_LENGTH = 19
+_SCRAMBLER = 0x2545F4914F6CDD1D
 _NOT_A_BASE = 4
 _BASE_CODES = np.full(256, _NOT_A_BASE, np.uint8)
 _BASE_CODES[list(b"ACGTacgt")] = [0, 1, 2, 3, 0, 1, 2, 3]
@@ -68,7 +73,7 @@ def _pack(codes: np.ndarray, length: int) -> np.ndarray:
     if length == 1:
         return codes
     half = length // 2
-    halves = _pack(codes, half)
+    halves = _pack(codes, half).astype(np.min_scalar_type(4**length - 1), copy=False)
     packed = halves[:-half] << 2 * half | halves[half:]
     return packed[:-1] << 2 | codes[length - 1 :] if length % 2 else packed
 
@@ -77,11 +82,14 @@ def _scan_words(values: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     """Each base's word, its reverse complement and whether it is a whole word, and the offsets between reads."""
     data, offsets = flat_bytes(values)
     codes = np.concatenate([_BASE_CODES.take(data), np.full(length - 1, _NOT_A_BASE, np.uint8)])
-    unknown = np.concatenate([[0], np.cumsum(codes == _NOT_A_BASE)])
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    whole = (unknown[length:] == unknown[:-length]) & (room >= length)
-    bits = (codes & 3).astype(np.int64)
-    return _pack(bits, length), _pack(3 - bits[::-1], length)[::-1], whole, offsets
+    # A word is whole if none of its bases is unknown and none but its first starts a read.
+    unknown = codes == _NOT_A_BASE
+    breaks = unknown.copy()
+    breaks[offsets[:-1]] = True
+    breaks_so_far = np.cumsum(breaks, dtype=np.uint8)
+    whole = (breaks_so_far[length - 1 :] == breaks_so_far[: len(data)]) & ~unknown[: len(data)]
+    forward, backward = _pack(codes & 3, length), _pack(~codes[::-1] & 3, length)[::-1]
+    return forward.astype(np.int64), backward.astype(np.int64), whole, offsets
 
 
 def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
@@ -98,6 +106,30 @@ def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
     return F.arrow_udf(encode, "array<bigint>")(seq)
 
 
+def word_bundles(seq: str | Column) -> Column:
+    """A text's distinct `canonical_words`, as an array of bundles: neighbouring `words` with the same `minimizer`.
+
+    A word's minimizer is the least, in a scrambled order, of the shorter words within it (Roberts et al., 2004).
+    Neighbouring words mostly share it and equal words always do, so bundles can be joined in place of single words.
+    """
+
+    def bundle(values: pa.Array) -> pa.Array:
+        forward, backward, whole, offsets = _scan_words(values, WORD_LENGTH)
+        starts = np.flatnonzero(whole)
+        found = {"row": np.searchsorted(offsets, starts, "right"), "word": np.minimum(forward, backward)[starts]}
+        distinct = pd.DataFrame(found, index=starts).drop_duplicates()
+        starts, rows, words = distinct.index.to_numpy(), distinct["row"].to_numpy(), distinct["word"].to_numpy()
+        scrambled = np.minimum(*_scan_words(values, _MINIMIZER_LENGTH)[:2]) * _SCRAMBLER
+        minimizers = reduce(np.minimum, (scrambled[i:][starts] for i in range(WORD_LENGTH - _MINIMIZER_LENGTH + 1)))
+        firsts = np.flatnonzero(np.diff(rows, prepend=0) | np.diff(minimizers, prepend=0))
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(words)).astype(np.int32), words)
+        bundles = pa.StructArray.from_arrays([minimizers[firsts], lists], ["minimizer", "words"])
+        bounds = np.searchsorted(rows[firsts], np.arange(len(offsets)), "right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), bundles)
+
+    return F.arrow_udf(bundle, "array<struct<minimizer: bigint, words: array<bigint>>>")(seq)
+
+
 def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
     """One element for every `stride`-th base, from the first: null if no whole word starts there, else its code.
 

@@ -43,14 +43,14 @@ def unit_evidence(
 ) -> DataFrame:
     """What each primary record says about its unit (`by`, `qname`, `single_id`): one row per `gene_id` hit or null."""
     settings = lookup(samples.select(*by, "species", "strandness", "paired"))
-    records = spread(primary_mapped(alignments), "qname").join(settings, "sample_id")
-    blocks = with_blocks(records, f"NOT {sam.IS_MULTI_MAPPED}")
+    records = primary_mapped(alignments).withColumn("multi", F.expr(sam.IS_MULTI_MAPPED))
+    blocks = with_blocks(spread(records, "qname").join(settings, "sample_id"), "NOT multi")
     return overlap_join(blocks, gene_segments(genes), "left").selectExpr(
         *by,
         "qname",
         "IF(paired, NULL, aln_id) AS single_id",
         "aln_id",
-        f"{sam.IS_MULTI_MAPPED} AS multi",
+        "multi",
         f"{sam.IS_SECOND_MATE} AS second_mate",
         f"IF({_STRAND_FITS}, gene_id, NULL) AS gene_id",
     )
