@@ -59,6 +59,20 @@ def test_reads_return_to_their_origin(spark, data, genome):
     assert rows_of(spliced_read_alignment(spark, lab), "qname", "flag", "pos", "cigar", "tags.nm") == expected
 
 
+def test_a_read_made_only_of_repeated_words_is_still_placed(spark, data):
+    rng = random.Random(3)
+    unit = random_bases(rng, 60)
+    parts = [unit[:45]] * 70 + [unit] + [unit[15:]] * 70
+    bases = "".join(part + "N" * rng.choice([20, 21]) for part in parts)
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": bases}],
+        fastq_reads=_reads({"whole unit": unit, "fits everywhere": unit[:45]}),
+    )
+    placed = rows_of(spliced_read_alignment(spark, lab), "qname", "pos", "cigar")
+    assert placed == [("fits everywhere", 0, "*"), ("whole unit", bases.index(unit) + 1, "60M")]
+
+
 def test_mates_are_paired_logs_written_and_finished_samples_skipped(spark, data, out, genome):
     firsts = {"in a repeat": genome[2210:2280], "lost mate": genome[100:160]}
     seconds = {"in a repeat": other_strand(genome[2400:2460]), "lost mate": "N" * 60}

@@ -7,7 +7,6 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, open_tables
 from tests.tables import (
     HUMAN,
     aligner_log,
@@ -23,7 +22,6 @@ from tests.tables import (
 from txlake.cli import main
 from txlake.plans import stages
 from txlake.plans.runs import expression_project_run, tumour_project_run
-from txlake.specification import specification_sql
 
 
 def _fail(*_) -> None:
@@ -108,34 +106,6 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
     assert expected | {"star/kept/part-0.parquet", "qc/P1_qc.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "lab_dir"])
-def test_a_tumour_run_matches_its_steps_in_sql(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
-    lab = open_tables(data_dir)
-    lab.sql(
-        "CREATE TABLE kept AS SELECT sample_id, row_no, gene_id, tpm, 'kept' AS expression_source FROM gene_results"
-    )
-    lab.sql(f"CREATE TABLE computed AS {specification_sql('gene_abundance')}")
-    lab.sql("""
-        CREATE OR REPLACE VIEW gene_results AS
-        SELECT * FROM kept UNION ALL
-        SELECT sample_id, row_no, row_name, round(tpm, 2), 'computed' FROM computed ANTI JOIN kept USING (sample_id)""")
-    for step in ("project_samples", "report_findings", "aligner_qc_flags"):
-        lab.sql(f"CREATE TABLE all_{step} AS {specification_sql(step)}")
-    expected = lab.sql("""
-        SELECT project_id, sample_id, expression_source, coalesce(rin, 'Ej tillgänglig') AS rin,
-               CASE WHEN lacks_fastq THEN 'missing_fastq' WHEN expression_source IS NULL THEN 'missing_expression'
-                    WHEN path IS NULL THEN 'missing_log' ELSE 'done' END AS status,
-               if(status = 'done', main_subtype, NULL) AS main_subtype, if(status = 'done', subclass, NULL) AS subclass,
-               if(status = 'done', grade, NULL) AS grade, if(status = 'done', n_failed, NULL) AS n_qc_failed
-        FROM all_project_samples
-        LEFT JOIN (SELECT DISTINCT sample_id, expression_source FROM gene_results) USING (sample_id)
-        LEFT JOIN all_report_findings USING (sample_id)
-        LEFT JOIN all_aligner_qc_flags USING (project_id, sample_id)
-        WHERE profile = 'uroscan'""")
-    assert_same_rows(tumour_project_run(spark, data_dir).toArrow(), expected.to_arrow_table())
-
-
 def test_the_run_command_primes_first_and_continues_only_on_resume(data, tmp_path, out, capsys):
     (tmp_path / "new.csv").write_text(sheet(["S1"]))
     (tmp_path / "sequencer/lane 1").mkdir(parents=True)

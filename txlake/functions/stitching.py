@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # The first and last two bases of canonical introns (GT-AG, GC-AG, AT-AC), each on both strands.
 CANONICAL_MOTIFS = ("GTAG", "CTAC", "GCAG", "CTGC", "ATAC", "GTAT")
@@ -26,7 +27,6 @@ MAX_INSERTION = 10
 MIN_INTRON = 21
 MAX_INTRON = 500_000
 MIN_SCORE_PER_BASE = 0.5
-SCORE_RANGE = 1
 
 # A match scores 1.
 _MISMATCH_COST = 2
@@ -38,8 +38,18 @@ _OUTSIDE_COST = 1e6
 
 _MOTIF_CODES = np.frombuffer("".join(CANONICAL_MOTIFS).encode(), ">u4")
 _COMPLEMENT = bytes.maketrans(b"ACGT", b"TGCA")
-_PLACEMENT = pa.struct(
-    {"chrom": "string", "pos": "int64", "last_pos": "int64", "reverse": "bool", "cigar": "string", "nm": "int32"}
+_PLACEMENTS = pa.list_(
+    pa.struct(
+        {
+            "chrom": "string",
+            "pos": "int64",
+            "last_pos": "int64",
+            "reverse": "bool",
+            "cigar": "string",
+            "nm": "int32",
+            "score": "double",
+        }
+    )
 )
 
 
@@ -135,26 +145,23 @@ def _on_one_strand(read: bytes, pieces: Iterable[dict]) -> Iterator[tuple[float,
                 yield track.score.max(), placement
 
 
-def _best_alignments(read: bytes, pieces: list[dict]) -> list[dict]:
-    scored = [
-        (score, {**placement, "chrom": chrom, "reverse": reverse})
+def _alignments(read: bytes, pieces: list[dict]) -> list[dict]:
+    return [
+        {**placement, "chrom": chrom, "reverse": reverse, "score": score}
         for (chrom, reverse), found in groupby(pieces, key=itemgetter("chrom", "reverse"))
         for score, placement in _on_one_strand(read.translate(_COMPLEMENT)[::-1] if reverse else read, found)
     ]
-    scored.sort(key=itemgetter(0), reverse=True)
-    return [placement for score, placement in scored if score >= scored[0][0] - SCORE_RANGE]
 
 
-def best_placements(seq: str | Column, pieces: str | Column) -> Column:
-    """An upper-case read's alignments that score within `SCORE_RANGE` of its best, best first.
+def placements(seq: str | Column, pieces: str | Column) -> Column:
+    """An upper-case read's alignments that score at least `MIN_SCORE_PER_BASE`, as an array of structs.
 
     `pieces` is sorted by `chrom` and `reverse`. Each has a `diagonal`, genome `bases` and their `offset` in the
     diagonal's window, and the `intron_start` and `intron_length` of a known intron that leads there, if any.
     """
 
     def stitch(reads: pa.Array, candidates: pa.Array) -> pa.Array:
-        placements = [_best_alignments(read.as_py().encode(), found.as_py()) for read, found in zip(reads, candidates)]
-        return pa.array(placements, pa.list_(_PLACEMENT))
+        stitched = [_alignments(read.as_py().encode(), found.as_py()) for read, found in zip(reads, candidates)]
+        return pa.array(stitched, _PLACEMENTS)
 
-    placement = "struct<chrom: string, pos: bigint, last_pos: bigint, reverse: boolean, cigar: string, nm: int>"
-    return F.arrow_udf(stitch, f"array<{placement}>")(seq, pieces)
+    return F.arrow_udf(stitch, from_arrow_type(_PLACEMENTS))(seq, pieces)

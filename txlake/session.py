@@ -20,13 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine: split small inputs over the cores too, and write no checksum file beside each file.
+# On one machine: split small inputs over the cores too, write no side files, and leave room for generated code.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": str(256 << 10),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
 }
 
 
