@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.tables import HUMAN, exon, files_below, random_bases, rows_of
 from txlake.cli import main
@@ -98,6 +99,22 @@ def test_paths_from_data_cannot_leave_the_output_folder(spark, tmp_path, out):
     assert [path.name for path in tmp_path.iterdir()] == [out.name]
 
 
+def test_files_are_whole_although_every_task_dies_once(spark, settings, out):
+    def die_midway(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    lines = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "'files/' || (id DIV 100) AS path", "repeat(id, 999) AS content"
+    )
+    write_files(lines.mapInArrow(die_midway, lines.schema), str(out), keep_existing=True)
+    expected = {str(file): "".join(str(100 * file + line) * 999 for line in range(100)).encode() for file in range(40)}
+    assert files_below(out / "files") == expected and files_below(out / "_staging")
+
+
 def test_a_load_that_fails_leaves_the_earlier_one_in_place(spark, out):
     store = Store(spark, str(out))
     store.add(numbers=spark.range(1))

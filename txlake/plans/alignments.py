@@ -88,7 +88,7 @@ def splice_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all records with amplification copies flagged, and the duplication metrics, as one load."""
     records = _records(spark, data_dir)
-    sets = materialize(duplicates.duplicate_sets(duplicates.fragments(records)))
+    sets = duplicates.duplicate_sets(duplicates.fragments(records), stored=True)
     marked, _ = open_store(spark, out_dir).add(
         alignments=duplicates.mark_duplicates(records, sets), metrics=duplicates.duplication_metrics(records, sets)
     )
@@ -106,8 +106,12 @@ def duplication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_tags(spark: SparkSession, data_dir: str, pixel_distance: int = PIXEL_DISTANCE) -> DataFrame:
     """Tell duplicates that arose on the flow cell (`SQ`) from those that arose in the library (`LB`)."""
     fragments = materialize(duplicates.fragments(_records(spark, data_dir)))
-    optical = optical_pairs(fragments, pixel_distance)
-    return duplicates.tag_duplicates(fragments, duplicates.duplicate_sets(fragments), optical)
+    sets, optical = side_by_side(
+        spark, lambda: duplicates.duplicate_sets(fragments, stored=True), lambda: optical_pairs(
+            fragments, pixel_distance
+        )
+    )
+    return duplicates.tag_duplicates(fragments, sets, optical)
 
 
 @job

@@ -40,7 +40,6 @@ def gene_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per transcript, with its exons and coding range, in one table per species."""
     models = annotation.transcript_models(annotation.transcripts(read_table(spark, data_dir, "gtf_rows")))
-    models = materialize(models)
     with open_store(spark, out_dir).new_load() as load:
         load.write("transcripts", models, partition_by=["species"])
     return models

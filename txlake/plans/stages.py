@@ -100,7 +100,7 @@ def contaminant_screening(run: Run, load: Load, work: DataFrame) -> DataFrame:
 def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Duplicate-marked alignments as `star/<sample>/part-*.parquet`, each in coordinate order, and their metrics."""
     records = run.table("alignments", work)
-    sets = materialize(duplicates.duplicate_sets(duplicates.fragments(records)))
+    sets = duplicates.duplicate_sets(duplicates.fragments(records), stored=True)
     metrics = load.write("metrics", duplicates.duplication_metrics(records, sets))
     n_parts = f"ceil((n_unmapped + n_not_main + n_singles + 2 * n_pairs) / {RECORDS_PER_FILE}) AS n_parts"
     owners = lookup(work.join(metrics, "sample_id").selectExpr(*SAMPLE_KEYS, n_parts))

@@ -1,8 +1,8 @@
 """Named files, written, listed and checksummed by the executors.
 
 Customers receive files with fixed names (`<project>_qc.tsv`, `md5sum_fastq.txt`), which Spark's own writers can't
-produce. Here a row says which file it belongs to. Tasks stream each file to a staging name and then move it into
-place, so a file is either complete or absent, also when a task is retried.
+produce. Here a row says which file it belongs to. Tasks stream each file to a staging name, and a second step
+moves it into place. So a file is either complete or absent, also when tasks fail and are retried.
 """
 
 import hashlib
@@ -68,21 +68,33 @@ def _write_each(rows: DataFrame, folder: str, fill: FileFiller, keep_existing: b
     """Let `fill` turn each run of consecutive rows with one `path` into the file at that path below `folder`."""
     root_uri = qualified(rows.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(root_uri)
         system.create_dir(f"{root}/_staging")
+        moves = []
         for path, runs in groupby(_runs(batches), key=itemgetter(0)):
-            target = f"{root}/{_contained(path)}"
-            if keep_existing and system.get_file_info(target).type != fs.FileType.NotFound:
-                continue
-            staged = f"{root}/_staging/{uuid.uuid4().hex}"
-            with system.open_output_stream(staged, compression=None) as stream:
-                fill(stream, map(itemgetter(1), runs))
-            system.create_dir(target.rpartition("/")[0])
-            system.move(staged, target)
+            staged, target = f"{root}/_staging/{uuid.uuid4().hex}", f"{root}/{_contained(path)}"
+            if not (keep_existing and system.get_file_info(target).is_file):
+                with system.open_output_stream(staged, compression=None) as stream:
+                    fill(stream, map(itemgetter(1), runs))
+                moves.append({"staged": staged, "path": target})
+        yield pa.RecordBatch.from_pylist(moves, pa.schema({"staged": "string", "path": "string"}))
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _locate(root_uri)
+        for move in (move for batch in batches for move in batch.to_pylist()):
+            system.create_dir(move["path"].rpartition("/")[0])
+            try:
+                system.move(move["staged"], move["path"])
+            except OSError:
+                if system.get_file_info(move["staged"]).is_file or not system.get_file_info(move["path"]).is_file:
+                    raise
         return iter(())
 
-    rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    # To a Python worker, input that breaks off looks like input that ends. Only the tasks that succeed get their
+    # files past the shuffle, and a repeated move finds its work already done.
+    staged_files = _dealt_out(rows.mapInArrow(stage, "staged string, path string"))
+    staged_files.mapInArrow(publish, "path string").write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame, folder: str, keep_existing: bool = False, preamble: str = "") -> None:
