@@ -70,9 +70,9 @@ def _tumours(n_samples: int) -> tuple[list[dict], dict[str, dict[str, float]]]:
     ]
     tpm = {
         row["sample_id"]: {
-            gene: rng.randrange(5) + 5 * (
-                gene == row["subtype_label"]
-            ) for gene in (*CLASSES, "X", "Y") if rng.random() < 0.97
+            gene: rng.randrange(5) + 5 * (gene == row["subtype_label"])
+            for gene in (*CLASSES, "X", "Y")
+            if rng.random() < 0.97
         }
         for row in libraries
     }
@@ -134,9 +134,8 @@ def test_the_forest_predicts_held_out_samples_and_is_stored_for_scoring(spark, l
     store = Store(spark, str(out))
     assert sum(row.n_correct for row in store.latest("fold_accuracy").collect()) == n_correct
     nodes = store.latest("forest_nodes")
-    assert set(
-        rows_of(nodes.where("probs IS NULL"), "gene_a", "gene_b")
-    ) <= set(rows_of(store.latest("gene_pairs"), "gene_a", "gene_b"))
+    stored_pairs = rows_of(store.latest("gene_pairs"), "gene_a", "gene_b")
+    assert set(rows_of(nodes.where("probs IS NULL"), "gene_a", "gene_b")) <= set(stored_pairs)
     calls = with_forest_call(profiles(read_table(spark, data_dir, "gene_results"), nodes), nodes)
     called = dict(rows_of(calls.where("forest_class IS NOT NULL"), "sample_id", "forest_class"))
     agrees = [called[row.sample_id] == row.subtype_label for row in predictions if row.sample_id in called]
@@ -159,9 +158,8 @@ def test_a_lone_labelled_sample_gets_no_prediction(spark, data):
     lab = data(
         libraries=[{"sample_id": "S1", "subtype_label": "GU"}], gene_results=[{"gene_id": "nameless", "tpm": 1.0}]
     )
-    assert rows_of(
-        subtypes.train_subtype_forest(spark, lab), "sample_id", "predicted", "probability"
-    ) == [("S1", None, None)]
+    predictions = subtypes.train_subtype_forest(spark, lab)
+    assert rows_of(predictions, "sample_id", "predicted", "probability") == [("S1", None, None)]
 
 
 def test_limits_are_tested_on_four_characters_unless_exact(spark, data):
@@ -190,6 +188,7 @@ def test_written_pages_flatten_back_to_their_reports(spark, odd_dir, out):
 
 def test_the_last_whole_label_wins_and_markup_is_removed(spark, data, out):
     page = """
+        <p>This paragraph is never closed.
         <table><tr class="a"><td>Prov-ID</td><td>old</td></tr><tr><td> <i>Prov-ID</i> </td><td>\n A&amp;lt;B </td></tr>
         <tr><td>RIN</td><td>&gt;6</td><td style="x"><p>&lt;1</p></td></tr><tr><td>RIN-värde</td><td>9</td></tr>
         <tr><td>DV200</td><td>50</td></tr><tr><td>DV200</td><td> </td></tr><tr><td>Koncentration</td></tr>

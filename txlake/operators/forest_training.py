@@ -54,12 +54,14 @@ def _int_array(numbers: Iterable[int]) -> str:
 
 def _choose_pairs(expression: DataFrame, n_pairs: int) -> DataFrame:
     """The feature pairs for each `held_out` fold, and for none."""
+
+    def strata(labels: Iterable[str], held_out: int) -> set[str]:
+        return {f"{fold}/{label}" for label in labels for fold in FOLDS if fold != held_out}
+
     contrasts = {
-        f"{held_out}/{name}": tuple(
-            {f"{fold}/{label}" for fold in FOLDS if fold != held_out for label in side} for side in sides
-        )
+        f"{held_out}/{name}": (strata(positives, held_out), strata(negatives, held_out))
         for held_out in (NO_FOLD, *FOLDS)
-        for name, sides in subtype_contrasts().items()
+        for name, (positives, negatives) in subtype_contrasts().items()
     }
     stratified = expression.withColumn("stratum", F.concat_ws("/", "fold", "subtype_label"))
     chosen = top_scoring_pairs(stratified, contrasts, n_pairs)
@@ -72,9 +74,8 @@ def _with_answers(sample_profiles: DataFrame, pairs: GenePairs) -> DataFrame:
     places_a, places_b = (_int_array(symbols.index(pair[side]) for pair in pairs) for side in (0, 1))
     values = F.expr(f"transform(CAST(array({sql_list(symbols)}) AS ARRAY<STRING>), symbol -> tpm[symbol])")
     answers = F.expr(f"zip_with({places_a}, {places_b}, (a, b) -> IF(values[a] > values[b], 1D, 0D))")
-    return sample_profiles.withColumn(
-        "values", evaluated_once(values)
-    ).withColumn("answers", answers).drop("tpm", "values")
+    looked_up = sample_profiles.withColumn("values", evaluated_once(values))
+    return looked_up.withColumn("answers", answers).drop("tpm", "values")
 
 
 def _with_features(samples: DataFrame, answered: GenePairs, pairs: GenePairs) -> DataFrame:
@@ -125,16 +126,12 @@ def train_forest(
     samples = materialize(_with_answers(profiles(gene_results, chosen).join(labels, "sample_id"), answered))
     fold_sizes = dict(samples.groupBy("fold").count().collect())
     featured = {split: _with_features(samples, answered, pairs[split]) for split in splits}
-    fits = [
-        partial(
-            _fit,
-            featured[split].where(f"fold != {split}"),
-            sum(fold_sizes.values()) - fold_sizes.get(split, 0),
-            settings,
-        )
-        for split in splits
-    ]
-    *fold_models, final_model = side_by_side(samples.sparkSession, *fits)
+
+    def fit_without(split: int) -> RandomForestClassificationModel | None:
+        n_samples = sum(size for other, size in fold_sizes.items() if other != split)
+        return _fit(featured[split].where(f"fold != {split}"), n_samples, settings)
+
+    *fold_models, final_model = side_by_side(samples.sparkSession, *(partial(fit_without, split) for split in splits))
     held_out = [_predict(featured[split].where(f"fold = {split}"), model) for split, model in zip(FOLDS, fold_models)]
     return TrainedForest(final_model, pairs[NO_FOLD], reduce(DataFrame.unionByName, held_out))
 

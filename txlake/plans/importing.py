@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.operators.scaling import lookup
-from txlake.plans.reads import ingest_files
+from txlake.plans.reads import write_new_records
 from txlake.sources import folders
 from txlake.sources.alignment_files import read_alignment_files
 from txlake.sources.files import list_files
@@ -22,13 +22,18 @@ SPECIES_READERS = {"gtf_rows": folders.read_gtf, "genome_contigs": folders.read_
 IMPORTED_TABLES = (*_READERS, *SPECIES_READERS, "fastq_reads", "alignments")
 
 
-def _new_reads(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
-    """The good reads of the FASTQ files not seen before. Broken records stay in the store `fastq_ingest`."""
+def _append(rows: DataFrame, data_dir: str, table: str) -> None:
+    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+
+
+def _import_reads(spark: SparkSession, path: str, data_dir: str) -> None:
+    """Add the good reads of the FASTQ files not seen before. Broken records stay in the store `fastq_ingest`."""
     store = Store(spark, f"{data_dir}/fastq_ingest")
-    records = ingest_files(store, materialize(list_files(spark, path)))
-    new = store.latest("records", records.schema).where("status = 'ok' AND sample_id IS NOT NULL")
-    timed = new.join(lookup(store.latest("files")), "path")
-    return timed.selectExpr("sample_id", "read_name", "mate", "seq", "qual", "modified_at AS sequenced_at")
+    with store.new_load() as load:
+        records, files = write_new_records(store, load, materialize(list_files(spark, path)))
+        good = records.where("status = 'ok' AND sample_id IS NOT NULL").join(lookup(files), "path")
+        reads = good.selectExpr("sample_id", "read_name", "mate", "seq", "qual", "modified_at AS sequenced_at")
+        _append(reads, data_dir, "fastq_reads")
 
 
 def _next_alignment_id(spark: SparkSession, data_dir: str) -> int:
@@ -39,12 +44,11 @@ def _next_alignment_id(spark: SparkSession, data_dir: str) -> int:
 
 def import_files(spark: SparkSession, table: str, path: str, data_dir: str, species: str | None = None) -> None:
     """Add the raw files at `path` to one of `IMPORTED_TABLES`. GTF and FASTA files need their `species`."""
-    if table in SPECIES_READERS:
-        rows = SPECIES_READERS[table](spark, path, species)
-    elif table == "fastq_reads":
-        rows = _new_reads(spark, path, data_dir)
+    if table == "fastq_reads":
+        _import_reads(spark, path, data_dir)
     elif table == "alignments":
-        rows = read_alignment_files(spark, path, _next_alignment_id(spark, data_dir))
+        _append(read_alignment_files(spark, path, _next_alignment_id(spark, data_dir)), data_dir, table)
+    elif table in SPECIES_READERS:
+        _append(SPECIES_READERS[table](spark, path, species), data_dir, table)
     else:
-        rows = _READERS[table](spark, path)
-    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+        _append(_READERS[table](spark, path), data_dir, table)

@@ -18,31 +18,35 @@ def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fastq_reads")
 
 
-def ingest_files(store: Store, files: DataFrame) -> DataFrame:
-    """Load the FASTQ files that the store hasn't seen, and return all its records.
+def write_new_records(store: Store, load: Load, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the `records` of the FASTQ files that the store hasn't seen, and list those in `files`. Returns both.
 
-    The table `records` has the partitions `shelf=reads` and `shelf=quarantine`. A file that was modified since it
-    was loaded replaces its earlier records.
+    Good records go to the partition `shelf=reads`, and all others to `shelf=quarantine`.
     """
     versions = files.select("path", "modified_at")
     new = fastq_files(files).join(lookup(store.all_rows("files", versions.schema)), versions.columns, "left_anti")
-    records = fastq_records(spread(new)).withColumn("shelf", F.expr("IF(status = 'ok', 'reads', 'quarantine')"))
-    with store.new_load() as load:
-        side_by_side(
-            store.spark,
-            lambda: load.write("records", records, partition_by=["shelf"]),
-            lambda: load.write("files", new.select(versions.columns)),
-        )
-    return store.current("records", ["path"], records.schema).drop("shelf")
+    shelf = F.expr("IF(status = 'ok', 'reads', 'quarantine')")
+    records, listed = side_by_side(
+        store.spark,
+        lambda: load.write("records", fastq_records(spread(new)).withColumn("shelf", shelf), partition_by=["shelf"]),
+        lambda: load.write("files", new.select(versions.columns)),
+    )
+    return records, listed
 
 
 @job
 def fastq_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fastq_dir: str | None = None
 ) -> DataFrame:
-    """Load the stored `.fastq.gz` files, or those below `fastq_dir`, setting broken records and files aside."""
+    """Load the stored `.fastq.gz` files, or those below `fastq_dir`, setting broken records and files aside.
+
+    Returns all records in `out_dir`. A file is loaded once; one that has been modified replaces its earlier records.
+    """
     files = materialize(list_files(spark, fastq_dir)) if fastq_dir else read_table(spark, data_dir, "stored_files")
-    return ingest_files(open_store(spark, out_dir), files)
+    store = open_store(spark, out_dir)
+    with store.new_load() as load:
+        records, _ = write_new_records(store, load, files)
+    return store.current("records", ["path"], records.schema).drop("shelf")
 
 
 def write_read_qc(load: Load, fastq_reads: DataFrame) -> dict[str, DataFrame]:
