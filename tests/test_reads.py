@@ -36,9 +36,8 @@ def test_base_expressions_match_plain_python(spark, texts):
         gc = sum(letter in "GCgc" for letter in text)
         assert tuple(row) == (score, gc, _words_by_hand(text, 4), _words_by_hand(text, 31))
     for text, (bundles,) in zip(texts, df.select(word_bundles("text")).collect()):
-        assert sorted(
-            word for bundle in bundles for word in bundle.words
-        ) == sorted(set(_words_by_hand(text or "", 31)))
+        bundled = sorted(word for bundle in bundles for word in bundle.words)
+        assert bundled == sorted(set(_words_by_hand(text or "", 31)))
 
 
 def test_the_qc_report_is_stored_with_its_tables_and_its_quarantine(spark, data, out):

@@ -63,9 +63,8 @@ def test_a_shared_sheet_splits_into_one_sheet_per_project(spark, data, out):
     found = rows_of(numbered.where("sheet_id = 1"), "sample_id", "sheet_sample_no", "project_sample_no", "n_lines")
     assert found == [("A", 1, 1, 2), ("B", 2, 1, 1), ("C", 3, 2, 1)]
     written = files_below(out)
-    assert written[
-        "1/P1.csv"
-    ] == b"[Header]\nDate,x\nProjectID,P1\n[Data]\nSample_ID,Sample_Project\nA,P1\nC,P1\nA,P1\n"
+    opening = b"[Header]\nDate,x\nProjectID,P1\n[Data]\nSample_ID,Sample_Project\n"
+    assert written["1/P1.csv"] == opening + b"A,P1\nC,P1\nA,P1\n"
     assert written["2/..%2FP2.csv"] == b"[Header]\nProjectID,../P2\n[Data]\nSample_ID,Sample_Project\nB,../P2\n"
     assert written["3/P1.csv"].startswith(b"ProjectID,P1\n[Data]\n")
     assert len(written) == 6
@@ -78,9 +77,8 @@ def test_setup_primes_a_project_once_and_never_overwrites_it(spark, data, out):
         {"content": sheet(["S2"]), "received_at": day(2)},
     ]
     statuses = [(1, "rejected"), (2, "primed"), (3, "exists")]
-    assert rows_of(
-        projects.project_setup(spark, data(sample_sheets=handed_in), str(out)), "sheet_id", "status"
-    ) == statuses
+    first = projects.project_setup(spark, data(sample_sheets=handed_in), str(out))
+    assert rows_of(first, "sheet_id", "status") == statuses
     written = files_below(out / "projects")
     assert written["rna/uroscan/P1/samplesheets/sheet.csv"] == handed_in[1]["content"].encode()
     settings = json.loads(written["rna/uroscan/P1/settings.json"])

@@ -87,9 +87,8 @@ def test_quantifier_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "S.1.genes.results").write_text(
         "gene_id\tTPM\texpected_count\teffective_length\nG_A\t2.50\t7.00\t90.5\n"
     )
-    assert rows_of(
-        folders.read_quantifier_files(spark, str(tmp_path)).drop("written_at")
-    ) == [("S.1", 1, "G_A", 90.5, 7, 2.5)]
+    results = folders.read_quantifier_files(spark, str(tmp_path))
+    assert rows_of(results.drop("written_at")) == [("S.1", 1, "G_A", 90.5, 7, 2.5)]
 
 
 def test_paths_from_data_cannot_leave_the_output_folder(spark, tmp_path, out):

@@ -178,9 +178,8 @@ def test_written_pages_flatten_back_to_their_reports(spark, odd_dir, out):
     assert rows_of(flat, "lab_id", "subtype", "concentration", *same) == rows_of(expected)
 
     records = [json.loads(content) for path, content in files_below(out / "delivery").items() if path.endswith(".json")]
-    assert sorted(
-        (record["project_id"], record["sample_id"]) for record in records
-    ) == rows_of(rows, "project_id", "sample_id")
+    owners = sorted((record["project_id"], record["sample_id"]) for record in records)
+    assert owners == rows_of(rows, "project_id", "sample_id")
     assert all(
         {"report", "consensus", "forest", "pairs"} <= record.keys() and len(record["qc"]) == 8 for record in records
     )

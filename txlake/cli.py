@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os.path
 from collections.abc import Sequence
 from datetime import date
@@ -82,6 +83,7 @@ def _add_job(commands, name: str, function: Job) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="txlake", description="Bulk RNA sequencing analytics on Spark.")
+    parser.add_argument("--master", help="such as local[8]; by default, the choice of spark-submit applies")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     run = commands.add_parser("run", help="Check sheets, set up their projects and run them.")
@@ -118,6 +120,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "import" and options.table in SPECIES_READERS and not options.species:
         parser.error(f"importing {options.table} needs --species")
-    spark = SparkSession.getActiveSession() or build_session()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("txlake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     with scratch_scope(spark):
         options.handle(spark, options)

@@ -4,7 +4,9 @@ Work that touches every base runs on Arrow batches with numpy. Spark would split
 and interpret a lambda on each, which takes about ten times as long.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,10 @@ IS_SOUND = "coalesce(octet_length(seq) > 0 AND octet_length(seq) = octet_length(
 # instrument:run:flowcell:lane:tile:x:y
 SPOT_NAME = r"\A[^:]*:[^:]*:[^:]*(:[0-9]{1,9}){4}\z"
 
+_BASES_PER_SLICE = 100_000
 _MINIMIZER_LENGTH = 19
 _SCRAMBLER = 0x2545F4914F6CDD1D
+_COMPLEMENT = str.maketrans("ACGT", "TGCA")
 _NOT_A_BASE = 4
 _BASE_CODES = np.full(256, _NOT_A_BASE, np.uint8)
 _BASE_CODES[list(b"ACGTacgt")] = [0, 1, 2, 3, 0, 1, 2, 3]
@@ -92,6 +96,17 @@ def _scan_words(values: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return forward.astype(np.int64), backward.astype(np.int64), whole, offsets
 
 
+def _sliced_udf(encode: Callable[[pa.Array], pa.Array], result_type: str, text: str | Column) -> Column:
+    """Apply `encode` to about `_BASES_PER_SLICE` bases at a time, since it needs many bytes for each of them."""
+
+    def encode_slices(values: pa.Array) -> pa.Array:
+        _, offsets = flat_bytes(values)
+        cuts = [0, *np.flatnonzero(np.diff(offsets[:-1] // _BASES_PER_SLICE)) + 1, len(values)]
+        return pa.concat_arrays([encode(values[start:end]) for start, end in pairwise(cuts)])
+
+    return F.arrow_udf(encode_slices, result_type)(text)
+
+
 def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
     """Every stretch of `length` (at most 31) ASCII bases, all A, C, G or T, as an array of exact numeric codes.
 
@@ -103,7 +118,7 @@ def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
         kept_before = np.concatenate([[0], np.cumsum(whole)])
         return pa.ListArray.from_arrays(kept_before[offsets].astype(np.int32), np.minimum(forward, backward)[whole])
 
-    return F.arrow_udf(encode, "array<bigint>")(seq)
+    return _sliced_udf(encode, "array<bigint>", seq)
 
 
 def word_bundles(seq: str | Column) -> Column:
@@ -127,7 +142,7 @@ def word_bundles(seq: str | Column) -> Column:
         bounds = np.searchsorted(rows[firsts], np.arange(len(offsets)), "right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), bundles)
 
-    return F.arrow_udf(bundle, "array<struct<minimizer: bigint, words: array<bigint>>>")(seq)
+    return _sliced_udf(bundle, "array<struct<minimizer: bigint, words: array<bigint>>>", seq)
 
 
 def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
@@ -144,4 +159,24 @@ def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
         codes = np.minimum(forward[starts], backward[starts]) << 1 | (backward[starts] < forward[starts])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(codes, mask=~whole[starts]))
 
-    return F.arrow_udf(encode, "array<bigint>")(seq)
+    return _sliced_udf(encode, "array<bigint>", seq)
+
+
+def _find_read(read: str, sequence: str) -> dict | None:
+    strands = read, read.translate(_COMPLEMENT)[::-1]
+    # Words that don't overlap are tried first, since one mismatch spoils all the words over it.
+    for at in sorted(range(len(read) - WORD_LENGTH + 1), key=lambda start: start % WORD_LENGTH):
+        for reverse, strand in enumerate(strands):
+            if (found := sequence.find(strand[at : at + WORD_LENGTH])) >= 0:
+                return {"start_pos": found - at + 1, "end_pos": found - at + len(read), "reverse": bool(reverse)}
+    return None
+
+
+def read_placement(read: str | Column, sequence: str | Column) -> Column:
+    """Where a read lies on a sequence (`start_pos`, `end_pos`, `reverse`), going by a word that they share."""
+
+    def place(reads: pa.Array, sequences: pa.Array) -> pa.Array:
+        found = map(_find_read, reads.fill_null("").to_pylist(), sequences.to_pylist())
+        return pa.array(found, pa.struct({"start_pos": "int32", "end_pos": "int32", "reverse": "bool"}))
+
+    return F.arrow_udf(place, "struct<start_pos: int, end_pos: int, reverse: boolean>")(F.upper(read), sequence)

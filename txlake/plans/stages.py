@@ -4,6 +4,7 @@ A stage takes `work`, one row per project and sample. It writes its files into t
 last of all a row of figures for each sample, which marks that sample as finished.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -33,6 +34,8 @@ RECORDS_PER_FILE = 5_000_000
 
 Stage = Callable[["Run", Load, DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -68,9 +71,12 @@ class Run:
             finished = store.all_rows("figures")
             work = materialize(work.join(finished, SAMPLE_KEYS, "left_anti"))
             if work.isEmpty():
+                _log.info("Stage %s has nothing left to do.", name)
                 return finished
+        _log.info("Stage %s starts.", name)
         with store.new_load() as load:
             figures = load.write("figures", project_qc.gather(work.select(SAMPLE_KEYS), action(self, load, work)))
+        _log.info("Stage %s is finished.", name)
         return store.all_rows("figures", figures.schema)
 
 
