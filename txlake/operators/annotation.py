@@ -15,6 +15,9 @@ from txlake.operators.scaling import lookup
 # What a base can be, by priority. All others are intergenic.
 BASE_CLASSES = ("coding", "utr", "intronic")
 
+# Introns cover half of a genome. Bins of 8,192 bases keep their table small enough to broadcast.
+CLASS_BIN_BITS = 13
+
 _DISTINCT_EXONS = "sort_array(collect_set(struct(start_pos, end_pos)) FILTER (WHERE feature = 'exon'))"
 
 
@@ -122,4 +125,4 @@ def base_classes(gtf_rows: DataFrame) -> DataFrame:
         .agg(*named(start_pos="min(start_pos)", end_pos="max(end_pos)", layer="'intronic'"))
         .drop("transcript_id")
     )
-    return flatten_layers(parts.unionByName(extents), BASE_CLASSES)
+    return flatten_layers(parts.unionByName(extents), BASE_CLASSES, CLASS_BIN_BITS)

@@ -56,7 +56,7 @@ def merged_ranges(ranges: str) -> str:
                    greatest(element_at(merged, -1).end_pos, next.end_pos) AS end_pos))))"""
 
 
-def flatten_layers(ranges: DataFrame, layers: Sequence[str], bin_bits: int = BIN_BITS) -> DataFrame:
+def flatten_layers(ranges: DataFrame, layers: Sequence[str], bin_bits: int) -> DataFrame:
     """Turn overlapping ranges, each with a `layer`, into disjoint ones that carry the first of `layers` present.
 
     The sweep runs per bin, and gaps within a bin get a null layer. So a bin is covered either wholly or not at all.
@@ -66,10 +66,16 @@ def flatten_layers(ranges: DataFrame, layers: Sequence[str], bin_bits: int = BIN
         f"""stack(4, start_pos, 1, end_pos + 1, -1,
                      bin << {bin_bits}, 0, (bin + 1) << {bin_bits}, 0) AS (border, change)""",
     )
-    sweep = "OVER (PARTITION BY bin, species, chrom ORDER BY border ROWS UNBOUNDED PRECEDING)"
+    sweep = "OVER (PARTITION BY bin, species, chrom ORDER BY border)"
     top = " ".join(f"WHEN sum(IF(layer = '{layer}', change, 0)) {sweep} > 0 THEN '{layer}'" for layer in layers)
-    next_border = "lead(border) OVER (PARTITION BY bin, species, chrom ORDER BY border)"
-    swept = borders.selectExpr(
-        *PLACE, "border AS start_pos", f"{next_border} - 1 AS end_pos", f"CASE {top} END AS layer"
+    return (
+        borders.selectExpr(*PLACE, "bin", "border", f"CASE {top} END AS layer")
+        .selectExpr("*", f"layer IS DISTINCT FROM lag(layer, 1, 'start of bin') {sweep} AS changes")
+        .where(f"changes AND border >> {bin_bits} = bin")
+        .selectExpr(
+            *PLACE,
+            "border AS start_pos",
+            f"coalesce(lead(border) {sweep}, (bin + 1) << {bin_bits}) - 1 AS end_pos",
+            "layer",
+        )
     )
-    return swept.where("start_pos <= end_pos")

@@ -9,7 +9,7 @@ from txlake.functions.common import named
 from txlake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 << 20
+DEFAULT_BROADCAST_BYTES = 512 << 20
 SPREAD_BYTES_PER_CORE = 2 << 20
 MAX_TASKS = 1 << 24
 
