@@ -135,7 +135,7 @@ def wide_matrix(counts: DataFrame, sample_ids: Sequence[str], value: str = "n")
 
 
 def _table_lines(cells: DataFrame, path: Column, opening: Sequence[str]) -> DataFrame:
-    """Per project, a header line of `opening` and the samples, then one line per `label` with each sample's `n`.
+    """Per project, a header line of `opening` and the samples, then for each `row_name` a line of the samples' `n`.
 
     A group holds the cells of one line. Where a project mixes species, the other species' genes count 0.
     """
@@ -144,12 +144,12 @@ def _table_lines(cells: DataFrame, path: Column, opening: Sequence[str]) -> Data
     header = columns.select(*named(path=path, line_no="2", line=rf"concat_ws('\t', {sql_list(opening)}, {names})"))
     values = "IF(size(found) = size(samples), map_values(found), transform(samples, s -> coalesce(found[s], 0)))"
     body = (
-        cells.groupBy("project_id", "label")
+        cells.groupBy("row_name", "project_id")
         .agg(*named(found="map_from_entries(sort_array(collect_list(struct(sample_id, n))))"))
         .join(columns, "project_id")
-        .select(*named(path=path, line_no="3", line=rf"concat_ws('\t', label, CAST({values} AS ARRAY<STRING>))"))
+        .select("row_name", *named(path=path, line_no="3", line=rf"concat_ws('\t', CAST({values} AS ARRAY<STRING>))"))
     )
-    return header.unionByName(body)
+    return header.unionByName(body, allowMissingColumns=True)
 
 
 def matrix_lines(counts: DataFrame, summary: DataFrame, genes: DataFrame) -> DataFrame:
@@ -167,7 +167,14 @@ def matrix_lines(counts: DataFrame, summary: DataFrame, genes: DataFrame) -> Dat
     matrix_path = file_path(MATRIX_PATH, "project_id", "project_id")
     summary_path = file_path(f"{MATRIX_PATH}.summary", "project_id", "project_id")
     comments = summary.select(*named(path=matrix_path, line_no="1", line="'# Program:txlake; feature exon'")).distinct()
-    gene_cells = counts.join(lookup(genes.selectExpr("gene_id", f"{label} AS label")), "gene_id")
-    status_cells = summary.selectExpr("project_id", "sample_id", "status AS label", "n_units AS n")
-    matrices = comments.unionByName(_table_lines(gene_cells, matrix_path, MATRIX_COLUMNS))
-    return matrices.unionByName(_table_lines(status_cells, summary_path, ["Status"]))
+    gene_cells = counts.withColumnRenamed("gene_id", "row_name")
+    status_cells = summary.withColumnsRenamed({"status": "row_name", "n_units": "n"})
+    matrices = (
+        _table_lines(gene_cells, matrix_path, MATRIX_COLUMNS)
+        .join(lookup(genes.selectExpr("gene_id AS row_name", f"{label} AS label")), "row_name", "left")
+        .selectExpr("path", "line_no", r"concat_ws('\t', label, line) AS line")
+    )
+    summaries = _table_lines(status_cells, summary_path, ["Status"]).selectExpr(
+        "path", "line_no", r"concat_ws('\t', row_name, line) AS line"
+    )
+    return comments.unionByName(matrices).unionByName(summaries)

@@ -98,6 +98,7 @@ def top_scoring_pairs(
     positives in which `gene_a` exceeds `gene_b`, minus that of negatives. It is compared in whole numbers, exactly.
     """
     expression = materialize(expression.select("sample_id", "stratum", "symbol", "tpm"))
+    # Strata are combinations of a few labels, so their sizes are a short list.
     sizes, n_symbols = side_by_side(
         expression.sparkSession,
         lambda: dict(expression.groupBy("stratum").agg(F.count_distinct("sample_id")).collect()),

@@ -133,7 +133,8 @@ def _with_sheet_settings(work: DataFrame) -> DataFrame:
 def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The count matrix and its summary."""
     records, samples = run.table("alignments"), _with_sheet_settings(work)
-    counts, summary = write_counts(load, run.folder, records, samples, run.table("gtf_rows"), ("sample_id", "setting"))
+    genes = materialize(annotation.genes(run.table("gtf_rows")))
+    counts, summary = write_counts(load, run.folder, records, samples, genes, ("sample_id", "setting"))
     detected = counts.groupBy(SAMPLE_KEYS).agg(*named(n_genes="count_if(n > 0)"))
     return project_qc.gather(project_qc.assigned_shares(summary), detected)
 
