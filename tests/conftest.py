@@ -15,7 +15,11 @@ from txlake.sources.tables import read_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {"spark.driver.memory": "8g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    settings = {
+        "spark.driver.memory": "8g",
+        "spark.default.parallelism": "3",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, open_tables
 from tests.tables import pair, rows_of
 from txlake.catalog import all_jobs
-from txlake.operators.scaling import BROADCAST_LIMIT_SETTING
+from txlake.operators.scaling import BROADCAST_LIMIT_SETTING, MAX_LISTED_KEYS, restrict_to
 from txlake.sources.store import Store
 from txlake.specification import specification_sql
 
@@ -57,6 +57,15 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, sett
     assert_same_rows(result.toArrow(), open_tables(odd_dir).sql(specification_sql(name)).to_arrow_table())
 
 
+def test_few_wanted_samples_become_a_filter_and_many_a_join(table, capsys):
+    names = ["it's", "back\\slash", "${spark.master}", *map(str, range(MAX_LISTED_KEYS))]
+    libraries = table("libraries", [{"sample_id": name} for name in [*names, "unwanted"]])
+    for wanted, step in ((names[:3], "PushedFilters: [In(sample_id"), (names, "LeftSemi"), ([], "")):
+        kept = restrict_to(libraries, table("libraries", [{"sample_id": name} for name in wanted]), "sample_id")
+        assert step in _explain(kept, capsys)
+        assert rows_of(kept, "sample_id") == [(name,) for name in sorted(wanted)]
+
+
 def test_one_position_of_one_sample_is_sorted_by_many_tasks(spark, data, settings, out):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [record for number in range(4000) for record in pair(f"r{number}", 100, 100, flag=0)]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def sql_text(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal, in which Spark substitutes no `${variable}` either."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def sql_list(texts: Iterable[str]) -> str:

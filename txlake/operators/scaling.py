@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlake.functions.common import named
+from txlake.functions.common import named, sql_list
 from txlake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 512 << 20
 SPREAD_BYTES_PER_CORE = 2 << 20
+MAX_LISTED_KEYS = 1000
 MAX_TASKS = 1 << 24
 
 
@@ -39,6 +40,18 @@ def lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if unpacked_bytes <= limit else stored
 
 
+def restrict_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose text `key` occurs in `wanted`.
+
+    A short list of keys becomes a filter, which lets the scan skip partitions and row groups. A longer one is joined.
+    """
+    keys = wanted.select(key)
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return df.join(lookup(keys), key, "left_semi")
+    return df.where(f"{key} IN ({sql_list(listed)})" if listed else "false")
+
+
 def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are small themselves but are each about to become many."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)

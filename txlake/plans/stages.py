@@ -17,7 +17,7 @@ from txlake.functions.common import file_path, named
 from txlake.operators import annotation, duplicates, project_qc, reads, reports, rna_metrics, subtypes
 from txlake.operators.aligner_logs import parsed_logs, unique_shares
 from txlake.operators.delivery import checksum_manifest, manifest_lines
-from txlake.operators.scaling import first_per_key, lookup
+from txlake.operators.scaling import first_per_key, lookup, restrict_to
 from txlake.operators.word_matching import contaminant_screen
 from txlake.plans.counting import write_counts
 from txlake.plans.quality import write_qc_tables
@@ -54,9 +54,7 @@ class Run:
     def table(self, name: str, of_samples: DataFrame | None = None) -> DataFrame:
         """An input table, or its rows that belong to the given samples."""
         rows = read_table(self.spark, self.data_dir, name)
-        return rows if of_samples is None else rows.join(
-            lookup(of_samples.select("sample_id")), "sample_id", "left_semi"
-        )
+        return rows if of_samples is None else restrict_to(rows, of_samples, "sample_id")
 
     def write_per_sample(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
         """Write each sample's rows to a file in every project that it belongs to; `%s` in `name` is the sample."""
@@ -132,7 +130,7 @@ def _with_sheet_settings(work: DataFrame) -> DataFrame:
 
 def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The count matrix and its summary."""
-    records, samples = run.table("alignments"), _with_sheet_settings(work)
+    records, samples = run.table("alignments", work), _with_sheet_settings(work)
     genes = materialize(annotation.genes(run.table("gtf_rows")))
     counts, summary = write_counts(load, run.folder, records, samples, genes, ("sample_id", "setting"))
     detected = counts.groupBy(SAMPLE_KEYS).agg(*named(n_genes="count_if(n > 0)"))
@@ -144,7 +142,7 @@ def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
     by, gtf_rows = ["sample_id", "species"], run.table("gtf_rows")
     samples = annotation.annotated_samples(_with_sheet_settings(work), gtf_rows).select("project_id", *by)
     classes = annotation.base_classes(gtf_rows)
-    metrics = rna_metrics.base_metrics(run.table("alignments"), samples.select(by).distinct(), classes, by)
+    metrics = rna_metrics.base_metrics(run.table("alignments", work), samples.select(by).distinct(), classes, by)
     metrics = load.write("metrics", samples.join(metrics, by))
     run.write_per_sample(metrics, work, "qc/%s.rna_metrics.tsv")
     return metrics.select(*SAMPLE_KEYS, "mrna_pct")
@@ -153,7 +151,7 @@ def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
 def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Gene-body coverage and inner distance, as two files per sample in `qc/`."""
     samples = first_per_key(_with_sheet_settings(work), ["sample_id"], ["project_id"])
-    inputs = run.table("alignments"), samples, annotation.transcripts(run.table("gtf_rows"))
+    inputs = run.table("alignments", work), samples, annotation.transcripts(run.table("gtf_rows"))
     run.write_per_sample(rna_metrics.gene_body_coverage(*inputs), work, "qc/%s.gene_body_coverage.tsv", "percentile")
     run.write_per_sample(rna_metrics.inner_distance(*inputs), work, "qc/%s.inner_distance.tsv", "bin_start")
     return work.select(SAMPLE_KEYS)
@@ -175,7 +173,7 @@ def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 def reporting(run: Run, load: Load, work: DataFrame, gene_results: DataFrame, report_date: date) -> DataFrame:
     """Each sample's classifier record and report page. Its facts come from the sheet."""
-    expression = gene_results.join(lookup(work.select("sample_id")), "sample_id", "left_semi")
+    expression = restrict_to(gene_results, work, "sample_id")
     calls = subtypes.classify(expression, run.table("pair_rules"), run.table("forest_nodes"))
     facts = work.selectExpr("*", "CAST(NULL AS STRING) AS dv200", "CAST(NULL AS DATE) AS arrived_on")
     records = load.write(
