@@ -55,6 +55,14 @@ def test_a_long_chain_of_neighbours_is_one_optical_cluster(spark, data):
     assert tags == {**dict.fromkeys(chain[1:], "SQ"), **dict.fromkeys(names[-2:], "LB")}
 
 
+def test_stored_records_can_carry_their_duplicate_tags(spark, data, out):
+    names = ["M:1:F:1:1:0:0", "M:1:F:1:1:100:100", "M:1:F:1:1:201:0"]
+    lab = data(alignments=[record for name in names for record in pair(name, 100, 200)])
+    alignments.mark_duplicates(spark, lab, str(out), with_tags=True)
+    first_mates = Store(spark, str(out)).latest("alignments").where("pos = 100")
+    assert rows_of(first_mates, "aln_id", "flag", "duplicate_tag") == [(1, 99, None), (3, 1123, "SQ"), (5, 1123, "LB")]
+
+
 def test_library_size_solves_its_equation(spark, data):
     records = [record for n in range(100) for record in pair(f"r{n}", 1 + n % 80, 200)]
     (estimate,) = alignments.library_size_estimate(spark, data(alignments=records)).collect()

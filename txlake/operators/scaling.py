@@ -1,8 +1,8 @@
 """Patterns that keep joins and groupings safe when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named, sql_list
@@ -21,6 +21,16 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """The most bytes that may be broadcast, going by a table's sources and by its measured size."""
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return -1, -1
+    default = min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 8)
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+    return min(threshold, limit), limit
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, and broadcast it only if its size is known to allow that.
 
@@ -28,10 +38,8 @@ def lookup(df: DataFrame) -> DataFrame:
     `df` must not be much larger than its sources. Otherwise it is stored and measured. Beyond the limit it takes
     part in a shuffle join, where being a stored table lets adaptive execution split the other side's hot keys.
     """
-    spark = df.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))) if threshold >= 0 else -1
-    if source_bytes(df) <= min(threshold, limit):
+    source_limit, limit = _broadcast_limits(df.sparkSession)
+    if source_bytes(df) <= source_limit:
         return F.broadcast(df)
     stored = materialize(df)
     if source_bytes(stored) > limit:
@@ -67,7 +75,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return deal_out(df, *keys) if is_small else df
 
 
-def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     picked = df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order_by)).alias("picked"))
     return picked.select(*keys, "picked.*")

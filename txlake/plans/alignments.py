@@ -84,13 +84,32 @@ def splice_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignments.splice_junctions(records, samples, annotation.transcripts(gtf_rows), contigs)
 
 
+def _sets_and_tags(records: DataFrame, pixel_distance: int) -> tuple[duplicates.DuplicateSets, DataFrame]:
+    fragments = materialize(duplicates.fragments(records))
+    sets, optical = side_by_side(
+        records.sparkSession,
+        lambda: duplicates.duplicate_sets(fragments, stored=True),
+        lambda: optical_pairs(fragments, pixel_distance),
+    )
+    return sets, duplicates.tag_duplicates(fragments, sets, optical)
+
+
 @job
-def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all records with amplification copies flagged, and the duplication metrics, as one load."""
+def mark_duplicates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, with_tags: bool = False
+) -> DataFrame:
+    """Store all records with amplification copies flagged, and the duplication metrics, as one load.
+
+    `with_tags` adds the column `duplicate_tag` to the stored records; see `duplicate_tags`.
+    """
     records = _records(spark, data_dir)
-    sets = duplicates.duplicate_sets(duplicates.fragments(records), stored=True)
+    if with_tags:
+        sets, tags = _sets_and_tags(records, PIXEL_DISTANCE)
+        to_mark = records.join(tags.selectExpr("aln_id", "tag AS duplicate_tag"), "aln_id", "left")
+    else:
+        sets, to_mark = duplicates.duplicate_sets(duplicates.fragments(records), stored=True), records
     marked, _ = open_store(spark, out_dir).add(
-        alignments=duplicates.mark_duplicates(records, sets), metrics=duplicates.duplication_metrics(records, sets)
+        alignments=duplicates.mark_duplicates(to_mark, sets), metrics=duplicates.duplication_metrics(records, sets)
     )
     return marked.selectExpr("aln_id", "sample_id", "flag", f"{sam.any_set(sam.DUPLICATE)} AS is_duplicate")
 
@@ -105,13 +124,8 @@ def duplication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_tags(spark: SparkSession, data_dir: str, pixel_distance: int = PIXEL_DISTANCE) -> DataFrame:
     """Tell duplicates that arose on the flow cell (`SQ`) from those that arose in the library (`LB`)."""
-    fragments = materialize(duplicates.fragments(_records(spark, data_dir)))
-    sets, optical = side_by_side(
-        spark, lambda: duplicates.duplicate_sets(fragments, stored=True), lambda: optical_pairs(
-            fragments, pixel_distance
-        )
-    )
-    return duplicates.tag_duplicates(fragments, sets, optical)
+    _, tags = _sets_and_tags(_records(spark, data_dir), pixel_distance)
+    return tags
 
 
 @job

@@ -109,9 +109,8 @@ def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     n_parts = f"ceil((n_unmapped + n_not_main + n_singles + 2 * n_pairs) / {RECORDS_PER_FILE}) AS n_parts"
     owners = lookup(work.join(metrics, "sample_id").selectExpr(*SAMPLE_KEYS, n_parts))
     path = file_path("delivery/%s/star/%s/part-%s.parquet", *SAMPLE_KEYS, "CAST(pmod(hash(aln_id), n_parts) AS STRING)")
-    parts = duplicates.mark_duplicates(records, sets).join(owners, "sample_id").select(
-        *records.columns, path.alias("path")
-    )
+    marked = duplicates.mark_duplicates(records, sets)
+    parts = marked.join(owners, "sample_id").select(*records.columns, path.alias("path"))
     side_by_side(
         run.spark,
         partial(write_parquet_files, parts, run.folder, [F.expr(key) for key in COORDINATE_ORDER]),
@@ -176,8 +175,7 @@ def reporting(run: Run, load: Load, work: DataFrame, gene_results: DataFrame, re
     expression = restrict_to(gene_results, work, "sample_id")
     calls = subtypes.classify(expression, run.table("pair_rules"), run.table("forest_nodes"))
     facts = work.selectExpr("*", "CAST(NULL AS STRING) AS dv200", "CAST(NULL AS DATE) AS arrived_on")
-    records = load.write(
-        "records", reports.report_records(facts, calls, parsed_logs(run.table("stored_files")), report_date)
-    )
+    logs = parsed_logs(run.table("stored_files"))
+    records = load.write("records", reports.report_records(facts, calls, logs, report_date))
     write_files(reports.report_files(records), run.folder)
     return records.select(*SAMPLE_KEYS, "report.main_subtype", "report.subclass", "report.grade", "report.n_qc_failed")

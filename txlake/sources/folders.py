@@ -29,7 +29,7 @@ def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """One sheet file, or a folder's non-empty `.csv` files, as a `sample_sheets` table. A revision gets a new id."""
-    return _binary_files(spark, path, ".csv").select(
+    return _binary_files(spark, path, ".{csv,CSV}").select(
         *named(
             sheet_id="xxhash64(path, content)",
             file_name=base_name(),
