@@ -48,6 +48,11 @@ def lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if unpacked_bytes <= limit else stored
 
 
+def sorted_side(df: DataFrame) -> DataFrame:
+    """Ask for a sort-merge join, which can spill. Spark sizes exploded rows by their source, and would broadcast."""
+    return df.hint("merge")
+
+
 def restrict_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of `df` whose text `key` occurs in `wanted`.
 
