@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named
-from txlake.operators.scaling import lookup
-from txlake.sources.scratch import materialize
+from txlake.sources.scratch import materialize, release, scratch_scope
 
 
 def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
-    return lookup(links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest")))
+    """Stored, so that Spark can split the hot keys of the side that it is joined with."""
+    return materialize(links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -33,9 +33,11 @@ def _all_stars(links: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges `a` to `b`: each `node` with the lowest node of its `component`, which has no row itself.
 
-    The number of steps grows with the logarithm of a chain's length, and every step is stored.
+    The number of steps grows with the logarithm of a chain's length, and only the latest step stays stored.
     """
     links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        with scratch_scope(edges.sparkSession) as keep:
+            previous, links = links, keep(_small_star(_large_star(links)))
+        release(previous)
     return links.withColumnRenamed("parent", "component")

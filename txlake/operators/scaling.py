@@ -1,19 +1,24 @@
 """Patterns that keep joins and groupings safe when one key holds a large share of all rows."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from txlake.functions.common import named, sql_list
 from txlake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 512 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 SPREAD_BYTES_PER_CORE = 2 << 20
 MAX_LISTED_KEYS = 1000
 MAX_TASKS = 1 << 24
 
+_BYTES_PER_ENTRY = 40
+_MULTIPLYING_STEP = re.compile(r"(?m)^[ :+-]*(Generate|Expand|Join (?!LeftSemi|LeftAnti)|\w+In(Arrow|Pandas))")
+
 
 def source_bytes(df: DataFrame) -> int:
     """The total size of the tables that `df` reads. A source of unknown size counts as huge."""
@@ -21,31 +26,47 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
-def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
-    """The most bytes that may be broadcast, going by a table's sources and by its measured size."""
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return -1, -1
-    default = min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 8)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
-    return min(threshold, limit), limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may take in memory; negative if the session allows no broadcasts."""
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
+        return -1
+    default = min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 16)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, MapType):
+        parts = (("map_keys", kind.keyType), ("map_values", kind.valueType))
+        return " + ".join(_bytes_of(f"{part}({value})", ArrayType(items)) for part, items in parts)
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 16L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8)"
+    return f"nvl(octet_length({value}), 0) + 8L" if isinstance(kind, StringType | BinaryType) else "8L"
+
+
+def _is_plainly_small(df: DataFrame, limit: int) -> bool:
+    """Whether `df` reads no more than Spark itself would broadcast, and has no step that can multiply its rows."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if source_bytes(df) > min(threshold, limit):
+        return False
+    return not _MULTIPLYING_STEP.search(df._jdf.queryExecution().analyzed().treeString())
 
 
 def lookup(df: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, and broadcast it only if its size is known to allow that.
 
-    If all of its sources together are within Spark's own broadcast threshold, it is broadcast straight away; so
-    `df` must not be much larger than its sources. Otherwise it is stored and measured. Beyond the limit it takes
+    Unless it is plainly small, it is stored, and its rows are measured as they are written. Beyond the limit it takes
     part in a shuffle join, where being a stored table lets adaptive execution split the other side's hot keys.
     """
-    source_limit, limit = _broadcast_limits(df.sparkSession)
-    if source_bytes(df) <= source_limit:
+    limit = broadcast_limit(df.sparkSession)
+    if _is_plainly_small(df, limit):
         return F.broadcast(df)
-    stored = materialize(df)
-    if source_bytes(stored) > limit:
-        return stored
-    unpacked_bytes = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if unpacked_bytes <= limit else stored
+    size = Observation()
+    row_bytes = " + ".join([str(_BYTES_PER_ENTRY), *(_bytes_of(f"`{f.name}`", f.dataType) for f in df.schema)])
+    stored = materialize(df.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else sorted_side(stored)
 
 
 def sorted_side(df: DataFrame) -> DataFrame:
@@ -105,6 +126,12 @@ def with_row_id(df: DataFrame, name: str) -> DataFrame:
     return materialize(df.withColumn(name, F.expr(f"({row_in_task}) * {MAX_TASKS} + spark_partition_id()")))
 
 
+def sorted_blocks(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort across tasks by range, noting each row's `block` and `slot`. Store the result before using those."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS slot")
+
+
 def number_rows(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number each key's rows from 1 without bringing them into one task.
 

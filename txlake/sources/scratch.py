@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.sources.filesystem import locate
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,23 +39,48 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
+def _store(df: DataFrame, made: list[str]) -> DataFrame:
+    spark = df.sparkSession
+    # Once a table is stored, the shuffles behind it are never read again. A session may still opt out.
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    path = new_folder(spark, "scratch")
+    df.write.parquet(path)
+    made.append(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _paths[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and lets readers prune its columns."""
-    path = new_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
-    _made_in_scope.get([]).append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, _made_in_scope.get([]))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that `materialize` returned and nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if table in _paths:
+            _remove(table.sparkSession, _paths.pop(table))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that `materialize` made inside. DataFrames that read them expire."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the scratch tables that `materialize` made inside. DataFrames that read them expire.
+
+    Gives a function like `materialize` whose tables outlast this scope, for the result of the work inside.
+    """
+    outer = _made_in_scope.get([])
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda result: _store(result, outer)
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, location = locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
