@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named
-from txlake.sources.scratch import materialize, release, scratch_scope
+from txlake.operators.scaling import per_key
+from txlake.sources.scratch import materialize, release
 
 
 def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
-    """Stored, so that Spark can split the hot keys of the side that it is joined with."""
-    return materialize(links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest")))
+    return per_key(links, "node", lowest="min(parent)").withColumnRenamed("node", key)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -37,7 +37,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
     while not _all_stars(links):
-        with scratch_scope(edges.sparkSession) as keep:
-            previous, links = links, keep(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
         release(previous)
     return links.withColumnRenamed("parent", "component")

@@ -101,6 +101,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return deal_out(df, *keys) if is_small else df
 
 
+def per_key(df: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """Aggregates per key, for joining back to rows among which one key may be very common.
+
+    Spark splits such a key only if both sides of the join come straight from a shuffle. So the groups are formed
+    under a partitioning that the join can't reuse.
+    """
+    return df.groupBy(*keys, F.hash(*keys)).agg(*named(**aggregates)).select(*keys, *aggregates)
+
+
 def _pick_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
