@@ -1,11 +1,11 @@
 """Groups of near-duplicate documents, by b-bit MinHash.
 
 1. Every text is signed, and texts with equal shingle sets become one *node*.
-2. Nodes that share a band key lie in one *bucket*, and buckets that share nodes form a *cluster*.
+2. Nodes that share a band key lie in one *bucket*, and nodes that lead to the same low bucket mate in one *cluster*.
 3. A cluster is cut into *parts* of bounded size. Two parts meet in a *tile*, where pairs that share a band are
    estimated from their packed bits and confirmed on their full sets. A tile returns a spanning forest, never pairs.
 4. Each part first meets only the next one, which joins a group of close copies in linear work. After that, a node
-   visits a further part only if one of its buckets has a member there that it is not known to be joined with.
+   visits any other part in which one of its buckets has a member that it is not known to be joined with.
 
 So no candidate is skipped, and the only work beyond linear is that of nodes which resemble a large group without
 belonging to it: each must be held against the group's members to prove that.
@@ -19,7 +19,7 @@ from txlake.llm.batches import over_texts, whole_text
 from txlake.llm.documents import KEY, document_key, one_row_each
 from txlake.llm.minhash import SIGNATURE_TYPE, MinHash
 from txlake.operators.components import connected_components
-from txlake.operators.scaling import first_per_key, with_row_id
+from txlake.operators.scaling import first_per_key, per_key, with_row_id
 from txlake.sources.scratch import materialize, scratch_scope
 
 SHINGLES_PER_PART = 400_000
@@ -28,64 +28,66 @@ SHINGLES_PER_PART = 400_000
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The `bucket`, `node` and lowest node (`first`) of every member of a bucket that has several."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(*named(first="min(node)", last="max(node)"))
-    return materialize(members.join(materialize(buckets.where("first < last").drop("last")), "bucket"))
+    buckets = per_key(members, "bucket", first="min(node)", last="max(node)").where("first < last")
+    return materialize(members.join(buckets.drop("last"), "bucket"))
 
 
 def _parts(docs: DataFrame, nodes: DataFrame, members: DataFrame, nodes_per_part: int) -> DataFrame:
     """The nodes that have candidates, with their text, `cluster`, `part` and the cluster's `n_parts`."""
-    children = connected_components(members.selectExpr("node AS a", "first AS b").distinct())
-    clusters = children.selectExpr("explode(array(node, component)) AS node", "component AS cluster").distinct()
+    lowest = per_key(members, "node", mate="min(first)")
+    clusters = lowest.join(lowest.selectExpr("node AS mate", "mate AS cluster"), "mate")
     clustered = materialize(nodes.join(clusters, "node"))
     needed = f"ceil(greatest(count(*) / {nodes_per_part}, sum(n_shingles) / {SHINGLES_PER_PART}))"
-    sizes = materialize(clustered.groupBy("cluster").agg(*named(n_parts=needed)))
-    parts = clustered.join(sizes, "cluster").withColumn("part", F.expr("pmod(xxhash64(digest), n_parts)"))
+    parts = clustered.join(per_key(clustered, "cluster", n_parts=needed), "cluster")
     with_text = parts.join(one_row_each(docs.select("doc_id", "text")), list(KEY))
-    columns = ("node", "cluster", "part", "n_parts", "bands", "packed", whole_text("row.text").alias("text"))
-    return materialize(with_text.select(*columns))
+    own = named(part="pmod(xxhash64(digest), n_parts)", text=whole_text("row.text"))
+    return materialize(with_text.select("node", "cluster", "n_parts", "bands", "packed", *own))
 
 
 def _link_tiles(visits: DataFrame, minhash: MinHash) -> DataFrame:
-    """Edges from nodes that each visit the tile of their own `part` and an `other`."""
-    both_parts = named(low="least(part, other)", high="greatest(part, other)")
-    tiled = visits.select("cluster", *both_parts, "component", "bands", "packed", "text")
-    return tiled.groupBy("cluster", "low", "high").applyInArrow(lambda tile: minhash.link(tile), "a bigint, b bigint")
+    """The components that are joined when each node visits the tile of its own part and another."""
+    both = "(cluster, part), (other_cluster AS cluster, other_part AS part)"
+    corners = named(low=f"least({both})", high=f"greatest({both})")
+    tiled = visits.select(*corners, "component", "bands", "packed", "text")
+    edges = tiled.groupBy("low", "high").applyInArrow(lambda tile: minhash.link(tile), "a bigint, b bigint")
+    return connected_components(edges).selectExpr("node AS component", "component AS merged")
+
+
+def _relabel(nodes: DataFrame, merges: DataFrame) -> DataFrame:
+    return nodes.join(merges, "component", "left").withColumn("component", F.nvl("merged", "component")).drop("merged")
 
 
 def _open_visits(members: DataFrame) -> DataFrame:
-    """Each `node` with the `other` parts that may hold a bucket mate from another component.
+    """Each `node` with the parts that may hold a bucket mate from another component.
 
     A member outside its bucket's largest component is a stray. Strays visit all parts of the bucket, and the rest
     only the parts with strays. Sets of parts travel as bit masks, 64 parts to a row.
     """
     shares = members.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(*named(main="max_by(component, (count, component))", n="count(*)"))
-    mixed = materialize(members.join(materialize(buckets.where("n > 1")), "bucket"))
+    buckets = per_key(shares, "bucket", main="max_by(component, (count, component))", n="count(*)")
+    mixed = materialize(members.join(buckets.where("n > 1"), "bucket"))
     bit = "shiftleft(1L, CAST(part % 64 AS INT))"
-    masks = mixed.groupBy("bucket", *named(first_part="part - part % 64")).agg(
+    masks = mixed.groupBy("bucket", *named(other_cluster="cluster", first_part="part - part % 64")).agg(
         *named(everyone=f"bit_or({bit})", strays=f"bit_or(IF(component = main, 0L, {bit}))")
     )
     return (
-        mixed.join(materialize(masks), "bucket")
-        .groupBy("node", "first_part")
+        mixed.join(masks, "bucket")
+        .groupBy("node", "other_cluster", "first_part")
         .agg(*named(mask="bit_or(IF(component = main, strays, everyone))"))
-        .selectExpr("node", "first_part", "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS bit")
-        .selectExpr("node", "first_part + bit AS other")
+        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS bit")
+        .selectExpr("node", "other_cluster", "first_part + bit AS other_part")
     )
 
 
 def _components(parts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each linked `node` with the lowest node of its `component`, which has no row itself."""
+    """Each `node` of the parts with the lowest node of its `component`."""
+    parts = parts.withColumn("component", F.col("node"))
     adjacent = "IF(n_parts = 1, array(part), filter(array(part - 1, part + 1), p -> p BETWEEN 0 AND n_parts - 1))"
-    first_visits = parts.selectExpr("*", "node AS component", f"explode({adjacent}) AS other")
-    joined = connected_components(_link_tiles(first_visits, minhash))
-    large = parts.where("n_parts > 2")
-    if large.isEmpty():
-        return joined
-    large = large.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    visits = _open_visits(materialize(members.drop("first").join(large.select("node", "part", "component"), "node")))
-    further = _link_tiles(large.join(visits, "node").where("abs(part - other) > 1"), minhash)
-    return connected_components(further.union(joined.select("node", "component")))
+    first_visits = parts.selectExpr("*", "cluster AS other_cluster", f"explode({adjacent}) AS other_part")
+    parts = _relabel(parts, _link_tiles(first_visits, minhash))
+    visits = _open_visits(members.drop("first").join(parts.select("node", "cluster", "part", "component"), "node"))
+    further_visits = parts.join(visits, "node").where("cluster != other_cluster OR abs(part - other_part) > 1")
+    return _relabel(parts.select("node", "component"), _link_tiles(further_visits, minhash))
 
 
 def _leaders(docs: DataFrame, minhash: MinHash, nodes_per_part: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _leaders(docs: DataFrame, minhash: MinHash, nodes_per_part: int) -> DataFram
         components = _components(_parts(docs, nodes, members, nodes_per_part), members, minhash)
         placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         placed = materialize(placed.select("digest", "component", itself.alias("document")))
-        firsts = materialize(placed.groupBy("component").agg(F.min("document").alias("leader")))
+        firsts = per_key(placed, "component", leader="min(document)")
         led = signed.join(placed.join(firsts, "component"), "digest", "left")
         return keep(led.select("doc_id", *KEY, "n_shingles", F.coalesce("leader", itself).alias("leader")))
 
