@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows, open_tables
 from tests.tables import pair, rows_of
 from txlake.catalog import all_jobs
 from txlake.operators.scaling import BROADCAST_LIMIT_SETTING, MAX_LISTED_KEYS, restrict_to
+from txlake.sources import scratch
 from txlake.sources.store import Store
 from txlake.specification import specification_sql
 
@@ -45,7 +46,9 @@ def test_wide_columns_are_not_read_where_they_are_not_needed(spark, odd_dir, cap
         ("biotype_shares", "EqualTo(line_no,2)"),
     ],
 )
-def test_filters_reach_the_scan(spark, odd_dir, capsys, name, pushed):
+def test_filters_reach_the_scan(spark, odd_dir, capsys, monkeypatch, name, pushed):
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda step, made: step.explain("formatted") or store(step, made))
     assert pushed in " ".join(re.findall("PushedFilters: .*", _explain(JOBS[name](spark, odd_dir), capsys)))
 
 

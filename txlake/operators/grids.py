@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from txlake.operators.scaling import lookup
 
-MEMBER_SHARDS = 8
-
 
 def fill_bins(counts: DataFrame, keys: Sequence[str], bin_name: str, all_bins: str, value: str) -> DataFrame:
     """One row per key and element of the SQL array `all_bins`, with 0 where `counts` has none.
@@ -27,9 +25,7 @@ def fill_bins(counts: DataFrame, keys: Sequence[str], bin_name: str, all_bins: s
 def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each row for every member of a fixed panel, such as the genomes screened or a model's features.
 
-    Nothing is compared or thrown away afterwards, so the work is the size of the result. The members are dealt into
-    shards that each row joins, which works both with and without a broadcast.
+    This is a product, and the result asks for all of its rows: nothing is compared or thrown away afterwards. The
+    panel is broadcast if its measured size allows that.
     """
-    sharded = members.withColumn("shard", F.pmod(F.hash(*members.columns), MEMBER_SHARDS))
-    visits = rows.withColumn("shard", F.expr(f"explode(sequence(0, {MEMBER_SHARDS - 1}))"))
-    return visits.join(lookup(sharded), "shard").drop("shard")
+    return rows.crossJoin(lookup(members))

@@ -14,7 +14,6 @@ BROADCAST_LIMIT_SETTING = "spark.txlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 SPREAD_BYTES_PER_CORE = 2 << 20
 MAX_LISTED_KEYS = 1000
-MAX_TASKS = 1 << 24
 
 _BYTES_PER_ENTRY = 40
 _MULTIPLYING_STEP = re.compile(r"(?m)^[ :+-]*(Generate|Expand|Join (?!LeftSemi|LeftAnti)|\w+In(Arrow|Pandas))")
@@ -129,10 +128,8 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
-    """Store `df` with a unique number on each row: a compact join key that stays the same after task retries."""
-    # The task's number goes into the low bits, which keeps ids small enough to build further ids from them.
-    row_in_task = f"monotonically_increasing_id() & {2**33 - 1}"
-    return materialize(df.withColumn(name, F.expr(f"({row_in_task}) * {MAX_TASKS} + spark_partition_id()")))
+    """Store `df` with a unique number on each row, consecutive within a task, that stays the same after retries."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def sorted_blocks(df: DataFrame, *order: str | Column) -> DataFrame:

@@ -39,13 +39,24 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries that start inside remove their shuffle files as they end, unless the session decides that itself."""
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _store(df: DataFrame, made: list[str]) -> DataFrame:
     spark = df.sparkSession
-    # Once a table is stored, the shuffles behind it are never read again. A session may still opt out.
-    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     path = new_folder(spark, "scratch")
-    df.write.parquet(path)
+    with _freeing_shuffles(spark):
+        df.write.parquet(path)
     made.append(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _paths[stored] = path
