@@ -216,3 +216,9 @@ def test_the_lab_pages_flatten_as_a_plain_reader_would(spark, lab_dir):
         fields["Indatafil"] = fields.get("Indatafil") and "/reports/" + fields["Indatafil"].rpartition("/")[2]
         expected.append((file["path"], *(fields.get(label) or "-" for _, label, _ in reports.REPORT_FIELDS)))
     assert rows_of(report_flatten(spark, lab_dir)) == sorted(expected)
+
+
+def test_a_paragraph_inside_a_table_cell_is_a_field(spark, data):
+    page = "<table><tr><td><p>RIN: <b>7</b></p></td></tr><tr><td>DV200</td><td><p>Prov-ID: <b>S1</b></p></td></tr>"
+    lab = data(stored_files=[{"path": "page.html", "content": page.encode()}])
+    assert rows_of(report_flatten(spark, lab), "rin", "dv200", "lab_id") == [("7", "Prov-ID: S1", "S1")]
