@@ -88,3 +88,12 @@ def test_setup_primes_a_project_once_and_never_overwrites_it(spark, data, out):
     again = projects.project_setup(spark, data(sample_sheets=[*handed_in, late_but_older]), str(out))
     assert rows_of(again, "sheet_id", "status") == [*statuses, (4, "exists")]
     assert files_below(out / "projects") == written
+
+
+def test_a_sample_is_registered_with_the_species_and_strandness_of_its_own_line(spark, data):
+    content = sheet([]).replace("Sample_RIN", "Sample_Species,Sample_Strandness")
+    lab = data(sample_sheets=[{"content": content + "S1,P1,Mus musculus,reverse\nS2,P1,,\n"}])
+    assert rows_of(projects.libraries_from_sheets(spark, lab), "sample_id", "species", "strandness") == [
+        ("S1", "Mus musculus", "reverse"),
+        ("S2", "Homo sapiens", "forward"),
+    ]

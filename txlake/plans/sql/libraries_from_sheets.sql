@@ -4,7 +4,8 @@ WITH adapters AS (
            nullif(rtrim(string_agg(split_part(line, ',', 2), chr(10) ORDER BY line_no), chr(10)), '') AS bases
     FROM sheet_lines GROUP BY ALL
 )
-SELECT sample_id, project_id, profile, sheet_species AS species, sheet_strandness AS strandness,
+SELECT sample_id, project_id, profile, coalesce(species, sheet_species) AS species,
+       coalesce(strandness, sheet_strandness) AS strandness,
        paired_end = 'true' AS paired, adapter_1, adapter_2, rin, concentration
 FROM primed_sheets JOIN sheet_samples USING (sheet_id)
 LEFT JOIN (SELECT sheet_id, bases AS adapter_1 FROM adapters WHERE key = 'Adapter') USING (sheet_id)
