@@ -4,10 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import load_rows, other_strand, random_bases, rows_of
-from txlake.functions.bases import canonical_words, letter_count, quality_sum, word_bundles
-from txlake.operators import sketches
+from txlake.functions.bases import letter_count, oriented_words, quality_sum, word_bundles
+from txlake.operators import sketches, word_matching
 from txlake.operators.reads import subsample
 from txlake.plans import reads
 from txlake.sources.store import Store
@@ -29,7 +30,9 @@ def _words_by_hand(seq: str, length: int) -> list[int]:
 def test_base_expressions_match_plain_python(spark, texts):
     df = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     found = df.select(
-        quality_sum("text", 15), letter_count("text", "GC"), *(canonical_words("text", k) for k in (4, 31))
+        quality_sum("text", 15),
+        letter_count("text", "GC"),
+        *(F.transform(F.array_compact(oriented_words("text", k, 1)), lambda c: F.shiftright(c, 1)) for k in (4, 31)),
     )
     for text, row in zip((text or "" for text in texts), found.collect()):
         score = sum(ord(letter) - 33 for letter in text if ord(letter) - 33 >= 15)
@@ -122,3 +125,15 @@ def test_frequent_sequences_keep_their_guarantees(table, deep_reads, tasks):
     for row in found:
         assert row.total_reads == total and counts[row.sequence] >= 0.0005 * total
         assert abs(row.approx_count - counts[row.sequence]) <= 0.0005 * total
+
+
+def test_the_genome_index_is_built_once_for_each_state_of_the_genomes(spark, data, monkeypatch):
+    builds, genome_words = [], word_matching.genome_words
+    monkeypatch.setattr(word_matching, "genome_words", lambda contigs: builds.append(1) or genome_words(contigs))
+    bases = random_bases(random.Random(12), 80)
+    read = [{"read_name": "r", "seq": bases[40:], "qual": "F" * 40}]
+    outcomes = []
+    for genome in (bases, bases, bases[:50]):
+        screen = reads.contaminant_screen(spark, data(genome_contigs=[{"bases": genome}], fastq_reads=read))
+        outcomes.append((len(builds), screen.first().unmapped_pct))
+    assert outcomes == [(1, 0), (1, 0), (2, 100)]

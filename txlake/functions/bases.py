@@ -24,7 +24,6 @@ SPOT_NAME = r"\A[^:]*:[^:]*:[^:]*(:[0-9]{1,9}){4}\z"
 _BASES_PER_SLICE = 100_000
 _MINIMIZER_LENGTH = 19
 _SCRAMBLER = 0x2545F4914F6CDD1D
-_COMPLEMENT = str.maketrans("ACGT", "TGCA")
 _NOT_A_BASE = 4
 _BASE_CODES = np.full(256, _NOT_A_BASE, np.uint8)
 _BASE_CODES[list(b"ACGTacgt")] = [0, 1, 2, 3, 0, 1, 2, 3]
@@ -107,23 +106,10 @@ def _sliced_udf(encode: Callable[[pa.Array], pa.Array], result_type: str, text:
     return F.arrow_udf(encode_slices, result_type)(text)
 
 
-def canonical_words(seq: str | Column, length: int = WORD_LENGTH) -> Column:
-    """Every stretch of `length` (at most 31) ASCII bases, all A, C, G or T, as an array of exact numeric codes.
-
-    A word and its reverse complement get the same code, and case doesn't matter.
-    """
-
-    def encode(values: pa.Array) -> pa.Array:
-        forward, backward, whole, offsets = _scan_words(values, length)
-        kept_before = np.concatenate([[0], np.cumsum(whole)])
-        return pa.ListArray.from_arrays(kept_before[offsets].astype(np.int32), np.minimum(forward, backward)[whole])
-
-    return _sliced_udf(encode, "array<bigint>", seq)
-
-
-def word_bundles(seq: str | Column) -> Column:
-    """A text's distinct `canonical_words`, as an array of bundles: neighbouring `words` with the same `minimizer`.
+def word_bundles(seq: str | Column, distinct: bool = True) -> Column:
+    """A text's words, each once if `distinct`, as an array of bundles: neighbouring `words` with one `minimizer`.
 
+    A word is `WORD_LENGTH` bases, all A, C, G or T in either case, as an exact code that its reverse complement shares.
     A word's minimizer is the least, in a scrambled order, of the shorter words within it (Roberts et al., 2004).
     Neighbouring words mostly share it and equal words always do, so bundles can be joined in place of single words.
     """
@@ -132,8 +118,9 @@ def word_bundles(seq: str | Column) -> Column:
         forward, backward, whole, offsets = _scan_words(values, WORD_LENGTH)
         starts = np.flatnonzero(whole)
         found = {"row": np.searchsorted(offsets, starts, "right"), "word": np.minimum(forward, backward)[starts]}
-        distinct = pd.DataFrame(found, index=starts).drop_duplicates()
-        starts, rows, words = distinct.index.to_numpy(), distinct["row"].to_numpy(), distinct["word"].to_numpy()
+        kept = pd.DataFrame(found, index=starts)
+        kept = kept.drop_duplicates() if distinct else kept
+        starts, rows, words = kept.index.to_numpy(), kept["row"].to_numpy(), kept["word"].to_numpy()
         scrambled = np.minimum(*_scan_words(values, _MINIMIZER_LENGTH)[:2]) * _SCRAMBLER
         minimizers = reduce(np.minimum, (scrambled[i:][starts] for i in range(WORD_LENGTH - _MINIMIZER_LENGTH + 1)))
         firsts = np.flatnonzero(np.diff(rows, prepend=0) | np.diff(minimizers, prepend=0))
@@ -160,23 +147,3 @@ def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(codes, mask=~whole[starts]))
 
     return _sliced_udf(encode, "array<bigint>", seq)
-
-
-def _find_read(read: str, sequence: str) -> dict | None:
-    strands = read, read.translate(_COMPLEMENT)[::-1]
-    # Words that don't overlap are tried first, since one mismatch spoils all the words over it.
-    for at in sorted(range(len(read) - WORD_LENGTH + 1), key=lambda start: start % WORD_LENGTH):
-        for reverse, strand in enumerate(strands):
-            if (found := sequence.find(strand[at : at + WORD_LENGTH])) >= 0:
-                return {"start_pos": found - at + 1, "end_pos": found - at + len(read), "reverse": bool(reverse)}
-    return None
-
-
-def read_placement(read: str | Column, sequence: str | Column) -> Column:
-    """Where a read lies on a sequence (`start_pos`, `end_pos`, `reverse`), going by a word that they share."""
-
-    def place(reads: pa.Array, sequences: pa.Array) -> pa.Array:
-        found = map(_find_read, reads.fill_null("").to_pylist(), sequences.to_pylist())
-        return pa.array(found, pa.struct({"start_pos": "int32", "end_pos": "int32", "reverse": "bool"}))
-
-    return F.arrow_udf(place, "struct<start_pos: int, end_pos: int, reverse: boolean>")(F.upper(read), sequence)
