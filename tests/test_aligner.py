@@ -69,8 +69,60 @@ def test_a_read_made_only_of_repeated_words_is_still_placed(spark, data):
         genome_contigs=[{"bases": bases}],
         fastq_reads=_reads({"whole unit": unit, "fits everywhere": unit[:45]}),
     )
-    placed = rows_of(spliced_read_alignment(spark, lab), "qname", "pos", "cigar")
-    assert placed == [("fits everywhere", 0, "*"), ("whole unit", bases.index(unit) + 1, "60M")]
+    placed = rows_of(spliced_read_alignment(spark, lab), "qname", "pos", "cigar", "tags.nh", "mapq")
+    everywhere = [("fits everywhere", copy.start() + 1, "45M", 71, 0) for copy in re.finditer(unit[:45], bases)]
+    assert placed == [*everywhere, ("whole unit", bases.index(unit) + 1, "60M", 1, 255)]
+
+
+def _mutated(bases: str, *places: int) -> str:
+    return "".join(other_strand(base) if place in places else base for place, base in enumerate(bases))
+
+
+def test_repeats_hide_no_better_place_no_exon_and_no_mate(spark, data):
+    rng = random.Random(4)
+    unit, first_exon, second_exon, mate, partner, far = (random_bases(rng, size) for size in (90, 50, 40, 70, 70, 60))
+    read = _mutated(unit, 15)
+
+    def copies(bases: str, count: int) -> str:
+        return "".join(bases + random_bases(rng, rng.randint(30, 40)) for _ in range(count))
+
+    contigs = {
+        "repeat": copies(unit, 60),
+        "decoy": _mutated(read, 45, 55, 65, 75),
+        "spliced": first_exon + "GT" + random_bases(rng, 196) + "AG" + copies(second_exon, 60),
+        "mates": copies(mate, 11) + mate + random_bases(rng, 100) + partner,
+        "long": far[:50] + "N" * 600_000 + far[50:],
+    }
+    firsts = {"in repeat": read, "spliced": first_exon + second_exon, "long intron": far}
+    firsts |= {"pair": mate, "reversed pair": other_strand(partner)}
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"chrom": chrom, "bases": bases} for chrom, bases in contigs.items()],
+        gtf_rows=[exon("A", 1, 50, chrom="long"), exon("A", 600_051, 600_060, chrom="long")],
+        fastq_reads=_reads(firsts) + _reads({"pair": other_strand(partner), "reversed pair": mate}, mate=2),
+    )
+    near = contigs["mates"].rindex(mate) + 1
+    assert rows_of(spliced_read_alignment(spark, lab), "qname", "chrom", "pos", "cigar", "tags.nh", "tags.nm") == [
+        *(("in repeat", "repeat", copy.start() + 1, "90M", 60, 1) for copy in re.finditer(unit, contigs["repeat"])),
+        ("long intron", "long", 1, "50M600000N10M", 1, 0),
+        *((name, "mates", pos, "70M", 1, 0) for name in ("pair", "reversed pair") for pos in (near, near + 170)),
+        ("spliced", "spliced", 1, "50M200N40M", 1, 0),
+    ]
+
+
+def test_no_log_exists_before_its_records_and_none_is_lost_after_them(spark, data, out, genome, monkeypatch):
+    def crash(*_, **__) -> None:
+        raise OSError("made-up crash")
+
+    tables = {"libraries": [{"sample_id": "S1"}], "genome_contigs": [{"bases": genome}]}
+    lab = data(**tables, fastq_reads=_reads({"read": genome[:60]}))
+    for step in ("write_sorted", "write_files"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+            patch.setattr(f"txlake.plans.alignments.{step}", crash)
+            spliced_read_alignment(spark, lab, str(out))
+        assert not (out / "delivery").exists()
+    assert rows_of(spliced_read_alignment(spark, lab, str(out)), "qname") == [("read",)]
+    assert list(files_below(out / "delivery")) == ["P1/star/S1_Log.final.out"]
 
 
 def test_mates_are_paired_logs_written_and_finished_samples_skipped(spark, data, out, genome):

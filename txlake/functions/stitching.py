@@ -1,21 +1,21 @@
-"""Stitching one read's candidate diagonals into gapped alignments.
+"""Scoring candidate diagonals and stitching them into gapped alignments, for a whole batch of reads at once.
 
 A diagonal is a place where the whole read could lie without gaps, named by the position under its first base. An
 alignment follows one diagonal after another: a step to a later one is a deletion or an intron, a step back an
-insertion. Dynamic programming finds where to step, and clips the ends that don't pay.
+insertion. All diagonals are first scored without gaps, as one matrix. Steps are then tried only between those of one
+read that could gain by it, again and again until no score improves. No loop here runs over reads.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from math import log10
-from operator import itemgetter
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from txlake.functions.bases import flat_bytes
 
 # The first and last two bases of canonical introns (GT-AG, GC-AG, AT-AC), each on both strands.
 CANONICAL_MOTIFS = ("GTAG", "CTAC", "GCAG", "CTGC", "ATAC", "GTAT")
@@ -23,9 +23,9 @@ CANONICAL_MOTIFS = ("GTAG", "CTAC", "GCAG", "CTGC", "ATAC", "GTAT")
 # Genome bases fetched on each side of a diagonal, for reading those motifs.
 MARGIN = 2
 
-MAX_INSERTION = 10
+# A shorter gap is a deletion. A longer one than the maximum is an intron only if the annotation has it.
 MIN_INTRON = 21
-MAX_INTRON = 500_000
+MAX_NOVEL_INTRON = 500_000
 MIN_SCORE_PER_BASE = 0.5
 
 # A match scores 1.
@@ -36,132 +36,191 @@ _CANONICAL_INTRON_COST = 6
 _OTHER_INTRON_COST = 12
 _OUTSIDE_COST = 1e6
 
+_CELLS_PER_STEP = 200_000
 _MOTIF_CODES = np.frombuffer("".join(CANONICAL_MOTIFS).encode(), ">u4")
-_COMPLEMENT = bytes.maketrans(b"ACGT", b"TGCA")
-_PLACEMENTS = pa.list_(
-    pa.struct(
-        {
-            "chrom": "string",
-            "pos": "int64",
-            "last_pos": "int64",
-            "reverse": "bool",
-            "cigar": "string",
-            "nm": "int32",
-            "score": "double",
-        }
-    )
-)
-
-
-@dataclass
-class _Track:
-    """A diagonal under the read. `score[i]` is that of the best alignment that ends on it before base i."""
-
-    diagonal: int
-    genome: np.ndarray
-    mismatch: np.ndarray
-    gain: np.ndarray
-    came_from: np.ndarray
-    score: np.ndarray
-
-
-def _step_scores(earlier: _Track, diagonal: int, genome: np.ndarray, introns: set[tuple[int, int]]) -> np.ndarray:
-    """For each base, the score with which an alignment arrives there from `earlier` on the given diagonal."""
-    gap, score = diagonal - earlier.diagonal, earlier.score[:-1]
-    if gap < 0:
-        return np.concatenate([np.full(-gap, -np.inf), score])[: len(score)] - _INDEL_COST + gap
-    if gap < MIN_INTRON:
-        return score - _INDEL_COST - gap
-    donor, acceptor = earlier.genome.astype(np.uint32), genome.astype(np.uint32)
-    motifs = donor[2:-2] << 24 | donor[3:-1] << 16 | acceptor[:-4] << 8 | acceptor[1:-3]
-    cost = np.where((motifs[:, None] == _MOTIF_CODES).any(axis=1), _CANONICAL_INTRON_COST, _OTHER_INTRON_COST)
-    for start, length in introns:
-        if length == gap and 0 <= start - earlier.diagonal < len(cost):
-            cost[start - earlier.diagonal] = _KNOWN_INTRON_COST
-    return score - cost - log10(gap) / 10
-
-
-def _tracks(read: np.ndarray, windows: dict[int, bytearray], introns: set[tuple[int, int]]) -> list[_Track]:
-    """Diagonals are visited from left to right, and once more if two are close enough for an insertion."""
-    diagonals, tracks = sorted(windows), []
-    may_insert = any(right - left <= MAX_INSERTION for left, right in zip(diagonals, diagonals[1:]))
-    called = read != ord("N")
-    for diagonal in diagonals * (1 + may_insert):
-        genome = np.frombuffer(windows[diagonal], np.uint8)
-        under = genome[MARGIN:-MARGIN]
-        mismatch = (read != under) & called
-        running = np.concatenate(
-            [[0], np.cumsum(called - mismatch * (1 + _MISMATCH_COST) - (under == 0) * _OUTSIDE_COST)]
+_PLACEMENTS = "array<struct<pos: bigint, last_pos: bigint, cigar: string, nm: int, score: double>>"
+
+
+class _Steps(NamedTuple):
+    """Steps from one diagonal to another, their least cost, and the base at which a known intron starts (or -1)."""
+
+    source: np.ndarray
+    target: np.ndarray
+    cost: np.ndarray
+    known_at: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Steps":
+        return _Steps(*(column[chosen] for column in self))
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all ranges, and the range that each belongs to."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(owners)) + (starts - np.cumsum(counts) + counts)[owners], owners
+
+
+def _in_portions(sizes: np.ndarray) -> list[slice]:
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CELLS_PER_STEP)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)])]
+
+
+class _Diagonals:
+    """One row per read and diagonal. `score[d, i]` is that of the best alignment that ends on d before base i."""
+
+    def __init__(self, reads: pa.Array, pieces: pa.Array):
+        flat, read_of_piece = pieces.flatten(), np.repeat(np.arange(len(reads)), pieces.value_lengths().to_numpy())
+        diagonal, offset, intron_start, intron_length = (
+            flat.field(name).fill_null(0).to_numpy() for name in ("diagonal", "offset", "intron_start", "intron_length")
         )
-        arrival, came_from = np.zeros(len(read)), np.full(len(read), -1)
-        for index, earlier in enumerate(tracks):
-            if earlier.diagonal != diagonal and -MAX_INSERTION <= diagonal - earlier.diagonal <= MAX_INTRON:
-                stepped = _step_scores(earlier, diagonal, genome, introns)
-                came_from[stepped > arrival] = index
-                arrival = np.maximum(arrival, stepped)
-        gain = arrival - running[:-1]
-        score = np.concatenate([[-np.inf], running[1:] + np.maximum.accumulate(gain)])
-        tracks.append(_Track(diagonal, genome, mismatch, gain, came_from, score))
-    return tracks
-
-
-def _trace_back(tracks: list[_Track], track: _Track) -> tuple[set[int], dict]:
-    """The diagonals and the description of the best alignment that ends on `track`."""
-    length = len(track.gain)
-    end = length - int(track.score[::-1].argmax())
-    operations, used, mismatches, last_pos = [(length - end, "S")], set(), 0, track.diagonal + end - 1
-    while True:
-        start = int(track.gain[:end].argmax())
-        operations.append((end - start, "M"))
-        used.add(track.diagonal)
-        mismatches += int(track.mismatch[start:end].sum())
-        if track.came_from[start] < 0:
-            break
-        earlier = tracks[track.came_from[start]]
-        gap = track.diagonal - earlier.diagonal
-        operations.append((abs(gap), "I" if gap < 0 else "D" if gap < MIN_INTRON else "N"))
-        track, end = earlier, start + min(gap, 0)
-    cigar = "".join(f"{n}{kind}" for n, kind in reversed([*operations, (start, "S")]) if n)
-    return used, {"pos": track.diagonal + start, "last_pos": last_pos, "cigar": cigar, "nm": mismatches}
-
-
-def _on_one_strand(read: bytes, pieces: Iterable[dict]) -> Iterator[tuple[float, dict]]:
-    """The good alignments of a read that share no diagonal with a better one, each with its score."""
-    windows, introns = {}, set()
-    for piece in pieces:
-        window = windows.setdefault(piece["diagonal"], bytearray(len(read) + 2 * MARGIN))
-        window[piece["offset"] : piece["offset"] + len(piece["bases"])] = piece["bases"].encode("ascii", "replace")
-        introns.add((piece["intron_start"], piece["intron_length"]))
-    (diagonal, window), *others = windows.items()
-    if not others and window[MARGIN:-MARGIN] == read:
-        yield len(read), {"pos": diagonal, "last_pos": diagonal + len(read) - 1, "cigar": f"{len(read)}M", "nm": 0}
-        return
-    tracks, taken = _tracks(np.frombuffer(read, np.uint8), windows, introns), set()
-    for track in sorted(tracks, key=lambda track: -track.score.max()):
-        if track.diagonal not in taken and track.score.max() >= MIN_SCORE_PER_BASE * len(read):
-            used, placement = _trace_back(tracks, track)
-            if not used & taken:
-                taken |= used
-                yield track.score.max(), placement
-
-
-def _alignments(read: bytes, pieces: list[dict]) -> list[dict]:
-    return [
-        {**placement, "chrom": chrom, "reverse": reverse, "score": score}
-        for (chrom, reverse), found in groupby(pieces, key=itemgetter("chrom", "reverse"))
-        for score, placement in _on_one_strand(read.translate(_COMPLEMENT)[::-1] if reverse else read, found)
-    ]
-
-
-def placements(seq: str | Column, pieces: str | Column) -> Column:
-    """An upper-case read's alignments that score at least `MIN_SCORE_PER_BASE`, as an array of structs.
-
-    `pieces` is sorted by `chrom` and `reverse`. Each has a `diagonal`, genome `bases` and their `offset` in the
-    diagonal's window, and the `intron_start` and `intron_length` of a known intron that leads there, if any.
+        self.keys, first, row = np.unique((read_of_piece << 40) + diagonal, return_index=True, return_inverse=True)
+        self.read, self.diagonal = read_of_piece[first], diagonal[first]
+        self._introns = row, intron_start - diagonal, intron_length
+
+        letters, bounds = flat_bytes(reads)
+        self.lengths, self.bases = np.diff(bounds)[self.read], np.arange(np.diff(bounds).max())
+        inside = self.bases < self.lengths[:, None]
+        letters = letters.take(bounds[self.read, None] + self.bases, mode="clip")
+        genome_letters, piece_bounds = flat_bytes(flat.field("bases"))
+        columns, piece = _ranges(offset, np.diff(piece_bounds))
+        self.genome = np.zeros((len(first), len(self.bases) + 2 * MARGIN), np.uint32)
+        self.genome[row[piece], columns] = genome_letters
+
+        under, called = self.genome[:, MARGIN:-MARGIN], (letters != ord("N")) & inside
+        self.mismatch, self.perfect = (letters != under) & called, called.sum(axis=1)
+        points = called - self.mismatch * (1 + _MISMATCH_COST) - ((under == 0) | ~inside) * _OUTSIDE_COST
+        self.running = np.cumulative_sum(points, axis=1, include_initial=True)
+        # The score with which an alignment can arrive at each base, and the row that it then comes from.
+        self.arrival, self.came_from = np.zeros(points.shape), np.full(points.shape, -1, np.int32)
+        self.score = np.full(self.running.shape, -np.inf)
+        self._rescore(slice(None))
+
+    def _gain(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self.arrival[rows] - self.running[rows, :-1]
+
+    def _rescore(self, rows: np.ndarray | slice) -> None:
+        self.score[rows, 1:] = self.running[rows, 1:] + np.maximum.accumulate(self._gain(rows), axis=1)
+
+    def _worthwhile(self, source: np.ndarray, target: np.ndarray, known_at: np.ndarray, gapless: np.ndarray) -> _Steps:
+        """The steps that could beat both of their diagonals alone, if every base then matched."""
+        gap = self.diagonal[target] - self.diagonal[source]
+        intron_cost = np.where(known_at >= 0, _KNOWN_INTRON_COST, _CANONICAL_INTRON_COST)
+        # Of two equal introns the shorter wins. Steps of 1/1024 keep all sums exact.
+        length_cost = np.round(np.log10(np.maximum(gap, 1)) * 102.4) / 1024
+        cost = np.where(gap < MIN_INTRON, _INDEL_COST + np.abs(gap), intron_cost + length_cost)
+        could_win = self.perfect[source] - cost > np.maximum(gapless[source], gapless[target])
+        return _Steps(source, target, cost, known_at).take(could_win & (gap != 0))
+
+    def _steps(self) -> _Steps:
+        gapless = self.score.max(axis=1)
+        source, at, length = self._introns
+        target = np.searchsorted(self.keys, self.keys[source] + length).clip(max=len(self.keys) - 1)
+        known = (self.keys[target] == self.keys[source] + length) & (at >= 0) & (at < self.lengths[source])
+        steps = [self._worthwhile(source[known], target[known], at[known], gapless)]
+        lowest = np.searchsorted(self.keys, self.keys - MAX_NOVEL_INTRON)
+        counts = np.searchsorted(self.keys, self.keys + self.lengths) - lowest
+        for portion in _in_portions(counts):
+            source, target = _ranges(lowest[portion], counts[portion])
+            steps.append(self._worthwhile(source, target + portion.start, np.full(len(source), -1), gapless))
+        return _Steps(*map(np.concatenate, zip(*steps)))
+
+    def _arrivals(self, steps: _Steps) -> np.ndarray:
+        """For each step and base, the score with which an alignment arrives there on the target."""
+        gap = (self.diagonal[steps.target] - self.diagonal[steps.source])[:, None]
+        leaving = np.take_along_axis(self.score[steps.source], np.maximum(self.bases + np.minimum(gap, 0), 0), axis=1)
+        donor, acceptor = self.genome[steps.source], self.genome[steps.target]
+        motifs = donor[:, 2:-2] << 24 | donor[:, 3:-1] << 16 | acceptor[:, :-4] << 8 | acceptor[:, 1:-3]
+        is_other = (gap >= MIN_INTRON) & ~np.isin(motifs, _MOTIF_CODES, kind="sort")
+        known_at = steps.known_at[:, None]
+        elsewhere = np.where(self.bases == known_at, 0, np.inf)
+        surcharge = np.where(known_at >= 0, elsewhere, is_other * (_OTHER_INTRON_COST - _CANONICAL_INTRON_COST))
+        return leaving - steps.cost[:, None] - surcharge
+
+    def stitch(self) -> None:
+        """Let alignments take steps. Each pass allows one more, from the diagonals that the last pass improved."""
+        steps, improved = self._steps(), np.ones(len(self.keys), bool)
+        while len(active := np.flatnonzero(improved[steps.source])):
+            improved[:] = False
+            for portion in _in_portions(np.full(len(active), len(self.bases))):
+                taken = steps.take(active[portion])
+                arrivals = self._arrivals(taken)
+                to_beat = np.maximum(self.arrival[taken.target], self.score[taken.target, :-1])
+                step, base = np.nonzero(arrivals > to_beat)
+                row, value = taken.target[step], arrivals[step, base]
+                np.maximum.at(self.arrival, (row, base), value)
+                best = value == self.arrival[row, base]
+                self.came_from[row[best], base[best]] = taken.source[step[best]]
+                improved[row] = True
+            self._rescore(np.flatnonzero(improved))
+
+    def trace_back(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The blocks of the best alignment that ends on each of `rows`, in order: its number, row, start and end."""
+        number, end, blocks = np.arange(len(rows)), len(self.bases) - self.score[rows, ::-1].argmax(axis=1), []
+        while not blocks or len(rows):
+            start = np.where(self.bases < end[:, None], self._gain(rows), -np.inf).argmax(axis=1)
+            blocks.append(np.stack([number, rows, start, end]))
+            earlier = self.came_from[rows, start]
+            end = start + np.minimum(self.diagonal[rows] - self.diagonal[earlier], 0)
+            number, rows, end = (column[earlier >= 0] for column in (number, earlier, end))
+        blocks = np.hstack(blocks)
+        return list(blocks[:, np.lexsort((blocks[2], blocks[0]))])
+
+
+def _unrivalled(scores: np.ndarray, number: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which alignments remain if, best first, each takes its diagonals away from the others."""
+    rank = np.argsort(np.argsort(-scores, kind="stable"))
+    kept, undecided = np.zeros(len(scores), bool), np.ones(len(scores), bool)
+    while undecided.any():
+        first_claim = np.full(row.max() + 1, len(scores))
+        np.minimum.at(first_claim, row[undecided[number]], rank[number[undecided[number]]])
+        kept |= undecided & (np.bincount(number, first_claim[row] != rank[number]) == 0)
+        undecided &= np.bincount(number, np.isin(row, row[kept[number]])) == 0
+    return kept
+
+
+def _operations(lengths: np.ndarray, kinds: np.ndarray | str) -> np.ndarray:
+    return np.where(lengths > 0, np.strings.add(lengths.astype("U12"), kinds), "")
+
+
+def _place(reads: pa.Array, pieces: pa.Array) -> pa.Array:
+    diagonals = _Diagonals(reads, pieces)
+    diagonals.stitch()
+    scores = diagonals.score.max(axis=1)
+    good = np.flatnonzero(scores >= MIN_SCORE_PER_BASE * diagonals.lengths)
+    good = good[_unrivalled(scores[good], *diagonals.trace_back(good)[:2])]
+    number, row, start, end = diagonals.trace_back(good)
+
+    is_first, is_last = np.diff(number, prepend=-1) > 0, np.diff(number, append=len(good)) > 0
+    diagonal = diagonals.diagonal[row]
+    gap = np.diff(diagonal, prepend=0)
+    kind_before = np.select([is_first, gap < 0, gap < MIN_INTRON], ["S", "I", "D"], "N")
+    parts = _operations(np.where(is_first, start, np.abs(gap)), kind_before) + _operations(end - start, "M")
+    parts = pa.array(parts + _operations(is_last * (diagonals.lengths[row] - end), "S"), pa.string())
+    in_block = (diagonals.bases >= start[:, None]) & (diagonals.bases < end[:, None])
+    columns = {
+        "pos": (diagonal + start)[is_first],
+        "last_pos": (diagonal + end - 1)[is_last],
+        "cigar": pc.binary_join(pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), len(row)), parts), ""),
+        "nm": np.bincount(number, (diagonals.mismatch[row] & in_block).sum(axis=1)).astype(np.int32),
+        "score": scores[good],
+    }
+    bounds = np.searchsorted(diagonals.read[good], np.arange(len(reads) + 1))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns.values(), list(columns)))
+
+
+def placements(read: str | Column, pieces: str | Column) -> Column:
+    """A read's alignments that score at least `MIN_SCORE_PER_BASE` and share no diagonal with a better one.
+
+    The read is in upper case and runs along the genome. Each of the `pieces` has a `diagonal`, genome `bases` and
+    their `offset` in the diagonal's window, and the `intron_start` and `intron_length` of a known intron there, if any.
     """
 
-    def stitch(reads: pa.Array, candidates: pa.Array) -> pa.Array:
-        stitched = [_alignments(read.as_py().encode(), found.as_py()) for read, found in zip(reads, candidates)]
-        return pa.array(stitched, _PLACEMENTS)
+    def place_all(reads: pa.Array, candidates: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(reads).to_numpy().astype(np.int64)
+        order = np.argsort(lengths, kind="stable")
+        cells = (lengths * candidates.value_lengths().to_numpy())[order]
+        # Reads are padded to the longest of their portion, so a portion also ends where the length doubles.
+        cells += _CELLS_PER_STEP * np.diff(np.frexp(lengths[order])[1], prepend=0)
+        placed = [_place(reads.take(order[part]), candidates.take(order[part])) for part in _in_portions(cells)]
+        return pa.concat_arrays(placed).take(np.argsort(order))
 
-    return F.arrow_udf(stitch, from_arrow_type(_PLACEMENTS))(seq, pieces)
+    return F.arrow_udf(place_all, _PLACEMENTS)(read, pieces)

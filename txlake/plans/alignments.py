@@ -7,20 +7,50 @@ from txlake.catalog import job
 from txlake.functions import sam
 from txlake.operators import aligner, alignments, annotation, duplicates
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
-from txlake.operators.scaling import number_rows
+from txlake.operators.reads import sound_reads
+from txlake.operators.scaling import number_rows, restrict_to
 from txlake.plans.annotation import annotated_alignments
 from txlake.session import side_by_side
 from txlake.sources.files import write_files
-from txlake.sources.scratch import materialize, output_folder
+from txlake.sources.scratch import materialize, output_folder, scratch_scope
 from txlake.sources.sorted_alignments import write_sorted
 from txlake.sources.store import Store, open_store
-from txlake.sources.tables import read_table, read_tables
+from txlake.sources.tables import SCHEMAS, read_table, read_tables
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alignments")
 
 
+def align_samples(
+    reads: DataFrame, libraries: DataFrame, contigs: DataFrame, gtf_rows: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Align the samples that `folder` doesn't hold yet. Returns the records and the log files of all that it holds.
+
+    A log says that its sample is finished, so logs are stored with the records and published only after them.
+    """
+    store = Store(reads.sparkSession, f"{folder}/tables/aligned")
+    finished = store.all_rows("samples", "sample_id string, last_id bigint")
+    first_id = finished.selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
+    samples = libraries.join(finished, "sample_id", "left_anti").join(contigs, F.expr("species = genome"), "left_semi")
+    if not store.loads() or not sound_reads(restrict_to(reads, samples, "sample_id")).isEmpty():
+        with scratch_scope(store.spark):
+            transcripts = materialize(annotation.transcripts(gtf_rows))
+            records = aligner.align(reads, samples, contigs, transcripts, first_id)
+            junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
+            logs = aligner.log_files(alignments.mapping_summary(records), junctions, libraries)
+            with store.new_load() as load:
+                side_by_side(
+                    store.spark,
+                    lambda: write_sorted(load, records),
+                    lambda: load.write("logs", logs.withColumn("modified_at", F.current_timestamp())),
+                    lambda: load.write("samples", records.groupBy("sample_id").agg(F.max("aln_id").alias("last_id"))),
+                )
+    logs = store.all_rows("logs").selectExpr("path", "modified_at", "CAST(content AS BINARY) AS content")
+    write_files(logs, folder, keep_existing=True)
+    return store.all_rows("alignments", SCHEMAS["alignments"]), logs
+
+
 @job
 def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align each sample's reads to its species' genome, across introns. Returns all stored records.
@@ -28,25 +58,9 @@ def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes the records in coordinate order with their index, and one log per sample. Samples that an earlier run
     finished are skipped, and so are those that are unregistered or whose species has no genome.
     """
-    reads, libraries, contigs, gtf_rows = read_tables(
-        spark, data_dir, "fastq_reads", "libraries", "genome_contigs", "gtf_rows"
-    )
-    folder = output_folder(spark, out_dir)
-    store = Store(spark, f"{folder}/tables/aligned")
-    finished = store.all_rows("samples", "sample_id string, last_id bigint")
-    first_id = finished.selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
-    samples = libraries.join(finished, "sample_id", "left_anti").join(contigs, F.expr("species = genome"), "left_semi")
-    transcripts = annotation.transcripts(gtf_rows)
-    records = materialize(aligner.align(reads, samples, contigs, transcripts, first_id))
-    junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
-    with store.new_load() as load:
-        side_by_side(
-            spark,
-            lambda: write_sorted(load, records),
-            lambda: write_files(aligner.log_files(alignments.mapping_summary(records), junctions, libraries), folder),
-            lambda: load.write("samples", records.groupBy("sample_id").agg(F.max("aln_id").alias("last_id"))),
-        )
-    return store.all_rows("alignments", records.schema)
+    tables = read_tables(spark, data_dir, "fastq_reads", "libraries", "genome_contigs", "gtf_rows")
+    records, _ = align_samples(*tables, output_folder(spark, out_dir))
+    return records
 
 
 @job
@@ -94,6 +108,16 @@ def _sets_and_tags(records: DataFrame, pixel_distance: int) -> tuple[duplicates.
     return sets, duplicates.tag_duplicates(fragments, sets, optical)
 
 
+def marked_with_metrics(records: DataFrame, with_tags: bool) -> tuple[DataFrame, DataFrame]:
+    """The records with their duplicates flagged, and tagged if asked, and the duplication metrics."""
+    if with_tags:
+        sets, tags = _sets_and_tags(records, PIXEL_DISTANCE)
+        to_mark = records.join(tags.selectExpr("aln_id", "tag AS duplicate_tag"), "aln_id", "left")
+    else:
+        sets, to_mark = duplicates.duplicate_sets(duplicates.fragments(records), stored=True), records
+    return duplicates.mark_duplicates(to_mark, sets), duplicates.duplication_metrics(records, sets)
+
+
 @job
 def mark_duplicates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, with_tags: bool = False
@@ -102,15 +126,8 @@ def mark_duplicates(
 
     `with_tags` adds the column `duplicate_tag` to the stored records; see `duplicate_tags`.
     """
-    records = _records(spark, data_dir)
-    if with_tags:
-        sets, tags = _sets_and_tags(records, PIXEL_DISTANCE)
-        to_mark = records.join(tags.selectExpr("aln_id", "tag AS duplicate_tag"), "aln_id", "left")
-    else:
-        sets, to_mark = duplicates.duplicate_sets(duplicates.fragments(records), stored=True), records
-    marked, _ = open_store(spark, out_dir).add(
-        alignments=duplicates.mark_duplicates(to_mark, sets), metrics=duplicates.duplication_metrics(records, sets)
-    )
+    marked, metrics = marked_with_metrics(_records(spark, data_dir), with_tags)
+    marked, _ = open_store(spark, out_dir).add(alignments=marked, metrics=metrics)
     return marked.selectExpr("aln_id", "sample_id", "flag", f"{sam.any_set(sam.DUPLICATE)} AS is_duplicate")
 
 
