@@ -1,20 +1,23 @@
 """Readers of raw files, the file writer, the store and scratch space."""
 
 import gzip
-import random
 import struct
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException, SparkRuntimeException
 
-from tests.tables import HUMAN, exon, files_below, random_bases, rows_of
+from tests.tables import HUMAN, exon, files_below, rows_of
 from txlake.cli import main
 from txlake.operators.scaling import BROADCAST_LIMIT_SETTING, lookup
 from txlake.plans import annotation
+from txlake.plans.importing import import_files
 from txlake.sources import folders
 from txlake.sources.files import write_files
+from txlake.sources.filesystem import create_marker
 from txlake.sources.scratch import materialize, scratch_scope, shared_folder
 from txlake.sources.store import Store
 from txlake.sources.tables import read_table
@@ -92,12 +95,52 @@ def test_quantifier_files_are_read_by_column_name(spark, tmp_path):
 
 
 def test_paths_from_data_cannot_leave_the_output_folder(spark, tmp_path, out):
-    paths = ["../up", "/root", "a/./b", "nul\0", random_bases(random.Random(1), 400)]
+    paths = ["../up", "/root", "a/./b", "nul\0"]
     write_files(spark.createDataFrame([(path, path) for path in paths], "path string, content string"), str(out))
     assert sorted(files_below(out).values()) == sorted(path.encode() for path in paths)
     assert [path.name for path in tmp_path.iterdir()] == [out.name]
 
 
+def test_every_legal_name_is_kept_and_a_longer_one_is_an_error(spark, out):
+    def write(name: str) -> None:
+        write_files(spark.createDataFrame([(name, "made up")], "path string, content string"), str(out))
+
+    write("é" * 125)
+    assert files_below(out) == {"é" * 125: b"made up"}
+    with pytest.raises(PythonException, match="too long"):
+        write("n" * 400)
+
+
+def test_a_quantifier_file_without_a_needed_column_is_rejected(spark, tmp_path):
+    (tmp_path / "S1.genes.results").write_text("gene_id\tTPM\texpected_count\nG_A\t2.50\t7.00\n")
+    with pytest.raises(SparkRuntimeException, match="has no column effective_length"):
+        folders.read_quantifier_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("table", ["fastq_reads", "alignments", "genome_contigs"])
+def test_an_import_adds_its_rows_once_whatever_crashes_or_is_repeated(spark, tmp_path, out, monkeypatch, table):
+    name, content = {
+        "fastq_reads": ("S1_R2.fastq.gz", gzip.compress(b"@r\nAC\n+\nFF\n")),
+        "alignments": ("S1.sam", b"u\t4\t*\t0\t0\t*\t*\t0\t0\tAC\t*\n"),
+        "genome_contigs": ("genome.fa", b">chr1\nAC\n"),
+    }[table]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / name).write_bytes(content)
+
+    def crash_at_commit(session, path: str, committed: bool) -> None:
+        if committed or not path.endswith(".complete"):
+            create_marker(session, path)
+        if path.endswith(".complete"):
+            raise OSError("made-up crash")
+
+    for committed in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+            patch.setattr("txlake.sources.store.create_marker", partial(crash_at_commit, committed=committed))
+            import_files(spark, table, f"{tmp_path}/raw", str(out), species="S1")
+    import_files(spark, table, f"{tmp_path}/raw", str(out), species="S1")
+    assert [row[0] for row in read_table(spark, str(out), table).drop("aln_id").collect()] == ["S1"]
+
+
 def test_files_are_whole_although_every_task_dies_once(spark, settings, out):
     def die_midway(batches):
         for number, batch in enumerate(batches):
@@ -151,5 +194,6 @@ def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, settings):
     settings({BROADCAST_LIMIT_SETTING: "1000000"})
     assert is_broadcast(spark.range(10)) and is_broadcast(large_source.where("id < 10"))
     assert not is_broadcast(large_source) and not is_broadcast(compressible)
+    assert not is_broadcast(spark.range(10).selectExpr("explode(sequence(0, 10000)) AS n"))
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not is_broadcast(spark.range(10))

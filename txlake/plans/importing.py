@@ -1,15 +1,21 @@
-"""Filling the lab's tables from raw files."""
+"""Filling the lab's tables from raw files. Importing the same files again adds nothing, also after a crash.
+
+New rows are first committed as a load beside the table, and their files are then moved into it. Every import begins
+by moving what an earlier one may have left.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txlake.functions.common import base_name
 from txlake.operators.scaling import lookup
 from txlake.plans.reads import write_new_records
 from txlake.sources import folders
 from txlake.sources.alignment_files import read_alignment_files
-from txlake.sources.files import list_files
+from txlake.sources.files import list_files, move_files
 from txlake.sources.filesystem import exists
 from txlake.sources.scratch import materialize
-from txlake.sources.store import Store
+from txlake.sources.store import Load, Store
 from txlake.sources.tables import read_table
 
 _READERS = {
@@ -21,19 +27,32 @@ _READERS = {
 SPECIES_READERS = {"gtf_rows": folders.read_gtf, "genome_contigs": folders.read_fasta}
 IMPORTED_TABLES = (*_READERS, *SPECIES_READERS, "fastq_reads", "alignments")
 
+# The columns by which rows are known to be in their table already.
+_IDENTITY = {
+    "sample_sheets": ("sheet_id",),
+    "stored_files": ("path",),
+    "count_lines": ("path", "written_at"),
+    "gene_results": ("sample_id", "written_at"),
+    "gtf_rows": ("species", "line_no", "chrom", "attributes"),
+    "genome_contigs": ("genome", "chrom"),
+    "alignments": ("sample_id", "aligned_at"),
+}
 
-def _append(rows: DataFrame, data_dir: str, table: str) -> None:
-    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+# <sample>_R<mate>.fastq.gz, <sample>_<mate>.fastq.gz, or <sample>.fastq.gz for mate 1.
+_PLAIN_FASTQ_NAME = r"([^/]*?)(?:_R?([12]))?\.fastq\.gz\z"
 
 
-def _import_reads(spark: SparkSession, path: str, data_dir: str) -> None:
-    """Add the good reads of the FASTQ files not seen before. Broken records stay in the store `fastq_ingest`."""
-    store = Store(spark, f"{data_dir}/fastq_ingest")
-    with store.new_load() as load:
-        records, files = write_new_records(store, load, materialize(list_files(spark, path)))
-        good = records.where("status = 'ok' AND sample_id IS NOT NULL").join(lookup(files), "path")
-        reads = good.selectExpr("sample_id", "read_name", "mate", "seq", "qual", "modified_at AS sequenced_at")
-        _append(reads, data_dir, "fastq_reads")
+def _new_reads(store: Store, load: Load, path: str) -> DataFrame:
+    """The good reads of the FASTQ files not seen before. Broken records stay in the store."""
+    records, files = write_new_records(store, load, materialize(list_files(store.spark, path)))
+    return records.where("status = 'ok'").join(lookup(files), "path").selectExpr(
+        f"coalesce(sample_id, regexp_extract(path, r'{_PLAIN_FASTQ_NAME}', 1)) AS sample_id",
+        "read_name",
+        f"coalesce(mate, try_cast(regexp_extract(path, r'{_PLAIN_FASTQ_NAME}', 2) AS INT), 1) AS mate",
+        "seq",
+        "qual",
+        "modified_at AS sequenced_at",
+    )
 
 
 def _next_alignment_id(spark: SparkSession, data_dir: str) -> int:
@@ -42,13 +61,34 @@ def _next_alignment_id(spark: SparkSession, data_dir: str) -> int:
     return read_table(spark, data_dir, "alignments").selectExpr("coalesce(max(aln_id) + 1, 0)").first()[0]
 
 
-def import_files(spark: SparkSession, table: str, path: str, data_dir: str, species: str | None = None) -> None:
-    """Add the raw files at `path` to one of `IMPORTED_TABLES`. GTF and FASTA files need their `species`."""
-    if table == "fastq_reads":
-        _import_reads(spark, path, data_dir)
-    elif table == "alignments":
-        _append(read_alignment_files(spark, path, _next_alignment_id(spark, data_dir)), data_dir, table)
+def _new_rows(spark: SparkSession, table: str, path: str, data_dir: str, species: str | None) -> DataFrame:
+    if table == "alignments":
+        rows = read_alignment_files(spark, path, _next_alignment_id(spark, data_dir))
     elif table in SPECIES_READERS:
-        _append(SPECIES_READERS[table](spark, path, species), data_dir, table)
+        rows = SPECIES_READERS[table](spark, path, species)
     else:
-        _append(_READERS[table](spark, path), data_dir, table)
+        rows = _READERS[table](spark, path)
+    if not exists(spark, f"{data_dir}/{table}.parquet"):
+        return rows
+    identity = F.struct(*_IDENTITY[table])
+    present = read_table(spark, data_dir, table).select(identity.alias("present")).distinct()
+    return rows.join(lookup(present), identity == F.col("present"), "left_anti")
+
+
+def _publish(store: Store, table_folder: str) -> None:
+    committed = [f"load={number}" for number in store.loads()]
+    files = list_files(store.spark, f"{store.folder}/rows").where("endswith(path, '.parquet')")
+    waiting = files.where(F.substring_index("path", "/", 1).isin(committed))
+    move_files(waiting.withColumn("path", base_name()), table_folder)
+
+
+def import_files(spark: SparkSession, table: str, path: str, data_dir: str, species: str | None = None) -> None:
+    """Add the raw files at `path` to one of `IMPORTED_TABLES`. GTF and FASTA files need their `species`."""
+    store = Store(spark, f"{data_dir}/{'fastq_ingest' if table == 'fastq_reads' else f'imports/{table}'}")
+    _publish(store, f"{data_dir}/{table}.parquet")
+    with store.new_load() as load:
+        if table == "fastq_reads":
+            load.write("rows", _new_reads(store, load, path))
+        else:
+            load.write("rows", _new_rows(spark, table, path, data_dir, species))
+    _publish(store, f"{data_dir}/{table}.parquet")

@@ -16,7 +16,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,7 @@ from txlake.functions.bases import flat_bytes
 from txlake.sources.filesystem import qualified
 
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-MAX_NAME_BYTES = 240
 READ_BYTES = 8 << 20
-ROWS_PER_GROUP = 250_000
 SHARED_LISTING_DEPTH = 2
 
 FileFiller = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
@@ -39,15 +36,9 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _contained(path: str) -> str:
-    """Escape the parts of a data-made path that could leave the output folder or that no file system accepts."""
-    names = []
-    for name in path.replace("\0", "%00").split("/"):
-        if name in ("", ".", ".."):
-            name = "%2E" * len(name) or "%"
-        if len(name.encode()) > MAX_NAME_BYTES:
-            name = f"{hashlib.md5(name.encode()).hexdigest()}-{name[-48:]}"
-        names.append(name)
-    return "/".join(names)
+    """Escape the parts of a data-made path that could leave the output folder. A name that is too long fails later."""
+    names = path.replace("\0", "%00").split("/")
+    return "/".join(("%2E" * len(name) or "%") if name in ("", ".", "..") else name for name in names)
 
 
 def _dealt_out(files: DataFrame) -> DataFrame:
@@ -64,6 +55,25 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
             yield path, rows.slice(start, end - start)
 
 
+def move_files(files: DataFrame, folder: str) -> None:
+    """Move the staged file at each row's `uri` to its `path` below `folder`. A repeated move finds its work done."""
+    root_uri = qualified(files.sparkSession, folder)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _locate(root_uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            staged, target = _locate(file["uri"])[1], f"{root}/{_contained(file['path'])}"
+            system.create_dir(target.rpartition("/")[0])
+            try:
+                system.move(staged, target)
+            except OSError:
+                if system.get_file_info(staged).is_file or not system.get_file_info(target).is_file:
+                    raise
+        return iter(())
+
+    _dealt_out(files.select("uri", "path")).mapInArrow(move, "path string").write.format("noop").mode("append").save()
+
+
 def _write_each(rows: DataFrame, folder: str, fill: FileFiller, keep_existing: bool = False) -> None:
     """Let `fill` turn each run of consecutive rows with one `path` into the file at that path below `folder`."""
     root_uri = qualified(rows.sparkSession, folder)
@@ -73,28 +83,16 @@ def _write_each(rows: DataFrame, folder: str, fill: FileFiller, keep_existing: b
         system.create_dir(f"{root}/_staging")
         moves = []
         for path, runs in groupby(_runs(batches), key=itemgetter(0)):
-            staged, target = f"{root}/_staging/{uuid.uuid4().hex}", f"{root}/{_contained(path)}"
-            if not (keep_existing and system.get_file_info(target).is_file):
-                with system.open_output_stream(staged, compression=None) as stream:
+            staged = f"_staging/{uuid.uuid4().hex}"
+            if not (keep_existing and system.get_file_info(f"{root}/{_contained(path)}").is_file):
+                with system.open_output_stream(f"{root}/{staged}", compression=None) as stream:
                     fill(stream, map(itemgetter(1), runs))
-                moves.append({"staged": staged, "path": target})
-        yield pa.RecordBatch.from_pylist(moves, pa.schema({"staged": "string", "path": "string"}))
-
-    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _locate(root_uri)
-        for move in (move for batch in batches for move in batch.to_pylist()):
-            system.create_dir(move["path"].rpartition("/")[0])
-            try:
-                system.move(move["staged"], move["path"])
-            except OSError:
-                if system.get_file_info(move["staged"]).is_file or not system.get_file_info(move["path"]).is_file:
-                    raise
-        return iter(())
+                moves.append({"uri": f"{root_uri}/{staged}", "path": path})
+        yield pa.RecordBatch.from_pylist(moves, pa.schema({"uri": "string", "path": "string"}))
 
     # To a Python worker, input that breaks off looks like input that ends. Only the tasks that succeed get their
-    # files past the shuffle, and a repeated move finds its work already done.
-    staged_files = _dealt_out(rows.mapInArrow(stage, "staged string, path string"))
-    staged_files.mapInArrow(publish, "path string").write.format("noop").mode("append").save()
+    # files past the shuffle before the move.
+    move_files(rows.mapInArrow(stage, "uri string, path string"), folder)
 
 
 def write_files(files: DataFrame, folder: str, keep_existing: bool = False, preamble: str = "") -> None:
@@ -121,22 +119,6 @@ def copy_files(files: DataFrame, folder: str) -> None:
     _write_each(_dealt_out(files.select("path", "uri")), folder, fill, keep_existing=True)
 
 
-def write_parquet_files(rows: DataFrame, folder: str, order_by: Sequence[str | Column]) -> None:
-    """Write rows to the Parquet file at their `path`. The same rows always give the same bytes."""
-
-    def fill(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
-        waiting = pa.Table.from_batches([next(parts)])
-        with pq.ParquetWriter(stream, waiting.schema, compression="zstd") as writer:
-            for part in parts:
-                waiting = pa.concat_tables([waiting, pa.Table.from_batches([part])])
-                while len(waiting) > ROWS_PER_GROUP:
-                    writer.write_table(waiting.slice(0, ROWS_PER_GROUP).combine_chunks())
-                    waiting = waiting.slice(ROWS_PER_GROUP)
-            writer.write_table(waiting.combine_chunks(), ROWS_PER_GROUP)
-
-    _write_each(rows.repartition("path").sortWithinPartitions("path", *order_by), folder, fill)
-
-
 def write_lines(lines: DataFrame, folder: str, order_by: Sequence[str] = ("line_no",)) -> None:
     """Write each row's `line` to the text file at its `path`, in the given order. No file is held in memory."""
     ordered = lines.repartition("path").sortWithinPartitions("path", *order_by)

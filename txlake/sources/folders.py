@@ -58,11 +58,15 @@ def read_count_files(spark: SparkSession, folder: str, *names: str) -> DataFrame
 
 
 def read_quantifier_files(spark: SparkSession, path: str) -> DataFrame:
-    """An outside quantifier's `<sample>.genes.results` files as a `gene_results` table. Columns are found by name."""
+    """`<sample>.genes.results` files as a `gene_results` table. Columns are found by name, and must all be there."""
+
+    def column(name: str) -> str:
+        place = f"coalesce(nullif(array_position(names, '{name}'), 0), raise_error(uri || ' has no column {name}'))"
+        return f"get(fields, CAST({place} AS INT) - 1)"
+
     lines = read_numbered_lines(spark, path).where("endswith(uri, '.genes.results') AND line != ''")
     names = lines.where("line_no = 1").select("uri", F.split(F.lower("line"), "\t").alias("names"))
     rows = lines.where("line_no > 1").join(lookup(names), "uri").withColumn("fields", F.split("line", "\t"))
-    column = "get(fields, CAST(array_position(names, '{}') AS INT) - 1)".format
     return rows.selectExpr(
         r"regexp_extract(uri, r'([^/]*?)(?:\.rsem)?\.genes\.results\z') AS sample_id",
         "line_no - 1 AS row_no",
