@@ -1,7 +1,9 @@
 """Sharing fragments among transcripts."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from txlake.operators import annotation
 from txlake.operators.abundance import known_hits
 from txlake.operators.sharing import share_fragments
 from txlake.plans import quantification
+from txlake.plans.importing import import_files
+from txlake.plans.subtypes import subtype_consensus
 from txlake.sources.tables import read_table
 
 
@@ -41,7 +45,7 @@ def test_converged_counts_have_settled(request, spark, tables):
 
 
 @pytest.mark.parametrize("iterations", [3, None])
-def test_a_sample_too_large_for_one_task_gets_the_same_result(table, iterations):
+def test_a_sample_in_many_parts_gets_the_same_result(table, iterations):
     fits = {
         "small": ["A"],
         "quick": ["A", "B", "C", "D"],
@@ -56,9 +60,55 @@ def test_a_sample_too_large_for_one_task_gets_the_same_result(table, iterations)
     gtf_rows = table("gtf_rows", [exon(gene, 1, 100 * size) for size, gene in enumerate("ABCD", 1)])
     placed = known_hits(table("transcript_hits", hits), annotation.transcripts(gtf_rows))
     placed = placed.withColumn("bin", placed.pos) if iterations else placed
-    in_tasks = share_fragments(placed, iterations, effective_lengths=True)
-    by_joins = share_fragments(placed, iterations, effective_lengths=True, max_members_per_task=1)
-    assert_same_rows(by_joins.toArrow(), in_tasks.toArrow())
+    whole = share_fragments(placed, iterations, effective_lengths=True)
+    in_parts = share_fragments(placed, iterations, effective_lengths=True, members_per_part=2)
+    if iterations:
+        assert_same_rows(in_parts.toArrow(), whole.toArrow())
+    else:
+        # Parts approach the fixed point by another path, so the two agree as closely as settled counts must.
+        assert rows_of(in_parts) == [(*cell, pytest.approx(weight, rel=0.01)) for *cell, weight in rows_of(whole)]
+
+
+@pytest.mark.parametrize("members_per_part", [1, 1000])
+def test_twenty_iterations_give_the_counts_worked_out_by_hand(spark, table, tmp_path, members_per_part):
+    # One fragment fits A alone and nine fit both, so B goes from 4.5 to nine tenths of itself in each iteration.
+    fits = enumerate(["A"] + ["AB"] * 9)
+    hits = table("transcript_hits", [{"fragment_id": n, "transcript_id": f"{g}.1"} for n, genes in fits for g in genes])
+    placed = known_hits(hits, annotation.transcripts(table("gtf_rows", [exon(gene, 1, 100) for gene in "AB"])))
+    shared_folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables_before = len(list(shared_folder.glob("*/scratch-*")))
+    counts = dict(rows_of(share_fragments(placed, 20, members_per_part=members_per_part), "transcript_id", "weight"))
+    assert counts == pytest.approx({"A.1": 10 - 4.5 * 0.9**19, "B.1": 4.5 * 0.9**19}, rel=1e-12)
+    assert len(list(shared_folder.glob("*/scratch-*"))) - tables_before <= 3
+
+
+def test_hits_against_the_inferred_library_type_do_not_count(spark, data):
+    hits = [
+        {"sample_id": sample, "fragment_id": n, "transcript_id": "A.1", "antisense": n < n_antisense}
+        for sample, n_antisense in (("reverse", 9), ("unstranded", 5))
+        for n in range(10)
+    ]
+    lab = data(gtf_rows=[exon("A", 1, 100)], transcript_hits=hits)
+    counts = quantification.stranded_transcript_abundance(spark, lab)
+    assert rows_of(counts, "sample_id", "expected_count") == [("reverse", 9), ("unstranded", 10)]
+
+
+def test_written_gene_results_can_be_imported_and_classified(spark, data, out):
+    hits = [{"fragment_id": n, "transcript_id": f"{gene}.1"} for n, gene in enumerate("AAB")]
+    lab = data(
+        gtf_rows=[exon("A", 1, 100), exon("B", 1, 200)],
+        transcript_hits=hits,
+        pair_rules=[{"classifier": "Basal", "gene_a": "a", "gene_b": "b"}],
+        forest_nodes=[{"tree": 1, "node": 1, "probs": [0, 0, 0, 0, 1, 0, 0]}],
+    )
+    quantification.gene_abundance(spark, lab, str(out))
+    import_files(spark, "gene_results", f"{out}/gene_results", str(out))
+    for model in ("pair_rules", "forest_nodes"):
+        shutil.copy(f"{lab}/{model}.parquet", out)
+    imported = read_table(spark, str(out), "gene_results")
+    expected = [pytest.approx(row) for row in (("A_a", 100, 800_000), ("B_b", 200, 200_000))]
+    assert rows_of(imported, "gene_id", "effective_length", "tpm") == expected
+    assert "Basal/Skivepitel-lik" == subtype_consensus(spark, str(out)).first().report_main
 
 
 def test_a_restart_keeps_written_gene_results_and_adds_the_missing(spark, data, out):
@@ -102,3 +152,19 @@ def test_fragments_are_placed_on_their_transcript(spark, data):
         ("one mate fits", 1, None, True),
         ("sense", 21, 180, False),
     ]
+
+
+def test_a_repeat_or_a_run_of_n_in_a_transcript_does_not_misplace_a_read(spark, data):
+    bases = list(random_bases(random.Random(2), 600))
+    bases[290:330] = bases[50:90]
+    bases[119:154] = bases[430:465] = "N" * 35
+    transcript = "".join(bases)
+    reads = {str(start): transcript[start - 1 : start + 89] for start in (51, 120, 291, 431)}
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": transcript}],
+        gtf_rows=[exon("A", 1, 600)],
+        fastq_reads=[{"read_name": name, "seq": seq, "qual": seq} for name, seq in reads.items()],
+    )
+    hits = quantification.transcript_hits_from_reads(spark, lab)
+    assert dict(rows_of(hits, "read_name", "pos")) == {name: int(name) for name in reads}

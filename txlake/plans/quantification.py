@@ -10,7 +10,7 @@ from txlake.operators.word_matching import as_transcript_hits, map_to_transcript
 from txlake.sources.files import write_tsv
 from txlake.sources.gene_results import read_gene_results, write_gene_results
 from txlake.sources.scratch import materialize, output_folder
-from txlake.sources.tables import read_tables
+from txlake.sources.tables import read_table, read_tables
 
 
 def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +71,14 @@ def transcript_abundance_converged(spark: SparkSession, data_dir: str) -> DataFr
     return abundance.converged_abundance(*_hits_and_transcripts(spark, data_dir))
 
 
+@job
+def stranded_transcript_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converged transcript abundance without the hits on the strand that each library's inferred type rules out."""
+    hits, transcripts = _hits_and_transcripts(spark, data_dir)
+    allowed = abundance.on_library_strand(hits, read_table(spark, data_dir, "libraries"))
+    return abundance.converged_abundance(allowed, transcripts)
+
+
 @job
 def read_start_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where along transcripts each sample's fragments start, learnt jointly with abundance."""
@@ -81,7 +89,7 @@ def quantify_genes(hits: DataFrame, gtf_rows: DataFrame, folder: str) -> DataFra
     """Write gene results for the samples that have none in `folder` yet, and return the results of all."""
     earlier = read_gene_results(hits.sparkSession, folder)
     pending = hits.join(lookup(earlier.select("sample_id").distinct()), "sample_id", "left_anti")
-    transcript_values = materialize(abundance.transcript_abundance(pending, annotation.transcripts(gtf_rows)))
+    transcript_values = abundance.transcript_abundance(pending, annotation.transcripts(gtf_rows))
     new = materialize(abundance.gene_abundance(transcript_values, annotation.genes(gtf_rows)))
     write_gene_results(new, folder)
     return new.unionByName(earlier)
@@ -90,4 +98,5 @@ def quantify_genes(hits: DataFrame, gtf_rows: DataFrame, folder: str) -> DataFra
 @job
 def gene_abundance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The gene expression table that the classifier reads. A restart skips the samples already written."""
-    return quantify_genes(*read_tables(spark, data_dir, "transcript_hits", "gtf_rows"), output_folder(spark, out_dir))
+    hits, gtf_rows = read_tables(spark, data_dir, "transcript_hits", "gtf_rows")
+    return quantify_genes(hits, gtf_rows, output_folder(spark, out_dir)).drop("effective_length")
