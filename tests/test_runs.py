@@ -21,7 +21,7 @@ from tests.tables import (
 )
 from txlake.cli import main
 from txlake.plans import stages
-from txlake.plans.runs import expression_project_run, tumour_project_run
+from txlake.plans.runs import expression_project_run, fastq_project_run, tumour_project_run
 
 
 def _fail(*_) -> None:
@@ -96,14 +96,15 @@ def test_a_tumour_run_finishes_when_the_missing_log_has_come(spark, data, out):
     finished = {
         path: path.stat().st_mtime_ns for path in [*out.glob("delivery/P1/*/kept.*"), *out.glob("gene_results/*")]
     }
-    assert {path.parent.name for path in finished} == {"bladderreport", "read_qc", "qc", "gene_results"}
+    assert {path.parent.name for path in finished} == {"bladderreport", "read_qc", "qc", "star", "gene_results"}
 
     files.append(aligner_log("P1", "new", {}))
     done = (*waiting[:4], "done", "Ej tillgänglig", "-", "Grad 3", 0)
     assert rows_of(tumour_project_run(spark, data(**tables, stored_files=files), str(out))) == [kept, done]
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
     expected = {"bladderreport/new.report.html", "bladderreport/new.classifier.json", "read_qc/new.report.tsv"}
-    assert expected | {"star/kept/part-0.parquet", "qc/P1_qc.tsv", "run.done"} < files_below(out / "delivery/P1").keys()
+    expected |= {"star/kept/part-00000.parquet", "qc/P1_qc.tsv", "run.done"}
+    assert expected < files_below(out / "delivery/P1").keys()
 
 
 def test_the_run_command_primes_first_and_continues_only_on_resume(data, tmp_path, out, capsys):
@@ -175,3 +176,48 @@ def test_raw_files_become_a_delivered_count_matrix(spark, tmp_path, out):
     matrix = [line.split("\t") for line in delivered["featurecounts/P1_geneid.featureCounts.txt"].decode().splitlines()]
     assert [(line[0], line[-1]) for line in matrix[2:]] == [("A", "2"), ("B", "1")]
     assert delivered["qc/P1_qc.tsv"].endswith(b"\t6\n") and {"read_qc/S1.screen.tsv", "run.done"} < delivered.keys()
+
+
+def test_delivered_parts_follow_one_another_in_coordinate_order(spark, data, settings, out):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    starts = random.Random(1).sample(range(1, 5000), 400)
+    records = [record for start in starts for record in pair(f"r{start}", start, start + 70)]
+    run = stages.Run(spark, data(alignments=records), str(out))
+    work = spark.sql("SELECT 'P1' AS project_id, 'S1' AS sample_id")
+    run.stage("duplicates", stages.duplicate_marking, work)
+    run.stage("alignment_delivery", stages.alignment_delivery, work)
+    parts = {path.name: pq.read_table(path)["pos"].to_pylist() for path in sorted(out.glob("delivery/P1/star/S1/*"))}
+    assert len(parts) > 4 and sum(parts.values(), []) == sorted(record["pos"] for record in records)
+    regions = [line.split("\t")[2:] for line in (out / "delivery/P1/star/S1.regions.tsv").read_text().splitlines()]
+    assert regions[1:] == [[name, "chr1", str(own[0]), str(own[-1] + 9)] for name, own in parts.items()]
+
+
+def test_one_call_takes_sheets_and_fastq_files_to_a_matrix_and_a_report(spark, data, out, monkeypatch):
+    bases = random_bases(random.Random(1), 900)
+    reads = [bases[110:170], bases[170:200] + bases[400:430], bases[700:760]]
+    fastq = gzip.compress("".join(f"@r{n}\n{seq}\n+\n{'F' * len(seq)}\n" for n, seq in enumerate(reads)).encode())
+    sheets = [sheet(["S1"]), sheet(["T1"], ProjectID="P2", PipelineProfile="uroscan"), sheet(["S3"], ProjectID="P3")]
+    lab = data(
+        sample_sheets=[{"content": content} for content in sheets],
+        stored_files=[{"path": f"input/{name}_R1.fastq.gz", "content": fastq} for name in ("P1/S1", "P2/T1")],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[exon("A", 101, 200), exon("A", 401, 500), exon("B", 601, 800)],
+        pair_rules=[{"classifier": "Grade", "gene_a": "a", "gene_b": "b"}],
+    )
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(stages, "gene_counting", _fail)
+        fastq_project_run(spark, lab, str(out))
+    for finished in ("operators.aligner.align", "plans.runs.map_to_transcripts"):
+        monkeypatch.setattr(f"txlake.{finished}", _fail)
+    samples = fastq_project_run(spark, lab, str(out))
+    assert rows_of(samples, "sample_id", "status", "n_reads", "n_assigned", "grade") == [
+        ("S1", "done", 3, 3, None),
+        ("S3", "missing_fastq", None, None, None),
+        ("T1", "done", None, None, "Grad 3"),
+    ]
+    results = {"S1": "featurecounts/P1_geneid.featureCounts.txt", "T1": "bladderreport/T1.report.html"}
+    for project, (sample, result) in zip(("P1", "P2"), results.items()):
+        expected = {f"read_qc/{sample}.{name}.tsv" for name in ("screen", "gc_content", "duplication_levels")}
+        expected |= {f"qc/{sample}.{name}.tsv" for name in ("rna_metrics", "strand_metrics", "gene_body_coverage")}
+        assert expected | {result, f"star/{sample}_Log.final.out"} < files_below(out / "delivery" / project).keys()
+        assert "duplicate_tag" in pq.read_table(out / f"delivery/{project}/star/{sample}").column_names

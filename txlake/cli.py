@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import Job, all_jobs
 from txlake.operators.projects import setup_status
-from txlake.operators.sheets import TUMOUR_PROFILE
 from txlake.plans.count_files import write_fpkm
 from txlake.plans.importing import IMPORTED_TABLES, SPECIES_READERS, import_files
 from txlake.plans.projects import prime_projects
-from txlake.plans.runs import run_expression_projects, run_tumour_projects
+from txlake.plans.runs import run_projects, start_from_fastq
 from txlake.plans.sheets import checked_sheets
 from txlake.plans.stages import Run
 from txlake.session import build_session
@@ -37,11 +36,10 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.prime_only:
         return
     run = Run(spark, options.data_dir, options.out_dir, options.fastq_dir, options.full_qc)
-    profiles = {profile for (profile,) in primed.select("header.PipelineProfile").distinct().collect()}
-    if profiles - {TUMOUR_PROFILE}:
-        _show_statuses("Expression samples", run_expression_projects(run, primed))
-    if TUMOUR_PROFILE in profiles:
-        _show_statuses("Tumour samples", run_tumour_projects(run, primed, options.report_date))
+    if options.from_fastq:
+        run = start_from_fastq(run, primed)
+    for kind, samples in run_projects(run, primed, options.report_date).items():
+        _show_statuses(f"{kind.capitalize()} samples", samples)
 
 
 def _convert_to_fpkm(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("-f", "--fastq-dir", help="a folder of FASTQ files, in addition to those in the file store")
     run.add_argument("-p", "--prime-only", action="store_true", help="set projects up without running them")
     run.add_argument("-r", "--resume", action="store_true", help="also continue projects that were set up earlier")
-    run.add_argument("--full-qc", action="store_true", help="add the contaminant screen and transcript-level QC")
+    run.add_argument("--from-fastq", action="store_true", help="align and quantify the FASTQ files themselves")
+    run.add_argument("--full-qc", action="store_true", help="add the screen, read details, duplicate tags, RNA metrics")
     run.add_argument("--report-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.set_defaults(handle=_run_projects)
 

@@ -5,8 +5,8 @@ last of all a row of figures for each sample, which marks that sample as finishe
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -14,23 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.common import file_path, named
-from txlake.operators import annotation, duplicates, project_qc, reads, reports, rna_metrics, subtypes
+from txlake.operators import annotation, project_qc, reads, reports, rna_metrics, subtypes
 from txlake.operators.aligner_logs import parsed_logs, unique_shares
 from txlake.operators.delivery import checksum_manifest, manifest_lines
-from txlake.operators.scaling import first_per_key, lookup, restrict_to
+from txlake.operators.projects import as_libraries
+from txlake.operators.scaling import lookup, restrict_to
 from txlake.operators.word_matching import contaminant_screen
+from txlake.plans.alignments import marked_with_metrics
 from txlake.plans.counting import write_counts
 from txlake.plans.quality import write_qc_tables
 from txlake.plans.reads import write_read_qc
 from txlake.session import side_by_side
-from txlake.sources.files import checksum_files, list_files, write_files, write_lines, write_parquet_files, write_tsv
+from txlake.sources.files import checksum_files, list_files, move_files, write_files, write_lines, write_tsv
 from txlake.sources.scratch import materialize
-from txlake.sources.sorted_alignments import COORDINATE_ORDER
+from txlake.sources.sorted_alignments import write_sorted_parts
 from txlake.sources.store import Load, Store
 from txlake.sources.tables import read_table
 
 SAMPLE_KEYS = ["project_id", "sample_id"]
-RECORDS_PER_FILE = 5_000_000
 
 Stage = Callable[["Run", Load, DataFrame], DataFrame]
 
@@ -41,8 +42,9 @@ _log = logging.getLogger(__name__)
 class Run:
     """Where a run reads its tables and where it writes.
 
-    `fastq_dir` holds FASTQ files that aren't in the file store. `full_qc` adds the contaminant screen and all RNA
-    metrics to every profile.
+    `fastq_dir` holds FASTQ files that aren't in the file store. `full_qc` adds the contaminant screen, the
+    detailed read tables, duplicate tags and all RNA metrics to every profile. `derived` holds tables that the run has
+    made itself, to be read in place of the lab's.
     """
 
     spark: SparkSession
@@ -50,10 +52,11 @@ class Run:
     folder: str
     fastq_dir: str | None = None
     full_qc: bool = False
+    derived: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str, of_samples: DataFrame | None = None) -> DataFrame:
         """An input table, or its rows that belong to the given samples."""
-        rows = read_table(self.spark, self.data_dir, name)
+        rows = self.derived[name] if name in self.derived else read_table(self.spark, self.data_dir, name)
         return rows if of_samples is None else restrict_to(rows, of_samples, "sample_id")
 
     def write_per_sample(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
@@ -62,9 +65,13 @@ class Run:
             rows = rows.join(lookup(work.select(SAMPLE_KEYS)), "sample_id")
         write_tsv(rows, self.folder, file_path(f"delivery/%s/{name}", *SAMPLE_KEYS), order_by or ["sample_id"])
 
+    def store(self, stage: str) -> Store:
+        """The tables of a stage."""
+        return Store(self.spark, f"{self.folder}/tables/{stage}")
+
     def stage(self, name: str, action: Stage, work: DataFrame) -> DataFrame:
         """Apply `action` to the part of `work` that no earlier run finished. Returns the figures of all runs."""
-        store = Store(self.spark, f"{self.folder}/tables/{name}")
+        store = self.store(name)
         if store.loads():
             finished = store.all_rows("figures")
             work = materialize(work.join(finished, SAMPLE_KEYS, "left_anti"))
@@ -78,6 +85,16 @@ class Run:
         return store.all_rows("figures", figures.schema)
 
 
+def _write_tables(run: Run, work: DataFrame, folder: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Write each sample's rows of each table to `<folder>/<sample>.<table>.tsv`. They add no figures."""
+    writes = (
+        partial(run.write_per_sample, rows, work, f"{folder}/%s.{name}.tsv", *rows.columns)
+        for name, rows in tables.items()
+    )
+    side_by_side(run.spark, *writes)
+    return work.select(SAMPLE_KEYS)
+
+
 def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Raw-read QC, as `read_qc/<sample>.*.tsv`."""
     tables = write_read_qc(load, run.table("fastq_reads", work))
@@ -101,19 +118,26 @@ def contaminant_screening(run: Run, load: Load, work: DataFrame) -> DataFrame:
     return work.select(SAMPLE_KEYS)
 
 
+def read_details(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """Adapter content, GC content, duplication levels and overrepresented sequences, in `read_qc/`."""
+    fastq_reads, libraries = run.table("fastq_reads", work), as_libraries(work)
+    tables = {
+        "adapter_content": reads.adapter_content(fastq_reads, libraries),
+        "gc_content": reads.gc_histogram(fastq_reads),
+        "duplication_levels": reads.duplication_levels(fastq_reads),
+        "overrepresented": reads.overrepresented_sequences(fastq_reads, libraries),
+    }
+    return _write_tables(run, work, "read_qc", tables)
+
+
 def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Duplicate-marked alignments as `star/<sample>/part-*.parquet`, each in coordinate order, and their metrics."""
-    records = run.table("alignments", work)
-    sets = duplicates.duplicate_sets(duplicates.fragments(records), stored=True)
-    metrics = load.write("metrics", duplicates.duplication_metrics(records, sets))
-    n_parts = f"ceil((n_unmapped + n_not_main + n_singles + 2 * n_pairs) / {RECORDS_PER_FILE}) AS n_parts"
-    owners = lookup(work.join(metrics, "sample_id").selectExpr(*SAMPLE_KEYS, n_parts))
-    path = file_path("delivery/%s/star/%s/part-%s.parquet", *SAMPLE_KEYS, "CAST(pmod(hash(aln_id), n_parts) AS STRING)")
-    marked = duplicates.mark_duplicates(records, sets)
-    parts = marked.join(owners, "sample_id").select(*records.columns, path.alias("path"))
+    """Duplicate-marked alignments in sorted parts, ready for `alignment_delivery`, and their metrics."""
+    marked, metrics = marked_with_metrics(run.table("alignments", work), with_tags=run.full_qc)
+    folders = work.select(*SAMPLE_KEYS, file_path("delivery/%s/star/%s", *SAMPLE_KEYS).alias("folder"))
+    metrics = load.write("metrics", metrics)
     side_by_side(
         run.spark,
-        partial(write_parquet_files, parts, run.folder, [F.expr(key) for key in COORDINATE_ORDER]),
+        partial(write_sorted_parts, load, marked, folders),
         partial(run.write_per_sample, metrics, work, "qc/%s.duplication_metrics.tsv"),
     )
     return metrics.selectExpr(
@@ -121,12 +145,34 @@ def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     )
 
 
+def alignment_delivery(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """The finished parts as `star/<sample>/part-<n>.parquet`, in coordinate order, and the regions that each holds.
+
+    Where a sort cuts its parts can vary. So they are delivered only once all are written, and are never mixed with
+    those of another attempt.
+    """
+    parts = run.store("duplicates").all_rows("parts").join(work, SAMPLE_KEYS, "left_semi")
+    parts = parts.withColumn("file", F.format_string("part-%05d.parquet", "part_no"))
+    regions = parts.select(*SAMPLE_KEYS, "file", "chrom", "first_pos", "last_pos")
+    side_by_side(
+        run.spark,
+        partial(move_files, parts.selectExpr("uri", "folder || '/' || file AS path").distinct(), run.folder),
+        partial(run.write_per_sample, regions, work, "star/%s.regions.tsv", "file", "chrom"),
+    )
+    return work.select(SAMPLE_KEYS)
+
+
 def _with_sheet_settings(work: DataFrame) -> DataFrame:
     """Each sample with its sheet's library settings. One shared by projects with equal settings is processed once."""
     settings = named(species="header.Species", strandness="header.Strandness", paired="header.PairedEnd = 'true'")
     return work.select(*SAMPLE_KEYS, *settings).withColumn("setting", F.xxhash64("species", "strandness", "paired"))
 
 
+def _with_own_settings(work: DataFrame) -> DataFrame:
+    """Each sample with the species and strandness of its own line."""
+    return work.selectExpr(*SAMPLE_KEYS, "species", "strandness", "header.PairedEnd = 'true' AS paired")
+
+
 def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The count matrix and its summary."""
     records, samples = run.table("alignments", work), _with_sheet_settings(work)
@@ -139,7 +185,7 @@ def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
 def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """RNA metrics, as `qc/<sample>.rna_metrics.tsv`."""
     by, gtf_rows = ["sample_id", "species"], run.table("gtf_rows")
-    samples = annotation.annotated_samples(_with_sheet_settings(work), gtf_rows).select("project_id", *by)
+    samples = annotation.annotated_samples(_with_own_settings(work), gtf_rows).select("project_id", *by)
     classes = annotation.base_classes(gtf_rows)
     metrics = rna_metrics.base_metrics(run.table("alignments", work), samples.select(by).distinct(), classes, by)
     metrics = load.write("metrics", samples.join(metrics, by))
@@ -148,12 +194,17 @@ def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 
 def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Gene-body coverage and inner distance, as two files per sample in `qc/`."""
-    samples = first_per_key(_with_sheet_settings(work), ["sample_id"], ["project_id"])
-    inputs = run.table("alignments", work), samples, annotation.transcripts(run.table("gtf_rows"))
-    run.write_per_sample(rna_metrics.gene_body_coverage(*inputs), work, "qc/%s.gene_body_coverage.tsv", "percentile")
-    run.write_per_sample(rna_metrics.inner_distance(*inputs), work, "qc/%s.inner_distance.tsv", "bin_start")
-    return work.select(SAMPLE_KEYS)
+    """Gene-body coverage, inner distance, end bias and strand metrics, in `qc/`."""
+    records, gtf_rows = run.table("alignments", work), run.table("gtf_rows")
+    samples = annotation.annotated_samples(as_libraries(work), gtf_rows)
+    transcripts = materialize(annotation.transcripts(gtf_rows))
+    tables = {
+        "gene_body_coverage": rna_metrics.gene_body_coverage(records, samples, transcripts),
+        "inner_distance": rna_metrics.inner_distance(records, samples, transcripts),
+        "end_bias": rna_metrics.end_bias(records, samples, transcripts),
+        "strand_metrics": rna_metrics.strand_metrics(records, samples, annotation.genes(gtf_rows)),
+    }
+    return _write_tables(run, work, "qc", tables)
 
 
 def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
