@@ -1,4 +1,4 @@
-"""Shared scratch space. Intermediate results live there, so they outlast any executor."""
+"""Shared scratch space. Intermediate results live there, so they outlast any executor, but not their application."""
 
 import tempfile
 import uuid
@@ -58,6 +58,8 @@ def _store(df: DataFrame, made: list[str]) -> DataFrame:
     with _freeing_shuffles(spark):
         df.write.parquet(path)
     made.append(path)
+    system, location = locate(spark, path)
+    system.deleteOnExit(location)
     stored = spark.read.schema(df.schema).parquet(path)
     _paths[stored] = path
     return stored
