@@ -38,6 +38,14 @@ def one_row_each(docs: DataFrame, *also_by: Column) -> DataFrame:
     return keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").drop("repeat", "rest")
 
 
+def thinned(df: DataFrame, size: int, draw: Column) -> DataFrame:
+    """About twice `size` rows, or all: those with the lowest 64-bit hash `draw`.
+
+    A limit alone would gather `size` rows from every partition, which grows with the table.
+    """
+    return df.where(draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(df.count(), 1))
+
+
 def repeat_rows(df: DataFrame, times: str, name: str) -> DataFrame:
     """Each row as often as its column `times` says, numbered from 0, without building one array of that length."""
     return (

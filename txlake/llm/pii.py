@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.llm.batches import flatten, over_texts, whole_text
+from txlake.llm.documents import thinned
 from txlake.llm.pii_examples import surrogate_examples
 from txlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from txlake.llm.pii_segments import GIVEN_NAMES, TITLES
@@ -42,8 +43,9 @@ def train_span_model(docs: DataFrame, n_lines: int = 1000, n_examples: int = 400
 
     Where annotated passages exist, hand them to `SemiCrf.fit` instead.
     """
-    lines = docs.select(F.explode(F.split(whole_text(), "\n")).alias("line"))
-    drawn = lines.where("octet_length(line) BETWEEN 40 AND 400").orderBy(F.xxhash64(F.lit(seed), "line"), "line")
+    few = thinned(docs, n_lines, F.xxhash64(F.lit(seed), "text"))
+    lines = few.select(F.explode(F.split(whole_text(), "\n")).alias("line")).where("length(line) BETWEEN 40 AND 400")
+    drawn = lines.distinct().orderBy(F.xxhash64(F.lit(seed), "line"), "line")
     prose = sorted({line for (line,) in drawn.take(n_lines) if not re.search(ANCHORS, line)})
     return SemiCrf.fit(surrogate_examples(prose, n_examples, seed))
 
