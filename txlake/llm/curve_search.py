@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.common import named
 from txlake.llm.batches import sorted_runs
+from txlake.llm.documents import thinned
 from txlake.llm.hilbert import KEY_BITS, Curve
 from txlake.llm.vectors import as_matrix, finite_vectors, rank_hits, widen
 from txlake.operators.scaling import number_rows, sorted_blocks, sorted_side, with_row_id
@@ -83,9 +84,14 @@ def _points(corpus: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return with_row_id(points, "point")
 
 
+def _sample(points: DataFrame, size: int) -> pa.Table:
+    draw = F.xxhash64("vector")
+    return thinned(points, size, draw).orderBy(draw).limit(size).select("point", "vector").toArrow().combine_chunks()
+
+
 def _positions(points: DataFrame, settings: CurveSettings) -> DataFrame:
     """Every `point`'s `position` on every `curve`. Only keys are sorted; the vectors stay behind."""
-    sample = as_matrix(points.orderBy(F.xxhash64("vector")).limit(settings.fit_sample).toArrow()["vector"])
+    sample = as_matrix(_sample(points, settings.fit_sample)["vector"])
     random = np.random.default_rng(settings.seed)
     curves = [Curve.draw(sample, settings.dimensions, random) for _ in range(settings.n_curves)]
 
@@ -111,8 +117,7 @@ def _ranked(hits: DataFrame, query_ids: DataFrame, k: int) -> DataFrame:
 
 def _measure_window(points: DataFrame, positions: DataFrame, k: int, settings: CurveSettings) -> int:
     """The narrowest window in which the probes find the wanted share of their `k` true neighbours."""
-    probes = points.where("asks").orderBy(F.xxhash64("vector")).limit(settings.probe_queries)
-    probes = probes.select("point", "vector").toArrow().combine_chunks().to_batches()[0]
+    probes = _sample(points.where("asks"), settings.probe_queries).to_batches()[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
