@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txlake.llm.sentences import WORD_CHARS, Sentences, distinct_pairs, split_sentences
+from txlake.llm.sentences import WORD_CHARS, Sentences, distinct_pairs, split_many
 from txlake.llm.string_kernel import SubsequenceKernel
 
 STEM_CHARS = (5, 4)
@@ -144,7 +144,7 @@ def fit_svm(
     texts that score highest so far as landmarks, and the sentences that do as examples. Negative texts that are
     `held_back` help to find the telling words, but the machine never sees them.
     """
-    sentences = split_sentences(texts)
+    sentences = split_many(texts)
     in_positive, in_negative = positive[sentences.texts], ~(positive | held_back)[sentences.texts]
     if not (in_positive.any() and in_negative.any()):
         return SentenceSvm(SubsequenceKernel([]), np.zeros(0), 0.1 if in_positive.any() else -1.0)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txlake.llm.batches import expand_ranges, flatten, split_words
+from txlake.llm.batches import expand_ranges, flatten, slices, split_words
 
 # Longer words and sentences are cut into several.
 WORD_CHARS = 32
@@ -89,3 +89,17 @@ def split_sentences(texts: pa.Array) -> Sentences:
     parts, whole = expand_ranges(np.zeros_like(firsts), -(-np.diff(firsts, append=len(words)) // SENTENCE_WORDS))
     starts = firsts[whole] + parts * SENTENCE_WORDS
     return _as_sets(Sentences(vocabulary, words, starts, text_of_line[line_of_token[token_of_word[starts]]]))
+
+
+def split_many(texts: pa.Array) -> Sentences:
+    """`split_sentences` for more than one slice of texts. Splitting takes twenty times a slice's size in memory."""
+    vocabularies, parts, n_words, n_texts = [], [], 0, 0
+    for part in slices(texts):
+        vocabulary, words, starts, owners = split_sentences(part)
+        parts.append((words + sum(map(len, vocabularies)), starts + n_words, owners + n_texts))
+        vocabularies.append(vocabulary)
+        n_words, n_texts = n_words + len(words), n_texts + len(part)
+    coded = pa.concat_arrays(vocabularies).dictionary_encode()
+    words, starts, owners = map(np.concatenate, zip(*parts))
+    pa.default_memory_pool().release_unused()
+    return _as_sets(Sentences(coded.dictionary, coded.indices.to_numpy()[words], starts, owners))

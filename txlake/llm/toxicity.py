@@ -4,24 +4,30 @@ The machine gives every sentence of a document a margin. A logistic curve (Platt
 the document's length into a probability, since a long harmless text has more chances to hold one suspect sentence.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from txlake.functions.common import named
 from txlake.llm.batches import Memo, over_texts, slices, whole_text
+from txlake.llm.documents import thinned
 from txlake.llm.sentence_svm import SentenceSvm, fit_svm
 from txlake.llm.sentences import split_sentences
-from txlake.sources.scratch import materialize, release
+from txlake.llm.string_kernel import SubsequenceKernel
+from txlake.sources.scratch import materialize, scratch_scope
 
 # Without evidence to the contrary, only a text's highest margin counts. In the order of `_summaries`.
 PRIOR_CURVE = np.array([0.0, 4.0, 0.0, 0.0])
 PRIOR_STRENGTH = 0.5
 
+_NUMBERS = pa.list_(pa.float64())
+MODEL_ROW = pa.schema({"landmarks": pa.list_(pa.string()), "weights": _NUMBERS, "bias": "double", "curve": _NUMBERS})
+
 
 def _summaries(texts: pa.Array, word_margins: Callable[[pa.Array], np.ndarray], bias: float) -> np.ndarray:
     """Per text: 1, its highest margin, what its next two add, and the log of its sentences. Zeros without words."""
@@ -67,6 +73,17 @@ class ToxicityModel:
         summaries = np.vstack([_summaries(part, word_margins, machine.bias) for part in slices(texts)])
         return cls(machine, _fit_curve(summaries, labels))
 
+    def as_row(self) -> dict:
+        """The model as plain values in the layout of `MODEL_ROW`, as for storing it in a table."""
+        kernel, weights, bias = self.machine.kernel, self.machine.coefficients.tolist(), self.machine.bias
+        return {"landmarks": kernel.landmarks, "weights": weights, "bias": bias, "curve": self.curve.tolist()}
+
+    @classmethod
+    def from_row(cls, row: Row | dict) -> "ToxicityModel":
+        """The model that `as_row` describes."""
+        machine = SentenceSvm(SubsequenceKernel(row["landmarks"]), np.array(row["weights"]), row["bias"])
+        return cls(machine, np.array(row["curve"]))
+
     def scorer(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their scores, which remembers the words that it has seen."""
         word_margins = Memo(self.machine.word_margins)
@@ -78,14 +95,14 @@ class ToxicityModel:
         return score
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int, seed: int) -> pa.Table:
+def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int, seed: int) -> DataFrame:
     """Whole labelled texts in a random order: at most `max_texts` a class, and a third of the bytes toxic."""
     classes = labels.where("CAST(toxic AS INT) IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(int(toxic))"))
     sizes = docs.groupBy("doc_id").agg(*named(n_bytes="sum(octet_length(text) + 1)"))
     labelled = materialize(classes.join(sizes.where(f"n_bytes <= {max_bytes // 3}"), "doc_id"))
     order = (F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     toxic, harmless = (
-        labelled.where(f"toxic = {label}")
+        thinned(labelled.where(f"toxic = {label}"), max_texts, order[0])
         .orderBy(*order)
         .limit(max_texts)
         .withColumn("bytes_so_far", F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(*order)))
@@ -94,9 +111,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
     )
     drawn = F.broadcast(toxic.union(harmless).select("doc_id", "toxic"))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id")
-    sample = sample.select(order[0].alias("draw"), whole_text().alias("text"), "toxic").toArrow()
-    release(labelled)
-    return sample.sort_by([("draw", "ascending"), ("text", "ascending")])
+    return sample.repartition(1).sortWithinPartitions(*order, "text").select(whole_text().alias("text"), "toxic")
 
 
 def train_toxicity(
@@ -104,12 +119,21 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-    It is fitted on a sample of at most `max_texts` texts per class and `max_bytes` in all, the same on every run.
+    One task fits it to a sample of at most `max_texts` texts per class and `max_bytes` in all, the same on every run.
     Null labels, ids and texts teach nothing, and of conflicting labels 1 wins. Without toxic examples, every score
     of the model is close to 0.
     """
-    sample = _training_sample(docs, labels, max_texts, max_bytes, seed)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed=seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            texts, toxic = pa.concat_batches(received).columns
+            model = ToxicityModel.fit(texts, toxic.to_numpy(), seed=seed)
+            yield pa.RecordBatch.from_pylist([model.as_row()], MODEL_ROW)
+
+    with scratch_scope(docs.sparkSession):
+        sample = _training_sample(docs, labels, max_texts, max_bytes, seed)
+        fitted = sample.mapInArrow(fit, from_arrow_schema(MODEL_ROW)).collect()
+    return ToxicityModel.from_row(fitted[0]) if fitted else ToxicityModel.fit(pa.array([], pa.string()), [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
