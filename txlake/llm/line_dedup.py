@@ -134,14 +134,14 @@ def _verified_followers(variants: DataFrame, candidates: DataFrame, max_edits: i
     Should a line fail against its variant's earliest, as when hashes collide, the next earliest takes its turn.
     """
     others = candidates.selectExpr("place AS earliest", "line AS other")
-    rounds = []
-    while not rounds or not variants.isEmpty():
+    turns = []
+    while not turns or not variants.isEmpty():
         groups = variants.groupBy("variant").agg(*named(earliest="min(place)", n="count(*)"))
         followers = materialize(variants.join(materialize(groups.where("n > 1")), "variant").where("place > earliest"))
         pairs = followers.select("place", "earliest").distinct()
         pairs = pairs.join(sorted_side(candidates), "place").join(sorted_side(others), "earliest")
-        rounds.append(materialize(_within_bound(pairs, max_edits).select("place")))
-        verified = reduce(DataFrame.union, rounds)
+        turns.append(materialize(_within_bound(pairs, max_edits).select("place")))
+        verified = reduce(DataFrame.union, turns)
         doubtful = followers.join(verified, "place", "left_anti").select("variant")
         variants = materialize(followers.join(doubtful, "variant", "left_semi").select("variant", "place"))
     return verified
