@@ -168,3 +168,41 @@ def test_a_repeat_or_a_run_of_n_in_a_transcript_does_not_misplace_a_read(spark,
     )
     hits = quantification.transcript_hits_from_reads(spark, lab)
     assert dict(rows_of(hits, "read_name", "pos")) == {name: int(name) for name in reads}
+
+
+def test_gene_results_have_effective_lengths_load_back_and_survive_a_restart(spark, data, out):
+    # The hit on an unknown transcript gives no count, but its length makes the mean fragment 51 bases long.
+    fits = [(1, "A.1", 41), (1, "A.1", 90), (2, "B.1", None), (3, "unknown", 61)]
+    hits = [{"fragment_id": n, "transcript_id": name, "fragment_length": span} for n, name, span in fits]
+    gtf_rows = [exon("A", 1, 100), exon("B", 1, 200), exon("C", 1, 10), exon("C", 1, 149, "C.2")]
+    rows = (("S1", 1, "A_a", 50, 1, 750_000), ("S1", 2, "B_b", 150, 1, 250_000), ("S1", 3, "C_c", 50, 0, 0))
+    expected = [pytest.approx(row) for row in rows]
+    lab = data(gtf_rows=gtf_rows, transcript_hits=hits)
+    assert rows_of(quantification.gene_results_run(spark, lab, str(out))) == expected
+    written = files_below(out / "quantified")
+    assert sorted(written) == ["gene_results/S1.genes.results", "transcript_results/S1.isoforms.results"]
+
+    fewer_hits = data(gtf_rows=gtf_rows, transcript_hits=hits[:1])
+    assert rows_of(quantification.gene_results_run(spark, fewer_hits, str(out))) == expected
+    assert files_below(out / "quantified") == written
+    import_files(spark, "gene_results", f"{out}/quantified", str(out))
+    assert rows_of(read_table(spark, str(out), "gene_results").drop("written_at")) == expected
+
+
+def test_the_inferred_library_type_tells_genes_on_opposite_strands_apart(spark, data, out):
+    bases = random_bases(random.Random(3), 400)
+    reads = {(f"on A {n}", 1): other_strand(bases[n : n + 40]) for n in range(3)}
+    reads |= {("on A too", 2): bases[20:60].lower(), ("wrong strand", 1): bases[:40], ("nowhere", 1): "ACGT"}
+    reads |= {("on B or C", 1): bases[210:260]}
+    lab = data(
+        libraries=[{"sample_id": "S1", "strandness": "forward"}],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[exon("A", 1, 100), exon("B", 201, 300), exon("C", 201, 300, strand="-")],
+        fastq_reads=[{"read_name": name, "mate": mate, "seq": seq, "qual": seq} for (name, mate), seq in reads.items()],
+    )
+    assert rows_of(quantification.stranded_read_quantification(spark, lab, str(out))) == [
+        pytest.approx(("S1", "A.1", "A", 100, "reverse", 4, 4, 800_000)),
+        pytest.approx(("S1", "C.1", "C", 100, "reverse", 1, 1, 200_000)),
+    ]
+    fates = (out / "transcript_results/S1.fragments.tsv").read_text()
+    assert fates == "sample_id\tlibrary_type\tn_kept\tn_wrong_strand\tn_unmapped\nS1\treverse\t5\t1\t1\n"

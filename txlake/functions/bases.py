@@ -95,6 +95,10 @@ def _scan_words(values: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return forward.astype(np.int64), backward.astype(np.int64), whole, offsets
 
 
+def _oriented(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    return np.minimum(forward, backward) << 1 | (backward < forward)
+
+
 def _sliced_udf(encode: Callable[[pa.Array], pa.Array], result_type: str, text: str | Column) -> Column:
     """Apply `encode` to about `_BASES_PER_SLICE` bases at a time, since it needs many bytes for each of them."""
 
@@ -106,19 +110,20 @@ def _sliced_udf(encode: Callable[[pa.Array], pa.Array], result_type: str, text:
     return F.arrow_udf(encode_slices, result_type)(text)
 
 
-def word_bundles(seq: str | Column, distinct: bool = True) -> Column:
+def word_bundles(seq: str | Column, distinct: bool = True, directed: bool = False) -> Column:
     """A text's words, each once if `distinct`, as an array of bundles: neighbouring `words` with one `minimizer`.
 
     A word is `WORD_LENGTH` bases, all A, C, G or T in either case, as an exact code that its reverse complement shares.
     A word's minimizer is the least, in a scrambled order, of the shorter words within it (Roberts et al., 2004).
     Neighbouring words mostly share it and equal words always do, so bundles can be joined in place of single words.
+    With `directed`, words have the codes of `oriented_words`, whose last bit tells a word from its reverse complement.
     """
 
     def bundle(values: pa.Array) -> pa.Array:
         forward, backward, whole, offsets = _scan_words(values, WORD_LENGTH)
         starts = np.flatnonzero(whole)
-        found = {"row": np.searchsorted(offsets, starts, "right"), "word": np.minimum(forward, backward)[starts]}
-        kept = pd.DataFrame(found, index=starts)
+        codes = (_oriented if directed else np.minimum)(forward[starts], backward[starts])
+        kept = pd.DataFrame({"row": np.searchsorted(offsets, starts, "right"), "word": codes}, index=starts)
         kept = kept.drop_duplicates() if distinct else kept
         starts, rows, words = kept.index.to_numpy(), kept["row"].to_numpy(), kept["word"].to_numpy()
         scrambled = np.minimum(*_scan_words(values, _MINIMIZER_LENGTH)[:2]) * _SCRAMBLER
@@ -143,7 +148,7 @@ def oriented_words(seq: str | Column, length: int, stride: int) -> Column:
         counts = -(np.diff(offsets) // -stride)
         bounds = np.concatenate([[0], np.cumsum(counts)])
         starts = stride * np.arange(bounds[-1]) + np.repeat(offsets[:-1] - stride * bounds[:-1], counts)
-        codes = np.minimum(forward[starts], backward[starts]) << 1 | (backward[starts] < forward[starts])
+        codes = _oriented(forward[starts], backward[starts])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(codes, mask=~whole[starts]))
 
     return _sliced_udf(encode, "array<bigint>", seq)

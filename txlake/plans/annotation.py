@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import job
-from txlake.operators import annotation, genome
+from txlake.operators import aligner, annotation, genome, references, word_matching
+from txlake.session import side_by_side
 from txlake.sources.files import write_lines
 from txlake.sources.folders import read_gtf
 from txlake.sources.scratch import materialize, output_folder
@@ -52,3 +53,27 @@ def transcript_sequences(spark: SparkSession, data_dir: str, out_dir: str | None
     sequences = materialize(genome.transcript_sequences(annotation.transcripts(gtf_rows), contigs))
     write_lines(genome.fasta_records(sequences), output_folder(spark, out_dir), order_by=["transcript_id"])
     return sequences
+
+
+@job
+def reference_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the stored indexes for screening, alignment and quantification, and report what each genome's hold.
+
+    Only new and changed genomes and annotations are indexed; the other jobs find the indexes by themselves. Stores the
+    report as `summary`, and as `without_sequence` the transcripts whose bases the genome lacks.
+    """
+    gtf_rows, contigs = read_tables(spark, data_dir, "gtf_rows", "genome_contigs")
+    sequences = references.stored_sequences(gtf_rows, contigs)
+    places, transcript_words, introns, _, _ = side_by_side(
+        spark,
+        lambda: word_matching.place_index(contigs),
+        lambda: word_matching.transcript_index(sequences),
+        lambda: references.stored_introns(gtf_rows, sequences),
+        lambda: word_matching.screen_index(contigs),
+        lambda: aligner.seed_index(contigs),
+    )
+    summary, _ = open_store(spark, out_dir).add(
+        summary=references.index_summary(contigs, places, sequences, transcript_words, introns),
+        without_sequence=sequences.where("sequence IS NULL").drop("sequence"),
+    )
+    return summary

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import job
 from txlake.functions.common import file_path
-from txlake.operators import abundance, annotation, genome
+from txlake.operators import abundance, annotation
+from txlake.operators.references import stored_sequences
 from txlake.operators.scaling import lookup
-from txlake.operators.word_matching import as_transcript_hits, map_to_transcripts
+from txlake.operators.word_matching import as_transcript_hits, directed_hits, map_to_transcripts, unplaced_hits
+from txlake.session import side_by_side
 from txlake.sources.files import write_tsv
 from txlake.sources.gene_results import read_gene_results, write_gene_results
 from txlake.sources.scratch import materialize, output_folder
@@ -19,8 +21,11 @@ def _hits_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _transcript_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    gtf_rows, contigs = read_tables(spark, data_dir, "gtf_rows", "genome_contigs")
-    return genome.transcript_sequences(annotation.transcripts(gtf_rows), contigs)
+    return stored_sequences(*read_tables(spark, data_dir, "gtf_rows", "genome_contigs"))
+
+
+def _write_transcript_results(values: DataFrame, folder: str) -> None:
+    write_tsv(values, folder, file_path("transcript_results/%s.isoforms.results", "sample_id"), ["transcript_id"])
 
 
 def _mapped_fragments(spark: SparkSession, data_dir: str, sequences: DataFrame) -> DataFrame:
@@ -37,17 +42,36 @@ def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def transcript_hits_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw fragment lies on its best transcripts. Saved as `transcript_hits`, it feeds quantification."""
-    sequences = materialize(_transcript_sequences(spark, data_dir))
+    sequences = _transcript_sequences(spark, data_dir)
     return as_transcript_hits(_mapped_fragments(spark, data_dir, sequences), sequences)
 
 
 @job
 def abundance_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript abundance straight from raw reads: each fragment is shared among the transcripts it fits best."""
-    sequences = materialize(_transcript_sequences(spark, data_dir))
-    mapped = _mapped_fragments(spark, data_dir, sequences)
-    hits = mapped.selectExpr("*", "fragment AS fragment_id", "CAST(NULL AS INT) AS fragment_length")
-    return abundance.transcript_abundance(hits, sequences)
+    sequences = _transcript_sequences(spark, data_dir)
+    return abundance.transcript_abundance(unplaced_hits(_mapped_fragments(spark, data_dir, sequences)), sequences)
+
+
+@job
+def stranded_read_quantification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transcript abundance from raw reads, without the hits on the strand that the library's inferred type rules out.
+
+    The declared strandness is not used, since it is often wrong. Writes `<sample>.isoforms.results` and the fate of the
+    sample's fragments, `<sample>.fragments.tsv`, to `transcript_results/`.
+    """
+    reads, libraries = read_tables(spark, data_dir, "fastq_reads", "libraries")
+    sequences, folder = _transcript_sequences(spark, data_dir), output_folder(spark, out_dir)
+    hits = materialize(directed_hits(map_to_transcripts(reads, libraries, sequences), sequences))
+    judged = abundance.with_strand_verdicts(hits, libraries)
+    fates_path = file_path("transcript_results/%s.fragments.tsv", "sample_id")
+    values, _ = side_by_side(
+        spark,
+        lambda: materialize(abundance.stranded_abundance(judged, sequences)),
+        lambda: write_tsv(abundance.fragment_fates(reads, judged), folder, fates_path, ["sample_id"]),
+    )
+    _write_transcript_results(values, folder)
+    return values
 
 
 @job
@@ -60,8 +84,7 @@ def library_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_abundance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expected fragments and TPM per transcript. Writes `transcript_results/<sample>.isoforms.results`."""
     values = materialize(abundance.transcript_abundance(*_hits_and_transcripts(spark, data_dir)))
-    path = file_path("transcript_results/%s.isoforms.results", "sample_id")
-    write_tsv(values, output_folder(spark, out_dir), path, ["transcript_id"])
+    _write_transcript_results(values, output_folder(spark, out_dir))
     return values
 
 
@@ -75,8 +98,8 @@ def transcript_abundance_converged(spark: SparkSession, data_dir: str) -> DataFr
 def stranded_transcript_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged transcript abundance without the hits on the strand that each library's inferred type rules out."""
     hits, transcripts = _hits_and_transcripts(spark, data_dir)
-    allowed = abundance.on_library_strand(hits, read_table(spark, data_dir, "libraries"))
-    return abundance.converged_abundance(allowed, transcripts)
+    judged = abundance.with_strand_verdicts(hits, read_table(spark, data_dir, "libraries"))
+    return abundance.converged_abundance(judged.where("allowed"), transcripts)
 
 
 @job
@@ -85,10 +108,14 @@ def read_start_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return abundance.start_distribution(*_hits_and_transcripts(spark, data_dir))
 
 
+def _of_other_samples(hits: DataFrame, results: DataFrame) -> DataFrame:
+    return hits.join(lookup(results.select("sample_id").distinct()), "sample_id", "left_anti")
+
+
 def quantify_genes(hits: DataFrame, gtf_rows: DataFrame, folder: str) -> DataFrame:
     """Write gene results for the samples that have none in `folder` yet, and return the results of all."""
     earlier = read_gene_results(hits.sparkSession, folder)
-    pending = hits.join(lookup(earlier.select("sample_id").distinct()), "sample_id", "left_anti")
+    pending = _of_other_samples(hits, earlier)
     transcript_values = abundance.transcript_abundance(pending, annotation.transcripts(gtf_rows))
     new = materialize(abundance.gene_abundance(transcript_values, annotation.genes(gtf_rows)))
     write_gene_results(new, folder)
@@ -100,3 +127,29 @@ def gene_abundance(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The gene expression table that the classifier reads. A restart skips the samples already written."""
     hits, gtf_rows = read_tables(spark, data_dir, "transcript_hits", "gtf_rows")
     return quantify_genes(hits, gtf_rows, output_folder(spark, out_dir)).drop("effective_length")
+
+
+@job
+def gene_results_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quantify with effective lengths and read-start bias, and return gene results as the classifier reads them.
+
+    Writes `transcript_results/` and then `gene_results/` below `quantified/`. A sample's gene file thus says that both
+    are complete, and a restart skips it. `import gene_results` loads those files into the lab's table.
+    """
+    hits, gtf_rows = read_tables(spark, data_dir, "transcript_hits", "gtf_rows")
+    folder = f"{output_folder(spark, out_dir)}/quantified"
+    earlier = read_gene_results(spark, folder)
+    pending = _of_other_samples(hits, earlier)
+    transcripts, spans = side_by_side(
+        spark, lambda: materialize(annotation.transcripts(gtf_rows)), lambda: materialize(abundance.mean_spans(pending))
+    )
+    values = materialize(abundance.bias_aware_abundance(pending, transcripts, spans))
+    new, _ = side_by_side(
+        spark,
+        lambda: materialize(abundance.bias_aware_genes(values, annotation.genes(gtf_rows), transcripts, spans)),
+        lambda: _write_transcript_results(values, folder),
+    )
+    write_gene_results(new, folder)
+    return new.unionByName(earlier).selectExpr(
+        "sample_id", "row_no", "row_name AS gene_id", "effective_length", "expected_count", "tpm"
+    )

@@ -1,9 +1,12 @@
-"""Genome indexes, built once and found again by the content of the genomes."""
+"""Indexes of genomes and their annotation, built once per genome and found again by its content."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txlake.sources.filesystem import create_marker, list_names
 from txlake.sources.scratch import scratch_scope, shared_folder
@@ -11,20 +14,37 @@ from txlake.sources.scratch import scratch_scope, shared_folder
 INDEX_FOLDER_SETTING = "spark.txlake.indexDir"
 
 
-def stored_index(name: str, contigs: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What `build` makes of the contigs, built only if no index of this `name` exists for exactly these contigs.
+def _genome_of(rows: DataFrame) -> Column:
+    return F.col("genome" if "genome" in rows.columns else "species")
 
-    The name must change with whatever else shapes the index. Indexes lie in the folder of `INDEX_FOLDER_SETTING`, or
-    else in the shared folder. One counts once its marker exists, so builders may die or work side by side.
+
+def _versions(*sources: DataFrame) -> dict[str, str]:
+    """For each genome, a fingerprint of its rows in the sources that doesn't depend on their order."""
+    hashed = (rows.select(_genome_of(rows).alias("genome"), F.xxhash64(*rows.columns).alias("row")) for rows in sources)
+    fingerprint = F.expr("md5(concat_ws(' ', genome, count(*), sum(CAST(row AS DECIMAL(38, 0)))))")
+    return dict(reduce(DataFrame.union, hashed).groupBy("genome").agg(fingerprint).collect()) or {"": "empty"}
+
+
+def stored_index(name: str, build: Callable[..., DataFrame], *sources: DataFrame) -> DataFrame:
+    """What `build` makes of the sources, built only for the genomes whose present rows have no index of this `name`.
+
+    Sources and index name their `genome` or `species`, and `build` must treat each apart. The name must change with
+    whatever else shapes the index. Indexes lie in the folder of `INDEX_FOLDER_SETTING`, or else in the shared folder.
+    A genome's new index counts once its marker exists, so builders may die or work side by side.
     """
-    spark = contigs.sparkSession
-    total = "sum(CAST(xxhash64(genome, chrom, bases) AS DECIMAL(38, 0)))"
-    fingerprint = contigs.selectExpr(f"md5(concat_ws(' ', count(*), {total}))").first()[0]
+    spark, versions = sources[0].sparkSession, _versions(*sources)
     root = spark.conf.get(INDEX_FOLDER_SETTING, None) or f"{shared_folder(spark)}/txlake-indexes"
-    folder = f"{root}/{name}-{fingerprint}"
-    if not list_names(spark, f"{folder}/complete"):
+    markers = {genome: f"{root}/{name}/complete/{version}" for genome, version in versions.items()}
+    genomes_by_build = defaultdict(list)
+    for genome, folder in markers.items():
+        genomes_by_build[max(list_names(spark, folder), default=None)].append(genome)
+    if missing := genomes_by_build.pop(None, None):
         attempt = uuid.uuid4().hex
         with scratch_scope(spark):
-            build(contigs).write.parquet(f"{folder}/{attempt}")
-        create_marker(spark, f"{folder}/complete/{attempt}")
-    return spark.read.parquet(f"{folder}/{max(list_names(spark, f'{folder}/complete'))}")
+            index = build(*(rows.where(_genome_of(rows).isin(missing)) for rows in sources))
+            index.write.parquet(f"{root}/{name}/{attempt}")
+        for genome in missing:
+            create_marker(spark, f"{markers[genome]}/{attempt}")
+        genomes_by_build[attempt] = missing
+    builds = ((spark.read.parquet(f"{root}/{name}/{attempt}"), own) for attempt, own in genomes_by_build.items())
+    return reduce(DataFrame.unionByName, (rows.where(_genome_of(rows).isin(own)) for rows, own in builds))
