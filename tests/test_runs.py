@@ -21,7 +21,7 @@ from tests.tables import (
 )
 from txlake.cli import main
 from txlake.plans import stages
-from txlake.plans.runs import expression_project_run, fastq_project_run, tumour_project_run
+from txlake.plans.runs import delivery_qc_run, expression_project_run, fastq_project_run, tumour_project_run
 
 
 def _fail(*_) -> None:
@@ -192,32 +192,92 @@ def test_delivered_parts_follow_one_another_in_coordinate_order(spark, data, set
     assert regions[1:] == [[name, "chr1", str(own[0]), str(own[-1] + 9)] for name, own in parts.items()]
 
 
+def _with_species(content: str, **species: str) -> str:
+    """Add a species column to a sheet: human, unless `species` names another for the sample."""
+    opening, names, rows = content.partition("Sample_ID")
+    heading, *lines = rows.splitlines()
+    lines = [f"{line},{species.get(line.partition(',')[0], HUMAN)}" for line in lines]
+    return "\n".join([f"{opening}{names}{heading},Sample_Species", *lines])
+
+
+def _packed(*reads: tuple[str, str]) -> bytes:
+    return gzip.compress("".join(f"@{name}\n{seq}\n+\n{'F' * len(seq)}\n" for name, seq in reads).encode())
+
+
+def test_delivery_qc_judges_a_shared_sample_by_each_of_its_sheets(spark, data, out):
+    bases = random_bases(random.Random(1), 600)
+    sheets = [
+        _with_species(sheet(["S1", "unsequenced"], Strandness="reverse", Adapter=f"{bases[20:32]}\nAdapter,NNNN")),
+        _with_species(sheet(["S1"], ProjectID="P2", PipelineProfile="uroscan", Adapter="NNNN"), S1="Danio rerio"),
+    ]
+    gene = exon("A", 1, 600)
+    lab = data(
+        sample_sheets=[{"content": content} for content in sheets],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[{**gene, "attributes": gene["attributes"] + ' tag "housekeeping";'}],
+        fastq_reads=[{"read_name": seq, "seq": seq, "qual": "F" * 40} for seq in (bases[:40], "A" * 40)],
+        alignments=pair("M:1:F:1:1:5:5", 1, 31) + pair("M:1:F:1:1:9:9", 1, 31),
+    )
+    (out / "delivery/P1/qc").mkdir(parents=True)
+    (out / "delivery/P1/qc/P1_full_qc.tsv").write_text("left by a failed run")
+    # Forty bases on the first hundred of six hundred positions give a 5' bias of 6. The mates lie 20 bases apart.
+    assert rows_of(delivery_qc_run(spark, lab, str(out))) == [
+        pytest.approx(("P1", "S1", HUMAN, "SECOND_READ_TRANSCRIPTION_STRAND", 2, 50, 50, 100, 0, 6, 0, 0, 20)),
+        ("P2", "S1", "Danio rerio", "NONE", 2, None, 0, *[None] * 6),
+    ]
+    delivered = files_below(out / "delivery")
+    assert delivered["P1/qc/P1_full_qc.tsv"].splitlines()[1].startswith(b"P1\tS1\tHomo sapiens\t")
+    assert [name for name in delivered if "no_annotation" in name] == ["P2/qc/S1.no_annotation.tsv"]
+    assert delivered["P2/qc/S1.duplicate_tags.tsv"].count(b"\tSQ\t") == 2
+    read_tables = ("report", "per_base_quality", "base_content", "gc_content", "read_lengths", "adapter_content")
+    assert {f"P2/read_qc/S1.{name}.tsv" for name in read_tables} < delivered.keys()
+
+
 def test_one_call_takes_sheets_and_fastq_files_to_a_matrix_and_a_report(spark, data, out, monkeypatch):
     bases = random_bases(random.Random(1), 900)
-    reads = [bases[110:170], bases[170:200] + bases[400:430], bases[700:760]]
-    fastq = gzip.compress("".join(f"@r{n}\n{seq}\n+\n{'F' * len(seq)}\n" for n, seq in enumerate(reads)).encode())
-    sheets = [sheet(["S1"]), sheet(["T1"], ProjectID="P2", PipelineProfile="uroscan"), sheet(["S3"], ProjectID="P3")]
+    reads = [("r0", bases[110:170]), ("r1", bases[170:200] + bases[400:430]), ("r2", bases[700:760])]
+    files = {
+        "P1/S1": _packed(*reads, ("r0", "N" * 60)),
+        "P2/T1": _packed(*reads),
+        "P2/S1": _packed(("r0", "N" * 60)),
+        "P4/cut": _packed(*reads)[:-9],
+        "P4/fish": _packed(*reads),
+        "P4/S1": _packed(reads[0]),
+        "P4/empty": _packed(),
+    }
+    sheets = [sheet(["S1"]), sheet(["T1", "S1"], ProjectID="P2", PipelineProfile="uroscan")]
+    sheets += [sheet(["S3"], ProjectID="P3"), sheet(["cut", "fish", "S1", "empty"], ProjectID="P4")]
     lab = data(
-        sample_sheets=[{"content": content} for content in sheets],
-        stored_files=[{"path": f"input/{name}_R1.fastq.gz", "content": fastq} for name in ("P1/S1", "P2/T1")],
+        sample_sheets=[{"content": _with_species(content, fish="Danio rerio")} for content in sheets],
+        stored_files=[{"path": f"input/{name}_R1.fastq.gz", "content": content} for name, content in files.items()],
         genome_contigs=[{"bases": bases}],
         gtf_rows=[exon("A", 101, 200), exon("A", 401, 500), exon("B", 601, 800)],
         pair_rules=[{"classifier": "Grade", "gene_a": "a", "gene_b": "b"}],
     )
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
         patch.setattr(stages, "gene_counting", _fail)
+        patch.setattr(stages, "alignment_delivery", _fail)
         fastq_project_run(spark, lab, str(out))
-    for finished in ("operators.aligner.align", "plans.runs.map_to_transcripts"):
-        monkeypatch.setattr(f"txlake.{finished}", _fail)
+    assert not list(out.rglob("*_Log.final.out")) and not list(out.rglob("run.done"))
+    for finished in ("alignment", "quantification", "duplicate_marking", "reporting", "transcript_qc"):
+        monkeypatch.setattr(stages, finished, _fail)
     samples = fastq_project_run(spark, lab, str(out))
-    assert rows_of(samples, "sample_id", "status", "n_reads", "n_assigned", "grade") == [
-        ("S1", "done", 3, 3, None),
-        ("S3", "missing_fastq", None, None, None),
-        ("T1", "done", None, None, "Grad 3"),
+    assert rows_of(samples, "project_id", "sample_id", "status", "n_reads", "n_mapped", "n_assigned", "grade") == [
+        ("P1", "S1", "done", 3, 3, 3, None),
+        ("P2", "S1", "done", 1, 0, None, None),
+        ("P2", "T1", "done", 3, 3, None, "Grad 3"),
+        ("P3", "S3", "missing_fastq", *[None] * 4),
+        ("P4", "S1", "done", 1, 1, 1, None),
+        ("P4", "cut", "corrupt_fastq", *[None] * 4),
+        ("P4", "empty", "done", 0, 0, 0, None),
+        ("P4", "fish", "no_reference", *[None] * 4),
     ]
+    assert sorted(path.parent.name for path in out.rglob("run.done")) == ["P1", "P2"]
+    assert list(files_below(out / "delivery/P2/gene_results")) == ["T1.genes.results"]
     results = {"S1": "featurecounts/P1_geneid.featureCounts.txt", "T1": "bladderreport/T1.report.html"}
     for project, (sample, result) in zip(("P1", "P2"), results.items()):
         expected = {f"read_qc/{sample}.{name}.tsv" for name in ("screen", "gc_content", "duplication_levels")}
         expected |= {f"qc/{sample}.{name}.tsv" for name in ("rna_metrics", "strand_metrics", "gene_body_coverage")}
         assert expected | {result, f"star/{sample}_Log.final.out"} < files_below(out / "delivery" / project).keys()
         assert "duplicate_tag" in pq.read_table(out / f"delivery/{project}/star/{sample}").column_names
+        assert set(pq.read_table(out / f"delivery/{project}/star/{sample}")["sample_id"].to_pylist()) == {sample}

@@ -15,7 +15,7 @@ from txlake.operators.projects import setup_status
 from txlake.plans.count_files import write_fpkm
 from txlake.plans.importing import IMPORTED_TABLES, SPECIES_READERS, import_files
 from txlake.plans.projects import prime_projects
-from txlake.plans.runs import run_projects, start_from_fastq
+from txlake.plans.runs import run_from_fastq, run_projects
 from txlake.plans.sheets import checked_sheets
 from txlake.plans.stages import Run
 from txlake.session import build_session
@@ -37,7 +37,8 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
         return
     run = Run(spark, options.data_dir, options.out_dir, options.fastq_dir, options.full_qc)
     if options.from_fastq:
-        run = start_from_fastq(run, primed)
+        _show_statuses("Samples", run_from_fastq(run, primed, options.report_date))
+        return
     for kind, samples in run_projects(run, primed, options.report_date).items():
         _show_statuses(f"{kind.capitalize()} samples", samples)
 

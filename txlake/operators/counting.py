@@ -44,7 +44,8 @@ def unit_evidence(
     """What each primary record says about its unit (`by`, `qname`, `single_id`): one row per `gene_id` hit or null."""
     settings = lookup(samples.select(*by, "species", "strandness", "paired"))
     records = primary_mapped(alignments).withColumn("multi", F.expr(sam.IS_MULTI_MAPPED))
-    blocks = with_blocks(spread(records, "qname").join(settings, "sample_id"), "NOT multi")
+    keys = [name for name in by if name in alignments.columns]
+    blocks = with_blocks(spread(records, "qname").join(settings, keys), "NOT multi")
     return overlap_join(blocks, gene_segments(genes), "left").selectExpr(
         *by,
         "qname",

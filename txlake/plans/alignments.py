@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txlake.catalog import job
 from txlake.functions import sam
 from txlake.operators import aligner, alignments, annotation, duplicates
+from txlake.operators.duplicates import DuplicateSets
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
 from txlake.operators.reads import sound_reads
 from txlake.operators.scaling import number_rows, restrict_to
@@ -38,15 +39,15 @@ def align_samples(
             transcripts = materialize(annotation.transcripts(gtf_rows))
             records = aligner.align(reads, samples, contigs, transcripts, first_id)
             junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
-            logs = aligner.log_files(alignments.mapping_summary(records), junctions, libraries)
+            texts = aligner.log_texts(alignments.mapping_summary(records), junctions)
             with store.new_load() as load:
                 side_by_side(
                     store.spark,
                     lambda: write_sorted(load, records),
-                    lambda: load.write("logs", logs.withColumn("modified_at", F.current_timestamp())),
+                    lambda: load.write("logs", aligner.log_files(texts.join(libraries, "sample_id"))),
                     lambda: load.write("samples", records.groupBy("sample_id").agg(F.max("aln_id").alias("last_id"))),
                 )
-    logs = store.all_rows("logs").selectExpr("path", "modified_at", "CAST(content AS BINARY) AS content")
+    logs = store.all_rows("logs", SCHEMAS["stored_files"])
     write_files(logs, folder, keep_existing=True)
     return store.all_rows("alignments", SCHEMAS["alignments"]), logs
 
@@ -98,7 +99,8 @@ def splice_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignments.splice_junctions(records, samples, annotation.transcripts(gtf_rows), contigs)
 
 
-def _sets_and_tags(records: DataFrame, pixel_distance: int) -> tuple[duplicates.DuplicateSets, DataFrame]:
+def sets_and_tags(records: DataFrame, pixel_distance: int = PIXEL_DISTANCE) -> tuple[DuplicateSets, DataFrame]:
+    """The records' stored sets of copies, and the tag of each duplicate."""
     fragments = materialize(duplicates.fragments(records))
     sets, optical = side_by_side(
         records.sparkSession,
@@ -108,14 +110,15 @@ def _sets_and_tags(records: DataFrame, pixel_distance: int) -> tuple[duplicates.
     return sets, duplicates.tag_duplicates(fragments, sets, optical)
 
 
-def marked_with_metrics(records: DataFrame, with_tags: bool) -> tuple[DataFrame, DataFrame]:
-    """The records with their duplicates flagged, and tagged if asked, and the duplication metrics."""
+def marked_with_metrics(records: DataFrame, with_tags: bool) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The records with their duplicates flagged, and tagged if asked; the duplication metrics; and any tags alone."""
     if with_tags:
-        sets, tags = _sets_and_tags(records, PIXEL_DISTANCE)
+        sets, tags = sets_and_tags(records)
+        tags = materialize(tags)
         to_mark = records.join(tags.selectExpr("aln_id", "tag AS duplicate_tag"), "aln_id", "left")
     else:
-        sets, to_mark = duplicates.duplicate_sets(duplicates.fragments(records), stored=True), records
-    return duplicates.mark_duplicates(to_mark, sets), duplicates.duplication_metrics(records, sets)
+        sets, tags, to_mark = duplicates.duplicate_sets(duplicates.fragments(records), stored=True), None, records
+    return duplicates.mark_duplicates(to_mark, sets), duplicates.duplication_metrics(records, sets), tags
 
 
 @job
@@ -126,7 +129,7 @@ def mark_duplicates(
 
     `with_tags` adds the column `duplicate_tag` to the stored records; see `duplicate_tags`.
     """
-    marked, metrics = marked_with_metrics(_records(spark, data_dir), with_tags)
+    marked, metrics, _ = marked_with_metrics(_records(spark, data_dir), with_tags)
     marked, _ = open_store(spark, out_dir).add(alignments=marked, metrics=metrics)
     return marked.selectExpr("aln_id", "sample_id", "flag", f"{sam.any_set(sam.DUPLICATE)} AS is_duplicate")
 
@@ -141,7 +144,7 @@ def duplication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_tags(spark: SparkSession, data_dir: str, pixel_distance: int = PIXEL_DISTANCE) -> DataFrame:
     """Tell duplicates that arose on the flow cell (`SQ`) from those that arose in the library (`LB`)."""
-    _, tags = _sets_and_tags(_records(spark, data_dir), pixel_distance)
+    _, tags = sets_and_tags(_records(spark, data_dir), pixel_distance)
     return tags
 
 

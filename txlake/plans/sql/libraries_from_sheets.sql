@@ -1,8 +1,8 @@
 -- uses: primed_sheets, sheet_samples
 WITH adapters AS (
     SELECT sheet_id, split_part(line, ',', 1) AS key,
-           nullif(rtrim(string_agg(split_part(line, ',', 2), chr(10) ORDER BY line_no), chr(10)), '') AS bases
-    FROM sheet_lines GROUP BY ALL
+           nullif(arg_min(split_part(line, ',', 2), line_no), '') AS bases
+    FROM sheet_lines WHERE contains(line, ',') GROUP BY ALL
 )
 SELECT sample_id, project_id, profile, coalesce(species, sheet_species) AS species,
        coalesce(strandness, sheet_strandness) AS strandness,

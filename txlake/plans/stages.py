@@ -13,20 +13,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.functions.common import file_path, named
-from txlake.operators import annotation, project_qc, reads, reports, rna_metrics, subtypes
+from txlake.functions import sam
+from txlake.functions.common import file_path, named, recode
+from txlake.operators import abundance, aligner, annotation, duplicates, project_qc, reads, reports, rna_metrics
 from txlake.operators.aligner_logs import parsed_logs, unique_shares
+from txlake.operators.alignments import mapping_summary, splice_junctions
+from txlake.operators.cases import Cases
 from txlake.operators.delivery import checksum_manifest, manifest_lines
-from txlake.operators.projects import as_libraries
+from txlake.operators.projects import METRICS_STRANDS
+from txlake.operators.references import stored_sequences
 from txlake.operators.scaling import lookup, restrict_to
-from txlake.operators.word_matching import contaminant_screen
-from txlake.plans.alignments import marked_with_metrics
+from txlake.operators.subtypes import classify
+from txlake.operators.word_matching import contaminant_screen, map_to_transcripts, unplaced_hits
+from txlake.plans.alignments import marked_with_metrics, sets_and_tags
 from txlake.plans.counting import write_counts
 from txlake.plans.quality import write_qc_tables
 from txlake.plans.reads import write_read_qc
 from txlake.session import side_by_side
 from txlake.sources.files import checksum_files, list_files, move_files, write_files, write_lines, write_tsv
-from txlake.sources.scratch import materialize
+from txlake.sources.gene_results import write_gene_files
+from txlake.sources.scratch import materialize, scratch_scope
 from txlake.sources.sorted_alignments import write_sorted_parts
 from txlake.sources.store import Load, Store
 from txlake.sources.tables import read_table
@@ -44,7 +50,7 @@ class Run:
 
     `fastq_dir` holds FASTQ files that aren't in the file store. `full_qc` adds the contaminant screen, the
     detailed read tables, duplicate tags and all RNA metrics to every profile. `derived` holds tables that the run has
-    made itself, to be read in place of the lab's.
+    made itself, to be read in place of the lab's. Their reads and alignments belong to a `project_id` each.
     """
 
     spark: SparkSession
@@ -59,10 +65,12 @@ class Run:
         rows = self.derived[name] if name in self.derived else read_table(self.spark, self.data_dir, name)
         return rows if of_samples is None else restrict_to(rows, of_samples, "sample_id")
 
-    def write_per_sample(self, rows: DataFrame, work: DataFrame, name: str, *order_by: str) -> None:
-        """Write each sample's rows to a file in every project that it belongs to; `%s` in `name` is the sample."""
-        if "project_id" not in rows.columns:
-            rows = rows.join(lookup(work.select(SAMPLE_KEYS)), "sample_id")
+    def cases(self, work: DataFrame, *settings: str) -> Cases:
+        """What must be analysed apart in `work`, if the analysis depends on the columns `settings`."""
+        return Cases(work, SAMPLE_KEYS if self.derived else ["sample_id"], settings)
+
+    def write_per_sample(self, rows: DataFrame, name: str, *order_by: str) -> None:
+        """Write each project's rows of each sample to a file in its delivery folder; `%s` in `name` is the sample."""
         write_tsv(rows, self.folder, file_path(f"delivery/%s/{name}", *SAMPLE_KEYS), order_by or ["sample_id"])
 
     def store(self, stage: str) -> Store:
@@ -79,70 +87,126 @@ class Run:
                 _log.info("Stage %s has nothing left to do.", name)
                 return finished
         _log.info("Stage %s starts.", name)
-        with store.new_load() as load:
+        with store.new_load() as load, scratch_scope(self.spark):
             figures = load.write("figures", project_qc.gather(work.select(SAMPLE_KEYS), action(self, load, work)))
         _log.info("Stage %s is finished.", name)
         return store.all_rows("figures", figures.schema)
 
 
-def _write_tables(run: Run, work: DataFrame, folder: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Write each sample's rows of each table to `<folder>/<sample>.<table>.tsv`. They add no figures."""
-    writes = (
-        partial(run.write_per_sample, rows, work, f"{folder}/%s.{name}.tsv", *rows.columns)
-        for name, rows in tables.items()
+def _write_tables(run: Run, cases: Cases, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each sample's rows of each table to `<folder>/<sample>.<table>.tsv`. Returns the tables, computed once."""
+
+    def write(name: str) -> DataFrame:
+        rows = materialize(tables[name])
+        run.write_per_sample(cases.named(rows), f"{folder}/%s.{name}.tsv", *rows.columns)
+        return rows
+
+    return dict(zip(tables, side_by_side(run.spark, *(partial(write, name) for name in tables))))
+
+
+def alignment(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """The tables `alignments`, each sample's against its own species, and `logs`, which are delivered later."""
+    cases, contigs = run.cases(work, "species"), run.table("genome_contigs")
+    samples, transcripts = cases.libraries(), materialize(annotation.transcripts(run.table("gtf_rows")))
+    earlier = run.store("alignment").all_rows("figures", "last_id bigint")
+    first_id = earlier.selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
+    records = aligner.align(cases.rows(run.table("fastq_reads")), samples, contigs, transcripts, first_id)
+    summary = project_qc.gather(samples, mapping_summary(records))
+    logs = aligner.log_texts(summary, splice_junctions(records, samples, transcripts, contigs))
+    side_by_side(
+        run.spark,
+        partial(load.write, "alignments", cases.named(records)),
+        partial(load.write, "logs", aligner.log_files(cases.named(logs))),
     )
-    side_by_side(run.spark, *writes)
+    figures = named(n_mapped=f"count_if({sam.IS_MAIN})", last_id="max(aln_id)")
+    return cases.named(records.groupBy("sample_id").agg(*figures))
+
+
+def quantification(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """The table `gene_results` from raw reads, also as `gene_results/<sample>.genes.results`."""
+    cases, gtf_rows = run.cases(work, "species"), run.table("gtf_rows")
+    sequences = stored_sequences(gtf_rows, run.table("genome_contigs"))
+    hits = unplaced_hits(map_to_transcripts(cases.rows(run.table("fastq_reads")), cases.libraries(), sequences))
+    values = abundance.gene_abundance(abundance.transcript_abundance(hits, sequences), annotation.genes(gtf_rows))
+    values = materialize(cases.named(values))
+    write_gene_files(values, run.folder, file_path("delivery/%s/gene_results/%s.genes.results", *SAMPLE_KEYS))
+    load.write("gene_results", abundance.as_gene_results(values, "project_id"))
     return work.select(SAMPLE_KEYS)
 
 
 def read_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Raw-read QC, as `read_qc/<sample>.*.tsv`."""
-    tables = write_read_qc(load, run.table("fastq_reads", work))
+    cases = run.cases(work)
+    tables = write_read_qc(load, cases.rows(run.table("fastq_reads")))
+    tables = {name: cases.named(rows) for name, rows in tables.items()}
     side_by_side(
         run.spark,
-        partial(run.write_per_sample, tables["report"], work, "read_qc/%s.report.tsv", "mate"),
+        partial(run.write_per_sample, tables["report"], "read_qc/%s.report.tsv", "mate"),
         *(
-            partial(run.write_per_sample, tables[name], work, f"read_qc/%s.{name}.tsv", "mate", "position")
+            partial(run.write_per_sample, tables[name], f"read_qc/%s.{name}.tsv", "mate", "position")
             for name in ("per_base_quality", "base_content")
         ),
     )
     counts = named(n_reads="nullif(sum(n_reads), 0)", n_read_rows="sum(n_reads + n_rejected)")
-    content = tables["base_content"].groupBy("sample_id").agg(*named(gc_pct=reads.overall_gc_pct()))
-    return project_qc.gather(tables["report"].groupBy("sample_id").agg(*counts), content)
+    content = tables["base_content"].groupBy(SAMPLE_KEYS).agg(*named(gc_pct=reads.overall_gc_pct()))
+    return project_qc.gather(tables["report"].groupBy(SAMPLE_KEYS).agg(*counts), content)
 
 
 def contaminant_screening(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """The contaminant screen, as `read_qc/<sample>.screen.tsv`."""
-    screen = contaminant_screen(run.table("fastq_reads", work), run.table("genome_contigs"))
-    run.write_per_sample(screen, work, "read_qc/%s.screen.tsv", "mate", "genome")
-    return work.select(SAMPLE_KEYS)
+    """The screen of both mates against all genomes, as `read_qc/<sample>.screen.tsv`."""
+    cases = run.cases(work)
+    screen = contaminant_screen(cases.rows(run.table("fastq_reads")), run.table("genome_contigs"))
+    tables = _write_tables(run, cases, "read_qc", {"screen": screen})
+    return project_qc.own_genome_shares(cases.named(tables["screen"]), work)
 
 
 def read_details(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Adapter content, GC content, duplication levels and overrepresented sequences, in `read_qc/`."""
-    fastq_reads, libraries = run.table("fastq_reads", work), as_libraries(work)
+    """Adapters, mean qualities, GC content, lengths, duplication and overrepresented sequences, in `read_qc/`."""
+    cases = run.cases(work, "adapter_1", "adapter_2")
+    fastq_reads, libraries = cases.rows(run.table("fastq_reads")), cases.libraries()
     tables = {
         "adapter_content": reads.adapter_content(fastq_reads, libraries),
+        "per_read_quality": reads.per_read_quality(fastq_reads),
         "gc_content": reads.gc_histogram(fastq_reads),
+        "read_lengths": reads.length_histogram(fastq_reads),
         "duplication_levels": reads.duplication_levels(fastq_reads),
         "overrepresented": reads.overrepresented_sequences(fastq_reads, libraries),
     }
-    return _write_tables(run, work, "read_qc", tables)
+    return cases.named(project_qc.adapter_shares(_write_tables(run, cases, "read_qc", tables)["adapter_content"]))
+
+
+def _write_duplicate_qc(run: Run, cases: Cases, metrics: DataFrame, tags: DataFrame | None = None) -> DataFrame:
+    """Write the metrics and any tags to `qc/`, and return their figures. Without tags, `n_optical` is null."""
+    tables = {"duplication_metrics": metrics} | ({} if tags is None else {"duplicate_tags": tags})
+    tables = _write_tables(run, cases, "qc", tables)
+    figures = tables["duplication_metrics"].selectExpr(
+        "sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct"
+    )
+    if tags is None:
+        return cases.named(figures.withColumn("n_optical", F.lit(None).cast("bigint")))
+    optical = tables["duplicate_tags"].groupBy("sample_id").agg(*named(n_optical="count_if(tag = 'SQ')"))
+    return cases.named(project_qc.gather(cases.libraries(), figures, optical).fillna({"n_optical": 0}))
+
+
+def duplicate_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """Duplicate tags and duplication metrics, in `qc/`. The records themselves aren't written again."""
+    cases = run.cases(work)
+    records = cases.rows(run.table("alignments"))
+    sets, tags = sets_and_tags(records)
+    return _write_duplicate_qc(run, cases, duplicates.duplication_metrics(records, sets), tags)
 
 
 def duplicate_marking(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Duplicate-marked alignments in sorted parts, ready for `alignment_delivery`, and their metrics."""
-    marked, metrics = marked_with_metrics(run.table("alignments", work), with_tags=run.full_qc)
+    cases = run.cases(work)
+    marked, metrics, tags = marked_with_metrics(cases.rows(run.table("alignments")), with_tags=run.full_qc)
     folders = work.select(*SAMPLE_KEYS, file_path("delivery/%s/star/%s", *SAMPLE_KEYS).alias("folder"))
-    metrics = load.write("metrics", metrics)
-    side_by_side(
+    _, figures = side_by_side(
         run.spark,
-        partial(write_sorted_parts, load, marked, folders),
-        partial(run.write_per_sample, metrics, work, "qc/%s.duplication_metrics.tsv"),
-    )
-    return metrics.selectExpr(
-        "sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct"
+        partial(write_sorted_parts, load, cases.named(marked), folders),
+        partial(_write_duplicate_qc, run, cases, metrics, tags),
     )
+    return figures
 
 
 def alignment_delivery(run: Run, load: Load, work: DataFrame) -> DataFrame:
@@ -157,46 +221,41 @@ def alignment_delivery(run: Run, load: Load, work: DataFrame) -> DataFrame:
     side_by_side(
         run.spark,
         partial(move_files, parts.selectExpr("uri", "folder || '/' || file AS path").distinct(), run.folder),
-        partial(run.write_per_sample, regions, work, "star/%s.regions.tsv", "file", "chrom"),
+        partial(run.write_per_sample, regions, "star/%s.regions.tsv", "file", "chrom"),
     )
     return work.select(SAMPLE_KEYS)
 
 
-def _with_sheet_settings(work: DataFrame) -> DataFrame:
-    """Each sample with its sheet's library settings. One shared by projects with equal settings is processed once."""
-    settings = named(species="header.Species", strandness="header.Strandness", paired="header.PairedEnd = 'true'")
-    return work.select(*SAMPLE_KEYS, *settings).withColumn("setting", F.xxhash64("species", "strandness", "paired"))
-
-
-def _with_own_settings(work: DataFrame) -> DataFrame:
-    """Each sample with the species and strandness of its own line."""
-    return work.selectExpr(*SAMPLE_KEYS, "species", "strandness", "header.PairedEnd = 'true' AS paired")
-
-
 def gene_counting(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """The count matrix and its summary."""
-    records, samples = run.table("alignments", work), _with_sheet_settings(work)
+    """The count matrix and its summary. A matrix has one list of genes, so the sheet's header sets how all count."""
+    settings = {"species": "header.Species", "strandness": "header.Strandness", "paired": "header.PairedEnd = 'true'"}
+    cases = run.cases(work.select(*SAMPLE_KEYS, *named(**settings)), *settings)
+    records, samples = cases.labelled(run.table("alignments")).drop("project_id"), cases.members
     genes = materialize(annotation.genes(run.table("gtf_rows")))
-    counts, summary = write_counts(load, run.folder, records, samples, genes, ("sample_id", "setting"))
+    counts, summary = write_counts(load, run.folder, records, samples, genes, ("sample_id", "case_id"))
     detected = counts.groupBy(SAMPLE_KEYS).agg(*named(n_genes="count_if(n > 0)"))
     return project_qc.gather(project_qc.assigned_shares(summary), detected)
 
 
 def base_metrics(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """RNA metrics, as `qc/<sample>.rna_metrics.tsv`."""
-    by, gtf_rows = ["sample_id", "species"], run.table("gtf_rows")
-    samples = annotation.annotated_samples(_with_own_settings(work), gtf_rows).select("project_id", *by)
-    classes = annotation.base_classes(gtf_rows)
-    metrics = rna_metrics.base_metrics(run.table("alignments", work), samples.select(by).distinct(), classes, by)
-    metrics = load.write("metrics", samples.join(metrics, by))
-    run.write_per_sample(metrics, work, "qc/%s.rna_metrics.tsv")
-    return metrics.select(*SAMPLE_KEYS, "mrna_pct")
+    """RNA metrics, as `qc/<sample>.rna_metrics.tsv`. A species without annotation gets `no_annotation.tsv` instead."""
+    cases, gtf_rows = run.cases(work, "species"), run.table("gtf_rows")
+    unannotated = work.join(annotation.annotated_samples(work, gtf_rows), SAMPLE_KEYS, "left_anti")
+    samples = annotation.annotated_samples(cases.libraries(), gtf_rows)
+    metrics = rna_metrics.base_metrics(cases.rows(run.table("alignments")), samples, annotation.base_classes(gtf_rows))
+    tables, _ = side_by_side(
+        run.spark,
+        partial(_write_tables, run, cases, "qc", {"rna_metrics": metrics}),
+        partial(run.write_per_sample, unannotated.select(*SAMPLE_KEYS, "species"), "qc/%s.no_annotation.tsv"),
+    )
+    return cases.named(tables["rna_metrics"].select("sample_id", "mrna_pct"))
 
 
 def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """Gene-body coverage, inner distance, end bias and strand metrics, in `qc/`."""
-    records, gtf_rows = run.table("alignments", work), run.table("gtf_rows")
-    samples = annotation.annotated_samples(as_libraries(work), gtf_rows)
+    cases = run.cases(work.withColumn("strandness", recode("metrics_strand", METRICS_STRANDS)), "species", "strandness")
+    records, gtf_rows = cases.rows(run.table("alignments")), run.table("gtf_rows")
+    samples = materialize(annotation.annotated_samples(cases.libraries(), gtf_rows))
     transcripts = materialize(annotation.transcripts(gtf_rows))
     tables = {
         "gene_body_coverage": rna_metrics.gene_body_coverage(records, samples, transcripts),
@@ -204,7 +263,14 @@ def transcript_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
         "end_bias": rna_metrics.end_bias(records, samples, transcripts),
         "strand_metrics": rna_metrics.strand_metrics(records, samples, annotation.genes(gtf_rows)),
     }
-    return _write_tables(run, work, "qc", tables)
+    tables = _write_tables(run, cases, "qc", tables)
+    figures = project_qc.gather(
+        tables["strand_metrics"].select("sample_id", "correct_pct"),
+        tables["end_bias"].drop("n_transcripts"),
+        project_qc.three_prime_shares(tables["gene_body_coverage"]),
+        project_qc.distance_modes(tables["inner_distance"]),
+    )
+    return cases.named(figures)
 
 
 def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
@@ -223,8 +289,8 @@ def closing(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 def reporting(run: Run, load: Load, work: DataFrame, gene_results: DataFrame, report_date: date) -> DataFrame:
     """Each sample's classifier record and report page. Its facts come from the sheet."""
-    expression = restrict_to(gene_results, work, "sample_id")
-    calls = subtypes.classify(expression, run.table("pair_rules"), run.table("forest_nodes"))
+    cases = run.cases(work)
+    calls = cases.named(classify(cases.rows(gene_results), run.table("pair_rules"), run.table("forest_nodes")))
     facts = work.selectExpr("*", "CAST(NULL AS STRING) AS dv200", "CAST(NULL AS DATE) AS arrived_on")
     logs = parsed_logs(run.table("stored_files"))
     records = load.write("records", reports.report_records(facts, calls, logs, report_date))
