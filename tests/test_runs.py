@@ -22,6 +22,7 @@ from tests.tables import (
 from txlake.cli import main
 from txlake.plans import stages
 from txlake.plans.runs import delivery_qc_run, expression_project_run, fastq_project_run, tumour_project_run
+from txlake.sources.store import Store
 
 
 def _fail(*_) -> None:
@@ -228,7 +229,8 @@ def test_delivery_qc_judges_a_shared_sample_by_each_of_its_sheets(spark, data, o
     delivered = files_below(out / "delivery")
     assert delivered["P1/qc/P1_full_qc.tsv"].splitlines()[1].startswith(b"P1\tS1\tHomo sapiens\t")
     assert [name for name in delivered if "no_annotation" in name] == ["P2/qc/S1.no_annotation.tsv"]
-    assert delivered["P2/qc/S1.duplicate_tags.tsv"].count(b"\tSQ\t") == 2
+    tags = Store(spark, f"{out}/tables/duplicate_qc").all_rows("tags")
+    assert rows_of(tags, "project_id", "aln_id", "tag") == [(name, n, "SQ") for name in ("P1", "P2") for n in (3, 4)]
     read_tables = ("report", "per_base_quality", "base_content", "gc_content", "read_lengths", "adapter_content")
     assert {f"P2/read_qc/S1.{name}.tsv" for name in read_tables} < delivered.keys()
 
@@ -281,3 +283,21 @@ def test_one_call_takes_sheets_and_fastq_files_to_a_matrix_and_a_report(spark, d
         assert expected | {result, f"star/{sample}_Log.final.out"} < files_below(out / "delivery" / project).keys()
         assert "duplicate_tag" in pq.read_table(out / f"delivery/{project}/star/{sample}").column_names
         assert set(pq.read_table(out / f"delivery/{project}/star/{sample}")["sample_id"].to_pylist()) == {sample}
+
+
+def test_a_sample_whose_file_is_mended_joins_the_others_in_the_matrix(spark, data, out, capsys):
+    bases = random_bases(random.Random(1), 300)
+    files = {"S1": _packed(("r", bases[:60])), "S2": b"made up, and no gzip"}
+    lab = data(
+        sample_sheets=[{"content": _with_species(sheet(list(files)))}],
+        stored_files=[{"path": f"input/P1/{name}_R1.fastq.gz", "content": content} for name, content in files.items()],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[exon("A", 1, 300)],
+    )
+    command = ["run", "--data-dir", lab, "--out-dir", str(out), "--from-fastq", "--resume"]
+    main(command)
+    assert "Samples: 1 corrupt_fastq, 1 done" in capsys.readouterr().out and not list(out.rglob("run.done"))
+    (out / "delivery/P1/fastq/P1/S2_R1.fastq.gz").write_bytes(_packed(("a", bases[10:70]), ("b", bases[90:150])))
+    main(command)
+    delivered = files_below(out / "delivery/P1")
+    assert delivered["featurecounts/P1_geneid.featureCounts.txt"].endswith(b"\t1\t2\n") and "run.done" in delivered

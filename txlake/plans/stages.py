@@ -176,23 +176,24 @@ def read_details(run: Run, load: Load, work: DataFrame) -> DataFrame:
 
 
 def _write_duplicate_qc(run: Run, cases: Cases, metrics: DataFrame, tags: DataFrame | None = None) -> DataFrame:
-    """Write the metrics and any tags to `qc/`, and return their figures. Without tags, `n_optical` is null."""
-    tables = {"duplication_metrics": metrics} | ({} if tags is None else {"duplicate_tags": tags})
-    tables = _write_tables(run, cases, "qc", tables)
-    figures = tables["duplication_metrics"].selectExpr(
+    """Write the metrics to `qc/`, and return their figures. Without `tags`, `n_optical` is null."""
+    (metrics,) = _write_tables(run, cases, "qc", {"duplication_metrics": metrics}).values()
+    figures = metrics.selectExpr(
         "sample_id", "n_single_duplicates + 2 * n_pair_duplicates AS n_duplicates", "duplicate_pct"
     )
     if tags is None:
         return cases.named(figures.withColumn("n_optical", F.lit(None).cast("bigint")))
-    optical = tables["duplicate_tags"].groupBy("sample_id").agg(*named(n_optical="count_if(tag = 'SQ')"))
+    optical = tags.groupBy("sample_id").agg(*named(n_optical="count_if(tag = 'SQ')"))
     return cases.named(project_qc.gather(cases.libraries(), figures, optical).fillna({"n_optical": 0}))
 
 
 def duplicate_qc(run: Run, load: Load, work: DataFrame) -> DataFrame:
-    """Duplicate tags and duplication metrics, in `qc/`. The records themselves aren't written again."""
+    """Duplication metrics in `qc/`, and the table `tags`: they grow with depth, so no one task writes a sample's."""
     cases = run.cases(work)
     records = cases.rows(run.table("alignments"))
     sets, tags = sets_and_tags(records)
+    tags = materialize(tags)
+    load.write("tags", cases.named(tags))
     return _write_duplicate_qc(run, cases, duplicates.duplication_metrics(records, sets), tags)
 
 
