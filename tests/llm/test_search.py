@@ -71,6 +71,15 @@ def test_recall_against_brute_force(frame, hidden_dimensions, window):
     assert len(found) == len(truth) and sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("corpus_type, query_type", [("float", "float"), ("double", "float")])
+def test_floats_are_scored_in_double_precision(frame, corpus_type, query_type):
+    matrix = np.vstack([np.random.default_rng(10).standard_normal((40, 5)), np.full(5, 3e38)])
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    rows, asked = (frame(list(vectors.items()), SCHEMA.replace("double", kind)) for kind in (corpus_type, query_type))
+    found = nearest_neighbours(rows, asked.where("vec_id % 10 = 0"), 3, 100, CurveSettings(n_curves=2))
+    assert np.allclose(sorted(found.collect()), brute_force(vectors, distance, 3), rtol=1e-14, atol=0)
+
+
 @pytest.mark.parametrize("rows, n_hits", [([], 0), ([(0, [1.0]), (1, [3.0])], 2)], ids=["empty", "two rows"])
 def test_tables_with_fewer_rows_than_neighbours(frame, rows, n_hits):
     embeddings = frame(rows, SCHEMA)

@@ -29,7 +29,7 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     Null ids and vectors take no part, nor do vectors with a null or non-finite component. A repeated id stands for the
     lowest of its vectors. An empty vector has no terms, and other columns are ignored.
     """
-    rounded = F.transform("vector", lambda component: F.floor(component * scale))
+    rounded = F.transform("vector", lambda component: F.floor(component.cast("double") * scale))
     terms = F.expr("array_compact(transform(rounded, (weight, term) -> IF(weight != 0, term, NULL)))")
     return (
         finite_vectors(embeddings)

@@ -10,17 +10,20 @@ from txlake.functions.common import named
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """The `vec_id` and double `vector` of the rows that have an id and only finite components.
+    """The `vec_id` and `vector` of the rows that have an id and only finite components.
 
-    Ids are meant to be unique. One that is repeated stands for the lowest of its vectors.
+    Ids are meant to be unique. One that is repeated stands for the lowest of its vectors. Components become doubles,
+    except floats: those are shuffled at half the size, and widened without loss where they are used.
     """
-    vectors = embeddings.select(*named(vec_id="bigint(vec_id)", vector="CAST(embedding AS ARRAY<DOUBLE>)"))
+    is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
+    vectors = embeddings.select(*named(vec_id="bigint(vec_id)", vector=vector))
     finite = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('Infinity'))")
     return finite.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows. Shorter ones are filled up with zeros."""
+    """The vectors as rows of doubles. Shorter ones are filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
