@@ -6,7 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from txlake.llm.chat_template import BEGIN, CONTROL_STRINGS, ChatTemplate, parse_turns
-from txlake.llm.chat_windows import WindowBudget, audit_windows, choose_spans, format_windows
+from txlake.llm.chat_windows import (
+    WindowBudget,
+    audit_sections,
+    audit_windows,
+    choose_spans,
+    format_sections,
+    format_windows,
+)
+from txlake.sources.scratch import materialize
 
 # Every chat turn in this file is made up for the tests.
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -59,6 +67,25 @@ def test_windows_keep_the_budget_and_learn_each_answer_once(frame, encoder):
             assert window.n_repeated in ((0,) if (window.section, window.window_no) == (0, 0) else (2, 3))
 
 
+def test_sections_read_back_like_their_windows_wherever_they_lie(frame, encoder):
+    lengths = {1: 700, 2: 16, 3: 17, 4: 1, None: 3}
+    rows = [(conv, n, ("user", "assistant")[n % 2], f"turn {n}") for conv in lengths for n in range(lengths[conv])]
+    conversations = frame([*rows, (5, None, None, None)], SCHEMA, ("windows", "is_whole"))
+    budget = WindowBudget(max_tokens=30, section_turns=16)
+    expected = set(audit_windows(format_windows(conversations, encoder, budget)).collect())
+    assert {row.conv_id: row.n_turns for row in expected} == lengths | {5: 1}
+    sections = format_sections(conversations, encoder, budget)
+    stored = materialize(sections.repartition(5))
+    assert {row.conv_id for row in stored.where("is_whole").collect()} == {2, 4, 5, None}
+    assert set(audit_sections(sections).collect()) == set(audit_sections(stored).collect()) == expected
+
+
+def test_short_conversations_are_formatted_and_read_back_with_one_shuffle(frame, encoder, capsys):
+    audit_sections(format_sections(frame([(1, 0, "user", "Hi")], SCHEMA), encoder)).explain()
+    above_the_input, for_long_conversations = capsys.readouterr().out.split("Scan ExistingRDD")
+    assert above_the_input.count("Exchange") == 1 and "LocalTableScan <empty>" in for_long_conversations
+
+
 def test_the_stop_mark_can_be_learnt(frame, encoder):
     window = format_windows(frame([(1, 0, "assistant", "Hi")], SCHEMA), encoder, WindowBudget(learn_stop=True)).first()
     assert (window.text, window.loss_spans) == ("<s>[ANSWER]Hi</s>", [(11, 17)])
@@ -66,3 +93,4 @@ def test_the_stop_mark_can_be_learnt(frame, encoder):
 
 def test_an_empty_table_has_no_windows(frame, encoder):
     assert audit_windows(format_windows(frame([], SCHEMA), encoder)).collect() == []
+    assert audit_sections(format_sections(frame([], SCHEMA), encoder)).collect() == []

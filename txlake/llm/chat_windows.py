@@ -5,14 +5,16 @@ conversation does, and repeats a few turns of history. Repeated turns are contex
 loss mask in exactly one window.
 
 Turns are formatted in *sections* of bounded length, each with the context that it needs from those before, so a
-conversation of any length spreads over as many tasks as it has sections.
+conversation of any length spreads over as many tasks as it has sections. Most conversations are one section, and
+their texts are shuffled only once, even if they are read back.
 """
 
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from functools import reduce
+from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,18 +26,20 @@ from pyspark.sql.types import StructType
 
 from txlake.functions.common import named
 from txlake.llm.batches import whole_text
-from txlake.llm.chat_template import BEGIN, ChatTemplate, parse_turns, unescape
+from txlake.llm.chat_template import BEGIN, CONTROL_STRINGS, ChatTemplate, parse_turns, unescape
 from txlake.llm.documents import repeat_rows
 from txlake.llm.token_counts import ChunkedEncoder
 from txlake.operators.scaling import lookup, number_rows, sorted_blocks
 from txlake.sources.scratch import materialize
 
-WINDOW_SCHEMA = """
-    conv_id bigint, section bigint, window_no int, n_turns int, n_repeated int, n_tokens int, over_budget boolean,
-    text string, loss_spans array<struct<start: int, end: int>>, input_ids array<int>, loss_mask array<boolean>"""
+WINDOW_TYPE = """struct<
+    window_no: int, n_turns: int, n_repeated: int, n_tokens: int, over_budget: boolean, text: string,
+    loss_spans: array<struct<start: int, end: int>>, input_ids: array<int>, loss_mask: array<boolean>>"""
+SECTION_SCHEMA = f"conv_id bigint, section bigint, windows array<{WINDOW_TYPE}>"
 AUDIT_SCHEMA = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_windows bigint"""
+_READ_BACK = ("conv_id", "section", "window_no", "n_repeated", "text", "loss_spans")
 _ROWS_PER_BATCH = 256
 
 
@@ -85,11 +89,12 @@ class _Formatter:
     def __init__(self, encoder: ChunkedEncoder, budget: WindowBudget):
         self._encoder, self._budget = encoder, budget
         self._template = ChatTemplate(encoder.encoder.special_strings)
-        self._begin = _Turn(BEGIN, encoder.ids(BEGIN).tolist(), None)
+        self._marks = {mark: encoder.ids(mark).tolist() for mark in CONTROL_STRINGS}
+        self._begin = _Turn(BEGIN, self._marks[BEGIN], None)
 
     def _turn(self, row: dict) -> _Turn:
         parts = self._template.render(row["role"], row["text"])
-        ids = [self._encoder.ids(part).tolist() for part in parts]
+        ids = [self._marks.get(part) or self._encoder.ids(part).tolist() for part in parts]
         last = 3 if self._budget.learn_stop else 2
         target = tuple(range(len(units[0]), sum(map(len, units[:last]))) for units in (parts, ids))
         return _Turn("".join(parts), ids[0] + ids[1] + ids[2], target if row["role"] == "assistant" else None)
@@ -128,13 +133,26 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
 
 
+def _in_batches(rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Lists of a bounded number of rows, in which a section counts as many rows as it has windows."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row["windows"]) if "windows" in row else 1
+        if size >= _ROWS_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _stream_rows(df: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], ddl: str) -> DataFrame:
     """Pass each partition, row by row in its order, through a generator."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(transform(_rows(batches)), _ROWS_PER_BATCH):
+        for rows in _in_batches(transform(_rows(batches))):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return df.mapInArrow(apply, schema)
@@ -144,14 +162,17 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns with their `section` and their `purpose` there: its own turn, or a copy as system turn or history."""
+def _sections(turns: DataFrame, budget: WindowBudget) -> dict[bool, DataFrame]:
+    """The turns with their `section` and their `purpose` there: its own turn, or a copy as system turn or history.
+
+    They are kept apart by whether their conversation is whole in one section.
+    """
     size = budget.section_turns
     columns = ("conversation.conv_id", "turn", "role", "text", "section", "purpose")
     turns = turns.withColumn("purpose", F.lit("own"))
     long = materialize(turns.groupBy("conversation").agg(*named(n_turns="count(*)")).where(f"n_turns > {size}"))
     if long.isEmpty():
-        return turns.selectExpr("*", "0L AS section").select(*columns)
+        return {True: turns.selectExpr("*", "0L AS section").select(*columns)}
     long = lookup(long)
     short = turns.join(long, "conversation", "left_anti").selectExpr("*", "0L AS section")
     placed = materialize(sorted_blocks(turns.join(long, "conversation"), "conversation", *_turn_order()))
@@ -161,7 +182,35 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     history = history.withColumn("section", F.col("section") + 1).where(f"section * {size} < n_turns")
     system = repeat_rows(own.where(opens_as_system), f"ceil(n_turns / {size})", "section").where("section > 0")
     copies = history.withColumn("purpose", F.lit("history")).union(system.withColumn("purpose", F.lit("system")))
-    return short.select(*columns).union(own.union(copies).select(*columns))
+    return {True: short.select(*columns), False: own.union(copies).select(*columns)}
+
+
+def format_sections(
+    conversations: DataFrame, encoder: ChunkedEncoder, budget: WindowBudget = WindowBudget()
+) -> DataFrame:
+    """The windows of `format_windows`, with one row per section: `conv_id`, `section` and its `windows` in order.
+
+    `is_whole` says that the section is all of its conversation. A filter on it also spares formatting the others.
+    """
+    formatter = _Formatter(encoder, budget)
+    copies_first = F.array_position(F.lit(["system", "history", "own"]), F.col("purpose"))
+
+    def sections(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
+            yield {"conv_id": conv_id, "section": section, "windows": list(formatter.windows(list(turns)))}
+
+    def formatted(is_whole: bool, turns: DataFrame) -> DataFrame:
+        together = turns.repartition("conv_id", "section")
+        ordered = together.sortWithinPartitions("conv_id", "section", copies_first, *_turn_order())
+        return _stream_rows(ordered.drop("turn"), sections, SECTION_SCHEMA).withColumn("is_whole", F.lit(is_whole))
+
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    turns = conversations.select("turn", *named(conversation=conversation, role=whole_text("role"), text=whole_text()))
+    return reduce(DataFrame.union, (formatted(*kind) for kind in _sections(turns, budget).items()))
+
+
+def _windows_of(sections: DataFrame) -> DataFrame:
+    return sections.select("conv_id", "section", F.inline("windows"))
 
 
 def format_windows(
@@ -176,19 +225,7 @@ def format_windows(
     Null texts and roles are empty, and null ids form one conversation. Null turns come last, ties go by role and
     text, and a repeated row is one more turn. Other columns are ignored, and an empty table gives no rows.
     """
-    formatter = _Formatter(encoder, budget)
-
-    def windows(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-            for window in formatter.windows(list(turns)):
-                yield window | {"conv_id": conv_id, "section": section}
-
-    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
-    turns = conversations.select("turn", *named(conversation=conversation, role=whole_text("role"), text=whole_text()))
-    sections = _sections(turns, budget).repartition("conv_id", "section")
-    copies_first = F.array_position(F.lit(["system", "history", "own"]), F.col("purpose"))
-    ordered = sections.sortWithinPartitions("conv_id", "section", copies_first, *_turn_order())
-    return _stream_rows(ordered.drop("turn"), windows, WINDOW_SCHEMA)
+    return _windows_of(format_sections(conversations, encoder, budget))
 
 
 def _audit(windows: Iterator[dict]) -> Iterator[dict]:
@@ -214,6 +251,11 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     cover the unescaped text under the loss mask. A digest is sequential, so a conversation's windows stream through
     one task, in constant memory.
     """
-    formatted = windows.select("conv_id", "section", "window_no", "n_repeated", "text", "loss_spans")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window_no")
+    ordered = windows.select(*_READ_BACK).repartition("conv_id").sortWithinPartitions("conv_id", "section", "window_no")
     return _stream_rows(ordered, _audit, AUDIT_SCHEMA)
+
+
+def audit_sections(sections: DataFrame) -> DataFrame:
+    """`audit_windows` for the rows of `format_sections`. Whole conversations are read back where they lie."""
+    whole = _stream_rows(_windows_of(sections.where("is_whole")).select(*_READ_BACK), _audit, AUDIT_SCHEMA)
+    return whole.union(audit_windows(_windows_of(sections.where("NOT is_whole"))))

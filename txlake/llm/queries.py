@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.common import named
 from txlake.llm import curve_search, line_dedup, mixing, near_duplicates, packing, pii, term_search, toxicity
-from txlake.llm.chat_windows import WindowBudget, format_windows
+from txlake.llm.chat_windows import WindowBudget, format_sections
 from txlake.llm.encoders import load_encoder
 from txlake.llm.minhash import MinHash
 from txlake.llm.pii_patterns import PATTERN_KINDS
@@ -56,8 +56,8 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def training_windows(conversations: DataFrame) -> DataFrame:
-    """The conversations as windows of the model's context length."""
-    return format_windows(conversations, ChunkedEncoder(load_encoder(RANK_FILE)), WindowBudget(CONTEXT_TOKENS))
+    """The conversations as windows of the model's context length, in one row per section."""
+    return format_sections(conversations, ChunkedEncoder(load_encoder(RANK_FILE)), WindowBudget(CONTEXT_TOKENS))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
