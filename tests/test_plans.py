@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, open_tables
 from tests.tables import pair, rows_of
 from txlake.catalog import all_jobs
+from txlake.operators.grids import for_each_gene
 from txlake.operators.scaling import BROADCAST_LIMIT_SETTING, MAX_LISTED_KEYS, restrict_to
 from txlake.sources import scratch
 from txlake.sources.store import Store
@@ -69,6 +70,16 @@ def test_few_wanted_samples_become_a_filter_and_many_a_join(table, capsys):
         assert rows_of(kept, "sample_id") == [(name,) for name in sorted(wanted)]
 
 
+def test_the_genes_of_one_species_are_listed_by_many_tasks_without_a_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    samples = spark.range(20).selectExpr("id AS sample_id", "IF(id = 0, 'mouse', 'human') AS species")
+    genes = spark.range(1010).selectExpr("id AS gene_id", "IF(id < 10, 'mouse', 'human') AS species")
+    cells = for_each_gene(samples, genes)
+    task_sizes = [size for _, size in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == cells.distinct().count() == 19 * 1000 + 10
+    assert max(task_sizes) < sum(task_sizes) / 4
+
+
 def test_one_position_of_one_sample_is_sorted_by_many_tasks(spark, data, settings, out):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [record for number in range(4000) for record in pair(f"r{number}", 100, 100, flag=0)]

@@ -13,7 +13,7 @@ from txlake.functions import sam
 from txlake.functions.common import file_path, named, share_pct, sql_list
 from txlake.operators.alignments import primary_mapped, with_blocks
 from txlake.operators.annotation import gene_segments
-from txlake.operators.grids import fill_bins
+from txlake.operators.grids import fill_bins, for_each_gene
 from txlake.operators.intervals import SHARED_BASES, overlap_join
 from txlake.operators.scaling import deal_out, lookup, spread
 
@@ -111,8 +111,8 @@ def gene_counts(
     tallies: DataFrame, samples: DataFrame, genes: DataFrame, by: Sequence[str] = ("sample_id",)
 ) -> DataFrame:
     """For each of `samples` and each gene of its species, the number of assigned units `n`, zeros included."""
-    described = lookup(genes.select("species", "gene_id", "gene_name", "gene_type", "length"))
-    cells = deal_out(samples.select(*by, "project_id", "species"), "sample_id").join(described, "species")
+    described = genes.select("species", "gene_id", "gene_name", "gene_type", "length")
+    cells = for_each_gene(deal_out(samples.select(*by, "project_id", "species"), "sample_id"), described)
     return cells.join(tallies.where("status = 'Assigned'"), [*by, "gene_id"], "left").selectExpr(
         "sample_id", "gene_id", "project_id", "gene_name", "gene_type", "length", "coalesce(n, 0) AS n"
     )

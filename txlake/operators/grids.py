@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from txlake.operators.scaling import lookup
 
+PANEL_SLICES = 256
+
 
 def fill_bins(counts: DataFrame, keys: Sequence[str], bin_name: str, all_bins: str, value: str) -> DataFrame:
     """One row per key and element of the SQL array `all_bins`, with 0 where `counts` has none.
@@ -29,3 +31,14 @@ def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     panel is broadcast if its measured size allows that.
     """
     return rows.crossJoin(lookup(members))
+
+
+def for_each_gene(samples: DataFrame, genes: DataFrame) -> DataFrame:
+    """Repeat each sample for every gene of its `species`.
+
+    There are few species, and one may have nearly all samples. So its genes are dealt into slices that join apart,
+    which spreads the work even if the genes are too many to broadcast.
+    """
+    sliced = genes.withColumn("slice", F.pmod(F.hash("gene_id"), F.lit(PANEL_SLICES)))
+    asking = samples.withColumn("slice", F.expr(f"explode(sequence(0, {PANEL_SLICES - 1}))"))
+    return asking.join(lookup(sliced), ["species", "slice"]).drop("slice")
