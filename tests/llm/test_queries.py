@@ -34,6 +34,18 @@ def test_query_matches_its_sql(spark, lab_dir, tables, query, sql):
     assert_same_rows(actual, expected)
 
 
+def test_nearest_neighbours_recall_nine_tenths_of_the_true_ones(spark, lab_dir, tables):
+    truth = tables.sql("""
+        SELECT query.vec_id, other.vec_id FROM embeddings query JOIN embeddings other ON query.vec_id != other.vec_id
+        WHERE query.vec_id % 100 = 0
+        QUALIFY row_number() OVER (
+            PARTITION BY query.vec_id
+            ORDER BY list_distance(query.embedding::DOUBLE[], other.embedding::DOUBLE[]), other.vec_id) <= 10
+    """).fetchall()
+    found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, lab_dir).collect()}
+    assert len(found) == len(truth) and len(found.intersection(truth)) >= 0.9 * len(truth)
+
+
 def test_toxicity_is_right_on_held_out_documents(spark, lab_dir, tables):
     labels = dict(tables.sql("SELECT doc_id, toxic FROM labels").fetchall())
     scores = queries.toxicity_scores(spark, lab_dir).collect()
