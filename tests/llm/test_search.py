@@ -42,10 +42,10 @@ def test_inner_products_equal_brute_force_across_shards_and_blocks(frame):
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, negated_product, 5)
 
 
-@pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (5, 2)])
+@pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (5, 2), (1, 16), (2, 9)])
 def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=dimensions)))
-    keys = hilbert_keys(cells, bits)
+    keys = [int.from_bytes(key.tobytes()) >> (-dimensions * bits % 8) for key in hilbert_keys(cells, bits)]
     assert sorted(keys) == list(range(len(cells)))
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
@@ -71,6 +71,17 @@ def test_recall_against_brute_force(frame, hidden_dimensions, window):
     assert len(found) == len(truth) and sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
 
 
+def test_a_narrow_window_finds_neighbours_inside_a_dense_cluster_of_a_third_of_the_rows(frame):
+    draw = np.random.default_rng(9)
+    hidden = draw.standard_normal((1800, 4))
+    hidden[:600] = 1 + hidden[:600] / 50
+    vectors = dict(enumerate((hidden @ draw.standard_normal((4, 32))).tolist()))
+    rows = frame(list(vectors.items()), SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0 AND vec_id < 600"), 10, 25).collect()
+    truth = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(vectors, distance, 10) if query_id < 600}
+    assert len(found) == len(truth) and sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
+
+
 @pytest.mark.parametrize("corpus_type, query_type", [("float", "float"), ("double", "float")])
 def test_floats_are_scored_in_double_precision(frame, corpus_type, query_type):
     matrix = np.vstack([np.random.default_rng(10).standard_normal((40, 5)), np.full(5, 3e38)])

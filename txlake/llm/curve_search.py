@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from txlake.functions.common import named
 from txlake.llm.batches import sorted_runs
 from txlake.llm.documents import thinned
-from txlake.llm.hilbert import KEY_BITS, Curve
+from txlake.llm.hilbert import MAX_BITS, Curve
 from txlake.llm.vectors import as_matrix, finite_vectors, rank_hits, widen
 from txlake.operators.scaling import number_rows, sorted_blocks, sorted_side, with_row_id
-from txlake.sources.scratch import materialize, scratch_scope
+from txlake.sources.scratch import materialize, release, scratch_scope
 from txlake.sources.tables import empty_table
 
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
@@ -33,10 +33,15 @@ _QUERIES_PER_STEP = 256
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """The shape of the index. Curves are fitted to `fit_sample` points, and the window to `probe_queries` queries."""
+    """The shape of the index. Curves are fitted to `fit_sample` points, and the window to `probe_queries` queries.
+
+    A key has `bits` for each of `dimensions` axes. Points within one cell are in no useful order, so the cells must be
+    finer than the densest cluster.
+    """
 
     n_curves: int = 8
-    dimensions: int = 12
+    dimensions: int = 20
+    bits: int = 12
     recall: float = 0.96
     fit_sample: int = 4096
     probe_queries: int = 200
@@ -44,8 +49,8 @@ class CurveSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not (1 <= self.dimensions <= KEY_BITS and 0 < self.recall <= 1 and self.n_curves > 0):
-            raise ValueError(f"Use one curve or more, 1 to {KEY_BITS} dimensions, and a recall in (0, 1].")
+        if not (self.n_curves > 0 and self.dimensions > 0 and 1 <= self.bits <= MAX_BITS and 0 < self.recall <= 1):
+            raise ValueError(f"Use at least one curve and dimension, 1 to {MAX_BITS} bits, and a recall in (0, 1].")
 
 
 class _Page:
@@ -95,16 +100,20 @@ def _positions(points: DataFrame, settings: CurveSettings) -> DataFrame:
     random = np.random.default_rng(settings.seed)
     curves = [Curve.draw(sample, settings.dimensions, random) for _ in range(settings.n_curves)]
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<binary>")
     def all_keys(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
-        keys = np.column_stack([curve.keys(matrix) for curve in curves])
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(curves), keys.ravel())
+        keys = np.stack([curve.keys(matrix, settings.bits) for curve in curves], axis=1)
+        count = len(matrix) * len(curves)
+        flat = pa.Array.from_buffers(pa.binary(keys.shape[2]), count, [None, pa.py_buffer(keys.tobytes())])
+        return pa.ListArray.from_arrays(np.arange(0, count + 1, len(curves)), flat.cast(pa.binary()))
 
     tie = F.xxhash64("vector").alias("tie")
     keyed = materialize(points.select("point", tie, F.posexplode(all_keys("vector")).alias("curve", "key")))
     placed = materialize(sorted_blocks(keyed, "curve", "key", "tie").drop("key", "tie"))
-    return materialize(number_rows(placed, ["curve"], "position"))
+    positions = materialize(number_rows(placed, ["curve"], "position"))
+    release(keyed, placed)
+    return positions
 
 
 def _ranked(hits: DataFrame, query_ids: DataFrame, k: int) -> DataFrame:

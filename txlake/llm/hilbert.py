@@ -6,25 +6,28 @@ import numpy as np
 
 from txlake.llm.vectors import widen
 
-KEY_BITS = 63
+MAX_BITS = 16
+# On each axis, the cube's centre lies at a random quantile of the sample, at most this far from the median.
+SHIFT = 0.15
+_POWER_STEPS = 3
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The positions along the Hilbert curve of rows of `bits`-bit coordinates, by Skilling's method (2004)."""
-    axes = cells.T.astype(np.int64, order="C")
+    """The positions along the Hilbert curve of rows of `bits`-bit coordinates, by Skilling's method (2004).
+
+    A position is a row of bytes, highest digit first, so keys of any length sort as the positions do.
+    """
+    axes = cells.T.astype(np.uint16, order="C")
     for bit in range(bits - 1, 0, -1):
         below = (1 << bit) - 1
         for axis in axes:
-            is_set = (axis >> bit) & 1 == 1
-            exchanged = np.where(is_set, 0, (axes[0] ^ axis) & below)
-            axes[0] ^= np.where(is_set, below, exchanged)
+            inverted = ((axis >> bit) & 1) * below
+            exchanged = (axes[0] ^ axis) & (below ^ inverted)
+            axes[0] ^= inverted | exchanged
             axis ^= exchanged
-    keys = np.zeros(len(cells), np.int64)
-    for bit in reversed(range(bits)):
-        for axis in axes:
-            # The interleaved bits are a Gray code: each binary digit is the one before it, flipped by the next bit.
-            keys = keys << 1 | (keys ^ (axis >> bit)) & 1
-    return keys
+    # The interleaved bits are a Gray code: each binary digit is the one before it, flipped by the next bit.
+    gray = np.vstack([((axes >> bit) & 1).astype(np.uint8) for bit in reversed(range(bits))])
+    return np.packbits(np.bitwise_xor.accumulate(gray), axis=0).T
 
 
 @dataclass(frozen=True)
@@ -37,18 +40,23 @@ class Curve:
 
     @classmethod
     def draw(cls, sample: np.ndarray, dimensions: int, random: np.random.Generator) -> "Curve":
-        """Random directions that lean to where the sample varies, in a cube of twice its extent, shifted at random."""
+        """Random directions that lean to where the sample varies, in a cube of twice its extent, shifted at random.
+
+        The shift keeps the first cuts near the middle of the data: a cut at its rim would tell few vectors apart.
+        """
         centred = sample - np.median(sample, axis=0)
         directions = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(float).tiny)
-        start = random.standard_normal((sample.shape[1], min(dimensions, sample.shape[1])))
-        projection = np.linalg.qr(directions.T @ (directions @ start)).Q
-        low, high = np.quantile(sample @ projection, [0.005, 0.995], axis=0)
+        projection = random.standard_normal((sample.shape[1], min(dimensions, sample.shape[1])))
+        for _ in range(_POWER_STEPS):
+            projection = np.linalg.qr(directions.T @ (directions @ projection)).Q
+        projected = sample @ projection
+        low, high = np.quantile(projected, [0.005, 0.995], axis=0)
         extent = float((high - low).max()) or 1.0
-        return cls(projection, low - extent * random.random(len(low)), 2 * extent)
+        centre = np.array([np.quantile(axis, 0.5 + random.uniform(-SHIFT, SHIFT)) for axis in projected.T])
+        return cls(projection, centre - extent, 2 * extent)
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's position along the curve."""
-        width, dimensions = self.projection.shape
-        bits = min(KEY_BITS // dimensions, 30)
+    def keys(self, vectors: np.ndarray, bits: int) -> np.ndarray:
+        """Each vector's position along the curve, with each axis cut into 2 ** `bits` cells."""
+        width = len(self.projection)
         shares = np.nan_to_num((widen(vectors, width)[:, :width] @ self.projection - self.corner) / self.edge)
         return hilbert_keys(np.minimum(np.clip(shares, 0, 1) * 2**bits, 2**bits - 1), bits)
