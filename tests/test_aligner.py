@@ -78,6 +78,30 @@ def _mutated(bases: str, *places: int) -> str:
     return "".join(other_strand(base) if place in places else base for place, base in enumerate(bases))
 
 
+def test_one_exact_seed_places_a_read_at_any_offset(spark, data, genome):
+    sequences, expected = {}, []
+    for start in range(100, 106):
+        cuts = {"perfect": (genome[start : start + 20], 0)}
+        for before in (9, 10, 11):
+            cuts[f"seed after {before}"] = (_mutated(genome[start : start + 51], before, before + 21), 2)
+        for name, (seq, mismatches) in cuts.items():
+            for flag, read in ((0, seq), (16, other_strand(seq))):
+                sequences[f"{name} {start} {flag}"] = read
+                expected.append((f"{name} {start} {flag}", flag, start + 1, f"{len(seq)}M", mismatches))
+    lab = data(libraries=[{"sample_id": "S1"}], genome_contigs=[{"bases": genome}], fastq_reads=_reads(sequences))
+    assert rows_of(spliced_read_alignment(spark, lab), "qname", "flag", "pos", "cigar", "tags.nm") == sorted(expected)
+
+
+def test_equal_places_are_found_at_odd_and_even_positions(spark, data):
+    unit = random_bases(random.Random(5), 51)
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": unit + "N" * 30 + unit}],
+        fastq_reads=_reads({"twice": _mutated(unit, 11, 32)}),
+    )
+    assert rows_of(spliced_read_alignment(spark, lab), "pos", "cigar", "tags.nh") == [(1, "51M", 2), (82, "51M", 2)]
+
+
 def test_repeats_hide_no_better_place_no_exon_and_no_mate(spark, data):
     rng = random.Random(4)
     unit, first_exon, second_exon, mate, partner, far = (random_bases(rng, size) for size in (90, 50, 40, 70, 70, 60))
