@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from txlake.llm.pii import SpanFinder, find_personal_data, mask_personal_data, train_span_model
-from txlake.llm.pii_patterns import pattern_spans
+from txlake.llm.pii_patterns import Span, pattern_spans
 from txlake.llm.pii_segments import Segments
-from txlake.llm.semi_crf import best_segmentation, expectations
+from txlake.llm.semi_crf import SemiCrf, best_segmentation, expectations
 
 # All names, addresses, numbers and credentials in this file are made up for the tests.
 ENTITIES = [
@@ -97,6 +97,26 @@ def test_harmless_numbers_and_capitals_are_left_alone(finder):
     assert finder.spans(pa.array(HARMLESS)) == [[], []]
 
 
+@pytest.fixture(scope="module")
+def name_finder() -> SpanFinder:
+    names = ("Tariq Bello", "Ingrid Solheim", "DR. BELLO")
+    examples = [(f"A letter from {name} came.", [Span("name", 14, 14 + len(name))]) for name in names]
+    return SpanFinder(SemiCrf.fit([*examples, ("and so on and so on", [])] * 100))
+
+
+@pytest.mark.parametrize("name", ["Keisha Okafor", "DR. OKAFOR"])
+@pytest.mark.parametrize("before", ["", "7 " + "and so on " * 30])
+def test_a_retrained_model_needs_no_digit_or_cue_nearby(name_finder, before, name):
+    text = f"{before}A letter from {name} came."
+    assert name_finder.spans(pa.array([text])) == [[("name", text.index(name), text.index(" came"), False)]]
+
+
+def test_a_long_line_has_each_span_once_wherever_it_is_cut(name_finder):
+    texts = [" " * shift + "A letter from Keisha Okafor came. " * 600 for shift in range(34)]
+    expected = [[("name", *name.span(), False) for name in re.finditer("Keisha Okafor", text)] for text in texts]
+    assert name_finder.spans(pa.array([*texts, " \n\t", "?!"])) == [*expected, [], []]
+
+
 def test_every_row_is_searched_and_masked_whole(frame, finder):
     long = "😀 step 7 and\n" * 5000 + "page 12, " * 5000
     rows = [(1, None), (2, ""), (None, "é a@b.io"), (None, "é a@b.io"), (3, long + "call (555) 010-4477 or 10.0.0.1")]

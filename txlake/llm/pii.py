@@ -1,7 +1,6 @@
 """Finding and masking personal data: patterns first, then a semi-Markov conditional random field for the rest.
 
-Every entity that the model knows has an *anchor* in it or just before it: a digit, an @, a cue word. Whole texts are
-searched for anchors, and the model segments all text around each of them. Prose without any is outside all entities.
+The model segments every line, so it alone decides what is an entity. A long line is read in overlapping passages.
 """
 
 import re
@@ -20,70 +19,64 @@ from txlake.llm.batches import flatten, over_texts, whole_text
 from txlake.llm.documents import thinned
 from txlake.llm.pii_examples import surrogate_examples
 from txlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from txlake.llm.pii_segments import GIVEN_NAMES, TITLES
+from txlake.llm.pii_segments import GIVEN_NAMES, MAX_SEGMENT_TOKENS, TITLES
 from txlake.llm.semi_crf import SemiCrf
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-ANCHORS = (
+
+# A line with one of these may hold personal data, so training must not present it as harmless prose.
+_SUSPECT = (
     r"[0-9@=]|AKIA|[(\[]at[)\]]|\b(?:(?i:dot|name|dear|signed|patient|password|token|bearer)|"
     + "|".join(word.title() for word in (*TITLES, *GIVEN_NAMES))
     + r")\b"
 )
 
-# An entity starts at most this many characters from an anchor, and is read with this much text on either side.
-ANCHOR_REACH = 48
+# Each stretch of a long line is read with at least this much text on either side.
 CONTEXT_CHARS = 96
 _PASSAGE_CHARS = 8192
 _BATCH_CHARS = 65_536
 _REST_OF_TOKEN = re.compile(r"[^\W_]*")
+_LONGEST_ENTITY = re.compile(rf"(?:\s*+(?:[^\W_]++|\S)){{0,{MAX_SEGMENT_TOKENS}}}")
 
 
 def train_span_model(docs: DataFrame, n_lines: int = 1000, n_examples: int = 4000, seed: int = 0) -> SemiCrf:
-    """Fit a model to surrogates set into a sample of at most `n_lines` anchor-free lines, the same on every run.
+    """Fit a model to surrogates set into a sample of at most `n_lines` lines of plain prose, the same on every run.
 
     Where annotated passages exist, hand them to `SemiCrf.fit` instead.
     """
     few = thinned(docs, n_lines, F.xxhash64(F.lit(seed), "text"))
     lines = few.select(F.explode(F.split(whole_text(), "\n")).alias("line")).where("length(line) BETWEEN 40 AND 400")
     drawn = lines.distinct().orderBy(F.xxhash64(F.lit(seed), "line"), "line")
-    prose = sorted({line for (line,) in drawn.take(n_lines) if not re.search(ANCHORS, line)})
+    prose = sorted({line for (line,) in drawn.take(n_lines) if not re.search(_SUSPECT, line)})
     return SemiCrf.fit(surrogate_examples(prose, n_examples, seed))
 
 
+def _passages(lines: list[str]) -> Iterator[tuple[int, int, int, range, str]]:
+    """Cut the lines into stretches. For each: a batch number, its line, its passage's offset, itself, the passage."""
+    total = 0
+    for number, line in enumerate(lines):
+        start = 0
+        while start < len(line):
+            offset, end, stop = max(start - CONTEXT_CHARS, 0), len(line), len(line)
+            if end - start > _PASSAGE_CHARS:
+                end = _REST_OF_TOKEN.match(line, start + _PASSAGE_CHARS).end()
+                stop = _REST_OF_TOKEN.match(line, _LONGEST_ENTITY.match(line, end).end() + CONTEXT_CHARS).end()
+            total += stop - offset
+            yield total // _BATCH_CHARS, number, offset, range(start, end), line[offset:stop]
+            start = end
+
+
 @dataclass(frozen=True)
 class SpanFinder:
-    """The patterns and a model together. A model of further kinds needs `anchors` that announce those too."""
+    """The patterns and a model together."""
 
     model: SemiCrf
-    anchors: str = ANCHORS
-
-    def _stretches(self, line: str) -> Iterator[tuple[int, int]]:
-        """Disjoint stretches of bounded length that together hold every place where an entity can start."""
-        start = end = 0
-        for anchor in re.finditer(self.anchors, line):
-            if anchor.start() - ANCHOR_REACH > end + 2 * CONTEXT_CHARS or end - start > _PASSAGE_CHARS:
-                if end:
-                    yield start, end
-                start = max(anchor.start() - ANCHOR_REACH, end)
-            end = anchor.end() + ANCHOR_REACH
-        if end:
-            yield start, end
-
-    def _passages(self, lines: list[str]) -> Iterator[tuple[int, int, int, range, str]]:
-        """Per stretch: a batch number, its line, the offset of its passage, the stretch itself, and the passage."""
-        total = 0
-        for number, line in enumerate(lines):
-            for start, end in self._stretches(line):
-                offset = max(start - CONTEXT_CHARS, 0)
-                stop = _REST_OF_TOKEN.match(line, end + CONTEXT_CHARS, end + _PASSAGE_CHARS).end()
-                total += stop - offset
-                yield total // _BATCH_CHARS, number, offset, range(start, end), line[offset:stop]
 
     def _modelled(self, lines: list[str]) -> list[list[Span]]:
-        found = [[] for _ in lines]
-        for _, batch in groupby(self._passages(lines), itemgetter(0)):
+        found, known_tokens = [[] for _ in lines], {}
+        for _, batch in groupby(_passages(lines), itemgetter(0)):
             _, numbers, offsets, stretches, passages = zip(*batch)
-            for n, (kind, start, end) in self.model.decode(passages):
+            for n, (kind, start, end) in self.model.decode(passages, known_tokens):
                 if offsets[n] + start in stretches[n]:
                     found[numbers[n]].append(Span(kind, offsets[n] + start, offsets[n] + end))
         return found
@@ -93,11 +86,14 @@ class SpanFinder:
         lines, owners = flatten(pc.split_pattern(texts, "\n"))
         offsets = np.cumulative_sum(pc.utf8_length(lines).to_numpy() + 1, dtype=np.int64, include_initial=True)
         offsets = (offsets[:-1] - offsets[np.searchsorted(owners, owners)]).tolist()
-        anchored = pc.indices_nonzero(pc.match_substring_regex(lines, f"[0-9@]|{self.anchors}"))
-        chosen = lines.take(anchored).to_pylist()
-        found = [[] for _ in range(len(texts))]
-        for number, line, modelled in zip(anchored.to_pylist(), chosen, self._modelled(chosen)):
-            matched, covered = pattern_spans(line), np.zeros(len(line), bool)
+        # No pattern can match without a digit or an @.
+        can_match = pc.match_substring_regex(lines, "[0-9@]").to_pylist()
+        lines, found = lines.to_pylist(), [[] for _ in range(len(texts))]
+        for number, (line, modelled) in enumerate(zip(lines, self._modelled(lines))):
+            matched = pattern_spans(line) if can_match[number] else []
+            if not (matched or modelled):
+                continue
+            covered = np.zeros(len(line), bool)
             for span in matched:
                 covered[span.start : span.end] = True
             added = [span for span in modelled if not covered[span.start : span.end].all()]

@@ -1,9 +1,12 @@
 """The candidate segments of passages, and the features that describe each segment as a whole."""
 
 import re
+import struct
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from txlake.llm.batches import expand_ranges
@@ -26,6 +29,7 @@ _CLASSES = {"given": GIVEN_NAMES, "title": TITLES, "street": STREET_WORDS, "doma
 _CLASS_OF = {word: name for name, words in _CLASSES.items() for word in words} | {"at": "at", "dot": "dot"}
 _TOKEN = re.compile(r"(\s*+)([^\W_]++|\S)")
 _ODD = 0x9E3779B97F4A7C15
+_REMEMBERED_TOKENS = 1 << 17
 
 
 def _shapes(token: str) -> tuple[str, str]:
@@ -41,12 +45,20 @@ def _shapes(token: str) -> tuple[str, str]:
     return token, token
 
 
-def _traits(token: str) -> tuple[int, ...]:
+def _traits(token: str) -> bytes:
     """Hashes of a token's word, start and shapes, then whether it is a word, plain, an opener, or a number over 255."""
     fine, coarse = _shapes(token)
     hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (token.lower(), token[:3], fine, coarse))
     is_large = coarse == "digits" and (len(token), token) > (3, "255")
-    return *hashes, token.isalnum(), coarse == "lower", token in "+(", is_large
+    return struct.pack("8Q", *hashes, token.isalnum(), coarse == "lower", token in "+(", is_large)
+
+
+def _trait_table(tokens: Sequence[str], known: dict[str, bytes]) -> np.ndarray:
+    """A row for each of the `_traits` and a column for each token. `known` remembers them for later calls."""
+    if len(known) > _REMEMBERED_TOKENS:
+        known.clear()
+    packed = [known.get(token) or known.setdefault(token, _traits(token)) for token in tokens]
+    return np.frombuffer(b"".join(packed), np.uint64).reshape(len(tokens), -1).T
 
 
 def _combine(*parts: np.ndarray) -> np.ndarray:
@@ -66,26 +78,27 @@ class Segments:
 
     A token is a run of letters and digits, or one other visible character. A candidate is any run of tokens, from
     `firsts` to before `stops`, that starts with a word, + or (, ends with a word, and holds no two plain lower-case
-    words in a row.
+    words in a row. Batches that share one `known` describe a recurring token only once.
     """
 
-    def __init__(self, passages: Sequence[str]):
+    def __init__(self, passages: Sequence[str], known: dict[str, bytes] | None = None):
         pairs, bounds = [("", "")] * 2, []
         for passage in passages:
             tokens = _TOKEN.findall(passage.rstrip())
             bounds.append((len(pairs), len(pairs) + len(tokens)))
             pairs += tokens + [("", "")] * 2
-        gaps, self._tokens = zip(*pairs)
+        gaps, self._tokens = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
         self.passage_firsts, self.passage_stops = np.array(bounds).T
         self.passages = np.maximum(np.searchsorted(self.passage_firsts, np.arange(len(pairs)), "right") - 1, 0)
-        gaps, lengths = (np.fromiter(map(len, texts), np.int64) for texts in (gaps, self._tokens))
+        gaps, lengths = (pc.utf8_length(texts).to_numpy().astype(np.int64) for texts in (gaps, self._tokens))
         characters = _running(gaps + lengths)
         self.ends = characters[1:] - characters[self.passage_firsts][self.passages]
         self.starts = self.ends - lengths
         self._spaced = (gaps > 0) | (self.starts == 0) | (lengths == 0)
 
-        known = {token: _traits(token) for token in set(self._tokens)}
-        traits = np.array([known[token] for token in self._tokens], np.uint64).T
+        distinct = self._tokens.dictionary_encode()
+        traits = _trait_table(distinct.dictionary.to_numpy(zero_copy_only=False), {} if known is None else known)
+        traits = traits.take(distinct.indices.to_numpy(), axis=1)
         self._words, self._beginnings, self._fine, self._coarse = traits[:4]
         self._is_word, is_plain, is_opener, self._is_large = traits[4:].astype(bool)
 
@@ -100,7 +113,7 @@ class Segments:
         return running[self.stops] - running[self.firsts]
 
     def _occurrences(self, *tokens: str) -> np.ndarray:
-        return np.minimum(self._total(np.isin(self._words, np.array([_traits(t)[0] for t in tokens], np.uint64))), 3)
+        return np.minimum(self._total(np.isin(self._words, _trait_table(tokens, {})[0])), 3)
 
     def _outline(self, shapes: np.ndarray) -> np.ndarray:
         """A hash of each candidate's sequence of shapes and spaces, from prefix sums of a polynomial."""
@@ -110,9 +123,10 @@ class Segments:
 
     def _digits(self) -> tuple[np.ndarray, np.ndarray]:
         """How many digits each candidate's numbers have together, and whether they pass the Luhn check."""
-        numbers = [token if token.isascii() and token.isdigit() else "" for token in self._tokens]
+        is_number = pc.ascii_is_decimal(self._tokens).to_numpy(zero_copy_only=False)
+        numbers = self._tokens.filter(is_number).to_pylist()
         digits = np.frombuffer("".join(numbers).encode(), np.uint8).astype(np.int64) - ord("0")
-        places = _running(np.fromiter(map(len, numbers), np.int64))
+        places = _running((self.ends - self.starts) * is_number)
         first, stop = places[self.firsts], places[self.stops]
         is_even, doubled = np.arange(len(digits)) % 2 == 0, np.array(LUHN_DOUBLED)[digits]
         sums = np.stack([_running(np.where(is_even, doubled, digits)), _running(np.where(is_even, digits, doubled))])
@@ -150,4 +164,4 @@ class Segments:
             (fine[word_before[first]], outline),
             (cue, second_cue),
         )
-        return np.column_stack([_combine(np.full(len(first), n + 1), *parts) for n, parts in enumerate(templates)])
+        return np.stack([_combine(np.full(1, n + 1), *parts) for n, parts in enumerate(templates)]).T

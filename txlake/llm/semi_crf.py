@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from txlake.llm.pii_patterns import Span
 from txlake.llm.pii_segments import Segments
@@ -155,15 +157,17 @@ class SemiCrf:
 
     def scores(self, segments: Segments) -> np.ndarray:
         """Each candidate's score for each kind. Unknown features weigh nothing."""
+        hashes = segments.features().T
+        known = pc.index_in(pa.array(hashes.ravel()), pa.array(self.features)).fill_null(len(self.features))
+        weights = np.pad(self.weights, ((0, 1), (0, 0)))
         scores = np.zeros((len(segments.firsts), len(self.kinds)), np.float32)
-        for hashes in segments.features().T:
-            rows = np.searchsorted(self.features, hashes).clip(max=len(self.features) - 1)
-            scores += self.weights[rows] * (self.features[rows] == hashes)[:, None]
+        for rows in known.to_numpy().reshape(hashes.shape):
+            scores += weights.take(rows, axis=0)
         return scores
 
-    def decode(self, passages: Sequence[str]) -> Iterator[tuple[int, Span]]:
+    def decode(self, passages: Sequence[str], known: dict[str, bytes] | None = None) -> Iterator[tuple[int, Span]]:
         """The entities of the passages' best segmentations, each with the number of its passage."""
-        segments = Segments(passages)
+        segments = Segments(passages, known)
         firsts, stops = segments.firsts, segments.stops
         for candidate, label in best_segmentation(firsts, stops, self.scores(segments), self.transitions):
             start, end = segments.starts[firsts[candidate]], segments.ends[stops[candidate] - 1]
