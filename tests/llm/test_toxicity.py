@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from txlake.llm import sentence_svm
+from txlake.llm.sentences import split_many
 from txlake.llm.string_kernel import DECAY, DEGREE, MAX_GAP, SubsequenceKernel
 from txlake.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 
@@ -73,6 +75,39 @@ def test_document_labels_are_enough_to_learn_from(frame):
     assert kept == {n for n, (_, label) in enumerate(sentences[:300]) if not label} | {300, None}
 
 
+def test_the_machine_is_the_one_that_all_sentences_give(monkeypatch):
+    fit_sentences, fits = sentence_svm._fit_sentences, []
+    monkeypatch.setattr(sentence_svm, "_fit_sentences", lambda *given: fits.append(given) or fit_sentences(*given))
+    texts = [text for text, _ in labelled_sentences(12_000)]
+    # Labels that ignore the words leave nearly every sentence inside the margin.
+    positive = np.arange(len(texts)) % 4 == 0
+    machine = sentence_svm.fit_svm(pa.array(texts), positive, np.zeros(len(texts), bool), 24, 1.0, 0)
+    examples, signs, landmarks, cost = fits[-1]
+    assert (signs > 0).sum() == 2 * 3000
+    negatives = list(map(split_many(pa.array(texts)).spelt, np.flatnonzero(~positive)))
+    whole = fit_sentences(examples[:6000] + negatives, np.repeat([1.0, -1.0], [6000, 9000]), landmarks, cost)
+    assert np.allclose([*machine.coefficients, machine.bias], [*whole.coefficients, whole.bias], atol=1e-4)
+
+
+def test_sentence_bounds_reach_the_machine(frame):
+    texts, labels = zip(*labelled_sentences(90))
+    tables = frame(list(enumerate(texts))), frame(list(enumerate(labels)), "doc_id bigint, toxic int")
+    few_toxic = train_toxicity(*tables, max_toxic_sentences=1)
+    few_harmless = train_toxicity(*tables, max_harmless_sentences=1)
+    assert few_toxic.machine.bias < few_harmless.machine.bias
+    with pytest.raises(ValueError, match="at least 1"):
+        train_toxicity(*tables, max_toxic_sentences=0)
+
+
+def test_one_long_text_does_not_crowd_out_its_class(frame):
+    texts, classes = map(list, zip(*labelled_sentences(300)))
+    labels = frame(list(enumerate(classes)), "doc_id bigint, toxic int")
+    drawn_first = labels.where("toxic = 1").selectExpr("min_by(doc_id, xxhash64(0, doc_id))").first()[0]
+    texts[drawn_first] = "You idiot. " * 909
+    model = train_toxicity(frame(list(enumerate(texts))), labels, max_bytes=30_000)
+    assert min(model.scorer()(pa.array([f"we are {insult}" for insult in INSULTS])).to_pylist()) >= 0.7
+
+
 def test_without_labels_nothing_is_toxic(frame):
     docs = frame([(1, "you idiot")])
     assert score_toxicity(docs, train_toxicity(docs, frame([], "doc_id bigint, toxic int"))).first().score < 0.05

@@ -10,6 +10,7 @@ which keeps to positive texts beyond chance, or else the one that comes closest.
 inserted into that word, so the margin reaches over disguised spellings.
 """
 
+import itertools
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +24,7 @@ from txlake.llm.string_kernel import SubsequenceKernel
 STEM_CHARS = (5, 4)
 # How often a telling word is taken to occur in negative texts, compared with any other word.
 STRAY_SHARE = 0.02
-POSITIVE_SENTENCES = 2000
+# Passes that choose landmarks, and the negative sentences that each adds. Later passes add all others that matter.
 NEGATIVES_PER_PASS = 2000
 TRAINING_PASSES = 3
 _INSERTIONS = "abcdefghijklmnopqrstuvwxyz0123456789"
@@ -74,7 +75,8 @@ def _fit_sentences(sentences: list[list[str]], signs: np.ndarray, landmarks: lis
     features = np.ones((len(sentences), whitening.shape[1] + 1))
     for start in range(0, len(sentences), 1000):
         batch = sentences[start : start + 1000]
-        rows = kernel.matrix([word for words in batch for word in words])
+        words = pa.array([word for words in batch for word in words]).dictionary_encode()
+        rows = kernel.matrix(words.dictionary.to_pylist())[words.indices.to_numpy()]
         sums = np.add.reduceat(rows, np.cumsum([0, *map(len, batch[:-1])]))
         features[start : start + 1000, :-1] = sums @ whitening
     weights = _solve(features, signs, cost)
@@ -119,14 +121,14 @@ def _highest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarr
 
 
 def _positive_examples(
-    sentences: Sentences, positive: np.ndarray, random: np.random.Generator
+    sentences: Sentences, positive: np.ndarray, random: np.random.Generator, most: int | None
 ) -> tuple[list[list[str]], np.ndarray]:
     """The sentences that account for the positive labels, plain and disguised, and their telling words by frequency."""
     evidence = _evidence(sentences, positive)
     strength = np.maximum.reduceat(evidence[sentences.words], sentences.starts)
     chosen = (strength > np.log(len(evidence))) | (sentences.ranks(strength) == 0)
     examples, telling = [], []
-    for sentence in random.permutation(np.flatnonzero(chosen & positive[sentences.texts]))[:POSITIVE_SENTENCES]:
+    for sentence in random.permutation(np.flatnonzero(chosen & positive[sentences.texts]))[:most]:
         words, start = sentences.spelt(sentence), sentences.starts[sentence]
         place = evidence[sentences.words[start : start + len(words)]].argmax()
         examples += [words, _disguised(words, place, random)]
@@ -136,30 +138,44 @@ def _positive_examples(
 
 
 def fit_svm(
-    texts: pa.Array, positive: np.ndarray, held_back: np.ndarray, n_landmarks: int, cost: float, seed: int
+    texts: pa.Array,
+    positive: np.ndarray,
+    held_back: np.ndarray,
+    n_landmarks: int,
+    cost: float,
+    seed: int,
+    max_positive_sentences: int | None = None,
+    max_negative_sentences: int | None = None,
 ) -> SentenceSvm:
     """Train on labelled texts. Without words in both classes, the machine leans to the class that has some.
 
     Up to half of the landmarks are the telling words of the positive sentences. Each pass adds the words of negative
     texts that score highest so far as landmarks, and the sentences that do as examples. Negative texts that are
     `held_back` help to find the telling words, but the machine never sees them.
+
+    Further passes add the negative sentences inside the margin until none is left. The others have no loss, so the
+    machine is the one that all of them would give. A maximum, if set, draws that many sentences of its class at random.
     """
     sentences = split_many(texts)
     in_positive, in_negative = positive[sentences.texts], ~(positive | held_back)[sentences.texts]
     if not (in_positive.any() and in_negative.any()):
         return SentenceSvm(SubsequenceKernel([]), np.zeros(0), 0.1 if in_positive.any() else -1.0)
     random = np.random.default_rng(seed)
-    examples, telling = _positive_examples(sentences, positive, random)
+    examples, telling = _positive_examples(sentences, positive, random, max_positive_sentences)
     n_positive, landmarks = len(examples), telling[: n_landmarks // 2]
-    spare_sentences = np.flatnonzero(in_negative)
+    spare_sentences = np.sort(random.permutation(np.flatnonzero(in_negative))[:max_negative_sentences])
     spare_words = np.flatnonzero(np.bincount(sentences.words[np.repeat(in_negative, sentences.lengths)]))
     resemblance = SubsequenceKernel(sentences.vocabulary.take(landmarks).to_pylist())
     machine = SentenceSvm(resemblance, np.ones(len(landmarks)), 0.0)
-    for _ in range(TRAINING_PASSES):
+    for n_passes in itertools.count():
         word_margins = machine.word_margins(sentences.vocabulary)
-        spare_words = np.setdiff1d(spare_words, landmarks, assume_unique=True)
-        landmarks = np.append(landmarks, _highest(spare_words, word_margins, n_landmarks // 2 // TRAINING_PASSES))
-        hardest = _highest(spare_sentences, sentences.sums(word_margins), NEGATIVES_PER_PASS)
+        lifts = sentences.sums(word_margins)
+        if n_passes < TRAINING_PASSES:
+            spare_words = np.setdiff1d(spare_words, landmarks, assume_unique=True)
+            landmarks = np.append(landmarks, _highest(spare_words, word_margins, n_landmarks // 2 // TRAINING_PASSES))
+            hardest = _highest(spare_sentences, lifts, NEGATIVES_PER_PASS)
+        elif not len(hardest := spare_sentences[lifts[spare_sentences] + machine.bias > -1]):
+            break
         spare_sentences = np.setdiff1d(spare_sentences, hardest, assume_unique=True)
         examples += map(sentences.spelt, hardest)
         signs = np.where(np.arange(len(examples)) < n_positive, 1.0, -1.0)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,9 @@ from txlake.sources.scratch import materialize, scratch_scope
 PRIOR_CURVE = np.array([0.0, 4.0, 0.0, 0.0])
 PRIOR_STRENGTH = 0.5
 
+# A text that needs more than this share of its class's bytes gets only the room that the shorter ones leave.
+LONG_TEXT_SHARE = 1 / 16
+
 _NUMBERS = pa.list_(pa.float64())
 MODEL_ROW = pa.schema({"landmarks": pa.list_(pa.string()), "weights": _NUMBERS, "bias": "double", "curve": _NUMBERS})
 
@@ -63,12 +66,20 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, labels: Sequence[int], n_landmarks: int = 384, cost: float = 1.0, seed: int = 0
+        cls,
+        texts: pa.Array,
+        labels: Sequence[int],
+        n_landmarks: int = 384,
+        cost: float = 1.0,
+        seed: int = 0,
+        max_toxic_sentences: int | None = None,
+        max_harmless_sentences: int | None = None,
     ) -> "ToxicityModel":
         """Train on sentences or documents labelled 0 or 1. Half of the harmless ones are new to the curve."""
         labels = np.asarray(labels, np.int64)
         held_back = (labels == 0) & (np.cumsum(labels == 0) % 2 == 0)
-        machine = fit_svm(texts, labels == 1, held_back, n_landmarks, cost, seed)
+        bounds = max_toxic_sentences, max_harmless_sentences
+        machine = fit_svm(texts, labels == 1, held_back, n_landmarks, cost, seed, *bounds)
         word_margins = Memo(machine.word_margins)
         summaries = np.vstack([_summaries(part, word_margins, machine.bias) for part in slices(texts)])
         return cls(machine, _fit_curve(summaries, labels))
@@ -101,11 +112,16 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
     sizes = docs.groupBy("doc_id").agg(*named(n_bytes="sum(octet_length(text) + 1)"))
     labelled = materialize(classes.join(sizes.where(f"n_bytes <= {max_bytes // 3}"), "doc_id"))
     order = (F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+
+    def bytes_so_far(room: int) -> Column:
+        long_ones_last = F.greatest("n_bytes", F.lit(int(room * LONG_TEXT_SHARE)))
+        return F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(long_ones_last, *order))
+
     toxic, harmless = (
         thinned(labelled.where(f"toxic = {label}"), max_texts, order[0])
         .orderBy(*order)
         .limit(max_texts)
-        .withColumn("bytes_so_far", F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(*order)))
+        .withColumn("bytes_so_far", bytes_so_far(room))
         .where(f"bytes_so_far <= {room}")
         for label, room in ((1, max_bytes // 3), (0, max_bytes * 2 // 3))
     )
@@ -115,19 +131,31 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 50_000, max_bytes: int = 12 << 20, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = 50_000,
+    max_bytes: int = 12 << 20,
+    seed: int = 0,
+    max_toxic_sentences: int | None = None,
+    max_harmless_sentences: int | None = None,
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
     One task fits it to a sample of at most `max_texts` texts per class and `max_bytes` in all, the same on every run.
     Null labels, ids and texts teach nothing, and of conflicting labels 1 wins. Without toxic examples, every score
     of the model is close to 0.
+
+    Very long texts are drawn last, so that none crowds out the rest of its class. The number of sentences that the
+    machine learns from has no bound of its own, unless `max_toxic_sentences` or `max_harmless_sentences` sets one.
     """
+    bounds = {"max_toxic_sentences": max_toxic_sentences, "max_harmless_sentences": max_harmless_sentences}
+    if any(bound is not None and bound < 1 for bound in bounds.values()):
+        raise ValueError("A bound on sentences must be at least 1.")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             texts, toxic = pa.concat_batches(received).columns
-            model = ToxicityModel.fit(texts, toxic.to_numpy(), seed=seed)
+            model = ToxicityModel.fit(texts, toxic.to_numpy(), seed=seed, **bounds)
             yield pa.RecordBatch.from_pylist([model.as_row()], MODEL_ROW)
 
     with scratch_scope(docs.sparkSession):
