@@ -19,7 +19,7 @@ def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            repeats = (within(line, old, max_edits * (min(len(line), len(old)) >= min_chars)) for old in seen)
+            repeats = (within(line, old, max_edits * (len(line) >= min_chars)) for old in seen if old.strip())
             if not line.strip() or not any(repeats):
                 kept.append(line)
             seen.append(line)
@@ -48,6 +48,11 @@ def test_lines_equal_brute_force(frame, max_edits):
     assert [text for _, text in sorted(cleaned.collect())] == brute_force(texts, max_edits, 3)
 
 
+def test_a_short_line_is_an_earlier_partner_but_goes_only_as_an_exact_repeat(frame):
+    docs = frame([(1, "hello world\nhello worlds\nhello worle\ngood morning\ngood mornin")])
+    assert dedup_lines(docs).first().text == "hello world\nhello worle\ngood morning\ngood mornin"
+
+
 def test_colliding_variants_are_verified_and_hide_no_match(frame, monkeypatch):
     monkeypatch.setattr(line_dedup, "_variants", lambda cores, _: cores.selectExpr("0L AS variant", "place"))
     docs = frame([(1, "the same start: one\nthe same start: two\nthe same start: too")])

@@ -129,7 +129,7 @@ def _within_bound(pairs: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _verified_followers(variants: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The places of lines within the bound of an earlier line with which they share a variant.
+    """The places and `n_chars` of lines within the bound of an earlier line with which they share a variant.
 
     Should a line fail against its variant's earliest, as when hashes collide, the next earliest takes its turn.
     """
@@ -140,7 +140,7 @@ def _verified_followers(variants: DataFrame, candidates: DataFrame, max_edits: i
         followers = materialize(variants.join(materialize(groups.where("n > 1")), "variant").where("place > earliest"))
         pairs = followers.select("place", "earliest").distinct()
         pairs = pairs.join(sorted_side(candidates), "place").join(sorted_side(others), "earliest")
-        turns.append(materialize(_within_bound(pairs, max_edits).select("place")))
+        turns.append(materialize(_within_bound(pairs, max_edits).selectExpr("place", "length(line) AS n_chars")))
         verified = reduce(DataFrame.union, turns)
         doubtful = followers.join(verified, "place", "left_anti").select("variant")
         variants = materialize(followers.join(doubtful, "variant", "left_semi").select("variant", "place"))
@@ -165,8 +165,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) ->
         lines = _lines(docs)
         places = _exact_repeats(lines)
         if max_edits:
-            long_enough = lines.where(F.length(F.left("line", F.lit(min_chars))) == min_chars)
-            places = places.union(_near_repeats(long_enough, max_edits))
+            shortest_partner = max(min_chars - max_edits, 0)
+            partners = lines.where(F.length(F.left("line", F.lit(shortest_partner))) == shortest_partner)
+            places = places.union(_near_repeats(partners, max_edits).where(f"n_chars >= {min_chars}").select("place"))
         return keep(places.select("place.*").groupBy(*KEY).agg(F.collect_set("line_no").alias("repeated")))
 
 
@@ -174,7 +175,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12, drop_e
     """`docs` without the lines that are within `max_edits` character edits of any earlier line of the corpus.
 
     Lines end at LF and are ordered by document, then by position; a removed line still counts as an earlier one.
-    Lines under `min_chars` characters only match exactly, and blank lines always stay. Lines of any length take part.
+    A line under `min_chars` characters goes only as an exact repeat, and blank lines always stay. Every other line,
+    however long, is held against all earlier lines that aren't blank, however short.
     With `drop_emptied`, a document goes once it has lost every line that isn't blank.
 
     Null and empty texts stay as they are. Repeats of a document become one row. Other columns, whatever their names,
