@@ -17,6 +17,7 @@ from txlake.operators.subtypes import with_forest_call
 from txlake.plans import subtypes
 from txlake.plans.quality import aligner_qc_flags
 from txlake.plans.reports import report_flatten, subtype_report
+from txlake.sources.filesystem import list_names
 from txlake.sources.folders import read_stored_files
 from txlake.sources.store import Store
 from txlake.sources.tables import read_table, read_tables
@@ -204,6 +205,20 @@ def test_the_last_whole_label_wins_and_markup_is_removed(spark, data, out):
     assert rows_of(report_flatten(spark, lab, keep_rna_quality=True), "rna_quality") == [("-",), ("a: b",)]
 
 
+def test_the_flat_table_is_joined_in_order_from_parts(spark, data, out, settings, monkeypatch):
+    parts = []
+    monkeypatch.setattr("txlake.sources.files.list_names", lambda *place: parts.extend(list_names(*place)) or parts)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pages = [{"path": f"{n:02}.html", "content": f"<p>Prov-ID: <b>Å{n}</b></p>".encode()} for n in reversed(range(40))]
+    report_flatten(spark, data(stored_files=pages), str(out))
+    header, *lines = (out / "reports.tsv").read_text().splitlines()
+    assert [line.split("\t")[0] for line in lines] == [f"Å{n}" for n in range(40)]
+    assert sum(name.startswith("part-") for name in parts) > 1
+    monkeypatch.undo()
+    report_flatten(spark, data(), str(out))
+    assert (out / "reports.tsv").read_text() == header + "\n"
+
+
 def test_the_lab_pages_flatten_as_a_plain_reader_would(spark, lab_dir):
     expected = []
     for file in (file for file in load_rows(lab_dir, "stored_files") if file["path"].endswith(".html")):

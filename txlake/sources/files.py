@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.bases import flat_bytes
-from txlake.sources.filesystem import qualified
+from txlake.sources.filesystem import list_names, qualified
+from txlake.sources.scratch import scratch_folder
 
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_BYTES = 8 << 20
@@ -146,6 +147,27 @@ def write_tsv(
     write_files(contents, folder, preamble="\t".join(header or columns) + "\n")
 
 
+def write_single_tsv(
+    rows: DataFrame, folder: str, path: str, order_by: Sequence[str], columns: Sequence[str], header: Sequence[str]
+) -> None:
+    """Write all rows to one tab-separated file. Tasks sort and write a range each; one then joins their bytes."""
+    spark = rows.sparkSession
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    with scratch_folder(spark) as parts:
+        ordered.select(csv_line(columns)).write.text(parts, compression="none")
+        names = [name for name in list_names(spark, parts) if name.startswith("part-")]
+        names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
+        parts_uri = qualified(spark, parts)
+
+        def fill(stream: pa.NativeFile, _: Iterator[pa.RecordBatch]) -> None:
+            stream.write(("\t".join(header) + "\n").encode())
+            for name in names:
+                with open_file(f"{parts_uri}/{name}") as part:
+                    shutil.copyfileobj(part, stream, READ_BYTES)
+
+        _write_each(spark.range(1, numPartitions=1).select(F.lit(path).alias("path")), folder, fill)
+
+
 def _descend(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries, known by its null `n_bytes`, with what it holds."""
     schema = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "n_bytes": pa.int64()})

@@ -70,6 +70,16 @@ def _remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What is written there is removed on leaving."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and lets readers prune its columns."""
     return _store(df, _made_in_scope.get([]))
