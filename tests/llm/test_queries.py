@@ -26,8 +26,9 @@ def tables(lab_dir) -> duckdb.DuckDBPyConnection:
     [
         (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.top_inner_products, queries.TOP_INNER_PRODUCTS_SQL),
+        (queries.duplicate_embeddings, queries.SIMILAR_VECTOR_GROUPS_SQL),
     ],
-    ids=["near_duplicate_groups", "top_inner_products"],
+    ids=["near_duplicate_groups", "top_inner_products", "duplicate_embeddings"],
 )
 def test_query_matches_its_sql(spark, lab_dir, tables, query, sql):
     actual, expected = query(spark, lab_dir).toArrow(), tables.sql(sql).to_arrow_table()

@@ -4,23 +4,33 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 embedding) and `conversations` (conv_id, turn, role, text).
 """
 
+import hashlib
+from collections.abc import Iterator
 from importlib.resources import files
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named
-from txlake.llm import curve_search, line_dedup, mixing, near_duplicates, packing, pii, term_search, toxicity
+from txlake.llm import curve_search, line_dedup, mixing, near_duplicates, packing, pii, spelling, term_search, toxicity
 from txlake.llm.chat_windows import WindowBudget, format_sections
+from txlake.llm.embedding_dedup import similar_vector_groups
 from txlake.llm.encoders import load_encoder
 from txlake.llm.minhash import MinHash
 from txlake.llm.pii_patterns import PATTERN_KINDS
+from txlake.llm.prefix_trie import prefix_trie
 from txlake.llm.token_counts import ChunkedEncoder, count_tokens
 
 MIX = mixing.Recipe(weights=(3, 1, 2), total_ratio=1.5, max_copies=2)
 TOXICITY_THRESHOLD = 0.7
 CONTEXT_TOKENS = 1024
 NEIGHBOURS = 10
+DUPLICATE_COSINE = 0.9
+MIN_WORD_LENGTH = 5
+MIN_WORD_COUNT = 3
 
 # One vocabulary in two forms. The ranks encode faster, and treat special strings as ordinary text.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -31,6 +41,7 @@ IS_QUERY = "vec_id % 100 = 0"
 
 # DuckDB statements of what some queries return, which share no code with the operators. Tests compare the two.
 NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text()
+SIMILAR_VECTOR_GROUPS_SQL = (files(__package__) / "sql/similar_vector_groups.sql").read_text()
 TOP_INNER_PRODUCTS_SQL = (files(__package__) / "sql/top_inner_products.sql").read_text()
 
 
@@ -60,6 +71,41 @@ def training_windows(conversations: DataFrame) -> DataFrame:
     return format_sections(conversations, ChunkedEncoder(load_encoder(RANK_FILE)), WindowBudget(CONTEXT_TOKENS))
 
 
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of the ascending ids that end there. Many tasks spell them out; one streams the text."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+        rows = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
+        for node, pieces in groupby(rows, itemgetter(0)):
+            digest = hashlib.sha256()
+            for number, (_, ids) in enumerate(pieces):
+                digest.update((f",{ids}" if number else ids).encode())
+            yield node, digest.hexdigest()
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(digests(batches), 4096):
+            yield pa.record_batch(list(map(list, zip(*rows))), ["node", "ends_sha256"])
+
+    listed = "array_join(CAST(sort_array(collect_list(conv_id)) AS ARRAY<STRING>), ',')"
+    pieces = ends.groupBy("node", F.expr("conv_id >> 12 AS piece")).agg(*named(ids=listed))
+    ordered = pieces.repartition("node").sortWithinPartitions("node", "piece")
+    return ordered.mapInArrow(in_batches, "node string, ends_sha256 string")
+
+
+def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the ids of the conversations that end there."""
+    nodes, ends = prefix_trie(turns, conv_ids)
+    return nodes.join(_end_digests(ends).hint("merge"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def spelling_variants(runs: DataFrame) -> DataFrame:
+    """The long and recurring words among `spelling.letter_runs`, grouped under their common forms."""
+    return spelling.group_variants(spelling.count_words(runs, MIN_WORD_LENGTH, MIN_WORD_COUNT))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a link is a similarity of at least 0.85 between sets of three-word shingles."""
     minhash = MinHash(shingle_words=3, threshold=0.85)
@@ -117,3 +163,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("matched", F.expr("filter(spans, s -> s.by_pattern)")).select(
         "doc_id", *named(**counts, base_sha256=f"sha2({listed.format('matched')}, 256)", spans=listed.format("spans"))
     )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies, its group, and whether it is the one of its group to keep."""
+    return similar_vector_groups(read(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
