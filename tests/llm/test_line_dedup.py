@@ -14,12 +14,12 @@ def within(a: str, b: str, edits: int) -> bool:
     return any(within(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
+def brute_force(texts: list[str], max_edits: int) -> list[str]:
     seen, cleaned = [], []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            repeats = (within(line, old, max_edits * (len(line) >= min_chars)) for old in seen if old.strip())
+            repeats = (within(line, old, max_edits) for old in seen if old.strip())
             if not line.strip() or not any(repeats):
                 kept.append(line)
             seen.append(line)
@@ -43,14 +43,15 @@ def similar_texts(n_texts: int, lengths: tuple[int, ...]) -> list[str]:
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_lines_equal_brute_force(frame, max_edits):
-    texts = similar_texts(70, (0, 2, 4, 9, 31, 33, 64, 65, 300))
-    cleaned = dedup_lines(frame(list(enumerate(texts))), max_edits, min_chars=3)
-    assert [text for _, text in sorted(cleaned.collect())] == brute_force(texts, max_edits, 3)
+    texts = similar_texts(70, (0, 1, 2, 4, 9, 31, 33, 64, 65, 300))
+    cleaned = dedup_lines(frame(list(enumerate(texts))), max_edits)
+    assert [text for _, text in sorted(cleaned.collect())] == brute_force(texts, max_edits)
 
 
-def test_a_short_line_is_an_earlier_partner_but_goes_only_as_an_exact_repeat(frame):
+def test_short_lines_go_like_any_other_unless_they_are_spared(frame):
     docs = frame([(1, "hello world\nhello worlds\nhello worle\ngood morning\ngood mornin")])
-    assert dedup_lines(docs).first().text == "hello world\nhello worle\ngood morning\ngood mornin"
+    assert dedup_lines(docs).first().text == "hello world\ngood morning"
+    assert dedup_lines(docs, min_chars=12).first().text == "hello world\nhello worle\ngood morning\ngood mornin"
 
 
 def test_colliding_variants_are_verified_and_hide_no_match(frame, monkeypatch):
@@ -75,7 +76,7 @@ def test_odd_rows_and_very_long_lines(frame):
     assert {row[2:] for row in cleaned} == {("mine",) * 4} and len(cleaned) == 6
     assert {row.doc_id: row.text for row in cleaned} == {
         None: "only without an id",
-        1: "a line that all share\n\n\nshort\nshirt",
+        1: "a line that all share\n\n\nshort",
         2: None,
         3: "",
         5: long,

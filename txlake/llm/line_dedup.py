@@ -157,7 +157,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     return _verified_followers(materialize(_variants(cores, max_edits)), candidates, max_edits)
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 0) -> DataFrame:
     """The key of each document that has repeated lines, with their numbers from 0 as `repeated`."""
     if max_edits < 0:
         raise ValueError("The edit bound can't be negative.")
@@ -171,12 +171,13 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) ->
         return keep(places.select("place.*").groupBy(*KEY).agg(F.collect_set("line_no").alias("repeated")))
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12, drop_emptied: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 0, drop_emptied: bool = False) -> DataFrame:
     """`docs` without the lines that are within `max_edits` character edits of any earlier line of the corpus.
 
     Lines end at LF and are ordered by document, then by position; a removed line still counts as an earlier one.
-    A line under `min_chars` characters goes only as an exact repeat, and blank lines always stay. Every other line,
-    however long, is held against all earlier lines that aren't blank, however short.
+    Blank lines always stay. Every other line, however long or short, is held against all earlier lines that aren't
+    blank. A corpus of short items that differ in one character can spare them: lines under `min_chars` characters then
+    go only as exact repeats.
     With `drop_emptied`, a document goes once it has lost every line that isn't blank.
 
     Null and empty texts stay as they are. Repeats of a document become one row. Other columns, whatever their names,
