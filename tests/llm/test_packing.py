@@ -1,10 +1,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
-from txlake.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from tests.tables import rows_of
+from txlake.llm.packing import optimal_boundaries, pack_batches, plan_batches
 from txlake.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id bigint, text string, n_tokens bigint"
@@ -46,18 +49,26 @@ def test_every_token_has_one_place_in_a_full_batch(frame):
     assert Counter(plan_batches(docs.repartition(5), 64, 4, 256).collect()) == Counter(plan)
 
 
-def test_filled_batches_hold_the_documents_tokens(frame, encoder):
-    rows = [(1, "one two three " * 9), (1, "one two three " * 9), (None, "four five"), (2, None), (3, "six")]
-    docs = frame(rows, clash=("length", "token_ids"))
-    plan = plan_batches(count_tokens(docs, encoder), max_length=8, n_buckets=2, batch_tokens=24)
-    sequences = Counter()
-    for batch in fill_batches(plan, docs, encoder, pad_id=-1).collect():
+def test_batches_hold_the_documents_tokens_where_the_plan_puts_them(frame, encoder):
+    rows = [(1, "one two three " * 9)] * 2 + [(None, "four five"), (2, None), (3, "six"), (4, ""), (5, "so é " * 9000)]
+    docs, sizes = frame(rows, clash=("length", "tokens", "n_rows", "pieces")), (8, 2, 24)
+    encoded = {doc_id: encoder.ids(text or "").tolist() for doc_id, text in rows}
+    slots = []
+    for batch in pack_batches(docs, encoder, -1, *sizes).collect():
         assert len({len(ids) for ids in batch.input_ids}) == 1
-        assert all(set(ids[length:]) <= {-1} for ids, length in zip(batch.input_ids, batch.lengths))
-        sequences.update(tuple(ids[:length]) for ids, length in zip(batch.input_ids, batch.lengths))
-    encoded = [encoder.ids(text or "").tolist() for _, text in rows]
-    assert sequences == Counter(tuple(ids[start : start + 8]) for ids in encoded for start in range(0, len(ids), 8))
+        for slot, (ids, length, origin) in enumerate(zip(batch.input_ids, batch.lengths, batch.origins, strict=True)):
+            assert ids[:length] == encoded[origin.doc_id][origin.start : origin.start + 8] and set(ids[length:]) <= {-1}
+            slots.append((batch.batch_id, slot, len(ids), length, *origin))
+    plan = plan_batches(count_tokens(docs, encoder), *sizes)
+    assert sorted(slots) == rows_of(plan, "batch_id", "slot", "padded_length", "length", "doc_id", "copy", "start")
+    assert sum(length for _, _, _, length, *_ in slots) == sum(len(encoded[doc_id]) for doc_id, _ in rows)
 
 
-def test_an_empty_table_has_no_batches(frame):
-    assert plan_batches(frame([], SCHEMA)).collect() == []
+def test_ids_beyond_two_bytes_survive(frame):
+    code_points = SimpleNamespace(ids=lambda text: np.array(list(map(ord, text)), np.int32))
+    (batch,) = pack_batches(frame([(1, "a😀"), (2, "b")]), code_points, pad_id=0, n_buckets=1).collect()
+    assert sorted(batch.input_ids) == [[97, 0x1F600], [98, 0]]
+
+
+def test_an_empty_table_has_no_batches(frame, encoder):
+    assert plan_batches(frame([], SCHEMA)).collect() == pack_batches(frame([]), encoder, 0).collect() == []

@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -69,6 +69,15 @@ def test_pattern_matches_stay_and_only_secrets_and_run_on_numbers_are_added(spar
     assert not texts
 
 
+def unpacked(batches) -> Counter:
+    """How many copies of each document the batches hold, by its id and all of its token ids."""
+    copies = defaultdict(list)
+    slots = (slot for batch in batches for slot in zip(batch.origins, batch.input_ids, batch.lengths))
+    for origin, ids, length in sorted(slots, key=lambda slot: slot[0].start):
+        copies[origin.doc_id, origin.copy] += ids[:length]
+    return Counter((doc_id, tuple(ids)) for (doc_id, _), ids in copies.items())
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables, encoder, monkeypatch, tmp_path):
     # Copies with other line breaks share no line with their originals, so they reach the near-duplicate stage.
     rewrapped = "SELECT * REPLACE (doc_id + 1000000 AS doc_id, replace(text, chr(10), ' ') AS text) FROM documents"
@@ -80,7 +89,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables
         return lambda spark, docs, folder: inputs.setdefault(name, docs.collect()) and stage(spark, docs, folder)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(name, f)) for name, f in corpus_pipeline.STAGES])
-    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    batches = corpus_pipeline.run(spark, str(tmp_path)).collect()
     raw, harmless, tidy, distinct, mixed = inputs.values()
     assert {tuple(rows[0].asDict()) for rows in inputs.values()} == {tuple(raw[0].asDict())}
     assert set(harmless) < set(raw) and len(harmless) > 0.8 * len(raw)
@@ -89,4 +98,24 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables
     assert set(mixed) <= set(distinct) < set(tidy)
     n_words = [sum(len(row.text.split()) for row in rows) for rows in (distinct, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.02)
-    assert sum(row.length for row in sequences) == sum(len(encoder.ids(row.text)) for row in mixed)
+    assert unpacked(batches) == Counter((row.doc_id, tuple(encoder.ids(row.text))) for row in mixed if row.text)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, frame, lab_dir, encoder, name, stage):
+    long = " ".join(map(str, range(50_000)))
+    texts = [(1, None), (2, ""), (None, "a row without an id"), (3, long), *[(4, "said twice")] * 2, (5, "said twice")]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    docs = frame([(*row, None, None, None) for row in texts], schema, clash=("score", "row", "size", "copy", "tokens"))
+    result = stage(spark, docs, lab_dir)
+    assert stage(spark, docs.limit(0), lab_dir).isEmpty()
+    if name == "packing":
+        assert unpacked(result.collect()) == Counter((i, tuple(encoder.ids(text))) for i, text in texts if text)
+        return
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and {row[5:] for row in rows} == {("mine",) * 5}
+    kept = Counter(row[:2] for row in rows)
+    if name == "mixing":
+        assert set(kept) <= set(texts) and kept[3, long] in (1, 2)
+    else:
+        assert kept == Counter(texts if name == "toxicity" else texts[:5])

@@ -1,5 +1,7 @@
 """Running NumPy and Arrow kernels over texts in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -27,15 +29,26 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def freeing_buffers(work: Callable[[Iterator], Iterable]) -> Callable[[Iterator], Iterator]:
+    """`work` on a task's batches, after which its freed memory goes back to the system: the worker lives on, idle."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def over_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, name: str = "text") -> Column:
     """The column that `kernel` computes from a text column, one slice at a time. Other columns stay in the JVM."""
 
-    @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([kernel(part) for part in slices(texts)])
 
-    return apply(whole_text(name))
+    return F.arrow_udf(freeing_buffers(apply), result_type, F.ArrowUDFType.SCALAR_ITER)(whole_text(name))
 
 
 def sorted_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:

@@ -1,20 +1,27 @@
 """Packing documents into padded batches, with length buckets that waste the fewest tokens."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named
-from txlake.llm.documents import document_key, one_row_each, repeat_rows
-from txlake.llm.token_counts import ChunkedEncoder, tokenize
-from txlake.operators.scaling import number_rows
-from txlake.sources.scratch import materialize, release
+from txlake.llm.batches import freeing_buffers, over_texts, sorted_runs
+from txlake.llm.documents import document_key, repeat_rows
+from txlake.llm.token_counts import ChunkedEncoder
+from txlake.operators.scaling import lookup
+from txlake.sources.scratch import materialize
 
 SEQUENCES_PER_BLOCK = 1_000_000
 FEWEST_BLOCKS = 256
 
+_IDENTITY = ("doc_id", "doc_hash", "copy", "start")
+_BATCH_SCHEMA = """
+    batch_id bigint, input_ids array<array<int>>, lengths array<int>,
+    origins array<struct<doc_id: bigint, copy: bigint, start: bigint>>"""
+
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The padded lengths of at most `n_buckets` buckets that minimise padding, given how often each length occurs."""
@@ -40,64 +47,111 @@ def _cut(docs: DataFrame, max_length: int) -> DataFrame:
     return docs.withColumn("start", starts).withColumn("length", F.expr(f"int(least(n_tokens - start, {max_length}))"))
 
 
-def plan_batches(
-    docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
-) -> DataFrame:
-    """Place every token of documents with `doc_id`, `text` and `n_tokens` in a batch.
-
-    A document is cut into sequences of at most `max_length` tokens, so nothing is truncated. Only the histogram of
-    their lengths, with at most `max_length` rows, is gathered in one place. A bucket's sequences are shuffled and
-    numbered across many tasks, and fill batches of at most `batch_tokens` padded tokens; only its last isn't full.
-
-    A row is one sequence: `doc_id`, `doc_hash`, `copy`, the `start` and `length` of its tokens, its `bucket` and
-    `padded_length`, its `batch_id`, which counts from 0 without gaps, and its `slot` in the batch.
-
-    Documents with a null or zero count have no sequence. Each repeat is packed, under its own `copy` number, and
-    null ids stay null. Other columns are ignored, and an empty table gives no rows. Ties are broken by hashes, so
-    reruns agree.
-    """
+def _check_sizes(max_length: int, n_buckets: int, batch_tokens: int) -> None:
     if not (0 < max_length <= batch_tokens and n_buckets > 0):
         raise ValueError("There must be a bucket, and a batch must have room for the longest sequence.")
-    sized = docs.select("doc_id", *document_key(), F.col("n_tokens").cast("long")).drop("doc_order")
-    sized = materialize(sized.groupBy(*sized.columns).agg(*named(n_rows="count(*)")))
-    sequences = _cut(sized, max_length)
+
+
+def _place(sequences: DataFrame, max_length: int, n_buckets: int, batch_tokens: int, seed: int) -> DataFrame:
+    """Give each of the `n_rows` copies of the stored sequences its bucket, batch and slot. Other columns go along."""
     histogram = dict(sequences.groupBy("length").agg(F.sum("n_rows")).collect())
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
-
     sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()), len(boundaries))
     capacities = batch_tokens // np.array(boundaries)
     first_batches = np.cumsum([0, *-(-sizes.astype(np.int64) // capacities)])
-    identity = ("doc_id", "doc_hash", "copy", "start")
-    draw = F.xxhash64(F.lit(seed), *identity)
-    placed = (
+
+    bucket, draw = F.col("bucket"), F.xxhash64(F.lit(seed), *_IDENTITY)
+    dealt = (
         repeat_rows(sequences, "n_rows", "copy")
         .withColumn("bucket", F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("length"))))
         .withColumn("block", F.pmod(draw, F.lit(max(FEWEST_BLOCKS, int(sizes.max()) // SEQUENCES_PER_BLOCK))))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("bucket", "block").orderBy(draw, *identity)))
     )
-    placed = materialize(placed.drop("n_tokens", "n_rows"))
-    release(sized)
-
-    bucket = F.col("bucket")
-    numbered = number_rows(placed, ["bucket"], "number").withColumn("capacity", F.lit(capacities.tolist())[bucket])
-    return numbered.select(
-        *identity,
-        "length",
-        "bucket",
-        F.lit(boundaries)[bucket].alias("padded_length"),
-        (F.lit(first_batches.tolist())[bucket] + F.expr("(number - 1) DIV capacity")).alias("batch_id"),
-        F.expr("int((number - 1) % capacity) AS slot"),
+    before = "sum(count) OVER (PARTITION BY bucket ORDER BY block) - count AS n_before"
+    blocks = dealt.groupBy("bucket", "block").count().selectExpr("bucket", "block", before)
+    in_block = F.row_number().over(Window.partitionBy("bucket", "block").orderBy(draw, *_IDENTITY))
+    numbered = dealt.withColumn("in_block", in_block - 1).join(lookup(blocks), ["bucket", "block"])
+    return numbered.withColumn("capacity", F.lit(capacities.tolist())[bucket]).withColumns(
+        {
+            "padded_length": F.lit(boundaries)[bucket],
+            "batch_id": F.lit(first_batches.tolist())[bucket] + F.expr("(n_before + in_block) DIV capacity"),
+            "slot": F.expr("int((n_before + in_block) % capacity)"),
+        }
     )
 
 
-def fill_batches(plan: DataFrame, docs: DataFrame, encoder: ChunkedEncoder, pad_id: int) -> DataFrame:
-    """The batches of a plan, ready for training: `batch_id`, padded `input_ids` by slot, and their true `lengths`."""
-    max_length = plan.selectExpr("coalesce(max(length), 1)").first()[0]
-    texts = one_row_each(docs.select("doc_id", "text")).select("doc_hash", "row.*")
-    tokens = _cut(tokenize(texts, encoder).withColumn("n_tokens", F.size("token_ids")), max_length)
-    sequence = F.struct("doc_id", "doc_hash", "start").alias("sequence")
-    tokens = tokens.select(sequence, F.expr("slice(token_ids, int(start) + 1, length) AS ids"))
-    rows = plan.select(sequence, "batch_id", "slot", "length", "padded_length").join(tokens, "sequence")
-    padded = f"struct(slot, length, concat(ids, array_repeat({pad_id}, padded_length - length)) AS ids)"
-    batches = rows.groupBy("batch_id").agg(*named(rows=f"sort_array(collect_list({padded}))"))
-    return batches.selectExpr("batch_id", "rows.ids AS input_ids", "rows.length AS lengths")
+def plan_batches(
+    docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
+) -> DataFrame:
+    """Where `pack_batches` would place every token, from the `doc_id`, `text` and `n_tokens` of documents alone.
+
+    A row is one sequence: `doc_id`, `doc_hash`, `copy`, the `start` and `length` of its tokens, its `bucket` and
+    `padded_length`, its `batch_id` and its `slot` in the batch. Documents with a null or zero count have no sequence.
+    All other cases are as in `pack_batches`.
+    """
+    _check_sizes(max_length, n_buckets, batch_tokens)
+    sized = docs.select("doc_id", *document_key(), F.col("n_tokens").cast("long")).drop("doc_order")
+    sized = materialize(sized.groupBy(*sized.columns).agg(*named(n_rows="count(*)")))
+    placed = _place(_cut(sized, max_length), max_length, n_buckets, batch_tokens, seed)
+    return placed.select(*_IDENTITY, "length", "bucket", "padded_length", "batch_id", "slot")
+
+
+def _sequences(docs: DataFrame, encoder: ChunkedEncoder, max_length: int) -> DataFrame:
+    """The sequences of each distinct document, with their `tokens` as two bytes each, or four if an id needs them."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        documents = []
+        for ids in map(encoder.ids, texts.to_pylist()):
+            ids = ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids
+            pieces = {start: ids[start : start + max_length] for start in range(0, len(ids), max_length)}
+            documents.append([(start, len(piece), piece.tobytes()) for start, piece in pieces.items()])
+        return pa.array(documents, pa.list_(pa.struct({"start": "int64", "length": "int32", "tokens": "binary"})))
+
+    distinct = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "text").agg(*named(n_rows="count(*)"))
+    pieces = over_texts(encode, "array<struct<start: bigint, length: int, tokens: binary>>")
+    encoded = distinct.select("doc_id", *document_key(), "n_rows", pieces.alias("pieces"))
+    return encoded.selectExpr("doc_id", "doc_hash", "n_rows", "inline_outer(pieces)").where("length > 0")
+
+
+def _batch(slots: pa.RecordBatch, pad_id: int) -> pa.RecordBatch:
+    """One row for the sequences of one batch, which come in the order of their slots."""
+    padded = np.full((len(slots), slots["padded_length"][0].as_py()), pad_id, np.int32)
+    for row, tokens, length in zip(padded, slots["tokens"].to_pylist(), slots["length"].to_pylist()):
+        row[:length] = np.frombuffer(tokens, f"u{len(tokens) // length}")
+    rows = pa.ListArray.from_arrays(np.arange(0, padded.size + 1, padded.shape[1]), padded.ravel())
+    origins = slots.select(["doc_id", "copy", "start"]).to_struct_array()
+    lists = [pa.ListArray.from_arrays([0, len(slots)], values) for values in (rows, slots["length"], origins)]
+    return pa.record_batch([slots["batch_id"][:1], *lists], ["batch_id", "input_ids", "lengths", "origins"])
+
+
+def pack_batches(
+    docs: DataFrame,
+    encoder: ChunkedEncoder,
+    pad_id: int,
+    max_length: int = 4096,
+    n_buckets: int = 16,
+    batch_tokens: int = 65_536,
+    seed: int = 0,
+) -> DataFrame:
+    """Every token of the documents with `doc_id` and `text`, in padded batches that are ready for training.
+
+    A document is encoded once and cut into sequences of at most `max_length` tokens, so nothing is truncated, however
+    long. Only the histogram of their lengths, with at most `max_length` rows, is gathered in one place. A bucket's
+    sequences are shuffled and numbered across many tasks, and fill batches of at most `batch_tokens` padded tokens;
+    only its last isn't full.
+
+    A row is one batch: its `batch_id`, which counts from 0 without gaps, and for each slot the padded `input_ids`, the
+    true `lengths`, and the `origins`: the `doc_id`, its `copy` and the `start` of the sequence among its tokens.
+
+    Null and empty texts have no sequence. Each repeat is packed, under its own `copy` number, and null ids stay null.
+    Other columns are ignored, and an empty table gives no rows. Ties are broken by hashes, so reruns agree.
+    """
+    _check_sizes(max_length, n_buckets, batch_tokens)
+
+    def fill(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, slots in sorted_runs(rows, ["batch_id"]):
+            yield _batch(pa.concat_batches(list(slots)), pad_id)
+
+    placed = _place(materialize(_sequences(docs, encoder, max_length)), max_length, n_buckets, batch_tokens, seed)
+    slots = placed.select("batch_id", "slot", "padded_length", "doc_id", "copy", "start", "length", "tokens")
+    ordered = slots.repartition("batch_id").sortWithinPartitions("batch_id", "slot")
+    return ordered.mapInArrow(freeing_buffers(fill), _BATCH_SCHEMA)

@@ -35,6 +35,8 @@ MIN_WORD_COUNT = 3
 # One vocabulary in two forms. The ranks encode faster, and treat special strings as ordinary text.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# The vocabulary's end-of-text token, which the ranks never produce.
+PAD_ID = 50_256
 
 IS_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 <=> 1"
 IS_QUERY = "vec_id % 100 = 0"
@@ -62,8 +64,8 @@ def without_repeated_lines(docs: DataFrame, drop_emptied: bool) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The documents' tokens, placed in batches."""
-    return packing.plan_batches(count_tokens(docs, ChunkedEncoder(load_encoder(RANK_FILE))))
+    """The documents' tokens in padded batches."""
+    return packing.pack_batches(docs, ChunkedEncoder(load_encoder(RANK_FILE)), PAD_ID)
 
 
 def training_windows(conversations: DataFrame) -> DataFrame:
@@ -150,7 +152,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
+    """All tokens of all documents in padded batches, with the length and origin of each sequence."""
     return packed(read(spark, data_dir, "documents"))
 
 
