@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txlake.llm.sentences import WORD_CHARS, Sentences, distinct_pairs, split_many
+from txlake.llm.sentences import Sentences, distinct_pairs, split_many
 from txlake.llm.string_kernel import SubsequenceKernel
 
 STEM_CHARS = (5, 4)
@@ -97,7 +97,7 @@ def _evidence(sentences: Sentences, positive: np.ndarray) -> np.ndarray:
     text_of_word = np.repeat(sentences.texts, sentences.lengths)
     weights = _novelty(sentences, text_of_word) ** 3
     ratios = []
-    for length in (WORD_CHARS, *STEM_CHARS):
+    for length in (None, *STEM_CHARS):
         stem_of = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         texts, stems = distinct_pairs(text_of_word, stem_of[sentences.words], len(stem_of))
         hits = np.bincount(stems, weights[texts] * positive[texts], len(stem_of))

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 
 from txlake.llm.batches import expand_ranges, flatten, slices, split_words
 
-# Longer words and sentences are cut into several.
-WORD_CHARS = 32
+# A longer sentence is scored by the best of all its runs of this many words, and learnt from in such pieces.
 SENTENCE_WORDS = 24
 
+_FIXED_POINT = 2.0**32
+
 
 class Sentences(NamedTuple):
     """Texts as `words` that index a `vocabulary`, with the first word (`starts`) and the text of each sentence."""
@@ -28,12 +29,33 @@ class Sentences(NamedTuple):
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.words], self.starts)
 
+    def best_runs(self, word_values: np.ndarray) -> np.ndarray:
+        """Each sentence's highest sum over the distinct words among any `SENTENCE_WORDS` in a row."""
+        size, lengths = len(self.words), self.lengths
+        places, first_of_sentence = np.arange(size), np.repeat(self.starts, lengths)
+        words, by_word = distinct_pairs(self.words.astype(np.int64), places, max(size, 1))
+        after_previous = np.zeros(size, np.int64)
+        after_previous[by_word[1:]] = (by_word[:-1] + 1) * (words[1:] == words[:-1])
+        # A word counts for the runs that start from here up to its own place. Whole numbers keep the sums exact.
+        first_run = np.maximum(np.maximum(after_previous, first_of_sentence), places - SENTENCE_WORDS + 1)
+        values = np.rint(word_values * _FIXED_POINT).astype(np.int64)[self.words]
+        changes = np.append(0, -values)
+        np.add.at(changes, first_run, values)
+        is_whole = places - first_of_sentence <= np.repeat(np.maximum(lengths - SENTENCE_WORDS, 0), lengths)
+        return np.maximum.reduceat(np.where(is_whole, np.cumsum(changes[:-1]) / _FIXED_POINT, -np.inf), self.starts)
+
     def ranks(self, values: np.ndarray) -> np.ndarray:
         """Each sentence's rank within its text, from 0 for the highest value."""
         ranks = np.empty(len(values), np.int64)
         ranks[np.lexsort((-values, self.texts))] = np.arange(len(values)) - np.searchsorted(self.texts, self.texts)
         return ranks
 
+    def as_lists(self, chosen: np.ndarray) -> pa.ListArray:
+        """The words of each of the chosen sentences."""
+        lengths = self.lengths[chosen]
+        words = self.vocabulary.take(self.words[expand_ranges(self.starts[chosen], lengths)[0]])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), words)
+
     def spelt(self, sentence: int) -> list[str]:
         end = self.starts[sentence + 1] if sentence + 1 < len(self.starts) else len(self.words)
         return self.vocabulary.take(self.words[self.starts[sentence] : end]).to_pylist()
@@ -44,9 +66,7 @@ def _join_spelt_out(vocabulary: pa.Array, words: np.ndarray, lines: np.ndarray)
     single = (pc.utf8_length(vocabulary).to_numpy() == 1)[words]
     goes_on = np.concatenate([[False], single[:-1] & single[1:] & (lines[:-1] == lines[1:]), [False]])
     firsts, lasts = np.flatnonzero(goes_on[1:] != goes_on[:-1]).reshape(-1, 2).T
-    pieces, runs = expand_ranges(np.zeros_like(firsts), (lasts - firsts) // WORD_CHARS + 1)
-    firsts = firsts[runs] + pieces * WORD_CHARS
-    counts = np.minimum(lasts[runs] + 1 - firsts, WORD_CHARS)
+    counts = lasts + 1 - firsts
     firsts, counts = firsts[counts >= 3], counts[counts >= 3]
     letters = vocabulary.take(words[expand_ranges(firsts, counts)[0]])
     joined = pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *counts]), letters), "")
@@ -61,6 +81,11 @@ def distinct_pairs(groups: np.ndarray, items: np.ndarray, n_items: int) -> tuple
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_items)
 
 
+def _in_pieces(sentences: Sentences) -> Sentences:
+    parts, whole = expand_ranges(np.zeros_like(sentences.starts), -(-sentences.lengths // SENTENCE_WORDS))
+    return sentences._replace(starts=sentences.starts[whole] + parts * SENTENCE_WORDS, texts=sentences.texts[whole])
+
+
 def _as_sets(sentences: Sentences) -> Sentences:
     owners = np.repeat(np.arange(len(sentences.starts)), sentences.lengths)
     owners, words = distinct_pairs(owners, sentences.words, len(sentences.vocabulary))
@@ -68,7 +93,7 @@ def _as_sets(sentences: Sentences) -> Sentences:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut texts at line ends and after . ! ? into sets of lower-case words, without marks and symbols."""
+    """Cut texts at line ends and after . ! ? into whole sentences of lower-case words, without marks and symbols."""
     lines, text_of_line = flatten(pc.split_pattern(texts.cast(pa.string()), "\n"))
     tokens, line_of_token = split_words(lines)
     coded = tokens.dictionary_encode()
@@ -77,29 +102,27 @@ def split_sentences(texts: pa.Array) -> Sentences:
     sentence_of_token = np.cumsum(closes) - closes + line_of_token
 
     bare = pc.utf8_rtrim(pc.utf8_lower(spellings), ".,")
-    untidy = pc.or_(pc.invert(pc.utf8_is_alnum(bare)), pc.greater(pc.utf8_length(bare), WORD_CHARS))
+    untidy = pc.invert(pc.utf8_is_alnum(bare))
     tidied = pc.replace_substring_regex(bare.filter(untidy), r"[^\pL\pN\pZ]+", "")
-    tidied = pc.replace_substring_regex(tidied, rf"(\PZ{{{WORD_CHARS}}})|\pZ", r"\1 ")
+    tidied = pc.replace_substring_regex(tidied, r"\pZ", " ")
     pieces = pc.split_pattern(pc.replace_with_mask(bare, untidy, tidied), " ")
     offsets = pieces.offsets.to_numpy()
     words, token_of_word = expand_ranges(offsets[tokens], np.diff(offsets)[tokens])
     vocabulary, words = _join_spelt_out(pieces.values, words, line_of_token[token_of_word])
 
-    firsts = np.flatnonzero(np.diff(sentence_of_token[token_of_word], prepend=-1))
-    parts, whole = expand_ranges(np.zeros_like(firsts), -(-np.diff(firsts, append=len(words)) // SENTENCE_WORDS))
-    starts = firsts[whole] + parts * SENTENCE_WORDS
-    return _as_sets(Sentences(vocabulary, words, starts, text_of_line[line_of_token[token_of_word[starts]]]))
+    starts = np.flatnonzero(np.diff(sentence_of_token[token_of_word], prepend=-1))
+    return Sentences(vocabulary, words, starts, text_of_line[line_of_token[token_of_word[starts]]])
 
 
 def split_many(texts: pa.Array) -> Sentences:
-    """`split_sentences` for more than one slice of texts. Splitting takes twenty times a slice's size in memory."""
+    """Sentences to learn from, as sets of words. Splitting takes twenty times its input, so it goes by slices."""
     vocabularies, parts, n_words, n_texts = [], [], 0, 0
     for part in slices(texts):
-        vocabulary, words, starts, owners = split_sentences(part)
+        vocabulary, words, starts, owners = _as_sets(_in_pieces(split_sentences(part)))
         parts.append((words + sum(map(len, vocabularies)), starts + n_words, owners + n_texts))
         vocabularies.append(vocabulary)
         n_words, n_texts = n_words + len(words), n_texts + len(part)
     coded = pa.concat_arrays(vocabularies).dictionary_encode()
     words, starts, owners = map(np.concatenate, zip(*parts))
     pa.default_memory_pool().release_unused()
-    return _as_sets(Sentences(coded.dictionary, coded.indices.to_numpy()[words], starts, owners))
+    return Sentences(coded.dictionary, coded.indices.to_numpy()[words], starts, owners)

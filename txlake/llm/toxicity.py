@@ -35,7 +35,7 @@ MODEL_ROW = pa.schema({"landmarks": pa.list_(pa.string()), "weights": _NUMBERS,
 def _summaries(texts: pa.Array, word_margins: Callable[[pa.Array], np.ndarray], bias: float) -> np.ndarray:
     """Per text: 1, its highest margin, what its next two add, and the log of its sentences. Zeros without words."""
     sentences = split_sentences(texts)
-    lifts = sentences.sums(word_margins(sentences.vocabulary))
+    lifts = sentences.best_runs(word_margins(sentences.vocabulary))
     ranks = sentences.ranks(lifts)
     parts = (ranks == 0, (ranks == 0) * (lifts + bias), np.isin(ranks, (1, 2)) * np.maximum(lifts, 0), ranks > 0)
     has_words, highest, next_two, further = (np.bincount(sentences.texts, part, len(texts)) for part in parts)
