@@ -1,7 +1,8 @@
 """From raw documents to packed training batches: filter, remove repeats, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of `documents`.
+return the columns of `documents`, and pass any others on unchanged, whatever their names. Every stage reads texts
+whole, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,44 @@ from txlake.sources.scratch import release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects."""
+    """Drop the documents that a model of the folder's labels rejects.
+
+    Null and empty texts stay. A score that ties with the threshold is rejected, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXICITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within one edit of an earlier line, and the documents that had no others."""
+    """Drop the lines within one edit of an earlier line, and the documents that had no others.
+
+    Null and empty texts stay. Of equal lines, that of the smallest id stays, null last. Repeated rows become one.
+    """
     return queries.without_repeated_lines(docs, drop_emptied=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more.
+
+    Null and empty texts resemble nothing and stay. The first is the smallest id, null last. Repeated rows become one.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words. Copies keep their id."""
+    """Repeat or drop documents until each source has its share of the words. Copies keep their id.
+
+    Null and empty texts have no words, and a null source is a source. Each repeated row counts. Draws and their ties
+    are settled by hashes, so reruns agree.
+    """
     return mix_sources(docs, queries.MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every copy a place in a batch."""
+    """Turn every token of every copy into padded batches: `batch_id`, `input_ids`, `lengths` and `origins`.
+
+    Null and empty texts give no sequence, and long ones several. Each repeated row is packed. Sequences of equal length
+    are ordered by hashes, so reruns agree.
+    """
     return queries.packed(docs)
 
 
