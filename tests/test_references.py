@@ -5,21 +5,21 @@ import random
 import pytest
 
 from tests.tables import HUMAN, exon, files_below, other_strand, random_bases, rows_of
-from txlake.operators import word_matching
+from txlake.operators.gapless import gapless_places
 from txlake.plans.annotation import reference_index_build
-from txlake.plans.quantification import read_transcript_mapping
-from txlake.plans.reads import contaminant_screen
+from txlake.plans.quantification import read_transcript_mapping, validated_transcript_mapping
+from txlake.plans.reads import contaminant_screen, error_tolerant_screen
 from txlake.sources.genome_index import INDEX_FOLDER_SETTING, stored_index
 from txlake.sources.store import Store
 
 
-def test_the_index_gives_every_place_of_a_word_on_either_strand(table):
+def test_the_index_gives_every_place_of_a_word_on_either_strand(spark, table):
     rng = random.Random(1)
     word = "A" + random_bases(rng, 29) + "A"
     bases = "N" * 240 + word + "N" + other_strand(word).lower() + "N" * 300 + word
-    places = word_matching.place_index(table("genome_contigs", [{"bases": bases}]))
-    assert rows_of(places, "pos", "reverse") == [(241, False), (273, True), (604, False)]
-    assert places.select("word").distinct().count() == 1
+    words = spark.createDataFrame([(1, word)], "sequence_id int, seq string")
+    places = gapless_places(words, table("genome_contigs", [{"bases": bases}]), max_mismatches=0)
+    assert rows_of(places, "pos", "strand") == [(241, "+"), (273, "-"), (604, "+")]
 
 
 def test_a_build_reports_its_content_and_leaves_later_jobs_nothing_to_build(spark, data, settings, tmp_path, out):
@@ -41,6 +41,8 @@ def test_a_build_reports_its_content_and_leaves_later_jobs_nothing_to_build(spar
     assert rows_of(reference_index_build(spark, lab, str(out))) == expected
     assert rows_of(read_transcript_mapping(spark, lab), "transcript_id", "n_shared") == [("A.1", 10)]
     assert rows_of(contaminant_screen(spark, lab), "unmapped_pct") == [(0,), (0,)]
+    assert rows_of(error_tolerant_screen(spark, lab), "genome", "pos") == [(HUMAN, 1)]
+    assert rows_of(validated_transcript_mapping(spark, lab), "transcript_id", "score") == [("A.1", 80)]
     assert files_below(tmp_path / "indexes") == built
 
 

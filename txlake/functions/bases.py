@@ -66,6 +66,11 @@ def letter_count(seq: str | Column, letters: str) -> Column:
     return _weighted_letter_sum(seq, weights)
 
 
+def plain_bases(seq: str | Column, unknown: str = "N") -> Column:
+    """Bases in upper case, with the letter `unknown` for all but A, C, G and T."""
+    return F.upper(F.regexp_replace(seq, "[^ACGTacgt]", unknown))
+
+
 def reverse_complement(seq: str | Column) -> Column:
     """The other strand of upper-case bases; letters other than A, C, G and T stay."""
     return F.reverse(F.translate(seq, "ACGT", "TGCA"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import job
-from txlake.operators import aligner, annotation, genome, references, word_matching
+from txlake.operators import aligner, annotation, gapless, genome, references, validated_mapping, word_matching
 from txlake.session import side_by_side
 from txlake.sources.files import write_lines
 from txlake.sources.folders import read_gtf
@@ -64,16 +64,17 @@ def reference_index_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     gtf_rows, contigs = read_tables(spark, data_dir, "gtf_rows", "genome_contigs")
     sequences = references.stored_sequences(gtf_rows, contigs)
-    places, transcript_words, introns, _, _ = side_by_side(
+    words, transcript_words, introns, *_ = side_by_side(
         spark,
-        lambda: word_matching.place_index(contigs),
-        lambda: word_matching.transcript_index(sequences),
+        lambda: word_matching.screen_index(contigs).rows(),
+        lambda: word_matching.transcript_index(sequences).rows(),
         lambda: references.stored_introns(gtf_rows, sequences),
-        lambda: word_matching.screen_index(contigs),
         lambda: aligner.seed_index(contigs),
+        lambda: gapless.seed_indexes(contigs),
+        lambda: validated_mapping.seed_index(sequences),
     )
     summary, _ = open_store(spark, out_dir).add(
-        summary=references.index_summary(contigs, places, sequences, transcript_words, introns),
+        summary=references.index_summary(contigs, words, sequences, transcript_words, introns),
         without_sequence=sequences.where("sequence IS NULL").drop("sequence"),
     )
     return summary

@@ -1,16 +1,25 @@
 """Jobs that estimate transcript and gene abundance without aligning to the genome."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import job
 from txlake.functions.common import file_path
 from txlake.operators import abundance, annotation
+from txlake.operators.fragment_model import quantify_reads
 from txlake.operators.references import stored_sequences
 from txlake.operators.scaling import lookup
+from txlake.operators.validated_mapping import mapping_rates, validated_hits
 from txlake.operators.word_matching import as_transcript_hits, directed_hits, map_to_transcripts, unplaced_hits
 from txlake.session import side_by_side
 from txlake.sources.files import write_tsv
-from txlake.sources.gene_results import read_gene_results, write_gene_results
+from txlake.sources.gene_results import (
+    read_gene_results,
+    read_transcript_results,
+    write_gene_results,
+    write_transcript_results,
+)
 from txlake.sources.scratch import materialize, output_folder
 from txlake.sources.tables import read_table, read_tables
 
@@ -39,6 +48,20 @@ def read_transcript_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select("sample_id", "read_name", "transcript_id", "n_words", "n_shared")
 
 
+@job
+def validated_transcript_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where each raw fragment lies on the transcripts that it aligns to best, checked base by base.
+
+    Unlike `read_transcript_mapping`, this rejects hits that rest on one shared word, and fragments whose mates come
+    from different transcripts. Writes the numbers of mapped and unmapped fragments to `mapping/<sample>.fragments.tsv`.
+    """
+    reads, libraries = read_tables(spark, data_dir, "fastq_reads", "libraries")
+    hits = materialize(validated_hits(reads, libraries, _transcript_sequences(spark, data_dir)).drop("fragment_id"))
+    path = file_path("mapping/%s.fragments.tsv", "sample_id")
+    write_tsv(mapping_rates(reads, hits), output_folder(spark, out_dir), path, ["sample_id"])
+    return hits
+
+
 @job
 def transcript_hits_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw fragment lies on its best transcripts. Saved as `transcript_hits`, it feeds quantification."""
@@ -153,3 +176,29 @@ def gene_results_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return new.unionByName(earlier).selectExpr(
         "sample_id", "row_no", "row_name AS gene_id", "effective_length", "expected_count", "tpm"
     )
+
+
+@job
+def fragment_model_quantification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transcript abundance from raw reads, by validated hits and each sample's own strand, lengths and start bias.
+
+    Writes `transcript_results/`, the learnt `models/` and then `gene_results/` below `modelled/`. A sample's gene file
+    thus says that all are complete, and a restart skips it. `import gene_results` loads those into the lab's table.
+    """
+    reads, libraries, gtf_rows = read_tables(spark, data_dir, "fastq_reads", "libraries", "gtf_rows")
+    folder = f"{output_folder(spark, out_dir)}/modelled"
+    finished = read_gene_results(spark, folder).select("sample_id").distinct()
+    earlier = materialize(read_transcript_results(spark, folder).join(finished, "sample_id", "left_semi"))
+    model = quantify_reads(reads, _of_other_samples(libraries, earlier), _transcript_sequences(spark, data_dir))
+
+    def write_model(name: str, rows: DataFrame) -> None:
+        write_tsv(rows, folder, file_path(f"models/%s.{name}.tsv", "sample_id"), rows.columns)
+
+    genes, *_ = side_by_side(
+        spark,
+        lambda: materialize(model.genes(annotation.genes(gtf_rows))),
+        partial(write_transcript_results, model.transcripts, folder),
+        *(partial(write_model, name, rows) for name, rows in model.learnt().items()),
+    )
+    write_gene_results(genes, folder)
+    return model.transcripts.select(earlier.columns).union(earlier)

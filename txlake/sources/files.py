@@ -147,6 +147,12 @@ def write_tsv(
     write_files(contents, folder, preamble="\t".join(header or columns) + "\n")
 
 
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the files that `write_tsv` has written to a folder, or that match a pattern."""
+    options = {**CSV_OPTIONS, "sep": "\t", "header": "true", "multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def write_single_tsv(
     rows: DataFrame, folder: str, path: str, order_by: Sequence[str], columns: Sequence[str], header: Sequence[str]
 ) -> None:

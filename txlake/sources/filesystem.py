@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_version(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """One of a DataFrame's input files, with its size and the time of its last change."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    return uri, status.getLen(), status.getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)
@@ -30,6 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def glob_below(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """A path for Spark's readers that matches `pattern` below a folder of any name; None if nothing matches."""
+    path = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder) + f"/{pattern}"
+    system, location = locate(spark, path)
+    return path if system.globStatus(location) else None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     system, location = locate(spark, path)

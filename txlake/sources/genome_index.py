@@ -1,50 +1,136 @@
-"""Indexes of genomes and their annotation, built once per genome and found again by its content."""
+"""Indexes of genomes and their annotation, built once per genome and found again by its content.
 
+Sources and indexes name their `genome` or `species`, and a builder must treat each apart. An index's name must change
+with whatever else shapes it. Indexes lie in the folder of `INDEX_FOLDER_SETTING`, or else in the shared folder. A
+genome's new index counts once its marker exists, so builders may die or work side by side. Earlier ones are left where
+they are, since jobs on the earlier genome may still be reading them.
+"""
+
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.sources.filesystem import create_marker, list_names
+from txlake.functions.common import sql_text
+from txlake.sources.filesystem import create_marker, file_version, list_names, qualified
 from txlake.sources.scratch import scratch_scope, shared_folder
 
 INDEX_FOLDER_SETTING = "spark.txlake.indexDir"
 
+# A task holds one bucket in memory, at about a hundred bytes for each base.
+BASES_PER_BUCKET = 2_000_000
+
+_known_versions: dict[tuple, dict[str, str]] = {}
+
 
 def _genome_of(rows: DataFrame) -> Column:
     return F.col("genome" if "genome" in rows.columns else "species")
 
 
-def _versions(*sources: DataFrame) -> dict[str, str]:
-    """For each genome, a fingerprint of its rows in the sources that doesn't depend on their order."""
+def _hashed_versions(*sources: DataFrame) -> dict[str, str]:
     hashed = (rows.select(_genome_of(rows).alias("genome"), F.xxhash64(*rows.columns).alias("row")) for rows in sources)
     fingerprint = F.expr("md5(concat_ws(' ', genome, count(*), sum(CAST(row AS DECIMAL(38, 0)))))")
     return dict(reduce(DataFrame.union, hashed).groupBy("genome").agg(fingerprint).collect()) or {"": "empty"}
 
 
-def stored_index(name: str, build: Callable[..., DataFrame], *sources: DataFrame) -> DataFrame:
-    """What `build` makes of the sources, built only for the genomes whose present rows have no index of this `name`.
+def _versions(*sources: DataFrame) -> dict[str, str]:
+    """For each genome, a fingerprint of its rows in the sources that doesn't depend on their order.
+
+    The same query over files that haven't changed is read only the first time.
+    """
+    files = [frozenset(file_version(rows.sparkSession, uri) for uri in rows.inputFiles()) for rows in sources]
+    if not all(files):
+        return _hashed_versions(*sources)
+    identity = (*(rows.semanticHash() for rows in sources), *files)
+    if identity not in _known_versions:
+        _known_versions[identity] = _hashed_versions(*sources)
+    return _known_versions[identity]
+
 
-    Sources and index name their `genome` or `species`, and `build` must treat each apart. The name must change with
-    whatever else shapes the index. Indexes lie in the folder of `INDEX_FOLDER_SETTING`, or else in the shared folder.
-    A genome's new index counts once its marker exists, so builders may die or work side by side.
+def _builds(name: str, write: Callable[..., str], *sources: DataFrame) -> dict[str, list[str]]:
+    """The folders that hold the present genomes' indexes, each with its genomes.
+
+    `write` gets an unused path and the rows of the genomes that have none, and returns the folder that it has filled.
     """
-    spark, versions = sources[0].sparkSession, _versions(*sources)
+    spark = sources[0].sparkSession
     root = spark.conf.get(INDEX_FOLDER_SETTING, None) or f"{shared_folder(spark)}/txlake-indexes"
-    markers = {genome: f"{root}/{name}/complete/{version}" for genome, version in versions.items()}
+    folder = qualified(spark, f"{root}/{name}")
+    markers = {genome: f"{folder}/complete/{version}" for genome, version in _versions(*sources).items()}
     genomes_by_build = defaultdict(list)
-    for genome, folder in markers.items():
-        genomes_by_build[max(list_names(spark, folder), default=None)].append(genome)
+    for genome, path in markers.items():
+        genomes_by_build[max(list_names(spark, path), default=None)].append(genome)
     if missing := genomes_by_build.pop(None, None):
-        attempt = uuid.uuid4().hex
         with scratch_scope(spark):
-            index = build(*(rows.where(_genome_of(rows).isin(missing)) for rows in sources))
-            index.write.parquet(f"{root}/{name}/{attempt}")
+            wanted = (rows.where(_genome_of(rows).isin(missing)) for rows in sources)
+            build = write(f"{folder}/{uuid.uuid4().hex}", *wanted).rpartition("/")[2]
         for genome in missing:
-            create_marker(spark, f"{markers[genome]}/{attempt}")
-        genomes_by_build[attempt] = missing
-    builds = ((spark.read.parquet(f"{root}/{name}/{attempt}"), own) for attempt, own in genomes_by_build.items())
-    return reduce(DataFrame.unionByName, (rows.where(_genome_of(rows).isin(own)) for rows, own in builds))
+            create_marker(spark, f"{markers[genome]}/{build}")
+        genomes_by_build[build] = missing
+    return {f"{folder}/{build}": genomes for build, genomes in genomes_by_build.items()}
+
+
+def _of_genomes(rows: DataFrame, genomes: list[str]) -> DataFrame:
+    return rows.where(_genome_of(rows).isin(genomes))
+
+
+def stored_index(name: str, build: Callable[..., DataFrame], *sources: DataFrame) -> DataFrame:
+    """What `build` makes of the sources, built only for the genomes whose present rows have no index of this `name`."""
+
+    def write(path: str, *rows: DataFrame) -> str:
+        build(*rows).write.parquet(path)
+        return path
+
+    spark, builds = sources[0].sparkSession, _builds(name, write, *sources)
+    return reduce(DataFrame.unionByName, (_of_genomes(spark.read.parquet(path), own) for path, own in builds.items()))
+
+
+@dataclass(frozen=True)
+class BucketedIndex:
+    """Tables that are bucketed and sorted by `keys`: one of the `parts` for the genomes that were indexed together."""
+
+    parts: list[DataFrame]
+    keys: list[str]
+
+    def rows(self) -> DataFrame:
+        """All entries. For joins, `index_join.join_in_place` keeps the buckets."""
+        return reduce(DataFrame.unionByName, self.parts)
+
+
+@dataclass(frozen=True)
+class IndexLayout:
+    """An index with up to an entry for every base in the column `bases` of its source, and so too large to shuffle."""
+
+    name: str
+    schema: str
+    keys: list[str]
+    bases: str
+    build: Callable[[DataFrame], DataFrame]
+
+    def _table(self, spark: SparkSession, path: str) -> str:
+        """Make a folder known to the session's catalog. Its name ends in its number of buckets."""
+        name, keys = f"txlake_index_{path.rpartition('/')[2]}", ", ".join(self.keys)
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet
+            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {path.rpartition('_')[2]} BUCKETS
+            LOCATION {sql_text(path)}""")
+        return name
+
+    def _write(self, path: str, source: DataFrame) -> str:
+        spark = source.sparkSession
+        n_bases = source.selectExpr(f"coalesce(sum(octet_length({self.bases})), 0)").first()[0]
+        n_buckets = max(math.ceil(n_bases / BASES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+        table = self._table(spark, f"{path}_{n_buckets}")
+        entries = self.build(source).select(spark.table(table).columns)
+        entries.repartition(n_buckets, *self.keys).write.insertInto(table)
+        return f"{path}_{n_buckets}"
+
+    def of(self, source: DataFrame) -> BucketedIndex:
+        """The stored index of the source's genomes, built first for those that have none."""
+        spark, builds = source.sparkSession, _builds(self.name, self._write, source)
+        parts = [_of_genomes(spark.table(self._table(spark, path)), own) for path, own in builds.items()]
+        return BucketedIndex(parts, self.keys)
