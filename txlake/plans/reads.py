@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.catalog import job
-from txlake.operators import read_positions, reads, sketches, word_matching
+from txlake.operators import motifs, read_positions, read_verdicts, reads, screening, sketches
+from txlake.operators.gapless import MAX_MISMATCHES
 from txlake.operators.scaling import lookup, spread
 from txlake.session import side_by_side
 from txlake.sources.fastq import fastq_files, fastq_records
@@ -69,15 +70,55 @@ def read_qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return write_read_qc(load, _reads(spark, data_dir))["report"]
 
 
+@job
+def read_module_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pass, warn or fail for each file's GC curve, base content, tiles, adapters and overrepresented sequences.
+
+    Stores the `verdicts`, and as `gc_curves` each file's observed GC content beside the normal curve fitted to it.
+    """
+    fastq_reads, libraries = read_tables(spark, data_dir, "fastq_reads", "libraries")
+    with open_store(spark, out_dir).new_load() as load:
+        curves = load.write("gc_curves", read_verdicts.gc_curves(fastq_reads))
+        return load.write("verdicts", read_verdicts.module_verdicts(fastq_reads, libraries, curves))
+
+
+@job
+def enriched_read_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-base words that pile up at one position of a file's reads: adapter dimers, or a bias in priming."""
+    return motifs.enriched_motifs(_reads(spark, data_dir))
+
+
 @job
 def contaminant_screen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = word_matching.SCREEN_SIZE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = screening.SCREEN_SIZE
 ) -> DataFrame:
     """Screen `size` reads of each file against all genomes, to reveal contamination or a wrong species."""
-    screen = word_matching.contaminant_screen(*read_tables(spark, data_dir, "fastq_reads", "genome_contigs"), size)
+    screen = screening.contaminant_screen(*read_tables(spark, data_dir, "fastq_reads", "genome_contigs"), size)
     return open_store(spark, out_dir).add(screen=screen)[0]
 
 
+@job
+def error_tolerant_screen(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: int = screening.SCREEN_SIZE,
+    max_mismatches: int = MAX_MISMATCHES,
+) -> DataFrame:
+    """Where `size` reads of each file lie in every genome, whole and with at most `max_mismatches`.
+
+    One central error leaves a short read without an intact word, and so hides it from `contaminant_screen`. Returns a
+    row per read and genome, with the number of its places there and the best one. Stores these as `places`, and as
+    `screen` each file's shares of unique, repeated and shared hits.
+    """
+    fastq_reads, contigs = read_tables(spark, data_dir, "fastq_reads", "genome_contigs")
+    screened = screening.screened_reads(fastq_reads, size)
+    with open_store(spark, out_dir).new_load() as load:
+        places = load.write("places", screening.read_places(screened, contigs, max_mismatches))
+        load.write("screen", screening.place_shares(screened, places, contigs))
+    return places
+
+
 @job
 def per_base_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and percentiles of base quality along the read, which show where a run's quality drops."""
