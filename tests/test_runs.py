@@ -229,12 +229,42 @@ def test_delivery_qc_judges_a_shared_sample_by_each_of_its_sheets(spark, data, o
     delivered = files_below(out / "delivery")
     assert delivered["P1/qc/P1_full_qc.tsv"].splitlines()[1].startswith(b"P1\tS1\tHomo sapiens\t")
     assert [name for name in delivered if "no_annotation" in name] == ["P2/qc/S1.no_annotation.tsv"]
-    tags = Store(spark, f"{out}/tables/duplicate_qc").all_rows("tags")
+    tags = Store(spark, f"{out}/tables/duplicate_qc").latest("tags")
     assert rows_of(tags, "project_id", "aln_id", "tag") == [(name, n, "SQ") for name in ("P1", "P2") for n in (3, 4)]
     read_tables = ("report", "per_base_quality", "base_content", "gc_content", "read_lengths", "adapter_content")
     assert {f"P2/read_qc/S1.{name}.tsv" for name in read_tables} < delivered.keys()
 
 
+def test_delivery_qc_after_late_input_equals_a_fresh_run(spark, data, out):
+    bases = random_bases(random.Random(1), 600)
+    fixed = {
+        "sample_sheets": [{"content": _with_species(sheet(["S1"]))}],
+        "genome_contigs": [{"bases": bases}],
+        "gtf_rows": [exon("A", 1, 600)],
+    }
+    reads = [{"read_name": seq, "seq": seq, "qual": "F" * 40} for seq in (bases[:40], "A" * 40)]
+    early = data(**fixed, fastq_reads=reads[:1])
+    late = data(**fixed, fastq_reads=reads, alignments=pair("M:1:F:1:1:5:5", 1, 31) + pair("M:1:F:1:1:9:9", 1, 31))
+    for lab, figures in ((early, (0, 100, None)), (late, (2, 50, 100))):
+        assert rows_of(delivery_qc_run(spark, lab, str(out)), "n_optical", "own_genome_pct", "mrna_pct") == [figures]
+
+
+def test_a_run_from_fastq_files_can_use_the_full_quantifier(spark, data, out):
+    bases = random_bases(random.Random(1), 900)
+    # Three reads share one word with B and no more. By shared words, B would outweigh A.
+    reads = [("a", bases[110:170]), *((f"b{n}", bases[700:731] + "N" * 40) for n in range(3))]
+    lab = data(
+        sample_sheets=[{"content": _with_species(sheet(["T1"], PipelineProfile="uroscan"))}],
+        stored_files=[{"path": "input/P1/T1_R1.fastq.gz", "content": _packed(*reads)}],
+        genome_contigs=[{"bases": bases}],
+        gtf_rows=[exon("A", 101, 300), exon("B", 601, 800)],
+        pair_rules=[{"classifier": "Grade", "gene_a": "a", "gene_b": "b"}],
+    )
+    assert rows_of(fastq_project_run(spark, lab, str(out), fragment_model=True), "grade") == [("Grad 3",)]
+    delivered = files_below(out / "delivery/P1/transcript_results")
+    assert b"forward" in delivered["T1.library_type.tsv"] and b"B.1" not in delivered["T1.isoforms.tsv"]
+
+
 def test_one_call_takes_sheets_and_fastq_files_to_a_matrix_and_a_report(spark, data, out, monkeypatch):
     bases = random_bases(random.Random(1), 900)
     reads = [("r0", bases[110:170]), ("r1", bases[170:200] + bases[400:430]), ("r2", bases[700:760])]

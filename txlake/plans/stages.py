@@ -20,11 +20,13 @@ from txlake.operators.aligner_logs import parsed_logs, unique_shares
 from txlake.operators.alignments import mapping_summary, splice_junctions
 from txlake.operators.cases import Cases
 from txlake.operators.delivery import checksum_manifest, manifest_lines
+from txlake.operators.fragment_model import quantify_reads
 from txlake.operators.projects import METRICS_STRANDS
 from txlake.operators.references import stored_sequences
 from txlake.operators.scaling import lookup, restrict_to
+from txlake.operators.screening import contaminant_screen
 from txlake.operators.subtypes import classify
-from txlake.operators.word_matching import contaminant_screen, map_to_transcripts, unplaced_hits
+from txlake.operators.word_matching import map_to_transcripts, unplaced_hits
 from txlake.plans.alignments import marked_with_metrics, sets_and_tags
 from txlake.plans.counting import write_counts
 from txlake.plans.quality import write_qc_tables
@@ -86,11 +88,16 @@ class Run:
             if work.isEmpty():
                 _log.info("Stage %s has nothing left to do.", name)
                 return finished
+        figures = self.redo(name, action, work)
+        return store.all_rows("figures", figures.schema)
+
+    def redo(self, name: str, action: Stage, work: DataFrame) -> DataFrame:
+        """Apply `action` to all of `work`, whatever earlier runs did. Returns the figures of this one."""
         _log.info("Stage %s starts.", name)
-        with store.new_load() as load, scratch_scope(self.spark):
+        with self.store(name).new_load() as load, scratch_scope(self.spark):
             figures = load.write("figures", project_qc.gather(work.select(SAMPLE_KEYS), action(self, load, work)))
         _log.info("Stage %s is finished.", name)
-        return store.all_rows("figures", figures.schema)
+        return figures
 
 
 def _write_tables(run: Run, cases: Cases, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -122,15 +129,29 @@ def alignment(run: Run, load: Load, work: DataFrame) -> DataFrame:
     return cases.named(records.groupBy("sample_id").agg(*figures))
 
 
+def _deliver_gene_results(run: Run, load: Load, values: DataFrame) -> None:
+    values = materialize(values)
+    write_gene_files(values, run.folder, file_path("delivery/%s/gene_results/%s.genes.results", *SAMPLE_KEYS))
+    load.write("gene_results", abundance.as_gene_results(values, "project_id"))
+
+
+def modelled_quantification(run: Run, load: Load, work: DataFrame) -> DataFrame:
+    """`quantification` by the fragment model, which also delivers what it has learnt to `transcript_results/`."""
+    cases, gtf_rows = run.cases(work, "species"), run.table("gtf_rows")
+    sequences = stored_sequences(gtf_rows, run.table("genome_contigs"))
+    model = quantify_reads(cases.rows(run.table("fastq_reads")), cases.libraries(), sequences)
+    _write_tables(run, cases, "transcript_results", {"isoforms": model.transcripts, **model.learnt()})
+    _deliver_gene_results(run, load, cases.named(model.genes(annotation.genes(gtf_rows))))
+    return work.select(SAMPLE_KEYS)
+
+
 def quantification(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The table `gene_results` from raw reads, also as `gene_results/<sample>.genes.results`."""
     cases, gtf_rows = run.cases(work, "species"), run.table("gtf_rows")
     sequences = stored_sequences(gtf_rows, run.table("genome_contigs"))
     hits = unplaced_hits(map_to_transcripts(cases.rows(run.table("fastq_reads")), cases.libraries(), sequences))
     values = abundance.gene_abundance(abundance.transcript_abundance(hits, sequences), annotation.genes(gtf_rows))
-    values = materialize(cases.named(values))
-    write_gene_files(values, run.folder, file_path("delivery/%s/gene_results/%s.genes.results", *SAMPLE_KEYS))
-    load.write("gene_results", abundance.as_gene_results(values, "project_id"))
+    _deliver_gene_results(run, load, cases.named(values))
     return work.select(SAMPLE_KEYS)
 
 
