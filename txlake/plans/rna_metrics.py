@@ -1,13 +1,18 @@
 """Jobs that assess RNA quality and library preparation from alignments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.catalog import job
 from txlake.functions.common import file_path
-from txlake.operators import annotation, rna_metrics
+from txlake.operators import annotation, depth, rna_metrics
+from txlake.operators.scaling import lookup
 from txlake.plans.annotation import annotated_alignments
+from txlake.session import side_by_side
 from txlake.sources.files import write_tsv
 from txlake.sources.scratch import materialize, output_folder
+from txlake.sources.store import Store
 
 
 def _write_per_sample(rows: DataFrame, out_dir: str | None, name: str, order_by: str) -> DataFrame:
@@ -59,3 +64,23 @@ def transcript_end_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median 5' and 3' coverage bias over each sample's best-covered transcripts."""
     records, samples, gtf_rows = annotated_alignments(spark, data_dir)
     return rna_metrics.end_bias(records, samples, annotation.transcripts(gtf_rows))
+
+
+@job
+def transcript_coverage_evenness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How deeply and how evenly each sample covers each transcript, with the sample's median variation.
+
+    Stores the table `depth`, by sample and in coordinate order, and writes `<sample>.coverage_variation.tsv`.
+    """
+    records, samples, gtf_rows = annotated_alignments(spark, data_dir)
+    folder, order = output_folder(spark, out_dir), ("sample_id", "chrom", "start_pos")
+    track = materialize(depth.depth_track(records, samples))
+    ordered = track.drop("species").repartitionByRange(*order).sortWithinPartitions(*order)
+    with Store(spark, folder).new_load() as load:
+        evenness, _ = side_by_side(
+            spark,
+            lambda: materialize(depth.transcript_evenness(track, annotation.transcripts(gtf_rows))),
+            partial(load.write, "depth", ordered, partition_by=["sample_id"]),
+        )
+    medians = _write_per_sample(depth.median_variation(evenness), folder, "coverage_variation", "sample_id")
+    return evenness.join(lookup(medians.drop("n_transcripts")), "sample_id")
