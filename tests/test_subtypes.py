@@ -54,11 +54,25 @@ def test_a_tree_is_walked_to_any_depth(spark, data):
     assert rows_of(subtypes.forest_probabilities(spark, lab).where("predicted")) == [("S1", "Mes", 1.0, True, 0)]
 
 
-def test_a_forest_applied_in_instalments_gives_the_same_probabilities(spark, odd_dir):
-    gene_results, nodes = read_tables(spark, odd_dir, "gene_results", "forest_nodes")
-    samples = profiles(gene_results, nodes)
-    whole, in_parts = with_forest_probabilities(samples, nodes), with_forest_probabilities(samples, nodes, max_nodes=60)
-    assert rows_of(in_parts.drop("tpm"), *whole.drop("tpm").columns) == rows_of(whole.drop("tpm"))
+def test_trees_with_more_leaves_than_a_vector_has_bits_equal_a_plain_walk(table):
+    rng, genes, nodes = random.Random(3), "ABCDEFGHIJKL", {}
+    for tree, node in ((tree, node) for tree in range(3) for node in range(1, 400)):
+        split = {**dict(zip(("gene_a", "gene_b"), rng.sample(genes, 2))), "left_node": 2 * node}
+        leaf = {"probs": [rng.random() for _ in CLASSES]}
+        nodes[tree, node] = {"tree": tree, "node": node, "right_node": 2 * node + 1, **(split if node < 200 else leaf)}
+    tpm = {f"S{number}": {gene: rng.randrange(6) for gene in genes} for number in range(60)}
+
+    def walk(values: dict[str, int], tree: int, at: int = 1) -> list[float]:
+        node = nodes[tree, at]
+        return node.get("probs") or walk(values, tree, 2 * at + (values[node["gene_a"]] > values[node["gene_b"]]))
+
+    forest = table("forest_nodes", list(nodes.values()))
+    scored = with_forest_probabilities(profiles(table("gene_results", _gene_results(tpm)), forest), forest)
+    found = dict(rows_of(scored, "sample_id", "probabilities"))
+    for sample, values in tpm.items():
+        leaves = [walk(values, tree) for tree in range(3)]
+        assert found[sample] == pytest.approx([sum(shares) / 3 for shares in zip(*leaves)])
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
 def _tumours(n_samples: int) -> tuple[list[dict], dict[str, dict[str, float]]]:
