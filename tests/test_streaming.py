@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, open_tables
-from tests.tables import arrow_table, exon, files_below, load_rows, rows_of, sheet
+from tests.tables import arrow_table, day, exon, files_below, load_rows, rows_of, sheet
 from txlake.sources import store
 from txlake.specification import specification_sql
 from txlake.streaming import runner
 from txlake.streaming.gene_counts import stream_gene_counts
+from txlake.streaming.overdue_fastq import stream_overdue_fastq
 from txlake.streaming.read_yield import stream_read_yield
 from txlake.streaming.run_readiness import stream_run_readiness
 from txlake.streaming.sheet_intake import stream_sheet_intake
@@ -37,6 +38,8 @@ class Arrivals:
     [
         (stream_sheet_intake, "sample_sheets"),
         (stream_run_readiness, "stored_files"),
+        (stream_overdue_fastq, "stored_files"),
+        (stream_overdue_fastq, "sample_sheets"),
         (stream_read_yield, "fastq_reads"),
         (stream_gene_counts, "alignments"),
         (stream_subtype_calls, "gene_results"),
@@ -88,6 +91,21 @@ def test_a_project_starts_once_when_its_last_file_has_come(spark, data, tmp_path
     assert marker_times[0] == [] and len(marker_times[1]) == 1 and marker_times[2] == marker_times[1]
 
 
+def test_an_alert_is_raised_once_and_then_follows_its_file(spark, data, tmp_path, out):
+    lab = data(sample_sheets=[{"content": sheet(["S1", "S2", "S2", "S3"])}])
+    arrivals = Arrivals(lab, tmp_path / "live", "stored_files")
+    steps = [
+        ({"input/P1/S1_R1.fastq.gz": 1.5}, []),
+        ({"delivery/P9/notes.txt": 1.6}, ["missing", "missing"]),
+        ({"input/P1/S2_R1.fastq.gz": 90, "input/P1/old/S3_R1.fastq.gz": -400}, ["late"]),
+    ]
+    for files, statuses in steps:
+        arrivals.add([{"path": path, "modified_at": day(number)} for path, number in files.items()])
+        assert [row.status for row in stream_overdue_fastq(spark, arrivals.data_dir, str(out)).collect()] == statuses
+    raised = store.Store(spark, str(out)).all_rows("raised")
+    assert rows_of(raised, "file_name", "status") == [("S2_R1.fastq.gz", "missing"), ("S3_R1.fastq.gz", "missing")]
+
+
 def test_rejected_sheets_are_quarantined_with_their_violations(spark, data, out):
     lab = data(sample_sheets=[{"content": sheet([])}, {"content": sheet([], ProjectID="")}])
     assert rows_of(stream_sheet_intake(spark, lab, str(out)), "project_id", "n_sheets") == [("P1", 1)]
