@@ -18,10 +18,11 @@ from txlake.plans.projects import prime_projects
 from txlake.plans.runs import run_from_fastq, run_projects
 from txlake.plans.sheets import checked_sheets
 from txlake.plans.stages import Run
+from txlake.plans.verification import verify_folder
 from txlake.session import build_session
 from txlake.sources.filesystem import qualified
 from txlake.sources.folders import read_count_files
-from txlake.sources.scratch import scratch_scope
+from txlake.sources.scratch import materialize, scratch_scope
 
 
 def _show_statuses(title: str, rows: DataFrame) -> None:
@@ -37,7 +38,7 @@ def _run_projects(spark: SparkSession, options: argparse.Namespace) -> None:
         return
     run = Run(spark, options.data_dir, options.out_dir, options.fastq_dir, options.full_qc)
     if options.from_fastq:
-        _show_statuses("Samples", run_from_fastq(run, primed, options.report_date))
+        _show_statuses("Samples", run_from_fastq(run, primed, options.report_date, options.fragment_model))
         return
     for kind, samples in run_projects(run, primed, options.report_date).items():
         _show_statuses(f"{kind.capitalize()} samples", samples)
@@ -54,6 +55,14 @@ def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
     import_files(spark, options.table, options.path, options.data_dir, options.species)
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    verdicts = materialize(verify_folder(spark, options.folder, options.digests))
+    _show_statuses("Files", verdicts)
+    verdicts.where("status != 'ok'").select("status", "path", "first_bad_block").orderBy("status").show(truncate=False)
+    if verdicts.where("status = 'ok'").isEmpty() or not verdicts.where("status IN ('changed', 'missing')").isEmpty():
+        raise SystemExit("The copy could not be verified.")
+
+
 def _run_job(function: Job, spark: SparkSession, options: argparse.Namespace) -> None:
     names = list(inspect.signature(function).parameters)[1:]
     rows = function(spark, **{name: getattr(options, name) for name in names})
@@ -93,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("-p", "--prime-only", action="store_true", help="set projects up without running them")
     run.add_argument("-r", "--resume", action="store_true", help="also continue projects that were set up earlier")
     run.add_argument("--from-fastq", action="store_true", help="align and quantify the FASTQ files themselves")
+    run.add_argument("--fragment-model", action="store_true", help="with --from-fastq, use the full quantifier")
     run.add_argument("--full-qc", action="store_true", help="add the screen, read details, duplicate tags, RNA metrics")
     run.add_argument("--report-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.set_defaults(handle=_run_projects)
@@ -109,6 +119,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--species", help="the species or genome of a GTF or FASTA file")
     load.set_defaults(handle=_import_files)
 
+    verify = commands.add_parser("verify", help="Check a received folder against its block digests.")
+    verify.add_argument("folder", help="the folder that holds delivery/")
+    verify.add_argument("--digests", help="where the digests were written; default: they came with the folder")
+    verify.set_defaults(handle=_verify)
+
     for name, function in all_jobs().items():
         _add_job(commands, name, function)
     return parser
