@@ -1,16 +1,22 @@
 """Jobs that gather quality figures: from aligner logs, per project, and in the lab's lasting archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlake.catalog import job
-from txlake.functions.common import file_path
-from txlake.operators import aligner_logs, annotation, project_qc, reads, rna_metrics, upserts
+from txlake.functions.common import file_path, named
+from txlake.operators import aligner_logs, annotation, project_qc, qc_overview, read_positions, reads, rna_metrics
+from txlake.operators.screening import contaminant_screen
+from txlake.operators.upserts import ARCHIVE_KEYS, archive_entries, merge_archive
 from txlake.plans.alignments import duplication_metrics, mapping_summary
 from txlake.plans.annotation import annotated_alignments
 from txlake.plans.counting import assignment_summary
 from txlake.plans.rna_metrics import read_genomic_origin
-from txlake.sources.files import write_tsv
-from txlake.sources.scratch import materialize, output_folder
+from txlake.session import side_by_side
+from txlake.sources.files import csv_line, write_lines, write_tsv
+from txlake.sources.scratch import materialize, output_folder, scratch_scope
 from txlake.sources.store import Store, open_store
 from txlake.sources.tables import read_table, read_tables
 
@@ -35,12 +41,12 @@ def merge_logs(store: Store, stored_files: DataFrame) -> DataFrame:
     """Merge one load of aligner logs into the stored archive and return it. Logs seen before are skipped."""
     versions = stored_files.select("path", "modified_at")
     new = stored_files.join(store.all_rows("logs", versions.schema), versions.columns, "left_anti")
-    entries = upserts.archive_entries(aligner_logs.log_entries(aligner_logs.parsed_logs(new)))
+    entries = archive_entries(aligner_logs.log_entries(aligner_logs.parsed_logs(new)))
     store.add(
         logs=aligner_logs.log_files(new).select(versions.columns),
-        archive=upserts.merge_archive(store.current("archive", upserts.ARCHIVE_KEYS, entries.schema), entries),
+        archive=merge_archive(store.current("archive", ARCHIVE_KEYS, entries.schema), entries),
     )
-    archive = store.current("archive", upserts.ARCHIVE_KEYS, entries.schema)
+    archive = store.current("archive", ARCHIVE_KEYS, entries.schema)
     return archive.select("sample_id", "label", "value", "project_id", "modified_at", "n_logs")
 
 
@@ -55,24 +61,95 @@ def write_qc_tables(table: DataFrame, folder: str) -> None:
     write_tsv(table, folder, file_path("delivery/%s/qc/%s_qc.tsv", "project_id", "project_id"), ["sample_id"])
 
 
-@job
-def project_qc_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every stage's headline figures for each registered sample. Writes one table per project."""
+def _headline_table(spark: SparkSession, data_dir: str, base_metrics: DataFrame, assignment: DataFrame) -> DataFrame:
     libraries, fastq_reads = read_tables(spark, data_dir, "libraries", "fastq_reads")
-    records, samples, gtf_rows = annotated_alignments(spark, data_dir)
     gathered = project_qc.gather(
         libraries,
         reads.sample_figures(fastq_reads),
         duplication_metrics(spark, data_dir),
-        rna_metrics.base_metrics(records, samples, annotation.base_classes(gtf_rows)),
+        base_metrics,
         aligner_logs.unique_shares(_logs(spark, data_dir)),
-        project_qc.assigned_shares(assignment_summary(spark, data_dir)),
+        project_qc.assigned_shares(assignment),
     )
-    table = materialize(project_qc.headline_table(gathered))
+    return project_qc.headline_table(gathered)
+
+
+def _base_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, samples, gtf_rows = annotated_alignments(spark, data_dir)
+    return rna_metrics.base_metrics(records, samples, annotation.base_classes(gtf_rows))
+
+
+@job
+def project_qc_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stage's headline figures for each registered sample. Writes one table per project."""
+    table = _headline_table(spark, data_dir, _base_metrics(spark, data_dir), assignment_summary(spark, data_dir))
+    table = materialize(table)
     write_qc_tables(table, output_folder(spark, out_dir))
     return table
 
 
+def _overview_sections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The values of all sections. The tools run side by side, and each of them once."""
+    libraries, fastq_reads, contigs = read_tables(spark, data_dir, "libraries", "fastq_reads", "genome_contigs")
+    records, samples, gtf_rows = annotated_alignments(spark, data_dir)
+    transcripts, base_metrics, assignment = side_by_side(
+        spark,
+        lambda: materialize(annotation.transcripts(gtf_rows)),
+        lambda: materialize(_base_metrics(spark, data_dir)),
+        lambda: materialize(assignment_summary(spark, data_dir)),
+    )
+    tools = {
+        "project_qc_table": partial(_headline_table, spark, data_dir, base_metrics, assignment),
+        "per_base_quality": partial(read_positions.per_base_quality, fastq_reads),
+        "per_read_quality": partial(reads.per_read_quality, fastq_reads),
+        "base_content": partial(read_positions.base_content, fastq_reads),
+        "gc_histogram": partial(reads.gc_histogram, fastq_reads),
+        "read_length_histogram": partial(reads.length_histogram, fastq_reads),
+        "sequence_duplication_levels": partial(reads.duplication_levels, fastq_reads),
+        "adapter_content": partial(reads.adapter_content, fastq_reads, libraries),
+        "contaminant_screen": partial(contaminant_screen, fastq_reads, contigs),
+        "assignment_summary": lambda: assignment,
+        "rna_base_metrics": lambda: base_metrics,
+        "gene_body_coverage": partial(rna_metrics.gene_body_coverage, records, samples, transcripts),
+        "inner_distance": partial(rna_metrics.inner_distance, records, samples, transcripts),
+    }
+
+    def run(name: str) -> DataFrame:
+        return materialize(qc_overview.section_values(name, tools[name]()))
+
+    return side_by_side(spark, *(partial(run, name) for name in qc_overview.SECTIONS))
+
+
+def _write_overviews(libraries: DataFrame, values: DataFrame, folder: str) -> None:
+    """Every registered project gets both files, so that no earlier ones outlive the results that they show."""
+    headers = libraries.select("project_id", F.lit("\t".join(values.columns)).alias("line")).distinct()
+    place = "struct(section, sample_id, mate, try_cast(point AS INT) AS x, point)"
+    rows = values.select("project_id", *named(place=place, line=csv_line(values.columns)))
+    table = rows.unionByName(headers, allowMissingColumns=True)
+    files = {"html": qc_overview.page_lines(libraries, values), "tsv": table}
+
+    def write(suffix: str) -> None:
+        copies = (f"{parent}/%s_qc_overview.{suffix}" for parent in ("delivery/%s/qc", "qc_archive/%s"))
+        path = F.explode(F.array(*(file_path(template, "project_id", "project_id") for template in copies)))
+        write_lines(files[suffix].withColumn("path", path), folder, ["place"])
+
+    side_by_side(values.sparkSession, *(partial(write, suffix) for suffix in files))
+
+
+@job
+def project_qc_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The figures and curves of all QC tools for each registered sample, beside the median of its project.
+
+    Writes the page `<project>_qc_overview.html`, which needs no other file, and its data as `.tsv`, both to the
+    delivery's `qc/` and to `qc_archive/<project>/`. Every run measures anew and replaces each file in one step.
+    """
+    libraries = read_table(spark, data_dir, "libraries")
+    with scratch_scope(spark) as keep:
+        values = keep(qc_overview.overview(libraries, _overview_sections(spark, data_dir)))
+    _write_overviews(libraries, values, output_folder(spark, out_dir))
+    return values
+
+
 @job
 def sample_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All per-sample figures of four stages as rows of stage, metric and value, for plots and outlier checks."""
