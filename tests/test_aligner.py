@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tests.tables import exon, files_below, load_rows, other_strand, random_bases, rows_of
+from txlake.operators import stitching
 from txlake.operators.aligner_logs import log_entries, parsed_logs
 from txlake.plans.alignments import spliced_read_alignment
 from txlake.sources.folders import read_stored_files
@@ -134,6 +135,54 @@ def test_repeats_hide_no_better_place_no_exon_and_no_mate(spark, data):
     ]
 
 
+def test_a_mate_without_a_seed_is_found_beside_its_partner_only(spark, data, genome):
+    noisy, partner = _mutated(genome[240:291], 16, 34), genome[100:160]
+    firsts = {"forward": partner, "reverse": other_strand(genome[400:460]), "alone": _mutated(genome[900:951], 16, 34)}
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": genome}],
+        fastq_reads=_reads(firsts) + _reads({"forward": other_strand(noisy), "reverse": noisy}, mate=2),
+    )
+    assert rows_of(spliced_read_alignment(spark, lab), "qname", "flag", "pos", "cigar", "tags.nm") == [
+        ("alone", 4, 0, "*", None),
+        *[("forward", 99, 101, "60M", 0), ("forward", 147, 241, "51M", 2)],
+        *[("reverse", 83, 401, "60M", 0), ("reverse", 163, 241, "51M", 2)],
+    ]
+
+
+def test_only_annotated_introns_may_exceed_the_limit(spark, data):
+    rng = random.Random(6)
+    exons = {chrom: [random_bases(rng, 100) for _ in "ab"] for chrom in ("known", "novel")}
+    firsts = {f"{chrom} read": a[-60:] + b[:30] for chrom, (a, b) in exons.items()}
+    firsts |= {f"{chrom} pair": a[:50] for chrom, (a, _) in exons.items()}
+    seconds = {f"{chrom} pair": other_strand(b[50:]) for chrom, (_, b) in exons.items()}
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"chrom": chrom, "bases": ("N" * 5000).join(both)} for chrom, both in exons.items()],
+        gtf_rows=[exon("A", 1, 100, chrom="known"), exon("A", 5101, 5200, chrom="known")],
+        fastq_reads=_reads(firsts) + _reads(seconds, mate=2),
+    )
+    records = spliced_read_alignment(spark, lab, max_novel_intron=2000).where("flag & 128 = 0")
+    expected = [("known pair", 99, "50M"), ("known read", 0, "60M5000N30M"), ("novel pair", 97, "50M")]
+    assert rows_of(records, "qname", "flag", "cigar") == [*expected, ("novel read", 0, "60M30S")]
+
+
+def test_the_work_on_a_tandem_repeat_grows_with_its_copies_and_loses_none(spark, data, monkeypatch):
+    unit, n_copies, n_steps, chains = random_bases(random.Random(9), 100), 10_000, [], stitching._chains
+    monkeypatch.setattr(stitching, "_chains", lambda steps: n_steps.append(steps.count()) or chains(steps))
+    lab = data(
+        libraries=[{"sample_id": "S1"}],
+        genome_contigs=[{"bases": unit * n_copies}],
+        fastq_reads=_reads({"r": unit[:30] + unit[33:63]}) + _reads({"r": other_strand(unit[40:])}, mate=2),
+    )
+    records = spliced_read_alignment(spark, lab).selectExpr("contains(cigar, '3D') AS gapped", "tlen", "tags.nh")
+    assert rows_of(records.groupBy(records.columns).count()) == [
+        (False, -100, n_copies, n_copies),
+        (True, 100, n_copies, n_copies),
+    ]
+    assert n_steps[0] < 4 * n_copies
+
+
 def test_no_log_exists_before_its_records_and_none_is_lost_after_them(spark, data, out, genome, monkeypatch):
     def crash(*_, **__) -> None:
         raise OSError("made-up crash")

@@ -51,5 +51,6 @@ def test_evenness_by_hand_does_not_depend_on_depth(spark, data, out, copies):
         ("S1", "C.1", 20, 0.5 * copies, copies, 50, 1, 1),
         ("S2", "C.1", 20, 0.5 * copies, copies, 50, 1, None),
     ]
-    assert rows_of(Store(spark, str(out)).latest("depth").where("sample_id = 'S2'")) == [("chr1", 2001, 2010, copies, "S2")]
+    track = Store(spark, str(out)).latest("depth")
+    assert rows_of(track.where("sample_id = 'S2'")) == [("chr1", 2001, 2010, copies, "S2")]
     assert files_below(out)["S1.coverage_variation.tsv"].endswith(b"\nS1\t2\t1.0\n")

@@ -86,7 +86,8 @@ def test_a_restart_skips_finished_samples_and_gene_results_load_back(spark, data
     before = rows_of(fragment_model_quantification(spark, lab, str(out)))
     written = files_below(folder)
     assert written["models/S1.fragment_lengths.tsv"] == b"sample_id\tfragment_length\tn_fragments\nS1\t200\t30\n"
-    assert b"reverse" in written["models/S1.library_type.tsv"] and written["models/S1.read_starts.tsv"].count(b"\n") == 21
+    assert b"reverse" in written["models/S1.library_type.tsv"]
+    assert written["models/S1.read_starts.tsv"].count(b"\n") == 21
 
     (folder / "gene_results/S1.genes.results").unlink()
     times = {path.name: path.stat().st_mtime_ns for path in (folder / "transcript_results").iterdir()}
@@ -96,4 +97,5 @@ def test_a_restart_skips_finished_samples_and_gene_results_load_back(spark, data
 
     import_files(spark, "gene_results", str(folder / "gene_results"), str(tmp_path / "lab"), None)
     loaded = read_table(spark, str(tmp_path / "lab"), "gene_results").where("sample_id = 'S1' AND expected_count > 0")
-    assert dict(rows_of(loaded, "gene_id", "effective_length")) == pytest.approx({"Glong_glong": 301, "Gruler_gruler": 201})
+    lengths = dict(rows_of(loaded, "gene_id", "effective_length"))
+    assert lengths == pytest.approx({"Glong_glong": 301, "Gruler_gruler": 201})

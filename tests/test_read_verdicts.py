@@ -12,8 +12,8 @@ from txlake.plans.reads import enriched_read_motifs, read_module_verdicts
 from txlake.sources.store import Store
 
 
-def _file(sample: str, sequences: list[str]) -> list[dict]:
-    return [{"sample_id": sample, "read_name": f"r{n}", "seq": s, "qual": "F" * len(s)} for n, s in enumerate(sequences)]
+def _file(sample: str, reads: list[str]) -> list[dict]:
+    return [{"sample_id": sample, "read_name": f"r{n}", "seq": s, "qual": "F" * len(s)} for n, s in enumerate(reads)]
 
 
 def test_a_second_gc_peak_fails_and_a_clean_file_passes(spark, data, out):
@@ -21,9 +21,9 @@ def test_a_second_gc_peak_fails_and_a_clean_file_passes(spark, data, out):
     clean = [random_bases(rng, 51) for _ in range(4000)]
     mixed = clean[:2800] + [random_bases(rng, 51, "GCGCGCGCGCAT") for _ in range(1200)]
     verdicts = read_module_verdicts(spark, data(fastq_reads=_file("clean", clean) + _file("mixed", mixed)), str(out))
-    found = {(sample, module): verdict for sample, module, verdict in rows_of(verdicts, "sample_id", "module", "verdict")}
     usual = {"gc": "pass", "base_content": "pass", "overrepresented": "pass", "adapter": None, "tile": None}
-    assert found == {(sample, m): v for sample in ("clean", "mixed") for m, v in usual.items()} | {("mixed", "gc"): "fail"}
+    for sample, expected in (("clean", usual), ("mixed", usual | {"gc": "fail"})):
+        assert dict(rows_of(verdicts.where(verdicts.sample_id == sample), "module", "verdict")) == expected
     totals = Store(spark, str(out)).latest("gc_curves").groupBy("sample_id").sum("observed_pct", "fitted_pct")
     assert [row[1:] for row in totals.collect()] == [pytest.approx((100, 100))] * 2
 

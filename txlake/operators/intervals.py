@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.operators.scaling import lookup
@@ -45,6 +45,22 @@ def overlap_join(ranges: DataFrame, features: DataFrame, how: str = "inner", bin
     ).drop(*renamed.values())
 
 
+def nearest_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], at: str, other_at: str) -> DataFrame:
+    """Join each row to the nearest of the `others` with its keys on either side, by the positions `at` and `other_at`.
+
+    Both are sorted together, so the work grows with their sum and not with their product.
+    """
+    own, other = (F.struct(*side.drop(*keys).columns) for side in (rows, others))
+    both = rows.select(*keys, F.expr(at).alias("at"), own.alias("own")).unionByName(
+        others.select(*keys, F.expr(other_at).alias("at"), other.alias("other")), allowMissingColumns=True
+    )
+    sweeps = (Window.partitionBy(*keys).orderBy(way("at"), F.desc_nulls_last("other")) for way in (F.asc, F.desc))
+    nearest = F.array(*(F.last("other", ignorenulls=True).over(sweep) for sweep in sweeps))
+    found = both.withColumn("nearest", nearest).where("own IS NOT NULL")
+    found = found.withColumn("other", F.explode(F.array_distinct(F.array_compact("nearest"))))
+    return found.select(*keys, "own.*", "other.*")
+
+
 def merged_ranges(ranges: str) -> str:
     """SQL that merges the overlapping and touching elements of a sorted, non-empty array of ranges."""
     return f"""

@@ -26,7 +26,7 @@ _N_WORDS = 4**MOTIF_LENGTH
 
 
 def word_tallies(reads: DataFrame) -> DataFrame:
-    """How often each word of known bases, as its `code`, is `observed` at each `position` of each file's sound reads."""
+    """How often each word of known bases, as its `code`, is `observed` at each `position` of a file's sound reads."""
     bases = spread(sound_reads(reads).select(*FILE, "seq")).withColumn("seq", plain_bases("seq"))
     starts = bases.selectExpr(*FILE, "octet_length(seq) AS length", *packed("seq")).selectExpr(
         "*", f"explode_outer(sequence(0, greatest(length - {MOTIF_LENGTH}, 0))) AS at"

@@ -11,6 +11,7 @@ from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
 from txlake.operators.reads import sound_reads
 from txlake.operators.scaling import number_rows, restrict_to
 from txlake.plans.annotation import annotated_alignments
+from txlake.operators.stitching import MAX_NOVEL_INTRON
 from txlake.session import side_by_side
 from txlake.sources.files import write_files
 from txlake.sources.scratch import materialize, output_folder, scratch_scope
@@ -24,7 +25,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_samples(
-    reads: DataFrame, libraries: DataFrame, contigs: DataFrame, gtf_rows: DataFrame, folder: str
+    reads: DataFrame, libraries: DataFrame, contigs: DataFrame, gtf_rows: DataFrame, folder: str, max_novel_intron: int
 ) -> tuple[DataFrame, DataFrame]:
     """Align the samples that `folder` doesn't hold yet. Returns the records and the log files of all that it holds.
 
@@ -37,7 +38,7 @@ def align_samples(
     if not store.loads() or not sound_reads(restrict_to(reads, samples, "sample_id")).isEmpty():
         with scratch_scope(store.spark):
             transcripts = materialize(annotation.transcripts(gtf_rows))
-            records = aligner.align(reads, samples, contigs, transcripts, first_id)
+            records = aligner.align(reads, samples, contigs, transcripts, first_id, max_novel_intron)
             junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
             texts = aligner.log_texts(alignments.mapping_summary(records), junctions)
             with store.new_load() as load:
@@ -53,14 +54,17 @@ def align_samples(
 
 
 @job
-def spliced_read_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def spliced_read_alignment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_novel_intron: int = MAX_NOVEL_INTRON
+) -> DataFrame:
     """Align each sample's reads to its species' genome, across introns. Returns all stored records.
 
     Writes the records in coordinate order with their index, and one log per sample. Samples that an earlier run
-    finished are skipped, and so are those that are unregistered or whose species has no genome.
+    finished are skipped, and so are those that are unregistered or whose species has no genome. Introns that the
+    annotation lacks are found up to `max_novel_intron` bases.
     """
     tables = read_tables(spark, data_dir, "fastq_reads", "libraries", "genome_contigs", "gtf_rows")
-    records, _ = align_samples(*tables, output_folder(spark, out_dir))
+    records, _ = align_samples(*tables, output_folder(spark, out_dir), max_novel_intron)
     return records
 
 

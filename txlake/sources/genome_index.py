@@ -22,8 +22,8 @@ from txlake.sources.scratch import scratch_scope, shared_folder
 
 INDEX_FOLDER_SETTING = "spark.txlake.indexDir"
 
-# A task holds one bucket in memory, at about a hundred bytes for each base.
-BASES_PER_BUCKET = 2_000_000
+# A task holds one bucket in memory, at up to 150 bytes for each base.
+BASES_PER_BUCKET = 1_000_000
 
 _known_versions: dict[tuple, dict[str, str]] = {}
 
