@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from txlake.llm import sentence_svm
-from txlake.llm.sentences import split_many
+from txlake.llm.sentences import SENTENCE_WORDS, split_many, split_sentences
 from txlake.llm.string_kernel import DECAY, DEGREE, MAX_GAP, SubsequenceKernel
 from txlake.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 
@@ -53,6 +54,22 @@ def test_disguised_insults_are_caught(model):
     assert max(model.scorer()(pa.array(harmless)).to_pylist()) < 0.3
 
 
+def test_a_long_sentence_has_the_margin_of_its_best_run_of_words():
+    draw = random.Random(1)
+    texts = [draw.choices(HARMLESS, k=length) for length in (1, 23, 24, 25, 200, 3, 90)]
+    sentences = split_sentences(pa.array([" ".join(word * 2 for word in words) for words in texts]))
+    values = {word: draw.gauss() for word in sentences.vocabulary.to_pylist()}
+    runs = [[words[n:][:SENTENCE_WORDS] for n in range(max(len(words) - SENTENCE_WORDS, 0) + 1)] for words in texts]
+    expected = [max(sum(values[word * 2] for word in set(run)) for run in own) for own in runs]
+    assert np.allclose(sentences.best_runs(np.array(list(values.values()))), expected)
+
+
+def test_an_insult_scores_the_same_at_every_offset_of_a_long_sentence(model):
+    texts = ["good " * offset + "stupid i d i o t" + " good" * (150 - offset) for offset in range(30, 100)]
+    (score,) = set(model.scorer()(pa.array(texts)).to_pylist())
+    assert score >= 0.7
+
+
 def test_every_row_is_scored_on_its_whole_text(frame, model):
     prose = "Thanks for the letter. " * 30_000
     clean = [(1, None), (2, ""), (3, " \n"), (None, "?!"), (4, "good"), (4, "good"), (5, prose), (6, "x" * 300_000)]
@@ -82,13 +99,49 @@ def test_the_machine_is_the_one_that_all_sentences_give(monkeypatch):
     # Labels that ignore the words leave nearly every sentence inside the margin.
     positive = np.arange(len(texts)) % 4 == 0
     machine = sentence_svm.fit_svm(pa.array(texts), positive, np.zeros(len(texts), bool), 24, 1.0, 0)
-    examples, signs, landmarks, cost = fits[-1]
+    examples, signs, landmarks, cost, _ = fits[-1]
     assert (signs > 0).sum() == 2 * 3000
-    negatives = list(map(split_many(pa.array(texts)).spelt, np.flatnonzero(~positive)))
-    whole = fit_sentences(examples[:6000] + negatives, np.repeat([1.0, -1.0], [6000, 9000]), landmarks, cost)
+    everything = pa.concat_arrays([examples[:6000], split_many(pa.array(texts)).as_lists(np.flatnonzero(~positive))])
+    whole = fit_sentences(everything, np.repeat([1.0, -1.0], [6000, 9000]), landmarks, cost)
     assert np.allclose([*machine.coefficients, machine.bias], [*whole.coefficients, whole.bias], atol=1e-4)
 
 
+def test_with_every_word_as_a_landmark_the_machine_is_the_exact_kernel_machine():
+    texts, labels = zip(*labelled_sentences(60))
+    sentences, words = [sorted(set(text[:-1].split())) for text in texts], [*HARMLESS, *INSULTS]
+    holds, signs = np.array([np.isin(words, sentence) for sentence in sentences]), 2.0 * np.array(labels) - 1
+    gram = holds @ SubsequenceKernel(words).matrix(words) @ holds.T + 1
+    # Coordinate ascent on the dual of the squared hinge loss.
+    curvature, duals = np.outer(signs, signs) * gram + np.eye(60) / 2, np.zeros(60)
+    for i in list(range(60)) * 3000:
+        duals[i] = max(duals[i] + (1 - curvature[i] @ duals) / curvature[i, i], 0)
+    machine = sentence_svm._fit_sentences(pa.array(sentences), signs, words, 1.0)
+    assert np.allclose(holds @ machine.word_margins(pa.array(words)) + machine.bias, gram @ (duals * signs), atol=1e-3)
+
+
+def test_scores_equal_a_plain_loop_over_sentences_and_words(model):
+    def score(sentences: list[str]) -> float:
+        lifts = [model.machine.word_margins(pa.array(list(set(text[:-1].split())))).sum() for text in sentences]
+        highest, *others = sorted(lifts, reverse=True)
+        summary = [1, highest + model.machine.bias, sum(max(lift, 0) for lift in others[:2]), math.log(len(lifts))]
+        return 1 / (1 + math.exp(-model.curve @ summary))
+
+    documents = [[text for text, _ in labelled_sentences(90)[start : start + 1 + start % 7]] for start in range(80)]
+    assert np.allclose(model.scorer()(pa.array(map(" ".join, documents))), list(map(score, documents)), atol=1e-5)
+
+
+def test_memory_does_not_grow_with_noisy_examples(monkeypatch):
+    monkeypatch.setattr(sentence_svm, "FEATURE_BYTES", 1 << 19)
+    draw, words, peaks = np.random.default_rng(1), [f"w{number**3}" for number in range(120)], []
+    for count in (2000, 16_000):
+        sentences, signs = pa.array(draw.choice(words, (count, 4)).tolist()), draw.choice([-1.0, 1.0], count)
+        tracemalloc.start()
+        sentence_svm._fit_sentences(sentences, signs, words, 1.0)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] + (1 << 20)
+
+
 def test_sentence_bounds_reach_the_machine(frame):
     texts, labels = zip(*labelled_sentences(90))
     tables = frame(list(enumerate(texts))), frame(list(enumerate(labels)), "doc_id bigint, toxic int")
@@ -111,3 +164,5 @@ def test_one_long_text_does_not_crowd_out_its_class(frame):
 def test_without_labels_nothing_is_toxic(frame):
     docs = frame([(1, "you idiot")])
     assert score_toxicity(docs, train_toxicity(docs, frame([], "doc_id bigint, toxic int"))).first().score < 0.05
+    without_texts = train_toxicity(frame([]), frame([(1, 1)], "doc_id bigint, toxic int"))
+    assert score_toxicity(docs, without_texts).first().score < 0.05

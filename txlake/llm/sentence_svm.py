@@ -11,6 +11,7 @@ inserted into that word, so the margin reaches over disguised spellings.
 """
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,8 @@ STRAY_SHARE = 0.02
 # Passes that choose landmarks, and the negative sentences that each adds. Later passes add all others that matter.
 NEGATIVES_PER_PASS = 2000
 TRAINING_PASSES = 3
+FEATURE_BYTES = 64 << 20
+_SENTENCES_PER_BLOCK = 500
 _INSERTIONS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
@@ -43,44 +46,67 @@ class SentenceSvm:
         return self.kernel.expansion(words.to_numpy(zero_copy_only=False), self.coefficients)
 
 
-def _solve(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Minimise |w|²/2 + cost * squared hinge loss, by Newton steps on the support vectors (Chapelle, 2007)."""
+class _Features:
+    """The Nyström coordinates of sentences, and a constant, a block of sentences at a time.
+
+    Blocks are remembered while they fit into `FEATURE_BYTES`, and the others are computed anew for each use. So memory
+    doesn't grow with the number of sentences.
+    """
+
+    def __init__(self, sentences: pa.ListArray, landmarks: list[str]):
+        self.kernel, self._sentences, self._remembered = SubsequenceKernel(landmarks), sentences, {}
+        eigenvalues, eigenvectors = np.linalg.eigh(self.kernel.matrix(landmarks).astype(float))
+        self.whitening = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
+
+    def _compute(self, sentences: pa.ListArray) -> np.ndarray:
+        words, offsets = sentences.flatten().dictionary_encode(), sentences.offsets.to_numpy()
+        rows = self.kernel.matrix(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        sums = np.add.reduceat(rows, offsets[:-1] - offsets[0])
+        return np.column_stack([sums @ self.whitening, np.ones(len(sums))]).astype(np.float32)
 
-    def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ weights), 0)
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
+        for start in range(0, len(self._sentences), _SENTENCES_PER_BLOCK):
+            rows = slice(start, start + _SENTENCES_PER_BLOCK)
+            block = self._remembered[start] if start in self._remembered else self._compute(self._sentences[rows])
+            if rows.stop * block[0].nbytes <= FEATURE_BYTES:
+                self._remembered[start] = block
+            yield rows, block
 
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * (slack(weights) ** 2).sum()
 
-    weights = np.zeros(features.shape[1])
-    for _ in range(100):
-        active = slack(weights) > 0
-        support = features[active]
-        ridge = np.eye(len(weights)) / (2 * cost)
-        step = np.linalg.solve(support.T @ support + ridge, support.T @ signs[active]) - weights
-        before = objective(weights)
-        while objective(weights + step) > before:
+def _solve(features: _Features, signs: np.ndarray, cost: float, weights: np.ndarray) -> np.ndarray:
+    """Minimise |w|²/2 + cost * squared hinge loss, by Newton steps on the support vectors (Chapelle, 2007)."""
+
+    def survey(at: np.ndarray) -> tuple[float, np.ndarray]:
+        """The objective and the Newton step, from normal equations that are summed block by block."""
+        objective, curvature, pull = at @ at / 2, np.eye(len(at)) / (2 * cost), np.zeros(len(at))
+        for rows, block in features.blocks():
+            slack = np.maximum(1 - signs[rows] * (block @ at), 0)
+            support = block[slack > 0].astype(float)
+            objective += cost * slack @ slack
+            curvature += support.T @ support
+            pull += support.T @ signs[rows][slack > 0]
+        return objective, np.linalg.solve(curvature, pull) - at
+
+    lowest, step = survey(weights)
+    while np.abs(step).max() >= 1e-6:
+        objective, next_step = survey(weights + step)
+        if objective < lowest:
+            weights, lowest, step = weights + step, objective, next_step
+        else:
             step /= 2
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
     return weights
 
 
-def _fit_sentences(sentences: list[list[str]], signs: np.ndarray, landmarks: list[str], cost: float) -> SentenceSvm:
-    """Train on labelled sentences, in the Nyström coordinates of the landmarks."""
-    kernel = SubsequenceKernel(landmarks)
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(landmarks).astype(float))
-    whitening = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
-    features = np.ones((len(sentences), whitening.shape[1] + 1))
-    for start in range(0, len(sentences), 1000):
-        batch = sentences[start : start + 1000]
-        words = pa.array([word for words in batch for word in words]).dictionary_encode()
-        rows = kernel.matrix(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        sums = np.add.reduceat(rows, np.cumsum([0, *map(len, batch[:-1])]))
-        features[start : start + 1000, :-1] = sums @ whitening
-    weights = _solve(features, signs, cost)
-    return SentenceSvm(kernel, whitening @ weights[:-1], float(weights[-1]))
+def _fit_sentences(
+    sentences: pa.ListArray, signs: np.ndarray, landmarks: list[str], cost: float, near: SentenceSvm | None = None
+) -> SentenceSvm:
+    """Train on labelled sentences in the span of the landmarks. A machine `near` the result saves steps."""
+    features = _Features(sentences, landmarks)
+    weights = np.zeros(features.whitening.shape[1] + 1)
+    if near:
+        weights = np.append(near.word_margins(pa.array(landmarks)) @ features.whitening, near.bias)
+    weights = _solve(features, signs, cost, weights)
+    return SentenceSvm(features.kernel, features.whitening @ weights[:-1], float(weights[-1]))
 
 
 def _novelty(sentences: Sentences, text_of_word: np.ndarray) -> np.ndarray:
@@ -122,7 +148,7 @@ def _highest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarr
 
 def _positive_examples(
     sentences: Sentences, positive: np.ndarray, random: np.random.Generator, most: int | None
-) -> tuple[list[list[str]], np.ndarray]:
+) -> tuple[pa.ListArray, np.ndarray]:
     """The sentences that account for the positive labels, plain and disguised, and their telling words by frequency."""
     evidence = _evidence(sentences, positive)
     strength = np.maximum.reduceat(evidence[sentences.words], sentences.starts)
@@ -131,10 +157,10 @@ def _positive_examples(
     for sentence in random.permutation(np.flatnonzero(chosen & positive[sentences.texts]))[:most]:
         words, start = sentences.spelt(sentence), sentences.starts[sentence]
         place = evidence[sentences.words[start : start + len(words)]].argmax()
-        examples += [words, _disguised(words, place, random)]
+        examples += [" ".join(words), " ".join(_disguised(words, place, random))]
         telling.append(sentences.words[start + place])
     uses = np.bincount(telling)
-    return examples, _highest(np.flatnonzero(uses), uses, len(uses))
+    return pc.split_pattern(pa.array(examples), " "), _highest(np.flatnonzero(uses), uses, len(uses))
 
 
 def fit_svm(
@@ -153,8 +179,9 @@ def fit_svm(
     texts that score highest so far as landmarks, and the sentences that do as examples. Negative texts that are
     `held_back` help to find the telling words, but the machine never sees them.
 
-    Further passes add the negative sentences inside the margin until none is left. The others have no loss, so the
-    machine is the one that all of them would give. A maximum, if set, draws that many sentences of its class at random.
+    Further passes add the negative sentences inside the margin, the deepest first, until none is left. The others have
+    no loss, so the machine is the one that all of them would give. A maximum, if set, draws that many sentences of its
+    class at random.
     """
     sentences = split_many(texts)
     in_positive, in_negative = positive[sentences.texts], ~(positive | held_back)[sentences.texts]
@@ -174,10 +201,13 @@ def fit_svm(
             spare_words = np.setdiff1d(spare_words, landmarks, assume_unique=True)
             landmarks = np.append(landmarks, _highest(spare_words, word_margins, n_landmarks // 2 // TRAINING_PASSES))
             hardest = _highest(spare_sentences, lifts, NEGATIVES_PER_PASS)
-        elif not len(hardest := spare_sentences[lifts[spare_sentences] + machine.bias > -1]):
+        elif len(inside := spare_sentences[lifts[spare_sentences] + machine.bias > -1]):
+            hardest = _highest(inside, lifts, len(examples) // 2)
+        else:
             break
         spare_sentences = np.setdiff1d(spare_sentences, hardest, assume_unique=True)
-        examples += map(sentences.spelt, hardest)
+        examples = pa.concat_arrays([examples, sentences.as_lists(hardest)])
         signs = np.where(np.arange(len(examples)) < n_positive, 1.0, -1.0)
-        machine = _fit_sentences(examples, signs, sentences.vocabulary.take(landmarks).to_pylist(), cost)
+        landmark_words = sentences.vocabulary.take(landmarks).to_pylist()
+        machine = _fit_sentences(examples, signs, landmark_words, cost, machine if n_passes else None)
     return machine

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txlake.functions.common import named
-from txlake.llm.batches import Memo, over_texts, slices, whole_text
+from txlake.llm.batches import Memo, freeing_buffers, over_texts, slices, whole_text
 from txlake.llm.documents import thinned
 from txlake.llm.sentence_svm import SentenceSvm, fit_svm
 from txlake.llm.sentences import split_sentences
@@ -160,7 +160,7 @@ def train_toxicity(
 
     with scratch_scope(docs.sparkSession):
         sample = _training_sample(docs, labels, max_texts, max_bytes, seed)
-        fitted = sample.mapInArrow(fit, from_arrow_schema(MODEL_ROW)).collect()
+        fitted = sample.mapInArrow(freeing_buffers(fit), from_arrow_schema(MODEL_ROW)).collect()
     return ToxicityModel.from_row(fitted[0]) if fitted else ToxicityModel.fit(pa.array([], pa.string()), [])
 
 
