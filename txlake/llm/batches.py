@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -32,6 +33,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 def freeing_buffers(work: Callable[[Iterator], Iterable]) -> Callable[[Iterator], Iterator]:
     """`work` on a task's batches, after which its freed memory goes back to the system: the worker lives on, idle."""
 
+    @wraps(work)
     def run(batches: Iterator) -> Iterator:
         yield from work(batches)
         pa.default_memory_pool().release_unused()
@@ -48,7 +50,7 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, name: s
         for texts in batches:
             yield pa.concat_arrays([kernel(part) for part in slices(texts)])
 
-    return F.arrow_udf(freeing_buffers(apply), result_type, F.ArrowUDFType.SCALAR_ITER)(whole_text(name))
+    return F.arrow_udf(freeing_buffers(apply), result_type)(whole_text(name))
 
 
 def sorted_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:
