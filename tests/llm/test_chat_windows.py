@@ -35,6 +35,29 @@ def test_spans_repeat_what_history_fits():
     assert spans == [(0, 0, 4), (2, 4, 5), (4, 5, 6), (6, 6, 7), (7, 7, 8), (8, 8, 9)]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 12)), st.integers(1, 25), st.integers(0, 3), st.integers(0, 15))
+def test_spans_equal_a_search_of_all_spans(tokens, room, history_turns, history_tokens):
+    expected, start = [], 0
+    while start < len(tokens):
+        firsts = [n for n in range(max(start - history_turns, 0), start + 1) if sum(tokens[n:start]) <= history_tokens]
+        fitting = [(n, -end) for n in firsts for end in range(start + 1, len(tokens) + 1) if sum(tokens[n:end]) <= room]
+        first, minus_end = min(fitting, default=(start, -start - 1))
+        expected.append((first, start, start := -minus_end))
+    budget = WindowBudget(history_turns=history_turns, history_tokens=history_tokens)
+    assert list(choose_spans(tokens, 0, room, budget)) == expected
+
+
+def test_the_size_of_a_section_changes_no_window(frame, encoder):
+    draw, roles = random.Random(3), ("user", "assistant")
+    rows = [(conv, n, roles[n % 2], "so " * draw.choice([0, 1, 5, 90])) for conv in (1, 2, None) for n in range(150)]
+    conversations = frame([*rows, (1, -1, "system", "Be brief.")], SCHEMA)
+    budgets = (WindowBudget(max_tokens=80, history_tokens=20, section_turns=size) for size in (1024, 3, 17))
+    order = ("section", "window_no")
+    whole, *divided = (format_windows(conversations, encoder, b).sort("conv_id", *order).drop(*order) for b in budgets)
+    assert [windows.collect() for windows in divided] == [whole.collect()] * 2
+
+
 def test_windows_keep_the_budget_and_learn_each_answer_once(frame, encoder):
     draw = random.Random(9)
     rows = [(1, 0, "system", "Be brief.")]

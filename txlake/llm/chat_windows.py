@@ -5,7 +5,8 @@ conversation does, and repeats a few turns of history. Repeated turns are contex
 loss mask in exactly one window.
 
 Turns are formatted in *sections* of bounded length, each with the context that it needs from those before, so a
-conversation of any length spreads over as many tasks as it has sections. Most conversations are one section, and
+conversation of any length spreads over as many tasks as it has sections. A section ends where a window does, by the
+token counts of the whole conversation, so its size never changes a window. Most conversations are one section, and
 their texts are shuffled only once, even if they are read back.
 """
 
@@ -14,7 +15,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -114,6 +115,28 @@ class _Formatter:
         content = {"text": text, "loss_spans": spans, "input_ids": ids, "loss_mask": mask}
         return sizes | content | {"over_budget": len(ids) > self._budget.max_tokens}
 
+    def sizes(self, rows: Iterator[dict]) -> Iterator[dict]:
+        """The rows with the `n_tokens` of their turns."""
+        return (row | {"n_tokens": len(self._turn(row).ids), "is_system": row["role"] == "system"} for row in rows)
+
+    def sections(self, sizes: Iterator[dict]) -> Iterator[tuple[int, bool]]:
+        """From one conversation's `sizes` in order: each turn's section, and whether it is history of the next."""
+        budget, opening = self._budget, next(sizes)
+        room = budget.max_tokens - len(self._begin.ids) - opening["n_tokens"] * opening["is_system"]
+        counts = map(itemgetter("n_tokens"), sizes if opening["is_system"] else chain([opening], sizes))
+        yield from [(0, False)] * opening["is_system"]
+        section, tokens, first_new = 0, [], 0
+        while True:
+            # No window has more turns than tokens, so the one that fills the section ends within these.
+            tokens += islice(counts, first_new + budget.section_turns + budget.max_tokens - len(tokens))
+            starts = (start for _, start, _ in choose_spans(tokens, first_new, room, budget))
+            cut = next((start for start in starts if start - first_new >= budget.section_turns), len(tokens))
+            is_last, lent_from = cut == len(tokens), cut - budget.history_turns
+            yield from ((section, turn >= lent_from and not is_last) for turn in range(first_new, cut))
+            if is_last:
+                return
+            section, tokens, first_new = section + 1, tokens[lent_from:], budget.history_turns
+
     def windows(self, rows: list[dict]) -> Iterator[dict]:
         opens_conversation = rows[0]["section"] == 0
         has_system = rows[0]["purpose"] == "system" or opens_conversation and rows[0]["role"] == "system"
@@ -162,12 +185,26 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _sections(turns: DataFrame, budget: WindowBudget) -> dict[bool, DataFrame]:
+def _with_sections(numbered: DataFrame, formatter: _Formatter) -> DataFrame:
+    """Add `section` and `is_lent`. Many tasks count a conversation's tokens, and only the counts stream through one."""
+
+    def assign(sizes: Iterator[dict]) -> Iterator[dict]:
+        for conversation, own in groupby(sizes, itemgetter("conversation")):
+            for number, (section, is_lent) in enumerate(formatter.sections(own), 1):
+                yield {"conversation": conversation, "number": number, "section": section, "is_lent": is_lent}
+
+    keys, key_types = ["conversation", "number"], "conversation struct<conv_id: bigint>, number bigint"
+    sizes = _stream_rows(numbered, formatter.sizes, f"{key_types}, n_tokens bigint, is_system boolean")
+    ordered = sizes.repartition("conversation").sortWithinPartitions(keys)
+    assigned = _stream_rows(ordered, assign, f"{key_types}, section bigint, is_lent boolean")
+    return materialize(numbered.join(assigned, keys))
+
+
+def _sections(turns: DataFrame, formatter: _Formatter, size: int) -> dict[bool, DataFrame]:
     """The turns with their `section` and their `purpose` there: its own turn, or a copy as system turn or history.
 
     They are kept apart by whether their conversation is whole in one section.
     """
-    size = budget.section_turns
     columns = ("conversation.conv_id", "turn", "role", "text", "section", "purpose")
     turns = turns.withColumn("purpose", F.lit("own"))
     long = materialize(turns.groupBy("conversation").agg(*named(n_turns="count(*)")).where(f"n_turns > {size}"))
@@ -176,11 +213,11 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> dict[bool, DataFrame]:
     long = lookup(long)
     short = turns.join(long, "conversation", "left_anti").selectExpr("*", "0L AS section")
     placed = materialize(sorted_blocks(turns.join(long, "conversation"), "conversation", *_turn_order()))
-    own = number_rows(placed, ["conversation"], "number").selectExpr("*", f"(number - 1) DIV {size} AS section")
-    opens_as_system = "number = 1 AND role = 'system'"
-    history = own.where(f"(number - 1) % {size} >= {size - budget.history_turns} AND NOT ({opens_as_system})")
-    history = history.withColumn("section", F.col("section") + 1).where(f"section * {size} < n_turns")
-    system = repeat_rows(own.where(opens_as_system), f"ceil(n_turns / {size})", "section").where("section > 0")
+    own = _with_sections(number_rows(placed, ["conversation"], "number"), formatter)
+    history = own.where("is_lent").withColumn("section", F.col("section") + 1)
+    counts = own.groupBy("conversation").agg(*named(n_sections="max(section) + 1"))
+    openings = own.where("number = 1 AND role = 'system'").join(counts, "conversation")
+    system = repeat_rows(openings, "n_sections", "section").where("section > 0").select(own.columns)
     copies = history.withColumn("purpose", F.lit("history")).union(system.withColumn("purpose", F.lit("system")))
     return {True: short.select(*columns), False: own.union(copies).select(*columns)}
 
@@ -192,7 +229,7 @@ def format_sections(
 
     `is_whole` says that the section is all of its conversation. A filter on it also spares formatting the others.
     """
-    formatter = _Formatter(encoder, budget)
+    formatter, size = _Formatter(encoder, budget), budget.section_turns
     copies_first = F.array_position(F.lit(["system", "history", "own"]), F.col("purpose"))
 
     def sections(rows: Iterator[dict]) -> Iterator[dict]:
@@ -206,7 +243,7 @@ def format_sections(
 
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
     turns = conversations.select("turn", *named(conversation=conversation, role=whole_text("role"), text=whole_text()))
-    return reduce(DataFrame.union, (formatted(*kind) for kind in _sections(turns, budget).items()))
+    return reduce(DataFrame.union, (formatted(*kind) for kind in _sections(turns, formatter, size).items()))
 
 
 def _windows_of(sections: DataFrame) -> DataFrame:
