@@ -1,11 +1,12 @@
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from txlake.llm import pii
 from txlake.llm.pii import SpanFinder, find_personal_data, mask_personal_data, train_span_model
 from txlake.llm.pii_patterns import Span, pattern_spans
 from txlake.llm.pii_segments import Segments
@@ -20,6 +21,7 @@ ENTITIES = [
     ("We spoke with Dr. ", "Okafor", " about it.", "name"),
     ("Hello, my name is ", "Zed Quill", " and I build boats.", "name"),
     ("A letter from ", "Maria Velasco", " came.", "name"),
+    ("hi, my name is ", "john smith", " and i need help", "name"),
     ("They moved to ", "42 Maple Street", " last year.", "address"),
     ("The form says ", "000-12-3456", " in ink.", "national_id"),
     ("Pay into ", "XX12 3456 7890 1234 5678 90", " soon.", "bank_account"),
@@ -97,6 +99,39 @@ def test_harmless_numbers_and_capitals_are_left_alone(finder):
     assert finder.spans(pa.array(HARMLESS)) == [[], []]
 
 
+def test_the_default_model_finds_unlisted_names_after_a_cue_and_few_places(finder):
+    names = product(("Kevin", "Keisha", "Yusuf", "Ingrid", "Mei"), ("Brown", "Okafor", "Lindqvist", "Tanaka"))
+    frames = ("A letter from {} came.", "It was written by {}.", "We had lunch with {} on the pier.", "I met {} there.")
+    people = [frame.format(" ".join(name)) for name in names for frame in frames]
+    others = [frame.format(other) for other in ("New York", "South Wales", "Paris", "a mayor") for frame in frames[:3]]
+    recall, false_alarms = (np.mean(list(map(bool, finder.spans(pa.array(texts))))) for texts in (people, others))
+    assert recall >= 0.9 and false_alarms <= 0.2
+
+
+def test_entities_of_plain_words_can_be_learnt_and_impossible_ones_are_refused():
+    names = ("tariq bello", "ingrid van solheim")
+    examples = [(f"so this is {name}, hi", [Span("name", 11, 11 + len(name))]) for name in names]
+    model = SemiCrf.fit([*examples, ("and so on and so on, hi", [])] * 100)
+    assert model.plain_run == 3
+    assert SpanFinder(model).spans(pa.array(["so this is keisha okafor, hi"])) == [[("name", 11, 24, False)]]
+    with pytest.raises(ValueError, match="from a word to a word"):
+        SemiCrf.fit([("half a word", [Span("name", 0, 2)])])
+
+
+def test_ties_go_to_no_entity_and_then_to_the_first():
+    firsts, stops, transitions = np.array([0, 0, 1, 5]), np.array([2, 3, 3, 6]), np.zeros((3, 3))
+    assert best_segmentation(firsts, stops, np.array([[1.0, 1], [1, 1], [1, 1], [0, 0]]), transitions) == [(0, 1)]
+
+
+def test_a_line_in_passages_has_the_segmentation_of_the_whole_line(finder, monkeypatch):
+    draw = random.Random(5)
+    pieces = [*("".join(entity[:3]) for entity in ENTITIES), *["Maria", "Anna", "Dr.", "555-010-4477"] * 9]
+    line = pa.array([" ".join(draw.choices(pieces, k=300))])
+    whole = finder.spans(line)
+    monkeypatch.setattr(pii, "_PASSAGE_CHARS", 11)
+    assert len(whole[0]) > 100 and finder.spans(line) == whole
+
+
 @pytest.fixture(scope="module")
 def name_finder() -> SpanFinder:
     names = ("Tariq Bello", "Ingrid Solheim", "DR. BELLO")
@@ -130,3 +165,4 @@ def test_every_row_is_searched_and_masked_whole(frame, finder):
     masked = [row.text for row in mask_personal_data(docs, finder).collect()]
     assert masked == [None, "", "é <email>", "é <email>", long + "call <phone> or <ip>"]
     assert find_personal_data(frame([]), finder).collect() == []
+    assert "name" in train_span_model(frame([]), n_examples=100).kinds

@@ -1,6 +1,7 @@
 """Finding and masking personal data: patterns first, then a semi-Markov conditional random field for the rest.
 
-The model segments every line, so it alone decides what is an entity. A long line is read in overlapping passages.
+The model segments every line, so it alone decides what is an entity. The candidates of a long line are scored in
+overlapping passages, and the best segmentation is then chosen for the line as a whole.
 """
 
 import re
@@ -19,8 +20,8 @@ from txlake.llm.batches import flatten, over_texts, whole_text
 from txlake.llm.documents import thinned
 from txlake.llm.pii_examples import surrogate_examples
 from txlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from txlake.llm.pii_segments import GIVEN_NAMES, MAX_SEGMENT_TOKENS, TITLES
-from txlake.llm.semi_crf import SemiCrf
+from txlake.llm.pii_segments import GIVEN_NAMES, MAX_SEGMENT_TOKENS, TITLES, Segments
+from txlake.llm.semi_crf import SemiCrf, best_segmentation, can_win
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
@@ -51,8 +52,8 @@ def train_span_model(docs: DataFrame, n_lines: int = 1000, n_examples: int = 400
     return SemiCrf.fit(surrogate_examples(prose, n_examples, seed))
 
 
-def _passages(lines: list[str]) -> Iterator[tuple[int, int, int, range, str]]:
-    """Cut the lines into stretches. For each: a batch number, its line, its passage's offset, itself, the passage."""
+def _passages(lines: list[str]) -> Iterator[tuple[int, int, int, int, int, str]]:
+    """Cut the lines into stretches. For each: a batch number, its line, its passage's offset, its ends, the passage."""
     total = 0
     for number, line in enumerate(lines):
         start = 0
@@ -62,7 +63,7 @@ def _passages(lines: list[str]) -> Iterator[tuple[int, int, int, range, str]]:
                 end = _REST_OF_TOKEN.match(line, start + _PASSAGE_CHARS).end()
                 stop = _REST_OF_TOKEN.match(line, _LONGEST_ENTITY.match(line, end).end() + CONTEXT_CHARS).end()
             total += stop - offset
-            yield total // _BATCH_CHARS, number, offset, range(start, end), line[offset:stop]
+            yield total // _BATCH_CHARS, number, offset, start, end, line[offset:stop]
             start = end
 
 
@@ -72,13 +73,30 @@ class SpanFinder:
 
     model: SemiCrf
 
-    def _modelled(self, lines: list[str]) -> list[list[Span]]:
-        found, known_tokens = [[] for _ in lines], {}
+    def _contenders(self, lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The scores of the candidates that can win, and their lines, characters, and tokens counted over all lines."""
+        known_tokens, n_tokens = {}, 0
         for _, batch in groupby(_passages(lines), itemgetter(0)):
-            _, numbers, offsets, stretches, passages = zip(*batch)
-            for n, (kind, start, end) in self.model.decode(passages, known_tokens):
-                if offsets[n] + start in stretches[n]:
-                    found[numbers[n]].append(Span(kind, offsets[n] + start, offsets[n] + end))
+            _, *places, passages = zip(*batch)
+            segments = Segments(passages, self.model.plain_run, known_tokens)
+            line, offset, stretch_start, stretch_end = np.array(places)[:, segments.passages]
+            starts, ends = offset + segments.starts, offset + segments.ends
+            is_own = (stretch_start <= starts) & (starts < stretch_end) & (starts < ends)
+            # Skipping a number at each line keeps the entities of two lines from being neighbours.
+            numbers, n_tokens = n_tokens + np.cumsum(is_own) + line, n_tokens + is_own.sum()
+            scores, widths = self.model.scores(segments), segments.stops - segments.firsts
+            kept = is_own[segments.firsts] & can_win(scores, widths, self.model.transitions).any(axis=1)
+            first, width = segments.firsts[kept], widths[kept]
+            located = [line[first], starts[first], ends[first + width - 1], numbers[first], numbers[first] + width]
+            yield scores[kept], np.column_stack(located)
+
+    def _modelled(self, lines: list[str]) -> list[list[Span]]:
+        found = [[] for _ in lines]
+        if contenders := list(self._contenders(lines)):
+            scores, places = map(np.concatenate, zip(*contenders))
+            for candidate, label in best_segmentation(*places.T[3:], scores, self.model.transitions):
+                line, start, end = places[candidate, :3].tolist()
+                found[line].append(Span(self.model.kinds[label - 1], start, end))
         return found
 
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
@@ -108,8 +126,9 @@ def find_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
     """`docs` with the `spans` of each whole `text`: kind, start and exclusive end in code points, and `by_pattern`.
 
     Every pattern span stays, even where kinds overlap; the model adds those that they don't cover. Null and empty
-    texts have no spans, and long ones are read in passages. Every row stays, repeated or not, and so does every other
-    column; one named `spans` is replaced. An empty table stays empty. Nothing is shuffled.
+    texts have no spans, and long ones are read whole. Of segmentations that tie, the one without a span wins, or else
+    that with the earlier. Every row stays, repeated or not, and so does every other column; one named `spans` is
+    replaced. An empty table stays empty. Nothing is shuffled.
     """
     fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]
     spans = over_texts(lambda texts: pa.array(finder.spans(texts), pa.list_(pa.struct(fields))), SPANS_TYPE)

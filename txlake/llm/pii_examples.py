@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from random import Random
 
 from txlake.llm.pii_patterns import Span, passes_luhn
-from txlake.llm.pii_segments import DOMAIN_ENDINGS, GIVEN_NAMES, MONTHS, STREET_WORDS, TITLES
+from txlake.llm.pii_segments import DOMAIN_ENDINGS, GIVEN_NAMES, MONTHS, REGION_WORDS, STREET_WORDS, TITLES
 from txlake.llm.semi_crf import Example
 
 # Per kind, groups of cues and of the formats that may follow them. In a format, # is a digit, ^ a capital, and
@@ -39,6 +39,8 @@ SURROGATES = {
     ],
     "name": [
         ("|||by |from |with ", "<Given> <Word>|<Given> ^. <Word>|<Given> <Word>-<Word>"),
+        ("from |from |by |by |with |with |met |ask |told ", "<Word> <Word>|<Word> <Word>|<Word> ^. <Word>"),
+        ("my name is |from |with |i am ", "<given> <word>"),
         ("<Title>. |<Title> ", "<Word>|<Word> <Word>|<Given> <Word>"),
         ("my name is |Name: |Dear |signed by |Patient: ", "<Word> <Word>|<Given> <Word>|<Given>"),
     ],
@@ -51,6 +53,8 @@ SURROGATES = {
         ("", "AKIA<id>"),
     ],
 }
+# Names have no format of their own, so their cues need the most examples.
+_KIND_WEIGHTS = [6 if kind == "name" else 1 for kind in SURROGATES]
 LOOKALIKES = (
     "#|##|###|####|#####|#.#|#.##|##%|$##.##|#,###|#,###,###|##:##|##:##:##|19##|20##|19##-20##|(20##)|pp. ###-###|[#]"
     "|v#.#.#|version #.#.##|#.#.####.###|###.9##.#.##|^^ ^^-^^ #.#|^^^-#.#|<Word>-#.#|<date>|on <date>|Date: <date>"
@@ -58,6 +62,7 @@ LOOKALIKES = (
     "|commit <hex>|sha1 <hex>|<hex4>|<word>=<word>|<word>.<tld>|https://<word>.<tld>/<word>/###|at <word>.<tld>|@<word>"
     "|at <word>|the dot <word>|<Word> <Word>|<Word> <Word> <Word>|<Word>. <Word>|<WORD> <WORD>|<WORD>!! <WORD>!!"
     "|<Word>: <Word>|the name of|Dear <word>|<Given> <word>|password <word>|token <word>|<word> <Street>|<long>"
+    "|from <Word>|with <Word>|by <Word>|from <Region> <Word>|by <Region> <Word>|with <Region> <Word>"
     "|^#|<word>#|^<Word>|<word><Word>|<Word><Word>|<WORD><word>"
 )
 FALLBACK_PROSE = (
@@ -82,7 +87,7 @@ class _Surrogates:
 
     def _field(self, name: str) -> str:
         lists = {"word": self._words, "given": GIVEN_NAMES, "title": TITLES, "street": STREET_WORDS, "month": MONTHS}
-        if words := (lists | {"tld": DOMAIN_ENDINGS}).get(name.lower()):
+        if words := (lists | {"tld": DOMAIN_ENDINGS, "region": REGION_WORDS}).get(name.lower()):
             word = self.random.choice(words)
             return word.upper() if name.isupper() else word.title() if name.istitle() else word
         return {
@@ -120,7 +125,7 @@ def surrogate_examples(prose: Sequence[str] = (), n_examples: int = 4000, seed:
             if random.random() < 0.5:
                 text += surrogates.fill(LOOKALIKES)
             else:
-                kind = random.choice(list(SURROGATES))
+                (kind,) = random.choices(list(SURROGATES), _KIND_WEIGHTS)
                 cue, value = map(surrogates.fill, random.choice(SURROGATES[kind]))
                 spans.append(Span(kind, len(text + cue), len(text + cue + value)))
                 text += cue + value + '"' * cue.endswith('"')

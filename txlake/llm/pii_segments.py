@@ -22,12 +22,20 @@ GIVEN_NAMES = (
 ).split()
 TITLES = "mr mrs ms miss dr prof herr frau madame monsieur señor señora".split()
 STREET_WORDS = "street road avenue lane drive boulevard square".split()
+REGION_WORDS = "new north south east west great united lake".split()
 DOMAIN_ENDINGS = "com org net edu gov io info".split()
 MONTHS = "january february march april may june july august september october november december".split()
 
-_CLASSES = {"given": GIVEN_NAMES, "title": TITLES, "street": STREET_WORDS, "domain": DOMAIN_ENDINGS, "month": MONTHS}
+_CLASSES = {
+    "given": GIVEN_NAMES,
+    "title": TITLES,
+    "street": STREET_WORDS,
+    "region": REGION_WORDS,
+    "domain": DOMAIN_ENDINGS,
+    "month": MONTHS,
+}
 _CLASS_OF = {word: name for name, words in _CLASSES.items() for word in words} | {"at": "at", "dot": "dot"}
-_TOKEN = re.compile(r"(\s*+)([^\W_]++|\S)")
+_SPACED_TOKEN = re.compile(r"\s*+(?:[^\W_]++|\S)")
 _ODD = 0x9E3779B97F4A7C15
 _REMEMBERED_TOKENS = 1 << 17
 
@@ -50,7 +58,7 @@ def _traits(token: str) -> bytes:
     fine, coarse = _shapes(token)
     hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (token.lower(), token[:3], fine, coarse))
     is_large = coarse == "digits" and (len(token), token) > (3, "255")
-    return struct.pack("8Q", *hashes, token.isalnum(), coarse == "lower", token in "+(", is_large)
+    return struct.pack("8Q", *hashes, token.isalnum(), fine == "lower ", token in "+(", is_large)
 
 
 def _trait_table(tokens: Sequence[str], known: dict[str, bytes]) -> np.ndarray:
@@ -77,24 +85,26 @@ class Segments:
     """The tokens of some passages in one row, with two empty ones around each passage, and the candidates among them.
 
     A token is a run of letters and digits, or one other visible character. A candidate is any run of tokens, from
-    `firsts` to before `stops`, that starts with a word, + or (, ends with a word, and holds no two plain lower-case
-    words in a row. Batches that share one `known` describe a recurring token only once.
+    `firsts` to before `stops`, that starts with a word, + or (, ends with a word, and holds at most `plain_run`
+    *plain* words in a row: those in lower case that no list above has. Batches that share one `known` describe a
+    recurring token only once.
     """
 
-    def __init__(self, passages: Sequence[str], known: dict[str, bytes] | None = None):
-        pairs, bounds = [("", "")] * 2, []
+    def __init__(self, passages: Sequence[str], plain_run: int = MAX_SEGMENT_TOKENS, known: dict | None = None):
+        spaced, bounds = [""] * 2, []
         for passage in passages:
-            tokens = _TOKEN.findall(passage.rstrip())
-            bounds.append((len(pairs), len(pairs) + len(tokens)))
-            pairs += tokens + [("", "")] * 2
-        gaps, self._tokens = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+            tokens = _SPACED_TOKEN.findall(passage.rstrip())
+            bounds.append((len(spaced), len(spaced) + len(tokens)))
+            spaced += tokens + [""] * 2
+        spaced = pa.array(spaced, pa.string())
+        self._tokens = pc.utf8_ltrim_whitespace(spaced)
         self.passage_firsts, self.passage_stops = np.array(bounds).T
-        self.passages = np.maximum(np.searchsorted(self.passage_firsts, np.arange(len(pairs)), "right") - 1, 0)
-        gaps, lengths = (pc.utf8_length(texts).to_numpy().astype(np.int64) for texts in (gaps, self._tokens))
-        characters = _running(gaps + lengths)
+        self.passages = np.maximum(np.searchsorted(self.passage_firsts, np.arange(len(spaced)), "right") - 1, 0)
+        extents, lengths = (pc.utf8_length(texts).to_numpy().astype(np.int64) for texts in (spaced, self._tokens))
+        characters = _running(extents)
         self.ends = characters[1:] - characters[self.passage_firsts][self.passages]
         self.starts = self.ends - lengths
-        self._spaced = (gaps > 0) | (self.starts == 0) | (lengths == 0)
+        self._spaced = (extents > lengths) | (self.starts == 0) | (lengths == 0)
 
         distinct = self._tokens.dictionary_encode()
         traits = _trait_table(distinct.dictionary.to_numpy(zero_copy_only=False), {} if known is None else known)
@@ -102,9 +112,13 @@ class Segments:
         self._words, self._beginnings, self._fine, self._coarse = traits[:4]
         self._is_word, is_plain, is_opener, self._is_large = traits[4:].astype(bool)
 
-        barriers = np.flatnonzero((lengths == 0) | (is_plain & np.roll(is_plain, 1)))
+        places = np.arange(len(lengths))
+        self.plain_runs = places - np.maximum.accumulate(places * ~is_plain)
+        too_plain = np.append(np.flatnonzero(self.plain_runs > plain_run), len(lengths) + plain_run)
         openings = np.flatnonzero((self._is_word | is_opener) & (lengths > 0))
-        widths = np.minimum(barriers[np.searchsorted(barriers, openings, "right")] - openings, MAX_SEGMENT_TOKENS)
+        barriers = too_plain[np.searchsorted(too_plain, openings + plain_run)]
+        barriers = np.minimum(barriers, self.passage_stops[self.passages[openings]])
+        widths = np.minimum(barriers - openings, MAX_SEGMENT_TOKENS)
         lasts, owners = expand_ranges(openings, widths)
         self.firsts, self.stops = openings[owners][self._is_word[lasts]], lasts[self._is_word[lasts]] + 1
 
@@ -163,5 +177,6 @@ class Segments:
             (cue, coarse[first]),
             (fine[word_before[first]], outline),
             (cue, second_cue),
+            (cue, fine_outline),
         )
         return np.stack([_combine(np.full(1, n + 1), *parts) for n, parts in enumerate(templates)]).T

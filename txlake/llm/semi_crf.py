@@ -3,9 +3,12 @@
 A segmentation covers a passage with entities of bounded length and with single tokens *outside* any entity. Its score
 is the sum of its entities' feature weights for their kinds, and of a weight for each two adjacent labels. Training
 maximises the likelihood of the labelled segmentations. Decoding finds the best one, boundaries and kinds together.
+
+The labels also bound how many plain words in a row an entity may have: as many as any labelled one has. Running prose
+is nearly all plain words, so this decides what decoding costs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
@@ -62,18 +65,27 @@ def expectations(segments: Segments, scores: np.ndarray, transitions: np.ndarray
     return chosen, odds * np.tensordot(np.exp(ended - peaks), np.exp(begun + peaks - totals[:, None]), [(0, 1), (0, 1)])
 
 
+def can_win(scores: np.ndarray, widths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether each candidate, as each kind, could beat leaving its tokens outside between some two neighbours.
+
+    No other can be part of a best segmentation.
+    """
+    relative = transitions - transitions[OUTSIDE, OUTSIDE]
+    most_gained = (relative - relative[:, [OUTSIDE]]).max(axis=0) + (relative - relative[[OUTSIDE]]).max(axis=1)
+    return scores + most_gained[1:] > (widths - 1)[:, None] * transitions[OUTSIDE, OUTSIDE]
+
+
 def best_segmentation(
     firsts: np.ndarray, stops: np.ndarray, scores: np.ndarray, transitions: np.ndarray
 ) -> list[tuple[int, int]]:
     """The candidates and labels of the best segmentation, by semi-Markov Viterbi. `firsts` must be ascending.
 
-    Scores are taken relative to leaving every token outside, so runs of such tokens cost no steps. An entity that
-    would lose to that between any two neighbours can't be part of the best segmentation, and is skipped.
+    Scores are taken relative to leaving every token outside, so runs of such tokens cost no steps. In a tie, tokens
+    stay outside, and of two entities the one that starts first wins, then the shorter, then the first kind.
     """
-    relative = transitions - transitions[OUTSIDE, OUTSIDE]
+    contenders = np.argwhere(can_win(scores, stops - firsts, transitions)).tolist()
     scores = scores - (stops - firsts - 1)[:, None] * transitions[OUTSIDE, OUTSIDE]
-    most_gained = (relative - relative[:, [OUTSIDE]]).max(axis=0) + (relative - relative[[OUTSIDE]]).max(axis=1)
-    relative = relative.tolist()
+    relative = (transitions - transitions[OUTSIDE, OUTSIDE]).tolist()
     # A path is its score, the stop and label of its last entity, that entity's candidate, and the path before it.
     closed, recent = (0.0, -1, OUTSIDE, None, None), []
 
@@ -84,7 +96,7 @@ def best_segmentation(
                 closed = (score + relative[label][OUTSIDE], stop, label, *rest)
         recent = [path for path in recent if path[1] >= before]
 
-    for candidate, kind in np.argwhere(scores + most_gained[1:] > 0).tolist():
+    for candidate, kind in contenders:
         first, label = firsts[candidate], kind + 1
         close(first)
         options = [(closed[0] + relative[OUTSIDE][label], closed)]
@@ -100,7 +112,7 @@ def best_segmentation(
 
 
 def _observed(segments: Segments, examples: Sequence[Example], kinds: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The labelled segmentations in the form of `expectations`. A span that is no candidate counts as outside."""
+    """The labelled segmentations in the form of `expectations`. Each span must be a candidate."""
     firsts, lasts = segments.firsts, segments.stops - 1
     places = zip(segments.passages[firsts], segments.starts[firsts], segments.ends[lasts])
     candidate_at = {place: candidate for candidate, place in enumerate(places)}
@@ -109,10 +121,11 @@ def _observed(segments: Segments, examples: Sequence[Example], kinds: Sequence[s
         labels, token = [OUTSIDE], segments.passage_firsts[passage]
         for span in sorted(spans, key=lambda span: span.start):
             candidate = candidate_at.get((passage, span.start, span.end))
-            if candidate is not None and segments.firsts[candidate] >= token:
-                chosen[candidate, kinds.index(span.kind)] = 1
-                labels += [OUTSIDE] * (segments.firsts[candidate] - token) + [kinds.index(span.kind) + 1]
-                token = segments.stops[candidate]
+            if candidate is None or segments.firsts[candidate] < token:
+                raise ValueError(f"{span} overlaps another, is too long, or doesn't run from a word to a word.")
+            chosen[candidate, kinds.index(span.kind)] = 1
+            labels += [OUTSIDE] * (segments.firsts[candidate] - token) + [kinds.index(span.kind) + 1]
+            token = segments.stops[candidate]
         for pair in pairwise(labels + [OUTSIDE] * (segments.passage_stops[passage] - token + 1)):
             transitions[pair] += 1
     return chosen, transitions
@@ -126,6 +139,7 @@ class SemiCrf:
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    plain_run: int
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 5) -> "SemiCrf":
@@ -133,9 +147,10 @@ class SemiCrf:
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds:
             raise ValueError("At least one example must have a span.")
-        steps, sightings = [], []
+        entities = Segments([text[span.start : span.end] for text, spans in examples for span in spans])
+        steps, sightings, plain_run = [], [], int(entities.plain_runs.max())
         for batch in batched(examples, _PASSAGES_PER_STEP):
-            segments = Segments([text for text, _ in batch])
+            segments = Segments([text for text, _ in batch], plain_run)
             hashes = segments.features()
             own, rows = np.unique(hashes, return_inverse=True)
             steps.append((segments, own, rows.reshape(hashes.shape), *_observed(segments, batch, kinds)))
@@ -153,7 +168,7 @@ class SemiCrf:
             transition_energy += (moves - expected_moves) ** 2
             transitions += LEARNING_RATE * (moves - expected_moves) / np.sqrt(transition_energy)
         matters = np.abs(weights).max(axis=1) >= min(0.01, np.abs(weights).max())
-        return cls(kinds, features[matters], weights[matters].astype(np.float32), transitions)
+        return cls(kinds, features[matters], weights[matters].astype(np.float32), transitions, plain_run)
 
     def scores(self, segments: Segments) -> np.ndarray:
         """Each candidate's score for each kind. Unknown features weigh nothing."""
@@ -164,11 +179,3 @@ class SemiCrf:
         for rows in known.to_numpy().reshape(hashes.shape):
             scores += weights.take(rows, axis=0)
         return scores
-
-    def decode(self, passages: Sequence[str], known: dict[str, bytes] | None = None) -> Iterator[tuple[int, Span]]:
-        """The entities of the passages' best segmentations, each with the number of its passage."""
-        segments = Segments(passages, known)
-        firsts, stops = segments.firsts, segments.stops
-        for candidate, label in best_segmentation(firsts, stops, self.scores(segments), self.transitions):
-            start, end = segments.starts[firsts[candidate]], segments.ends[stops[candidate] - 1]
-            yield segments.passages[firsts[candidate]], Span(self.kinds[label - 1], int(start), int(end))
