@@ -2,8 +2,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from txlake.llm.mixing import Recipe, mix_plan, mix_sources
+from txlake.llm.mixing import Recipe, _duel, mix_plan, mix_sources
 
 SCHEMA = "doc_id bigint, text string, source string"
 RECIPE = Recipe(weights=(3, 1, 2), total_ratio=1.5, max_copies=2)
@@ -46,6 +47,22 @@ def test_each_source_meets_its_target_within_half_a_document(frame):
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in plan for _ in range(r.copies))
 
 
+def test_over_all_draws_a_duel_keeps_the_pot_and_both_expectations(spark):
+    stakes = [(size, float(stake)) for size in (2, 3, 5) for stake in range(1, size)]
+    pairs = [(("a", *one), ("b", *other)) for one in stakes for other in stakes]
+    side = "struct<document: string, size: bigint, stake: double>"
+    # All odds are fractions of 60, so 60 evenly spaced draws give the exact expectations.
+    duels = spark.createDataFrame(pairs, f"a {side}, b {side}").selectExpr("*", "explode(sequence(0, 59)) AS n")
+    holder, challenger = (F.col(name).withField("draw", F.expr("(n + 0.5D) / 60")) for name in "ab")
+    state = F.struct(holder.alias("open"), F.array().cast("array<string>").alias("won"))
+    totals = defaultdict(Counter)
+    for a, b, (still_open, won) in duels.select("a", "b", _duel(state, challenger)).collect():
+        words = {one.document: one.size for one in (a, b) if one.document in won} | {still_open[0]: still_open.stake}
+        assert sum(words.values()) == a.stake + b.stake and 0 <= still_open.stake < still_open.size
+        totals[a, b].update(words)
+    assert all((total["a"], total["b"]) == (60 * a.stake, 60 * b.stake) for (a, b), total in totals.items())
+
+
 def test_short_and_long_documents_are_equally_likely(frame):
     rows = [(doc_id, "w " * (1, 10, 100)[doc_id % 3], "a") for doc_id in range(6000)] + [(-1, "w", "unlisted")]
     copies = defaultdict(list)
