@@ -11,13 +11,15 @@ from txlake.functions.common import named
 from txlake.llm.batches import freeing_buffers, over_texts, sorted_runs
 from txlake.llm.documents import document_key, repeat_rows
 from txlake.llm.token_counts import ChunkedEncoder
-from txlake.operators.scaling import lookup
+from txlake.operators.scaling import lookup, spread
 from txlake.sources.scratch import materialize
 
-SEQUENCES_PER_BLOCK = 1_000_000
+SEQUENCES_PER_BLOCK = 100_000
 FEWEST_BLOCKS = 256
 
 _IDENTITY = ("doc_id", "doc_hash", "copy", "start")
+_BLOCK = ["bucket", "block"]
+_EARLIER_BLOCKS = "OVER (PARTITION BY bucket ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _BATCH_SCHEMA = """
     batch_id bigint, input_ids array<array<int>>, lengths array<int>,
     origins array<struct<doc_id: bigint, copy: bigint, start: bigint>>"""
@@ -52,30 +54,45 @@ def _check_sizes(max_length: int, n_buckets: int, batch_tokens: int) -> None:
         raise ValueError("There must be a bucket, and a batch must have room for the longest sequence.")
 
 
+def _runs(dealt: DataFrame) -> DataFrame:
+    """Per bucket and block, the `run` of batches that starts in it, its `opener`, and the run that reaches into it.
+
+    A run is named after its first batch. Blocks are numbered apart, and only their sizes are brought together.
+    """
+    blocks = dealt.groupBy(_BLOCK).count().selectExpr(*_BLOCK, f"sum(count) {_EARLIER_BLOCKS} AS n_before").fillna(0)
+    number = F.col("n_before") + F.row_number().over(Window.partitionBy(_BLOCK).orderBy("draw")) - 1
+    openers = dealt.join(blocks, _BLOCK).withColumn("number", number).where("number % capacity = 0")
+    runs = openers.groupBy(_BLOCK).agg(*named(run="min(first_batch + number DIV capacity)", opener="min(draw)"))
+    earlier = f"max(run) {_EARLIER_BLOCKS} AS earlier_run"
+    return blocks.join(runs, _BLOCK, "left").selectExpr(*_BLOCK, "run", "opener", earlier)
+
+
 def _place(sequences: DataFrame, max_length: int, n_buckets: int, batch_tokens: int, seed: int) -> DataFrame:
-    """Give each of the `n_rows` copies of the stored sequences its bucket, batch and slot. Other columns go along."""
+    """Give each of the `n_rows` copies of the stored sequences its bucket, batch and slot, sorted by batch and slot.
+
+    Where batches begin is worked out from the lengths alone. So the other columns are shuffled only once.
+    """
     histogram = dict(sequences.groupBy("length").agg(F.sum("n_rows")).collect())
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
     sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()), len(boundaries))
     capacities = batch_tokens // np.array(boundaries)
     first_batches = np.cumsum([0, *-(-sizes.astype(np.int64) // capacities)])
+    per_bucket = {"padded_length": boundaries, "capacity": capacities.tolist(), "first_batch": first_batches.tolist()}
 
-    bucket, draw = F.col("bucket"), F.xxhash64(F.lit(seed), *_IDENTITY)
+    block_bits = max(FEWEST_BLOCKS - 1, int(sizes.max()) // SEQUENCES_PER_BLOCK).bit_length()
     dealt = (
         repeat_rows(sequences, "n_rows", "copy")
         .withColumn("bucket", F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("length"))))
-        .withColumn("block", F.pmod(draw, F.lit(max(FEWEST_BLOCKS, int(sizes.max()) // SEQUENCES_PER_BLOCK))))
+        .withColumns({name: F.lit(values)[F.col("bucket")] for name, values in per_bucket.items()})
+        .withColumn("draw", F.struct(F.xxhash64(F.lit(seed), *_IDENTITY).alias("lot"), *_IDENTITY))
+        .withColumn("block", F.shiftright("draw.lot", 64 - block_bits))
     )
-    before = "sum(count) OVER (PARTITION BY bucket ORDER BY block) - count AS n_before"
-    blocks = dealt.groupBy("bucket", "block").count().selectExpr("bucket", "block", before)
-    in_block = F.row_number().over(Window.partitionBy("bucket", "block").orderBy(draw, *_IDENTITY))
-    numbered = dealt.withColumn("in_block", in_block - 1).join(lookup(blocks), ["bucket", "block"])
-    return numbered.withColumn("capacity", F.lit(capacities.tolist())[bucket]).withColumns(
-        {
-            "padded_length": F.lit(boundaries)[bucket],
-            "batch_id": F.lit(first_batches.tolist())[bucket] + F.expr("(n_before + in_block) DIV capacity"),
-            "slot": F.expr("int((n_before + in_block) % capacity)"),
-        }
+    return (
+        dealt.join(lookup(_runs(dealt)), _BLOCK)
+        .withColumn("run", F.expr("IF(draw >= opener, run, earlier_run)"))
+        .withColumn("in_run", F.row_number().over(Window.partitionBy("run").orderBy("draw")) - 1)
+        .sortWithinPartitions("run", "draw")
+        .selectExpr("*", "run + in_run DIV capacity AS batch_id", "int(in_run % capacity) AS slot")
     )
 
 
@@ -106,7 +123,10 @@ def _sequences(docs: DataFrame, encoder: ChunkedEncoder, max_length: int) -> Dat
             documents.append([(start, len(piece), piece.tobytes()) for start, piece in pieces.items()])
         return pa.array(documents, pa.list_(pa.struct({"start": "int64", "length": "int32", "tokens": "binary"})))
 
-    distinct = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "text").agg(*named(n_rows="count(*)"))
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "1L AS n_rows")
+    # Where no id is repeated no document is, and the texts needn't be shuffled to find that out.
+    is_distinct = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    distinct = spread(docs) if is_distinct else docs.groupBy("doc_id", "text").agg(*named(n_rows="count(*)"))
     pieces = over_texts(encode, "array<struct<start: bigint, length: int, tokens: binary>>")
     encoded = distinct.select("doc_id", *document_key(), "n_rows", pieces.alias("pieces"))
     return encoded.selectExpr("doc_id", "doc_hash", "n_rows", "inline_outer(pieces)").where("length > 0")
@@ -153,5 +173,4 @@ def pack_batches(
 
     placed = _place(materialize(_sequences(docs, encoder, max_length)), max_length, n_buckets, batch_tokens, seed)
     slots = placed.select("batch_id", "slot", "padded_length", "doc_id", "copy", "start", "length", "tokens")
-    ordered = slots.repartition("batch_id").sortWithinPartitions("batch_id", "slot")
-    return ordered.mapInArrow(freeing_buffers(fill), _BATCH_SCHEMA)
+    return slots.mapInArrow(freeing_buffers(fill), _BATCH_SCHEMA)
