@@ -11,7 +11,7 @@ from tests.test_validated_mapping import lab_with
 from txlake.operators import annotation
 from txlake.operators.fragment_model import fit_fragment_model
 from txlake.plans.importing import import_files
-from txlake.plans.quantification import fragment_model_quantification
+from txlake.plans.quantification import fragment_model_quantification, validated_transcript_mapping
 from txlake.sources.tables import read_table
 
 
@@ -58,6 +58,21 @@ def test_the_model_equals_a_plain_loop(table):
         assert figures == pytest.approx(expected[name], rel=1e-9)
 
 
+def test_the_lab_samples_equal_a_plain_loop_over_their_validated_hits(spark, lab_dir):
+    lengths = dict(rows_of(annotation.transcripts(read_table(spark, lab_dir, "gtf_rows")), "transcript_id", "length"))
+    samples, expected = defaultdict(list), []
+    for hit in validated_transcript_mapping(spark, lab_dir).withColumnRenamed("read_name", "fragment_id").collect():
+        samples[hit.sample_id].append(hit.asDict())
+    for sample, hits in samples.items():
+        sense, antisense = ({hit["fragment_id"] for hit in hits if hit["antisense"] == side} for side in (False, True))
+        share = len(sense - antisense) / len(sense ^ antisense)
+        kind, wrong = ("reverse", False) if share < 0.3 else ("forward", True) if share >= 0.7 else ("none", None)
+        model = plain_model([hit for hit in hits if hit["antisense"] is not wrong], lengths)
+        expected += [(sample, name, kind, *figures) for name, figures in model.items()]
+    found = rows_of(fragment_model_quantification(spark, lab_dir).drop("gene_id"))
+    assert found == list(map(pytest.approx, sorted(expected)))
+
+
 @pytest.fixture
 def isoforms():
     """Two isoforms that differ only between the mates, and a gene whose fragments all measure 200 bases."""

@@ -7,6 +7,8 @@ import random
 import re
 from itertools import permutations
 
+import pytest
+
 from tests.comparison import assert_same_rows
 from tests.tables import aligner_log, expression, files_below, load_rows, rows_of
 from txlake.operators import pair_search, reports

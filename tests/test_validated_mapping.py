@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import numpy as np
 
-from tests.tables import exon, files_below, other_strand, random_bases, rows_of
+from tests.tables import exon, files_below, load_rows, other_strand, random_bases, rows_of
+from txlake.plans.annotation import transcript_sequences
 from txlake.plans.quantification import validated_transcript_mapping
 
 ANCHOR = 31
@@ -102,6 +103,22 @@ def test_hits_equal_brute_force(spark, data):
     assert len(expected) > 200 and rows_of(found.drop("sample_id")) == sorted(expected)
 
 
+def test_the_lab_fragments_with_the_worst_scores_equal_brute_force(spark, lab_dir):
+    hits, fragments, sequences = defaultdict(list), defaultdict(dict), defaultdict(dict)
+    for sample, name, *hit in rows_of(validated_transcript_mapping(spark, lab_dir)):
+        hits[sample, name].append(tuple(hit))
+    for row in load_rows(lab_dir, "fastq_reads"):
+        if row["seq"] and len(row["seq"]) == len(row["qual"] or ""):
+            fragments[row["sample_id"], row["read_name"]][row["mate"]] = row["seq"]
+    for row in transcript_sequences(spark, lab_dir).dropna().collect():
+        sequences[row.species][row.transcript_id] = row.sequence
+    species = {row["sample_id"]: row["species"] for row in load_rows(lab_dir, "libraries")}
+    losses = {key: 2 * sum(map(len, fragments[key].values())) - own[0][1] for key, own in hits.items()}
+    unmapped = sorted(fragments.keys() - hits.keys())
+    for key in [*sorted(losses, key=losses.get)[-240::4], *unmapped[:: len(unmapped) // 30]]:
+        assert hits[key] == sorted(brute_force(fragments[key], sequences[species.get(key[0])]))
+
+
 def test_chimeras_and_single_words_are_rejected_and_gaps_are_paid_for(spark, data, out):
     rng = random.Random(1)
     a, b = random_bases(rng, 300), random_bases(rng, 300)

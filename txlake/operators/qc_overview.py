@@ -84,7 +84,8 @@ def overview(libraries: DataFrame, sections: Iterable[DataFrame]) -> DataFrame:
     values = reduce(DataFrame.union, sections)
     registered = values.join(lookup(libraries.select("sample_id", "project_id")), "sample_id")
     peers = f"OVER (PARTITION BY {', '.join(_PANEL)}, point)"
-    return registered.selectExpr("*", f"count(*) {peers} AS n_samples", f"median(value) {peers} AS project_median")
+    figures = named(n_samples=f"count(*) {peers}", project_median=f"median(value) {peers}")
+    return registered.select("sample_id", "section", "mate", "point", "project_id", "value", *figures)
 
 
 def _series(values: DataFrame) -> DataFrame:

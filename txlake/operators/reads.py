@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from txlake.functions.bases import IS_SOUND, bases_of_quality, letter_count, quality_sum
 from txlake.functions.common import named, share_pct
 from txlake.operators.grids import fill_bins
-from txlake.operators.scaling import lookup, with_row_id
+from txlake.operators.scaling import broadcast_limit, deal_out, lookup, source_bytes, with_row_id
 
 FILE = ("sample_id", "mate")
 READ = (*FILE, "read_name")
 DUPLICATION_LEVELS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 50, 100, 500, 1000, 5000, 10000)
 PROBE_LENGTH = 12
 
+# Reads take about this many times as much room in memory as in their files.
+_UNPACKING = 8
+
 
 def sound_reads(reads: DataFrame) -> DataFrame:
     """The reads that have bases, and a quality for each."""
@@ -118,14 +121,12 @@ def adapter_content(reads: DataFrame, libraries: DataFrame) -> DataFrame:
     return positions.withColumn("cumulative_pct", share_pct(reached, "total")).drop("total")
 
 
-def subsample(reads: DataFrame, size: int, columns: Sequence[str] = ("seq", "qual")) -> DataFrame:
-    """Per file, the `size` distinct sound reads whose names have the smallest MD5, numbered by `draw_no`.
+def _shortlist(digested: DataFrame, size: int) -> DataFrame:
+    """Per file, at least the `size` reads with the smallest `digest`, and at most a few times that many.
 
     A first pass reads names alone. It cuts each digest to a few significant digits, which leaves a bounded number
-    of prefixes however deep a file is. Its `size` smallest prefixes hold at least `size` reads and at most a few
-    times that many, and only those are ranked.
+    of prefixes however deep a file is, and keeps its `size` smallest prefixes.
     """
-    digested = sound_reads(reads).selectExpr(*READ, *columns, "md5(read_name) AS digest")
     prefix = f"left(digest, 32 - length(trim(LEADING '0' FROM digest)) + {len(f'{size:x}')})"
     cutoffs = (
         digested.selectExpr(*FILE, f"{prefix} AS prefix")
@@ -135,9 +136,19 @@ def subsample(reads: DataFrame, size: int, columns: Sequence[str] = ("seq", "qua
         .groupBy(*FILE)
         .agg(F.max("prefix").alias("cutoff"))
     )
-    shortlist = digested.join(lookup(cutoffs), list(FILE)).where(f"{prefix} <= cutoff").drop("cutoff").distinct()
+    return digested.join(lookup(cutoffs), list(FILE)).where(f"{prefix} <= cutoff").drop("cutoff")
+
+
+def subsample(reads: DataFrame, size: int, columns: Sequence[str] = ("seq", "qual")) -> DataFrame:
+    """Per file, the `size` distinct sound reads whose names have the smallest MD5, numbered by `draw_no`.
+
+    One task ranks a file's reads, so unless all of them together are few, it gets only a shortlist.
+    """
+    digested = sound_reads(reads).selectExpr(*READ, *columns, "md5(read_name) AS digest")
+    are_few = source_bytes(reads) <= broadcast_limit(reads.sparkSession) // _UNPACKING
+    ranked = deal_out(digested, *FILE) if are_few else _shortlist(digested, size)
     draw_no = F.row_number().over(Window.partitionBy(*FILE).orderBy("digest", "read_name"))
-    return shortlist.select(*READ, draw_no.alias("draw_no"), *columns).where(f"draw_no <= {size}")
+    return ranked.distinct().select(*READ, draw_no.alias("draw_no"), *columns).where(f"draw_no <= {size}")
 
 
 def file_figures(reads: DataFrame) -> DataFrame:
