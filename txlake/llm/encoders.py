@@ -20,9 +20,10 @@ import tokenizers
 
 from txlake.llm.batches import Memo
 
-# How byte-level vocabularies split text before merging. Long runs are matched without backtracking.
+# How byte-level vocabularies split text before merging. Long runs are matched without backtracking: the first group has
+# no look-ahead, so it becomes one finite automaton.
 BYTE_LEVEL_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?:\s{1000}(?=\s\s))*+\s+(?!\S)|\s"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{1000}(?=\s\s))*+\s+(?!\S)|\s"
 )
 _TEXTS_PER_CALL = 1024
 
@@ -48,6 +49,10 @@ class Encoder(ABC):
     def encode(self, text: str) -> Encoded:
         """The same ids, with the text's boundaries."""
 
+    def id_array(self, text: str) -> np.ndarray:
+        """The `ids` as an array."""
+        return np.array(self.ids(text), np.int32)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         return np.fromiter((len(self.ids(text)) for text in texts.to_pylist()), np.int64)
@@ -135,7 +140,9 @@ class RankEncoder(Encoder):
 
     def __init__(self, content: bytes, pattern: str = BYTE_LEVEL_PATTERN):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        # Never produced. Without any special token, the library would look for one at every character.
+        unused = {"<|unused|>": max(ranks.values()) + 1}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=unused)
         self._pattern = regex.compile(pattern)
         self._characters_begun = np.zeros(max(ranks.values()) + 1, np.int32)
         self._characters_begun[list(ranks.values())] = [sum(byte & 0xC0 != 0x80 for byte in token) for token in ranks]
@@ -143,8 +150,11 @@ class RankEncoder(Encoder):
     def ids(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(text)
 
+    def id_array(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+
     def encode(self, text: str) -> Encoded:
-        ids = np.array(self.ids(text), np.int32)
+        ids = self.id_array(text)
         lengths = np.fromiter(map(len, self._pattern.findall(text)), np.int64)
         boundaries = np.cumsum(lengths) - lengths
         return Encoded(ids, boundaries, np.searchsorted(np.cumsum(self._characters_begun[ids]), boundaries, "right"))

@@ -75,7 +75,7 @@ class ChunkedEncoder:
     def ids(self, text: str) -> np.ndarray:
         """All token ids of a text."""
         if len(text) <= self.chunk_chars:
-            return np.array(self.encoder.ids(text), np.int32)
+            return self.encoder.id_array(text)
         return np.concatenate(list(self.runs(text)))
 
     def count(self, texts: pa.Array) -> pa.Array:
