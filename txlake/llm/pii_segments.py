@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from txlake.functions.bases import flat_bytes
 from txlake.llm.batches import expand_ranges
 from txlake.llm.pii_patterns import LUHN_DOUBLED
 
@@ -54,19 +55,36 @@ def _shapes(token: str) -> tuple[str, str]:
 
 
 def _traits(token: str) -> bytes:
-    """Hashes of a token's word, start and shapes, then whether it is a word, plain, an opener, or a number over 255."""
+    """Hashes of a token's shapes, then whether it is a word, plain, an opener, or a number over 255."""
     fine, coarse = _shapes(token)
-    hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (token.lower(), token[:3], fine, coarse))
+    hashes = xxhash.xxh3_64_intdigest(fine.encode()), xxhash.xxh3_64_intdigest(coarse.encode())
     is_large = coarse == "digits" and (len(token), token) > (3, "255")
-    return struct.pack("8Q", *hashes, token.isalnum(), fine == "lower ", token in "+(", is_large)
+    return struct.pack("6Q", *hashes, token.isalnum(), fine == "lower ", token in "+(", is_large)
 
 
-def _trait_table(tokens: Sequence[str], known: dict[str, bytes]) -> np.ndarray:
-    """A row for each of the `_traits` and a column for each token. `known` remembers them for later calls."""
+def _hashes(texts: pa.Array) -> np.ndarray:
+    """A polynomial hash of the bytes of each text."""
+    letters, bounds = flat_bytes(texts)
+    offsets = np.arange(len(letters)) - np.repeat(bounds[:-1], np.diff(bounds))
+    powers = np.cumprod(np.full(offsets.max(initial=0) + 1, _ODD, np.uint64))
+    return np.diff(_running((letters + np.uint64(1)) * powers[offsets])[bounds])
+
+
+def _trait_table(tokens: pa.Array, known: dict[str, bytes]) -> np.ndarray:
+    """A column for each token: hashes of its word and its start, then its `_traits`.
+
+    Plain words all have the same traits, and `known` remembers those of the others for later calls.
+    """
+    is_lower = pc.and_(pc.utf8_is_alpha(tokens), pc.utf8_is_lower(tokens))
+    others = pc.indices_nonzero(pc.or_(pc.invert(is_lower), pc.is_in(tokens, pa.array(list(_CLASS_OF)))))
     if len(known) > _REMEMBERED_TOKENS:
         known.clear()
-    packed = [known.get(token) or known.setdefault(token, _traits(token)) for token in tokens]
-    return np.frombuffer(b"".join(packed), np.uint64).reshape(len(tokens), -1).T
+    spelt = tokens.take(others).to_numpy(zero_copy_only=False)
+    packed = b"".join([known.get(token) or known.setdefault(token, _traits(token)) for token in ("plain", *spelt)])
+    rows = np.zeros(len(tokens), np.int64)
+    rows[others] = np.arange(1, len(others) + 1)
+    traits = np.frombuffer(packed, np.uint64).reshape(len(others) + 1, -1).T.take(rows, axis=1)
+    return np.vstack([_hashes(pc.utf8_lower(tokens)), _hashes(pc.utf8_slice_codeunits(tokens, 0, 3)), traits])
 
 
 def _combine(*parts: np.ndarray) -> np.ndarray:
@@ -107,7 +125,7 @@ class Segments:
         self._spaced = (extents > lengths) | (self.starts == 0) | (lengths == 0)
 
         distinct = self._tokens.dictionary_encode()
-        traits = _trait_table(distinct.dictionary.to_numpy(zero_copy_only=False), {} if known is None else known)
+        traits = _trait_table(distinct.dictionary, {} if known is None else known)
         traits = traits.take(distinct.indices.to_numpy(), axis=1)
         self._words, self._beginnings, self._fine, self._coarse = traits[:4]
         self._is_word, is_plain, is_opener, self._is_large = traits[4:].astype(bool)
@@ -127,7 +145,7 @@ class Segments:
         return running[self.stops] - running[self.firsts]
 
     def _occurrences(self, *tokens: str) -> np.ndarray:
-        return np.minimum(self._total(np.isin(self._words, _trait_table(tokens, {})[0])), 3)
+        return np.minimum(self._total(np.isin(self._words, _hashes(pa.array(tokens)))), 3)
 
     def _outline(self, shapes: np.ndarray) -> np.ndarray:
         """A hash of each candidate's sequence of shapes and spaces, from prefix sums of a polynomial."""
