@@ -59,6 +59,21 @@ def test_a_window_over_everything_is_exact_with_ties_and_odd_vectors(frame):
     assert np.allclose(sorted(found.collect()), brute_force(vectors, distance, 5), rtol=1e-14, atol=0)
 
 
+def test_one_enormous_vector_widens_no_other(frame):
+    # Filled up to the long vector's width, these rows would take 24 GB.
+    vectors = dict(enumerate(np.random.default_rng(11).standard_normal((3000, 3)).tolist(), 1))
+    vectors[0] = [*vectors[10], *[2.0**-20] * 2**20]
+    rows = frame(list(vectors.items()), SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 10)"), 3, 3000, CurveSettings(n_curves=2))
+    others = sorted(range(1, 3001), key=lambda vec_id: distance(vectors[10], vectors[vec_id]))[1:3]
+    expected = [
+        (query_id, rank, vec_id, distance(vectors[query_id], vectors[vec_id]))
+        for query_id, twin in ((0, 10), (10, 0))
+        for rank, vec_id in enumerate([twin, *others], 1)
+    ]
+    assert np.allclose(sorted(found.collect()), expected, rtol=1e-14, atol=0)
+
+
 @pytest.mark.parametrize("hidden_dimensions, window", [(32, None), (4, 25)], ids=["measured", "narrow"])
 def test_recall_against_brute_force(frame, hidden_dimensions, window):
     draw = np.random.default_rng(8)

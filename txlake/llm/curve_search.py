@@ -11,9 +11,11 @@ narrow one. Vectors without structure get one that covers much of the table, and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from txlake.functions.common import named
 from txlake.llm.batches import sorted_runs
 from txlake.llm.documents import thinned
 from txlake.llm.hilbert import MAX_BITS, Curve
-from txlake.llm.vectors import as_matrix, finite_vectors, rank_hits, widen
+from txlake.llm.vectors import as_matrix, finite_vectors, length_classes, rank_hits
 from txlake.operators.scaling import number_rows, sorted_blocks, sorted_side, with_row_id
 from txlake.sources.scratch import materialize, release, scratch_scope
 from txlake.sources.tables import empty_table
@@ -53,27 +55,41 @@ class CurveSettings:
             raise ValueError(f"Use at least one curve and dimension, 1 to {MAX_BITS} bits, and a recall in (0, 1].")
 
 
+def _nearest(asking: np.ndarray, vectors: np.ndarray, count: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows of each query and its `count` nearest allowed vectors, ties included, and their distances.
+
+    Those are summed from the differences. What the wider side has beyond the other counts with its own squares.
+    """
+    width, widest = sorted((asking.shape[1], vectors.shape[1]))
+    norms = np.square(asking).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
+    asking_rest, vector_rest = (np.square(side[:, width:]).sum(axis=1) for side in (asking, vectors))
+    asking, vectors = asking[:, :width], vectors[:, :width]
+    rough = np.where(allowed, norms - 2 * asking @ vectors.T, np.inf)
+    rounding = norms * (4 * widest * np.finfo(float).eps)
+    last = min(count, len(vectors)) - 1
+    limits = np.partition(rough + rounding, last, axis=1)[:, [last]]
+    near = ~(rough - rounding > limits) & allowed
+    squares = [np.square(vectors[chosen] - query).cumsum(axis=1)[:, -1] for query, chosen in zip(asking, near)]
+    askers, found = np.nonzero(near)
+    return askers, found, np.sqrt(np.concatenate(squares) + asking_rest[askers] + vector_rest[found])
+
+
 class _Page:
-    """Points that queries are held against."""
+    """Points that queries are held against. Both are taken by class of length, so a long vector widens no others."""
 
     def __init__(self, points: pa.Table):
         self._points = points.select(["point", "ids"]).combine_chunks()
-        self._vectors = as_matrix(points["vector"])
-
-    def nearest(self, queries: pa.RecordBatch, count: int, allowed: np.ndarray | bool = True) -> list[pa.RecordBatch]:
-        """Each query's `count` nearest allowed points and any that tie, with distances summed from the differences."""
-        asking = widen(as_matrix(queries["vector"]), self._vectors.shape[1])
-        vectors = widen(self._vectors, asking.shape[1])
-        norms = np.square(asking).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
-        rough = np.where(allowed, norms - 2 * asking @ vectors.T, np.inf)
-        rounding = norms * (4 * asking.shape[1] * np.finfo(float).eps)
-        last = min(count, len(vectors)) - 1
-        limits = np.partition(rough + rounding, last, axis=1)[:, [last]]
-        near = ~(rough - rounding > limits) & allowed
-        squares = [np.square(vectors[chosen] - query).cumsum(axis=1)[:, -1] for query, chosen in zip(asking, near)]
-        askers, points = np.nonzero(near)
-        hits = self._points.take(points).add_column(0, "asker", queries["point"].take(askers))
-        return hits.append_column("score", pa.array(np.sqrt(np.concatenate(squares)))).to_batches()
+        self._classes = length_classes(points["vector"])
+
+    def nearest(
+        self, queries: pa.RecordBatch, count: int, allowed: np.ndarray | bool = True
+    ) -> Iterator[pa.RecordBatch]:
+        """Each query's `count` nearest allowed points of each class, and any that tie."""
+        allowed = np.broadcast_to(allowed, (len(queries), len(self._points)))
+        for (rows, asking), (columns, vectors) in product(length_classes(queries["vector"]), self._classes):
+            askers, found, scores = _nearest(asking, vectors, count, allowed[rows].take(columns, axis=1))
+            hits = self._points.take(columns[found]).add_column(0, "asker", queries["point"].take(rows[askers]))
+            yield from hits.append_column("score", pa.array(scores)).to_batches()
 
 
 def _steps(queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -95,8 +111,13 @@ def _sample(points: DataFrame, size: int) -> pa.Table:
 
 
 def _positions(points: DataFrame, settings: CurveSettings) -> DataFrame:
-    """Every `point`'s `position` on every `curve`. Only keys are sorted; the vectors stay behind."""
-    sample = as_matrix(_sample(points, settings.fit_sample)["vector"])
+    """Every `point`'s `position` on every `curve`. Only keys are sorted; the vectors stay behind.
+
+    The projections span up to twice the sample's median length. Components beyond that count when points are reranked.
+    """
+    sample = _sample(points, settings.fit_sample)["vector"]
+    width = int(2 * np.median(pc.list_value_length(sample)))
+    sample = as_matrix(pc.list_slice(sample, 0, width))
     random = np.random.default_rng(settings.seed)
     curves = [Curve.draw(sample, settings.dimensions, random) for _ in range(settings.n_curves)]
 
@@ -108,8 +129,8 @@ def _positions(points: DataFrame, settings: CurveSettings) -> DataFrame:
         flat = pa.Array.from_buffers(pa.binary(keys.shape[2]), count, [None, pa.py_buffer(keys.tobytes())])
         return pa.ListArray.from_arrays(np.arange(0, count + 1, len(curves)), flat.cast(pa.binary()))
 
-    tie = F.xxhash64("vector").alias("tie")
-    keyed = materialize(points.select("point", tie, F.posexplode(all_keys("vector")).alias("curve", "key")))
+    tie, keys = F.xxhash64("vector").alias("tie"), all_keys(F.slice("vector", 1, width))
+    keyed = materialize(points.select("point", tie, F.posexplode(keys).alias("curve", "key")))
     placed = materialize(sorted_blocks(keyed, "curve", "key", "tie").drop("key", "tie"))
     positions = materialize(number_rows(placed, ["curve"], "position"))
     release(keyed, placed)
@@ -177,7 +198,8 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. Without a `window`, it is measured. The row
     with the query's id is no candidate, and ties, such as equal vectors, go to the smaller id. Null ids take no part,
     nor do vectors that are null, empty or zero or hold a null or non-finite component. A repeated id stands for the
-    lowest of its vectors, and a short vector is filled up with zeros. An empty table gives no rows.
+    lowest of its vectors, and a short vector counts as filled up with zeros. A very long one is measured whole, and
+    takes only its own size in memory. An empty table gives no rows.
     """
     spark = embeddings.sparkSession
     corpus, queries = (finite_vectors(rows).where("exists(vector, x -> x != 0)") for rows in (embeddings, queries))

@@ -30,6 +30,13 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def length_classes(vectors: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers and the matrix of each class of similar lengths, in which no vector is filled up to double."""
+    classes = np.frexp(pc.list_value_length(vectors).to_numpy())[1]
+    members = (np.flatnonzero(classes == number) for number in np.unique(classes))
+    return [(rows, as_matrix(vectors.take(rows))) for rows in members]
+
+
 def widen(matrix: np.ndarray, width: int) -> np.ndarray:
     """The matrix, filled up with zeros to at least `width` columns."""
     return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) if width > matrix.shape[1] else matrix
