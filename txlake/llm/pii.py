@@ -22,6 +22,7 @@ from txlake.llm.pii_examples import surrogate_examples
 from txlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from txlake.llm.pii_segments import GIVEN_NAMES, MAX_SEGMENT_TOKENS, TITLES, Segments
 from txlake.llm.semi_crf import SemiCrf, best_segmentation, can_win
+from txlake.llm.span_models import fitted_model
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
@@ -43,13 +44,14 @@ _LONGEST_ENTITY = re.compile(rf"(?:\s*+(?:[^\W_]++|\S)){{0,{MAX_SEGMENT_TOKENS}}
 def train_span_model(docs: DataFrame, n_lines: int = 1000, n_examples: int = 4000, seed: int = 0) -> SemiCrf:
     """Fit a model to surrogates set into a sample of at most `n_lines` lines of plain prose, the same on every run.
 
-    Where annotated passages exist, hand them to `SemiCrf.fit` instead.
+    The model is stored, and later calls that draw the same sample read it. Where annotated passages exist, hand them to
+    `span_models.fitted_model` instead.
     """
     few = thinned(docs, n_lines, F.xxhash64(F.lit(seed), "text"))
     lines = few.select(F.explode(F.split(whole_text(), "\n")).alias("line")).where("length(line) BETWEEN 40 AND 400")
     drawn = lines.distinct().orderBy(F.xxhash64(F.lit(seed), "line"), "line")
     prose = sorted({line for (line,) in drawn.take(n_lines) if not re.search(_SUSPECT, line)})
-    return SemiCrf.fit(surrogate_examples(prose, n_examples, seed))
+    return fitted_model(docs.sparkSession, surrogate_examples(prose, n_examples, seed))
 
 
 def _passages(lines: list[str]) -> Iterator[tuple[int, int, int, int, int, str]]:
