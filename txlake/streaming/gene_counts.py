@@ -1,13 +1,11 @@
 """Gene counts, kept current as alignment records arrive.
 
 A late mate can change or undo its unit's assignment. Spark's state therefore keeps each unit's evidence with the
-number of the batch that brought it. That yields the unit's gene before and after a batch, and so a change of -1 and
+time of the batch that brought it. That yields the unit's gene before and after a batch, and so a change of -1 and
 +1 to the counts, without looking up any earlier unit.
 """
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,15 +21,8 @@ from txlake.streaming.runner import await_all, start_query
 
 _KEYS = ["sample_id", "gene_id"]
 _COUNTS = "sample_id string, gene_id string, n bigint"
-
-
-def _batch_id() -> Column:
-    """The number of the running batch. Spark tells it to tasks, and a batch that is repeated keeps it."""
-
-    def repeat(rows: pa.Array) -> pa.Array:
-        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
-
-    return F.arrow_udf(repeat, "bigint")(F.lit(True))
+# In a stream this is the time of the running batch, which Spark logs. So a batch that is repeated keeps it.
+_BATCH_TIME = "unix_micros(current_timestamp())"
 
 
 def _assigned_gene(evidence: str) -> str:
@@ -46,11 +37,11 @@ def _assigned_gene(evidence: str) -> str:
 def count_changes(alignments: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
     """For each unit that a batch touches, `n` of -1 for the gene it had and +1 for the gene it has now."""
     units = (
-        by_unit(unit_evidence(alignments, samples, genes).withColumn("batch_id", _batch_id()))
-        .agg(*named(seen="collect_set(struct(multi, second_mate, gene_id, batch_id))"))
-        .withColumn("this_batch", _batch_id())
+        by_unit(unit_evidence(alignments, samples, genes).withColumn("batch", F.expr(_BATCH_TIME)))
+        .agg(*named(seen="collect_set(struct(multi, second_mate, gene_id, batch))"))
+        .withColumn("this_batch", F.expr(_BATCH_TIME))
     )
-    states = "stack(2, filter(seen, e -> e.batch_id != this_batch), -1L, seen, 1L) AS (evidence, n)"
+    states = "stack(2, filter(seen, e -> e.batch != this_batch), -1L, seen, 1L) AS (evidence, n)"
     return units.selectExpr("sample_id", states).selectExpr(
         "sample_id", f"{_assigned_gene('evidence')} AS gene_id", "n"
     )
