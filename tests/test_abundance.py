@@ -69,6 +69,11 @@ def test_a_sample_in_many_parts_gets_the_same_result(table, iterations):
         assert rows_of(in_parts) == [(*cell, pytest.approx(weight, rel=0.01)) for *cell, weight in rows_of(whole)]
 
 
+def test_no_hits_converge_to_no_counts(table):
+    placed = known_hits(table("transcript_hits", []), annotation.transcripts(table("gtf_rows", [exon("A", 1, 100)])))
+    assert share_fragments(placed, None).collect() == []
+
+
 @pytest.mark.parametrize("members_per_part", [1, 1000])
 def test_twenty_iterations_give_the_counts_worked_out_by_hand(spark, table, tmp_path, members_per_part):
     # One fragment fits A alone and nine fit both, so B goes from 4.5 to nine tenths of itself in each iteration.
