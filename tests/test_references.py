@@ -6,6 +6,7 @@ import pytest
 
 from tests.tables import HUMAN, exon, files_below, other_strand, random_bases, rows_of
 from txlake.operators.gapless import gapless_places
+from txlake.plans.alignments import spliced_read_alignment
 from txlake.plans.annotation import reference_index_build
 from txlake.plans.quantification import read_transcript_mapping, validated_transcript_mapping
 from txlake.plans.reads import contaminant_screen, error_tolerant_screen
@@ -43,6 +44,7 @@ def test_a_build_reports_its_content_and_leaves_later_jobs_nothing_to_build(spar
     assert rows_of(contaminant_screen(spark, lab), "unmapped_pct") == [(0,), (0,)]
     assert rows_of(error_tolerant_screen(spark, lab), "genome", "pos") == [(HUMAN, 1)]
     assert rows_of(validated_transcript_mapping(spark, lab), "transcript_id", "score") == [("A.1", 80)]
+    assert rows_of(spliced_read_alignment(spark, lab), "pos", "cigar") == [(1, "40M")]
     assert files_below(tmp_path / "indexes") == built
 
 

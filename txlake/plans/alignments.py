@@ -10,8 +10,8 @@ from txlake.operators.duplicates import DuplicateSets
 from txlake.operators.optical import PIXEL_DISTANCE, optical_pairs
 from txlake.operators.reads import sound_reads
 from txlake.operators.scaling import number_rows, restrict_to
-from txlake.plans.annotation import annotated_alignments
 from txlake.operators.stitching import MAX_NOVEL_INTRON
+from txlake.plans.annotation import annotated_alignments
 from txlake.session import side_by_side
 from txlake.sources.files import write_files
 from txlake.sources.scratch import materialize, output_folder, scratch_scope
@@ -38,7 +38,7 @@ def align_samples(
     if not store.loads() or not sound_reads(restrict_to(reads, samples, "sample_id")).isEmpty():
         with scratch_scope(store.spark):
             transcripts = materialize(annotation.transcripts(gtf_rows))
-            records = aligner.align(reads, samples, contigs, transcripts, first_id, max_novel_intron)
+            records = aligner.align(reads, samples, contigs, gtf_rows, first_id, max_novel_intron)
             junctions = alignments.splice_junctions(records, libraries, transcripts, contigs)
             texts = aligner.log_texts(alignments.mapping_summary(records), junctions)
             with store.new_load() as load:

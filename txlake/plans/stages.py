@@ -113,11 +113,11 @@ def _write_tables(run: Run, cases: Cases, folder: str, tables: Mapping[str, Data
 
 def alignment(run: Run, load: Load, work: DataFrame) -> DataFrame:
     """The tables `alignments`, each sample's against its own species, and `logs`, which are delivered later."""
-    cases, contigs = run.cases(work, "species"), run.table("genome_contigs")
-    samples, transcripts = cases.libraries(), materialize(annotation.transcripts(run.table("gtf_rows")))
+    cases, contigs, gtf_rows = run.cases(work, "species"), run.table("genome_contigs"), run.table("gtf_rows")
+    samples, transcripts = cases.libraries(), materialize(annotation.transcripts(gtf_rows))
     earlier = run.store("alignment").all_rows("figures", "last_id bigint")
     first_id = earlier.selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
-    records = aligner.align(cases.rows(run.table("fastq_reads")), samples, contigs, transcripts, first_id)
+    records = aligner.align(cases.rows(run.table("fastq_reads")), samples, contigs, gtf_rows, first_id)
     summary = project_qc.gather(samples, mapping_summary(records))
     logs = aligner.log_texts(summary, splice_junctions(records, samples, transcripts, contigs))
     side_by_side(
