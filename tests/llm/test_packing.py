@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from types import SimpleNamespace
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.tables import rows_of
+from txlake.llm.encoders import ID_LISTS
 from txlake.llm.packing import optimal_boundaries, pack_batches, plan_batches
 from txlake.llm.token_counts import count_tokens
 
@@ -65,7 +66,10 @@ def test_batches_hold_the_documents_tokens_where_the_plan_puts_them(frame, encod
 
 
 def test_ids_beyond_two_bytes_survive(frame):
-    code_points = SimpleNamespace(ids=lambda text: np.array(list(map(ord, text)), np.int32))
+    def id_lists(texts: pa.Array) -> pa.Array:
+        return pa.array([list(map(ord, text)) for text in texts.to_pylist()], ID_LISTS)
+
+    code_points = SimpleNamespace(id_lists=id_lists)
     (batch,) = pack_batches(frame([(1, "a😀"), (2, "b")]), code_points, pad_id=0, n_buckets=1).collect()
     assert sorted(batch.input_ids) == [[97, 0x1F600], [98, 0]]
 

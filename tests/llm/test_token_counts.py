@@ -43,6 +43,22 @@ def test_spliced_chunks_equal_the_whole_encoding(name):
     for chunked in (ChunkedEncoder(encoder, 37, 4), ChunkedEncoder(encoder, 200, 60), ChunkedEncoder(encoder)):
         assert [chunked.ids(text).tolist() for text in texts] == expected
         assert chunked.count(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(len, expected))
+    assert ChunkedEncoder(encoder, 200, 60).id_lists(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", ""], [" ", "a", " ", " b", "\n", " c", " ", " ", "'", "s", " é"]])
+def test_texts_that_are_encoded_together_do_not_merge(encoder, texts):
+    expected = list(map(whole_encoder(FILES[-1]), texts))
+    for together in (encoder, encoder.encoder):
+        assert together.id_lists(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_a_recurring_word_is_encoded_once(monkeypatch):
+    encoder, seen = load_encoder(FILES[-1]), []
+    id_array = encoder.id_array
+    monkeypatch.setattr(encoder, "id_array", lambda text: seen.append(text) or id_array(text))
+    ChunkedEncoder(encoder).id_lists(pa.array(["Once" + " and again" * 10_000, "Once more and again"]))
+    assert "".join(seen) == "Once and again more"
 
 
 @pytest.mark.parametrize("name", FILES)

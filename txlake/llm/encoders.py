@@ -8,6 +8,7 @@ import base64
 import json
 import os
 from abc import ABC, abstractmethod
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,9 +26,35 @@ from txlake.llm.batches import Memo
 BYTE_LEVEL_PATTERN = (
     r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{1000}(?=\s\s))*+\s+(?!\S)|\s"
 )
+ID_LISTS = pa.large_list(pa.int32())
 _TEXTS_PER_CALL = 1024
 
 
+def _bytes_and_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(content, np.uint8, starts[-1]), starts
+
+
+def _opens_word(codes: np.ndarray) -> np.ndarray:
+    """For each offset and the end, whether a space before a visible character is there. That starts a pre-token."""
+    # Printable ASCII, and the UTF-8 lead bytes of U+00C0 to U+0FFF, where there is no white space.
+    visible = ((codes > 0x20) & (codes < 0x7F)) | ((codes >= 0xC3) & (codes <= 0xE0))
+    opens = np.zeros(len(codes) + 1, bool)
+    opens[:-2] = (codes[:-1] == 0x20) & visible[1:]
+    return opens
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """`Encoder.words` for byte-level vocabularies."""
+    codes, starts = _bytes_and_starts(texts)
+    is_cut = _opens_word(codes)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(codes))
+    return words, np.searchsorted(cuts, starts)
+
+
 class Encoded(NamedTuple):
     """A text's token `ids`, its `boundaries` in code points, and the number of `tokens_before` each boundary."""
 
@@ -53,6 +80,14 @@ class Encoder(ABC):
         """The `ids` as an array."""
         return np.array(self.ids(text), np.int32)
 
+    def id_lists(self, texts: pa.Array) -> pa.Array:
+        """The `ids` of each text."""
+        return pa.array([self.id_array(text) for text in texts.to_pylist()], ID_LISTS)
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts in parts that have the same ids alone, and where each text's parts start and the last one's end."""
+        return texts, np.arange(len(texts) + 1)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         return np.fromiter((len(self.ids(text)) for text in texts.to_pylist()), np.int64)
@@ -96,19 +131,9 @@ class PipelineEncoder(Encoder):
         """A byte-level pre-token always starts at a space before a visible character, so each word is encoded once."""
         if not self._splits_before_spaces:
             return self._count_each(texts)
-        texts = pa.concat_arrays([texts.cast(pa.large_string())])
-        _, offsets, content = texts.buffers()
-        starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
-        codes = np.frombuffer(content, np.uint8, starts[-1])
-        # Printable ASCII, and the UTF-8 lead bytes of U+00C0 to U+0FFF, where there is no white space.
-        visible = ((codes > 0x20) & (codes < 0x7F)) | ((codes >= 0xC3) & (codes <= 0xE0))
-        is_cut = np.zeros(len(codes) + 1, bool)
-        is_cut[np.flatnonzero((codes[:-1] == 0x20) & visible[1:])] = True
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        words, firsts = _spaced_words(texts)
         running = np.concatenate([[0], np.cumsum(self._count_words(words))]).astype(np.int64)
-        return np.diff(running[np.searchsorted(cuts, starts)])
+        return np.diff(running[firsts])
 
 
 class PieceEncoder(Encoder):
@@ -146,6 +171,9 @@ class RankEncoder(Encoder):
         self._pattern = regex.compile(pattern)
         self._characters_begun = np.zeros(max(ranks.values()) + 1, np.int32)
         self._characters_begun[list(ranks.values())] = [sum(byte & 0xC0 != 0x80 for byte in token) for token in ranks]
+        self._token_bytes = np.zeros_like(self._characters_begun)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._splits_before_spaces = pattern == BYTE_LEVEL_PATTERN
 
     def ids(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(text)
@@ -153,6 +181,19 @@ class RankEncoder(Encoder):
     def id_array(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
+    def id_lists(self, texts: pa.Array) -> pa.Array:
+        """A text that opens with a space and a visible character shares a call with the one before it."""
+        if not (self._splits_before_spaces and len(texts)):
+            return super().id_lists(texts)
+        codes, starts = _bytes_and_starts(texts)
+        follows = _opens_word(codes)[starts[:-1]] & (np.diff(starts) > 1)
+        content, cuts = codes.tobytes(), [0, *starts[:-1][~follows].tolist(), len(codes)]
+        ids = np.concatenate([self.id_array(content[start:end].decode()) for start, end in pairwise(cuts)])
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, "right"), ids)
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return _spaced_words(texts) if self._splits_before_spaces else super().words(texts)
+
     def encode(self, text: str) -> Encoded:
         ids = self.id_array(text)
         lengths = np.fromiter(map(len, self._pattern.findall(text)), np.int64)

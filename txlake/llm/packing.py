@@ -117,7 +117,7 @@ def _sequences(docs: DataFrame, encoder: ChunkedEncoder, max_length: int) -> Dat
 
     def encode(texts: pa.Array) -> pa.Array:
         documents = []
-        for ids in map(encoder.ids, texts.to_pylist()):
+        for ids in encoder.id_lists(texts).to_numpy(zero_copy_only=False):
             ids = ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids
             pieces = {start: ids[start : start + max_length] for start in range(0, len(ids), max_length)}
             documents.append([(start, len(piece), piece.tobytes()) for start, piece in pieces.items()])

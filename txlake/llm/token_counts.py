@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from txlake.llm.batches import over_texts
-from txlake.llm.encoders import Encoded, Encoder
+from txlake.llm.encoders import ID_LISTS, Encoded, Encoder
 
 # Characters, and then boundaries, before a chunk's cut end that the cut may have changed.
 UNSAFE_CHARS = 16
@@ -78,6 +78,17 @@ class ChunkedEncoder:
             return self.encoder.id_array(text)
         return np.concatenate(list(self.runs(text)))
 
+    def id_lists(self, texts: pa.Array) -> pa.Array:
+        """The `ids` of each text. Each of the encoder's distinct `words` is encoded once, and a long one in chunks."""
+        words, firsts = self.encoder.words(texts)
+        coded = pc.dictionary_encode(words)
+        is_long = pc.binary_length(coded.dictionary).to_numpy() > self.chunk_chars
+        short = self.encoder.id_lists(coded.dictionary.filter(~is_long))
+        long = pa.array([self.ids(word) for word in coded.dictionary.filter(is_long).to_pylist()], ID_LISTS)
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        ids = pa.concat_arrays([short, long]).take(places[coded.indices.to_numpy()])
+        return pa.LargeListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text. Texts of one chunk need no offsets and are counted together."""
         is_long = pc.utf8_length(texts).to_numpy() > self.chunk_chars
