@@ -65,6 +65,15 @@ def test_linear_searches_equal_the_plain_patterns():
     assert pattern_spans("a" * 10**6 + "@ " + "1" * 10**6 + " +1" + "(" * 10**6) == []
 
 
+def test_tokens_equal_those_of_the_plain_pattern():
+    draw = random.Random(12)
+    passages = ["".join(draw.choices("aZé漢7٣²_.@😀\u0301\0 \t\n\x1c\xa0", k=draw.randint(0, 12))) for _ in range(3000)]
+    segments = Segments(passages)
+    for passage, first, stop in zip(passages, segments.passage_firsts, segments.passage_stops, strict=True):
+        found = list(zip(segments.starts[first:stop], segments.ends[first:stop]))
+        assert found == [token.span() for token in re.finditer(r"[^\W_]+|\S", passage)]
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_dynamic_programs_equal_enumeration(seed):
     segments, draw = Segments(["A 1-2 B"]), np.random.default_rng(seed)

@@ -1,8 +1,9 @@
 """The candidate segments of passages, and the features that describe each segment as a whole."""
 
-import re
 import struct
+import sys
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ _CLASSES = {
     "month": MONTHS,
 }
 _CLASS_OF = {word: name for name, words in _CLASSES.items() for word in words} | {"at": "at", "dot": "dot"}
-_SPACED_TOKEN = re.compile(r"\s*+(?:[^\W_]++|\S)")
+_SPACE, _SIGN, _LETTER_OR_DIGIT = 0, 1, 2
+_LONG_WORD = 20
 _ODD = 0x9E3779B97F4A7C15
 _REMEMBERED_TOKENS = 1 << 17
 
@@ -47,7 +49,7 @@ def _shapes(token: str) -> tuple[str, str]:
         return f"digits {min(len(token), 20)}", "digits"
     if token.isalpha():
         case = "title" if token.istitle() else "upper" if token.isupper() else "lower" if token.islower() else "other"
-        word_class = _CLASS_OF.get(token.lower(), "long" if case != "lower" and len(token) >= 20 else "")
+        word_class = _CLASS_OF.get(token.lower(), "long" if case != "lower" and len(token) >= _LONG_WORD else "")
         return f"{case} {word_class}", word_class if word_class in ("at", "dot", "domain") else case
     if token.isalnum():
         return f"mixed {min(len(token) // 4, 8)} {token.isupper()}", "mixed"
@@ -73,24 +75,54 @@ def _hashes(texts: pa.Array) -> np.ndarray:
 def _trait_table(tokens: pa.Array, known: dict[str, bytes]) -> np.ndarray:
     """A column for each token: hashes of its word and its start, then its `_traits`.
 
-    Plain words all have the same traits, and `known` remembers those of the others for later calls.
+    Plain words all have the same traits, and so do short ones with a capital. `known` remembers those of the other
+    tokens for later calls.
     """
-    is_lower = pc.and_(pc.utf8_is_alpha(tokens), pc.utf8_is_lower(tokens))
-    others = pc.indices_nonzero(pc.or_(pc.invert(is_lower), pc.is_in(tokens, pa.array(list(_CLASS_OF)))))
+    lowered = pc.utf8_lower(tokens)
+    is_unlisted = pc.and_not(pc.utf8_is_alpha(tokens), pc.is_in(lowered, pa.array(list(_CLASS_OF))))
+    is_plain = np.asarray(pc.and_(is_unlisted, pc.utf8_is_lower(tokens)))
+    is_short = pc.utf8_length(tokens).to_numpy() < _LONG_WORD
+    is_capitalised = np.asarray(pc.and_(is_unlisted, pc.utf8_is_title(tokens))) & is_short
+    others = np.flatnonzero(~(is_plain | is_capitalised))
     if len(known) > _REMEMBERED_TOKENS:
         known.clear()
-    spelt = tokens.take(others).to_numpy(zero_copy_only=False)
-    packed = b"".join([known.get(token) or known.setdefault(token, _traits(token)) for token in ("plain", *spelt)])
-    rows = np.zeros(len(tokens), np.int64)
-    rows[others] = np.arange(1, len(others) + 1)
-    traits = np.frombuffer(packed, np.uint64).reshape(len(others) + 1, -1).T.take(rows, axis=1)
-    return np.vstack([_hashes(pc.utf8_lower(tokens)), _hashes(pc.utf8_slice_codeunits(tokens, 0, 3)), traits])
+    spelt = ("plain", "Capitalised", *tokens.take(others).to_numpy(zero_copy_only=False))
+    packed = b"".join([known.get(token) or known.setdefault(token, _traits(token)) for token in spelt])
+    rows = is_capitalised.astype(np.int64)
+    rows[others] = np.arange(2, len(spelt))
+    traits = np.frombuffer(packed, np.uint64).reshape(len(spelt), -1).T.take(rows, axis=1)
+    return np.vstack([_hashes(lowered), _hashes(pc.utf8_slice_codeunits(tokens, 0, 3)), traits])
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    every = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    kinds = np.full(len(every), _SIGN, np.uint8)
+    kinds[np.strings.isspace(every)], kinds[np.strings.isalnum(every)] = _SPACE, _LETTER_OR_DIGIT
+    return kinds
+
+
+def _tokenize(text: str, separators: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens of a text with their starts and ends, and two empty ones at each of the `separators`.
+
+    Those are offsets of white space, the first and last character among them.
+    """
+    kinds = _character_kinds().take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    is_cut = kinds[:-1] & kinds[1:] != _LETTER_OR_DIGIT
+    starts, ends = (np.flatnonzero(is_cut & (side != _SPACE)) + 1 for side in (kinds[1:], kinds[:-1]))
+    empties = np.repeat(separators, 2)
+    starts, ends = (np.insert(offsets, np.searchsorted(starts, empties), empties) for offsets in (starts, ends))
+    content = np.frombuffer(text.encode(), np.uint8)
+    cuts = np.flatnonzero(content & 0xC0 != 0x80)[np.column_stack([starts, ends]).ravel()].astype(np.int32)
+    with_gaps = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return with_gaps.take(np.arange(0, len(cuts), 2)), starts, ends
 
 
 def _combine(*parts: np.ndarray) -> np.ndarray:
     combined = np.uint64(0)
     for part in parts:
-        combined = (combined + part.astype(np.uint64)) * np.uint64(_ODD)
+        combined = combined + part.astype(np.uint64, copy=False)
+        combined *= np.uint64(_ODD)
         combined ^= combined >> 31
     return combined
 
@@ -109,20 +141,14 @@ class Segments:
     """
 
     def __init__(self, passages: Sequence[str], plain_run: int = MAX_SEGMENT_TOKENS, known: dict | None = None):
-        spaced, bounds = [""] * 2, []
-        for passage in passages:
-            tokens = _SPACED_TOKEN.findall(passage.rstrip())
-            bounds.append((len(spaced), len(spaced) + len(tokens)))
-            spaced += tokens + [""] * 2
-        spaced = pa.array(spaced, pa.string())
-        self._tokens = pc.utf8_ltrim_whitespace(spaced)
-        self.passage_firsts, self.passage_stops = np.array(bounds).T
-        self.passages = np.maximum(np.searchsorted(self.passage_firsts, np.arange(len(spaced)), "right") - 1, 0)
-        extents, lengths = (pc.utf8_length(texts).to_numpy().astype(np.int64) for texts in (spaced, self._tokens))
-        characters = _running(extents)
-        self.ends = characters[1:] - characters[self.passage_firsts][self.passages]
-        self.starts = self.ends - lengths
-        self._spaced = (extents > lengths) | (self.starts == 0) | (lengths == 0)
+        separators = _running(np.array([len(passage) + 1 for passage in passages]))
+        self._tokens, starts, ends = _tokenize("\n".join(["", *passages, ""]), separators)
+        bounds, lengths = np.searchsorted(starts, separators), ends - starts
+        self.passage_firsts, self.passage_stops = bounds[:-1] + 2, bounds[1:]
+        self.passages = np.append([0, 0], np.repeat(np.arange(len(passages)), np.diff(bounds)))
+        self.starts = starts - separators[self.passages] - 1
+        self.ends = self.starts + lengths
+        self._spaced = (starts > np.roll(ends, 1)) | (lengths == 0)
 
         distinct = self._tokens.dictionary_encode()
         traits = _trait_table(distinct.dictionary, {} if known is None else known)
