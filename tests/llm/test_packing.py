@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.tables import rows_of
+from txlake.llm import packing
 from txlake.llm.encoders import ID_LISTS
 from txlake.llm.packing import optimal_boundaries, pack_batches, plan_batches
 from txlake.llm.token_counts import count_tokens
@@ -74,5 +75,14 @@ def test_ids_beyond_two_bytes_survive(frame):
     assert sorted(batch.input_ids) == [[97, 0x1F600], [98, 0]]
 
 
+def test_no_task_fills_much_more_than_its_share_of_tokens(frame, encoder, monkeypatch):
+    docs, sizes = frame([(doc_id, " word" * 64) for doc_id in range(500)]), (16, 1, 64)
+    expected = rows_of(pack_batches(docs, encoder, -1, *sizes))
+    monkeypatch.setattr(packing, "TOKENS_PER_TASK", 2000, raising=False)
+    batches = rows_of(pack_batches(docs, encoder, -1, *sizes).selectExpr("*", "spark_partition_id()"))
+    assert [batch[:-1] for batch in batches] == expected and len(expected) == 500
+    assert 64 * max(Counter(batch[-1] for batch in batches).values()) <= 2 * 2000
+
+
 def test_an_empty_table_has_no_batches(frame, encoder):
     assert plan_batches(frame([], SCHEMA)).collect() == pack_batches(frame([]), encoder, 0).collect() == []

@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,3 +86,16 @@ def test_every_row_is_counted(frame):
 @pytest.mark.parametrize("text", ["a" * 1_200_000, " " * 1_200_000 + "x"], ids=["one word", "one gap"])
 def test_rank_files_take_enormous_runs(encoder, text):
     assert encoder.count(pa.array([text]))[0].as_py() >= len(text) // 4
+
+
+def test_a_huge_text_takes_little_more_room_than_its_ids(encoder):
+    text = "several rather ordinary words " * 200_000
+    texts = pa.array([text, "", "a short one"])
+    tracemalloc.start()
+    try:
+        ids = encoder.id_lists(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == [encoder.encoder.ids(text) for text in texts.to_pylist()]
+    assert peak < 2.5 * len(text)

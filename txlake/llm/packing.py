@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.common import named
-from txlake.llm.batches import freeing_buffers, over_texts, sorted_runs
+from txlake.llm.batches import SLICE_BYTES, freeing_buffers, over_texts, sorted_runs
 from txlake.llm.documents import document_key, repeat_rows
 from txlake.llm.token_counts import ChunkedEncoder
 from txlake.operators.scaling import lookup, spread
-from txlake.sources.scratch import materialize
+from txlake.sources.scratch import default_setting, materialize
 
 SEQUENCES_PER_BLOCK = 100_000
 FEWEST_BLOCKS = 256
+# Spark sizes tasks by compressed bytes, and the buffers of Parquet by rows. A batch is one row and many times its
+# compressed size, so tasks are sized by padded tokens instead. That also bounds the files that they write.
+TOKENS_PER_TASK = 4 << 20
 
+_BLOCKS_PER_TASK = 8
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICES_PER_ARROW_BATCH = 4
 _IDENTITY = ("doc_id", "doc_hash", "copy", "start")
 _BLOCK = ["bucket", "block"]
 _EARLIER_BLOCKS = "OVER (PARTITION BY bucket ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -70,7 +76,8 @@ def _runs(dealt: DataFrame) -> DataFrame:
 def _place(sequences: DataFrame, max_length: int, n_buckets: int, batch_tokens: int, seed: int) -> DataFrame:
     """Give each of the `n_rows` copies of the stored sequences its bucket, batch and slot, sorted by batch and slot.
 
-    Where batches begin is worked out from the lengths alone. So the other columns are shuffled only once.
+    Where batches begin is worked out from the lengths alone. So the other columns are shuffled only once: if they
+    include the `tokens`, to tasks of about `TOKENS_PER_TASK`.
     """
     histogram = dict(sequences.groupBy("length").agg(F.sum("n_rows")).collect())
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
@@ -79,7 +86,9 @@ def _place(sequences: DataFrame, max_length: int, n_buckets: int, batch_tokens:
     first_batches = np.cumsum([0, *-(-sizes.astype(np.int64) // capacities)])
     per_bucket = {"padded_length": boundaries, "capacity": capacities.tolist(), "first_batch": first_batches.tolist()}
 
-    block_bits = max(FEWEST_BLOCKS - 1, int(sizes.max()) // SEQUENCES_PER_BLOCK).bit_length()
+    task_shares = sizes * boundaries / TOKENS_PER_TASK
+    n_blocks = max(FEWEST_BLOCKS - 1, sizes.max() // SEQUENCES_PER_BLOCK, task_shares.max() * _BLOCKS_PER_TASK)
+    block_bits = int(n_blocks).bit_length()
     dealt = (
         repeat_rows(sequences, "n_rows", "copy")
         .withColumn("bucket", F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("length"))))
@@ -87,10 +96,12 @@ def _place(sequences: DataFrame, max_length: int, n_buckets: int, batch_tokens:
         .withColumn("draw", F.struct(F.xxhash64(F.lit(seed), *_IDENTITY).alias("lot"), *_IDENTITY))
         .withColumn("block", F.shiftright("draw.lot", 64 - block_bits))
     )
+    in_runs = dealt.join(lookup(_runs(dealt)), _BLOCK).withColumn("run", F.expr("IF(draw >= opener, run, earlier_run)"))
+    if "tokens" in sequences.columns:
+        n_cores = sequences.sparkSession.sparkContext.defaultParallelism
+        in_runs = in_runs.repartition(max(int(task_shares.sum()) + 1, n_cores), "run")
     return (
-        dealt.join(lookup(_runs(dealt)), _BLOCK)
-        .withColumn("run", F.expr("IF(draw >= opener, run, earlier_run)"))
-        .withColumn("in_run", F.row_number().over(Window.partitionBy("run").orderBy("draw")) - 1)
+        in_runs.withColumn("in_run", F.row_number().over(Window.partitionBy("run").orderBy("draw")) - 1)
         .sortWithinPartitions("run", "draw")
         .selectExpr("*", "run + in_run DIV capacity AS batch_id", "int(in_run % capacity) AS slot")
     )
@@ -171,6 +182,9 @@ def pack_batches(
         for _, slots in sorted_runs(rows, ["batch_id"]):
             yield _batch(pa.concat_batches(list(slots)), pad_id)
 
-    placed = _place(materialize(_sequences(docs, encoder, max_length)), max_length, n_buckets, batch_tokens, seed)
+    # An Arrow batch of texts, and then of their tokens, lies in memory several times over, outside the JVM's heap.
+    with default_setting(docs.sparkSession, _ARROW_BYTES_SETTING, str(_SLICES_PER_ARROW_BATCH * SLICE_BYTES)):
+        sequences = materialize(_sequences(docs, encoder, max_length))
+    placed = _place(sequences, max_length, n_buckets, batch_tokens, seed)
     slots = placed.select("batch_id", "slot", "padded_length", "doc_id", "copy", "start", "length", "tokens")
     return slots.mapInArrow(freeing_buffers(fill), _BATCH_SCHEMA)

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from txlake.llm.batches import over_texts
+from txlake.llm.batches import SLICE_BYTES, over_texts
 from txlake.llm.encoders import ID_LISTS, Encoded, Encoder
 
 # Characters, and then boundaries, before a chunk's cut end that the cut may have changed.
@@ -80,7 +80,9 @@ class ChunkedEncoder:
 
     def id_lists(self, texts: pa.Array) -> pa.Array:
         """The `ids` of each text. Each of the encoder's distinct `words` is encoded once, and a long one in chunks."""
-        words, firsts = self.encoder.words(texts)
+        # A list of words takes many times the room of their text, so a huge text goes to the chunks whole.
+        has_huge = pc.binary_length(texts).to_numpy().max(initial=0) > SLICE_BYTES
+        words, firsts = (texts, np.arange(len(texts) + 1)) if has_huge else self.encoder.words(texts)
         coded = pc.dictionary_encode(words)
         is_long = pc.binary_length(coded.dictionary).to_numpy() > self.chunk_chars
         short = self.encoder.id_lists(coded.dictionary.filter(~is_long))

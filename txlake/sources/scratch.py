@@ -40,22 +40,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start inside remove their shuffle files as they end, unless the session decides that itself."""
-    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the queries that start inside, unless the session decides it itself."""
+    is_unset = spark.conf.get(name, None) is None
     if is_unset:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         if is_unset:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.unset(name)
 
 
 def _store(df: DataFrame, made: list[str]) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    with _freeing_shuffles(spark):
+    with default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         df.write.parquet(path)
     made.append(path)
     system, location = locate(spark, path)
