@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from tests.tables import exon, files_below, load_rows, other_strand, random_bases, rows_of
-from txlake.operators import stitching
+from tests.tables import HUMAN, exon, files_below, load_rows, other_strand, random_bases, rows_of
+from txlake.operators import aligner, stitching
 from txlake.operators.aligner_logs import log_entries, parsed_logs
 from txlake.plans.alignments import spliced_read_alignment
 from txlake.sources.folders import read_stored_files
@@ -239,3 +239,27 @@ def test_the_lab_reads_match_the_genome_where_they_are_placed(spark, lab_dir):
                 mismatches += sum(base not in ("N", expected) for base, expected in compared)
             in_read, in_contig = in_read + length * (kind in "MIS"), in_contig + length * (kind in "MDN")
         assert (in_read, mismatches) == (len(seq), record.tags.nm)
+
+
+def test_a_quarter_of_the_probes_find_the_diagonal_of_every_seed(spark, table, monkeypatch):
+    rng, length = random.Random(11), aligner.SEED_LENGTH
+    half = random_bases(rng, 10)
+    bases = random_bases(rng, 530) + "AT" * 14 + "N" + "A" * 30 + half + other_strand(half) + random_bases(rng, 160)
+    starts = [*range(4), *range(232, 262), *range(520, 600), *range(len(bases) - 24, len(bases) - 18)]
+    cuts = [bases[start : start + rng.choice((19, 20, 20, 21))] for start in starts for _ in range(4)]
+    reads = [random_bases(rng, rng.randrange(6), "ACGTN") + cut + random_bases(rng, rng.randrange(6)) for cut in cuts]
+    reads += [*map(other_strand, reads), "ACG"]
+    expected = set()
+    for number, read in enumerate(reads):
+        for reverse, text in ((False, read), (True, other_strand(read))):
+            for at in range(len(text) - length + 1):
+                seed = text[at : at + length]
+                if "N" not in seed and not (reverse and seed == other_strand(seed)):
+                    expected |= {(number, reverse, hit.start() + 1 - at) for hit in re.finditer(f"(?={seed})", bases)}
+
+    probes, join = [], aligner.join_in_place
+    monkeypatch.setattr(aligner, "join_in_place", lambda rows, index: probes.append(rows) or join(rows, index))
+    sequences = spark.createDataFrame([(*row, HUMAN) for row in enumerate(reads)], ["sequence_id", "seq", "species"])
+    found = aligner._diagonals(sequences, aligner.seed_index(table("genome_contigs", [{"bases": bases}])))
+    assert rows_of(found, "sequence_id", "reverse", "diagonal") == sorted(expected)
+    assert {at % 4 for (at,) in rows_of(probes[0], "at")} == {0}
