@@ -193,6 +193,26 @@ def test_delivered_parts_follow_one_another_in_coordinate_order(spark, data, set
     assert regions[1:] == [[name, "chr1", str(own[0]), str(own[-1] + 9)] for name, own in parts.items()]
 
 
+def test_sorted_parts_take_no_task_for_each_sample(spark, table, out):
+    samples = [f"S{number}" for number in range(150)]
+    records = table("alignments", [record for name in samples for record in pair("r", 10, 80, sample_id=name)])
+    own = records.selectExpr("*", "'P1' AS project_id")
+    folders = own.selectExpr("project_id", "sample_id", "'star/' || sample_id AS folder").distinct()
+    store, tracker = stages.Run(spark, "", str(out / "a+b c%20")).store("sorted"), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with store.new_load() as load:
+        stages.write_sorted_parts(load, own, folders)
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    steps = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(step.numTasks for step in steps if step) < len(samples)
+
+    parts = store.latest("parts")
+    assert rows_of(parts.where("part_no = 0"), "sample_id", "first_pos") == [(name, 10) for name in sorted(samples)]
+    stages.move_files(parts.selectExpr("uri", "'moved/' || sample_id || '-' || part_no AS path"), str(out))
+    moved = spark.read.parquet(str(out / "moved"))
+    assert moved.dtypes == records.dtypes and rows_of(moved) == rows_of(records)
+
+
 def _with_species(content: str, **species: str) -> str:
     """Add a species column to a sheet: human, unless `species` names another for the sample."""
     opening, names, rows = content.partition("Sample_ID")
